@@ -1,0 +1,120 @@
+"""Exact order statistics of a few huge groups.
+
+Spark's ``percentile`` and ``median`` keep a group's distinct values in one task, and a window
+sorts the group in one task. Here a quantile sketch narrows a bracket around the wanted ranks, by a
+factor of some hundreds per pass, until the values inside are few enough to fetch. Only sketches
+are shuffled.
+"""
+
+import math
+from collections.abc import Callable, Hashable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from larder.runtime import local_frame
+
+FETCH_LIMIT = 20_000
+
+_GRID_STEPS = 1000
+# A sketched quantile is off by at most 1/_ACCURACY of the rows, which is half a step of the grid.
+_ACCURACY = 2 * _GRID_STEPS
+_GRID = f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(_GRID_STEPS + 1))})"
+
+
+@dataclass(frozen=True)
+class _Bracket:
+    """Closed bounds on the wanted values, with at most ``n_inside`` rows strictly between."""
+
+    low: float = -math.inf
+    high: float = math.inf
+    n_inside: float = math.inf
+
+
+def rank_at_percent(n: int, percent: int) -> int:
+    """The position ``percent * n / 100``, rounded up and counting from 1."""
+    return -(-percent * n // 100)
+
+
+def middle_ranks(n: int) -> tuple[int, int]:
+    """The positions whose mean is the median of ``n`` values."""
+    return (n + 1) // 2, n // 2 + 1
+
+
+def values_at_ranks(
+    df: DataFrame,
+    group: str,
+    value: str,
+    ranks_of: Callable[[int], tuple[int, ...]],
+    fetch_limit: int = FETCH_LIMIT,
+) -> dict[Hashable, tuple[float, ...]]:
+    """For each group, the values at some neighbouring positions of its ascending order.
+
+    ``ranks_of`` maps a group's size to the positions, counted from 1. Groups must be few, such as
+    clusters. Null and NaN values are passed over. At most ``fetch_limit`` values per group leave
+    the executors.
+    """
+    number = F.col(value).cast("double")
+    values = df.select(F.col(group).alias("group"), number.alias("value")).na.drop()
+
+    found, ranks = {}, {}
+    brackets = None
+    while brackets is None or brackets:
+        narrowed = {}
+        for scan in _scan_brackets(values, brackets, fetch_limit):
+            bracket = brackets[scan.group] if brackets else _Bracket()
+            wanted = ranks.setdefault(scan.group, ranks_of(scan.n_rows))
+            places = [rank - scan.n_below for rank in wanted]
+            inside = [place for place in places if 0 < place <= scan.n_inside]
+            if inside and not scan.fetched:
+                narrowed[scan.group] = _narrow(bracket, scan, min(places), max(places))
+            else:
+                found[scan.group] = tuple(_value_at(bracket, scan, place) for place in places)
+        brackets = narrowed
+    return found
+
+
+def _scan_brackets(
+    values: DataFrame, brackets: dict[Hashable, _Bracket] | None, fetch_limit: int
+) -> list[Row]:
+    """Per group, count the values up to its bracket, and fetch or sketch those inside it."""
+    if brackets is None:
+        bounds = {"low": F.lit(-math.inf), "high": F.lit(math.inf), "fetch": F.lit(False)}
+        bounded = values.withColumns(bounds)
+    else:
+        schema = StructType([values.schema["group"]])
+        schema.add("low", "double").add("high", "double").add("fetch", "boolean")
+        rows = [(key, b.low, b.high, b.n_inside <= fetch_limit) for key, b in brackets.items()]
+        bounded = values.join(F.broadcast(local_frame(values.sparkSession, rows, schema)), "group")
+
+    value, fetch = F.col("value"), F.col("fetch")
+    inside = (value > F.col("low")) & (value < F.col("high"))
+    sketch = F.percentile_approx(F.when(inside & ~fetch, value), F.expr(_GRID), _ACCURACY)
+    scans = bounded.groupBy("group").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(value <= F.col("low")).alias("n_below"),
+        F.count_if(inside).alias("n_inside"),
+        F.sort_array(F.collect_list(F.when(inside & fetch, value))).alias("fetched"),
+        sketch.alias("grid"),
+    )
+    return scans.collect()
+
+
+def _narrow(bracket: _Bracket, scan: Row, first: int, last: int) -> _Bracket:
+    """The grid points one step outside the places ``first`` to ``last``, beyond sketch error."""
+    below = (first - 1) * _GRID_STEPS // scan.n_inside - 1
+    above = -(-last * _GRID_STEPS // scan.n_inside) + 1
+    # The ends of the grid are the exact least and greatest values inside the bracket.
+    return _Bracket(
+        low=bracket.low if first < 1 else scan.grid[max(below, 0)],
+        high=bracket.high if last > scan.n_inside else scan.grid[min(above, _GRID_STEPS)],
+        n_inside=(above - below + 1) * scan.n_inside / _GRID_STEPS + 2,
+    )
+
+
+def _value_at(bracket: _Bracket, scan: Row, place: int) -> float:
+    if place < 1:
+        return bracket.low
+    return bracket.high if place > scan.n_inside else scan.fetched[place - 1]
