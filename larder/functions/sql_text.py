@@ -5,6 +5,7 @@ expression. Built from ``Column`` operators it would cost a call into the JVM fo
 """
 
 import math
+from collections.abc import Sequence
 
 
 def quoted(name: str) -> str:
@@ -21,3 +22,9 @@ def double_literal(value: float) -> str:
     """A SQL literal that reads back as exactly ``value``."""
     number = float(value)
     return f"({number!r}D)" if math.isfinite(number) else f"double('{number}')"
+
+
+def squared_distance(values: Sequence[str], point: Sequence[float]) -> str:
+    """SQL for the squared Euclidean distance between some doubles and a fixed point."""
+    gaps = (f"({value} - {double_literal(at)})" for value, at in zip(values, point, strict=True))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)

@@ -19,12 +19,15 @@ def split_list(text: Column, sep: str = ",") -> Column:
     return F.split(text, re.escape(sep))
 
 
-def split_item(text: Column, index: int, sep: str = ",", pieces: int = -1) -> Column:
-    """The piece at a 0-based ``index``, or null if there are fewer.
+def split_item(text: Column, index: int, sep: str = ",", keep_rest: bool = False) -> Column:
+    """The piece at a 0-based ``index``, or null if there are fewer; no array is built.
 
-    With a positive ``pieces`` the text is cut into that many at most, the last keeping the rest.
+    With ``keep_rest`` the piece runs on to the end of the text.
     """
-    return F.get(F.split(text, re.escape(sep), pieces), index)
+    if index:
+        skipped = F.substring_index(text, sep, index)
+        text = F.when(skipped != text, F.substr(text, F.length(skipped) + len(sep) + 1))
+    return text if keep_rest else first_token(text, sep)
 
 
 def first_token(text: Column, sep: str = ",") -> Column:

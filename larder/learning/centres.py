@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql_text import double_literal, quoted
+from larder.functions.evaluation import feature_inputs
+from larder.functions.sql_text import double_literal, quoted, squared_distance
 
 # Centres are job parameters that become literals of the plan, so there must not be many.
 MAX_CENTRES = 10_000
@@ -49,22 +50,22 @@ class Centres:
         """Add ``prediction``, the nearest centre's number, and the ``squared_distance`` to it.
 
         This is a plain projection: it needs no join or shuffle and works on streams. ``values``
-        holds SQL for the features, if they are not simply the columns of their names.
+        holds SQL for the features, if they are not simply the columns of their names. A row with
+        an unusable feature gets a distance that is not finite, and its prediction means nothing.
         """
-        values = values or [f"double({quoted(name)})" for name in self.features]
-        inputs = {f"_feature_{i}": F.expr(value) for i, value in enumerate(values)}
-        distances = {}
-        for index, point in enumerate(self.points):
-            gaps = (f"({name} - {double_literal(at)})" for name, at in zip(inputs, point))
-            distances[f"_distance_{index}"] = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
-
-        least = f"least({', '.join(distances)})" if len(distances) > 1 else next(iter(distances))
+        inputs = feature_inputs(values or (f"double({quoted(name)})" for name in self.features))
+        distances = {
+            f"_distance_{index}": F.expr(squared_distance(list(inputs), point))
+            for index, point in enumerate(self.points)
+        }
+        least = f"least(_distance_0, {', '.join(distances)})"
         cases = " ".join(f"WHEN {name} THEN {n}" for name, n in zip(distances, self.numbers))
+        nearest = f"CASE squared_distance {cases} ELSE {self.numbers[0]} END"
         return (
             df.withColumns(inputs)
             .withColumns(distances)
             .withColumn("squared_distance", F.expr(least))
-            .withColumn("prediction", F.expr(f"CASE squared_distance {cases} END"))
+            .withColumn("prediction", F.expr(nearest))
             .drop(*inputs, *distances)
         )
 

@@ -4,14 +4,16 @@ They take labelled rows, with the ``prediction`` and ``squared_distance`` of ``C
 cluster may hold most of the table, so none of them brings a cluster's rows into one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.sql_text import quoted, string_literal
 from larder.learning.centres import Centres
-from larder.operators.quantiles import middle_ranks, rank_at_percent, values_at_ranks
+from larder.learning.points import point_cloud
+from larder.learning.quantiles import middle_ranks, rank_at_percent, values_at_ranks
 from larder.operators.ranking import top_per_group
 from larder.runtime import local_frame
 
@@ -25,15 +27,8 @@ def cluster_sizes(labelled: DataFrame) -> DataFrame:
 
 def feature_profiles(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """The distribution of every feature in every cluster, with its exact median."""
-    cells = labelled.select(
-        "prediction", F.posexplode(_as_doubles(features)).alias("place", "value")
-    )
-    cell_no = F.col("prediction").cast("bigint") * len(features) + F.col("place")
-    middles = values_at_ranks(cells.withColumn("cell", cell_no), "cell", "value", middle_ranks)
-    medians = [
-        (cell // len(features), features[cell % len(features)], low / 2 + high / 2)
-        for cell, (low, high) in middles.items()
-    ]
+    middles = _values_per_cluster(labelled, features, middle_ranks)
+    medians = [(*cell, low / 2 + high / 2) for cell, (low, high) in middles.items()]
     median_schema = "prediction int, feature_name string, median_value double"
 
     measures = {"mean_value": "avg", "std_value": "stddev", "min_value": "min", "max_value": "max"}
@@ -90,19 +85,20 @@ def outliers(
     labelled: DataFrame, centres: Centres, percent: int = 99, key: str = "id"
 ) -> DataFrame:
     """The rows beyond their cluster's exact distance percentile, with the feature most to blame."""
-    limits = values_at_ranks(
-        labelled, "prediction", "squared_distance", lambda n: (rank_at_percent(n, percent),)
+    limits = _values_per_cluster(
+        labelled, ["squared_distance"], lambda n: (rank_at_percent(n, percent),)
     )
     thresholds = local_frame(
         labelled.sparkSession,
-        [(cluster, limit) for cluster, (limit,) in limits.items()],
+        [(cluster, limit) for (cluster, _), (limit,) in limits.items()],
         "prediction int, threshold double",
     )
     gaps = F.array(*(F.abs(F.col(name) - centres.coordinate(name)) for name in centres.features))
-    worst = F.array_position(gaps, F.array_max(gaps)).cast("int")
+    worst = F.array_position("gaps", F.array_max("gaps")).cast("int")
     return (
         labelled.join(F.broadcast(thresholds), "prediction")
         .where(F.col("squared_distance") > F.col("threshold"))
+        .withColumn("gaps", gaps)
         .withColumn("worst_feature", F.element_at(F.lit(list(centres.features)), worst))
         .select(key, "prediction", "squared_distance", "threshold", "worst_feature")
     )
@@ -167,8 +163,20 @@ def category_mix(labelled: DataFrame, category: str) -> DataFrame:
     )
 
 
-def _as_doubles(features: Sequence[str]) -> Column:
-    return F.array(*(F.col(quoted(name)).cast("double") for name in features))
+def _values_per_cluster(
+    labelled: DataFrame, columns: Sequence[str], ranks_of: Callable[[int], tuple[int, ...]]
+) -> dict[tuple[int, str], list[float]]:
+    """For each cluster and column, the exact values at some positions of its ascending order."""
+
+    def series(clusters, points):
+        return {
+            (cluster, name): values
+            for cluster in np.unique(clusters).tolist()
+            for name, values in zip(columns, points[:, clusters == cluster], strict=True)
+        }
+
+    with point_cloud(labelled, columns, key="prediction") as cloud:
+        return values_at_ranks(cloud, series, ranks_of)
 
 
 def _measure_features(

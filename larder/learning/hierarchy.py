@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql_text import double_literal, quoted
+from larder.functions.evaluation import computed_once, feature_inputs
+from larder.functions.sql_text import quoted, squared_distance
 from larder.learning.blocks import memberships
 from larder.learning.kmeans import SINGLE_FIT, FitSettings, fit_centres
 from larder.learning.points import PointCloud, point_cloud
@@ -38,17 +39,19 @@ def bisect_rows(
     with point_cloud(df, features, key) as cloud:
         splits = {0: _fit_split(cloud, depth, settings)}
 
-    parent = "0"
+    inputs = feature_inputs(f"double({quoted(name)})" for name in features)
+    df, parent = df.withColumns(inputs), "0"
     for level in range(1, depth + 1):
-        cases = (f"WHEN {g} THEN {_child_of(g, split, features)}" for g, split in splits.items())
-        df = df.withColumn(f"group_{2**level}", F.expr(f"CASE {parent} {' '.join(cases)} END"))
+        cases = (f"WHEN {g} THEN {_child_of(g, split, [*inputs])}" for g, split in splits.items())
+        child = F.expr(f"CASE {parent} {' '.join(cases)} END")
         parent = f"group_{2**level}"
+        df = df.withColumn(parent, computed_once(child))
         splits = {
             2 * group + (side ^ split.first_side): child
             for group, split in splits.items()
             for side, child in enumerate(split.sides)
         }
-    return df
+    return df.drop(*inputs)
 
 
 def _fit_split(cloud: PointCloud, depth: int, settings: FitSettings) -> _Split:
@@ -72,10 +75,7 @@ def _fit_split(cloud: PointCloud, depth: int, settings: FitSettings) -> _Split:
         return _Split(centres, first_side, tuple(pool.map(fit_side, (0, 1))))
 
 
-def _child_of(group: int, split: _Split, features: Sequence[str]) -> str:
-    distances = []
-    for centre in split.centres:
-        gaps = (f"(double({quoted(f)}) - {double_literal(at)})" for f, at in zip(features, centre))
-        distances.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
+def _child_of(group: int, split: _Split, values: Sequence[str]) -> str:
+    distances = [squared_distance(values, centre) for centre in split.centres]
     children = [2 * group + (side ^ split.first_side) for side in (0, 1)]
     return f"if({distances[0]} <= {distances[1]}, {children[0]}, {children[1]})"

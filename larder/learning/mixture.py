@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.evaluation import feature_inputs
 from larder.functions.sql_text import double_literal
 from larder.learning.blocks import memberships
 from larder.learning.features import Scaler
@@ -32,8 +33,8 @@ class MixtureModel:
     def label(self, df: DataFrame) -> DataFrame:
         """Add the probabilities ``p0``, ``p1`` and so on, and ``prediction``, the most probable."""
         numbers = range(len(self.components))
-        inputs = dict(zip(self._input_names(), map(F.expr, self.scaler.expressions()), strict=True))
-        logs = {f"_log_{j}": F.expr(self._log_density(*self.components[j])) for j in numbers}
+        inputs = feature_inputs(self.scaler.expressions())
+        logs = {f"_log_{j}": F.expr(_log_density([*inputs], *self.components[j])) for j in numbers}
         # The first argument is repeated because ``greatest`` wants two, even for one component.
         highest = F.greatest("_log_0", *logs)
         odds = {f"_odds_{j}": F.exp(F.col(f"_log_{j}") - highest) for j in numbers}
@@ -48,17 +49,6 @@ class MixtureModel:
             .drop(*inputs, *logs, *odds)
         )
 
-    def _input_names(self) -> list[str]:
-        return [f"_feature_{i}" for i in range(len(self.scaler.features))]
-
-    def _log_density(self, level: float, mean: np.ndarray, whitening: np.ndarray) -> str:
-        gaps = [f"({name} - {double_literal(at)})" for name, at in zip(self._input_names(), mean)]
-        axes = (
-            " + ".join(f"{double_literal(weight)} * {gap}" for weight, gap in zip(row, gaps))
-            for row in whitening
-        )
-        return f"{double_literal(level)} - ({' + '.join(f'({a}) * ({a})' for a in axes)}) / 2"
-
 
 def fit_mixture(
     df: DataFrame,
@@ -137,3 +127,13 @@ def _components(origins, sizes, firsts, seconds) -> list[Component]:
         level = np.log(size / sizes.sum()) - np.log(deviations).sum()
         components.append((float(level), origin + shift, (axes / deviations).T))
     return components
+
+
+def _log_density(values: list[str], level: float, mean: np.ndarray, whitening: np.ndarray) -> str:
+    """SQL for a component's log weight plus log density at the given doubles."""
+    gaps = [f"({value} - {double_literal(at)})" for value, at in zip(values, mean, strict=True)]
+    axes = (
+        " + ".join(f"{double_literal(weight)} * {gap}" for weight, gap in zip(row, gaps))
+        for row in whitening
+    )
+    return f"{double_literal(level)} - ({' + '.join(f'({a}) * ({a})' for a in axes)}) / 2"

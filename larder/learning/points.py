@@ -26,8 +26,8 @@ from larder.runtime import cached, session_settings
 # Task functions travel with their code, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(larder)
 
-# Up to this many task summaries are collected as they are; more are first merged on the cluster.
-MAX_SUMMARIES = 64
+# Summaries are merged on the cluster, about this many at a time, until no more than that are left.
+MERGE_FAN_IN = 64
 
 # Blocks are spread over idle cores only while each task keeps this many rows.
 _ROWS_PER_TASK = 40_000
@@ -75,8 +75,10 @@ class PointCloud:
             return merged(pickle.loads(cell.as_py()) for b in batches for cell in b["summary"])
 
         summaries = self._blocks.mapInArrow(summarise_task, "summary binary")
-        if self.n_tasks > MAX_SUMMARIES:
-            gathered = summaries.repartition(math.isqrt(self.n_tasks), F.spark_partition_id())
+        n_summaries = self.n_tasks
+        while n_summaries > MERGE_FAN_IN:
+            n_summaries = math.ceil(n_summaries / MERGE_FAN_IN)
+            gathered = summaries.repartition(n_summaries, F.spark_partition_id())
             summaries = gathered.mapInArrow(merge_task, "summary binary")
         return reduce(merge, (pickle.loads(row.summary) for row in summaries.collect()))
 

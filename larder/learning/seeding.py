@@ -65,7 +65,7 @@ def draw_candidates(cloud: PointCloud, k: int, seed: int, steps: int = 3) -> Can
     drawn = np.empty((0, cloud.n_features))
     step = 0
     while step < steps or len(drawn) < k:
-        fresh = _draw_far_rows(cloud, drawn, 16 + 4 * k, seed * 1000 + step)
+        fresh = _draw_far_rows(cloud, drawn, 8 + 3 * k, seed * 1000 + step)
         if not len(fresh):
             break
         drawn = np.unique(np.vstack([drawn, fresh]), axis=0)

@@ -7,10 +7,7 @@ from larder.learning.blocks import cluster_means, memberships, nearest_distances
 from larder.learning.centres import Centres
 from larder.learning.kmeans import centre_table
 from larder.learning.points import PointCloud, point_cloud
-from larder.operators.quantiles import rank_at_percent
-
-# A pass of the threshold search counts distances into at most 2**_BIN_BITS bins.
-_BIN_BITS = 16
+from larder.learning.quantiles import rank_at_percent, values_at_ranks
 
 
 def trimmed_kmeans(
@@ -23,11 +20,10 @@ def trimmed_kmeans(
     """
     if n_iter < 1:
         raise ValueError("need at least one iteration")
-    centres = start.points
+    centres, threshold = start.points, None
     with point_cloud(df, start.features, key) as cloud:
-        rank = rank_at_percent(cloud.n_rows, keep_percent)
         for _ in range(n_iter):
-            threshold = distance_at_rank(cloud, centres, rank) if rank else 0.0
+            threshold = _distance_percentile(cloud, centres, keep_percent, threshold)
             kept, trimmed, sums = _trimmed_totals(cloud, centres, threshold)
             centres = cluster_means(kept, sums, centres)
 
@@ -36,40 +32,17 @@ def trimmed_kmeans(
     return centre_table(df.sparkSession, counts, columns, start.features, centres)
 
 
-def distance_at_rank(cloud: PointCloud, centres: np.ndarray, rank: int) -> float:
-    """The ``rank``-th smallest distance of a row to its nearest centre, exactly and without a sort.
-
-    Non-negative doubles are ordered like their bit patterns. Each pass bins the patterns still in
-    question and keeps the bin that holds the rank, so four passes settle all 64 bits.
-    """
-    low, high = 0, int(np.float64(np.inf).view(np.int64))
-    while low < high:
-        counts, least, greatest = _bin_distances(cloud, centres, low, high)
-        at = int(np.searchsorted(np.cumsum(counts), rank))
-        rank -= int(counts[:at].sum())
-        low, high = int(least[at]), int(greatest[at])
-    return float(np.int64(low).view(np.float64))
-
-
-def _bin_distances(cloud: PointCloud, centres: np.ndarray, low: int, high: int):
-    """For each occupied bin of ``low`` to ``high``, in order: its count, least and greatest."""
-    shift = max((high - low).bit_length() - _BIN_BITS, 0)
-
-    def rebin(counts, least, greatest):
-        order = np.argsort(least)
-        _, firsts = np.unique((least[order] - low) >> shift, return_index=True)
-        totals = np.add.reduceat(counts[order], firsts)
-        return totals, least[order][firsts], np.maximum.reduceat(greatest[order], firsts)
-
-    def bin_block(_, points):
-        patterns = nearest_distances(points, centres).view(np.int64)
-        inside = patterns[(patterns >= low) & (patterns <= high)]
-        return rebin(np.ones_like(inside), inside, inside)
-
-    def merge(left, right):
-        return rebin(*(np.concatenate(pair) for pair in zip(left, right, strict=True)))
-
-    return cloud.fold(bin_block, merge)
+def _distance_percentile(
+    cloud: PointCloud, centres: np.ndarray, percent: int, previous: float | None
+) -> float:
+    """The exact percentile of the rows' distances, sought first near the ``previous`` one."""
+    found = values_at_ranks(
+        cloud,
+        lambda _, points: {"distances": nearest_distances(points, centres)},
+        lambda n: (rank_at_percent(n, percent),),
+        likely=(0, np.inf) if previous is None else (previous / 1.25, previous * 1.25),
+    )
+    return found["distances"][0] if found else 0.0
 
 
 def _trimmed_totals(cloud: PointCloud, centres: np.ndarray, threshold: float):

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.operators.ranking import latest_per_key
+from larder.runtime import local_frame
 
 
 def winning_writes(writes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -75,28 +77,29 @@ def audit_batches(
         .when(F.col("held.values") == F.col("write.values"), "unchanged")
         .otherwise("changed")
     )
+    tallies = {f"n_{name}": name for name in ("inserted", "stale", "unchanged", "changed")}
     outcomes = (
         history.withColumn("held", F.max("write").over(earlier))
         .where(F.col(batch).isNotNull())
         .select(batch, outcome.alias("outcome"))
+        .groupBy(batch)
+        .agg(*(F.count_if(F.col("outcome") == name).alias(n) for n, name in tallies.items()))
     )
-    distinct_writes = writes.groupBy(batch, write_id, F.col(key).isNull().alias("keyless")).agg(
-        F.count("*").alias("copies")
-    )
-
-    per_batch = (
-        outcomes.unionByName(distinct_writes, allowMissingColumns=True)
+    volumes = (
+        writes.groupBy(batch, write_id, F.col(key).isNull().alias("keyless"))
+        .agg(F.count("*").alias("copies"))
         .groupBy(batch)
         .agg(
             F.sum("copies").alias("n_rows"),
             F.sum(F.col("copies") - 1).alias("n_repeats"),
             F.count_if("keyless").alias("n_keyless"),
-            *(
-                F.count_if(F.col("outcome") == name).alias(f"n_{name}")
-                for name in ("inserted", "stale", "unchanged", "changed")
-            ),
         )
     )
-    # This window sees one row per batch.
-    inserted_so_far = F.sum("n_inserted").over(Window.orderBy(batch))
-    return per_batch.withColumn("table_rows", inserted_so_far + stored.count())
+    per_batch = volumes.join(outcomes, batch, "left").na.fill(0, list(tallies))
+
+    report, table_rows = [], stored.count()
+    for counts in sorted(per_batch.collect()):
+        table_rows += counts.n_inserted
+        report.append((*counts, table_rows))
+    schema = StructType([*per_batch.schema]).add("table_rows", "long")
+    return local_frame(stored.sparkSession, report, schema)

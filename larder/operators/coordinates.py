@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.evaluation import computed_once
 from larder.functions.numbers import round_half_even, to_double
-from larder.functions.text import split_item
+from larder.functions.text import first_token, split_item
 
 
 def parse_coordinates(
@@ -20,9 +21,10 @@ def parse_coordinates(
     spaces around it. Ranges are not checked. A third piece is passed over if ``ignore_extra``;
     otherwise it makes the longitude unreadable.
     """
-    pieces = 3 if ignore_extra else 2
-    parsed = {}
-    for index, name in enumerate(into):
-        value = to_double(split_item(F.col(column), index, pieces=pieces), padded=True)
-        parsed[name] = value if digits is None else round_half_even(value, digits)
-    return df.withColumns(parsed).drop(column)
+    text = F.col(column)
+    pieces = first_token(text), split_item(text, 1, keep_rest=not ignore_extra)
+    for name, piece in zip(into, pieces, strict=True):
+        value = to_double(piece, padded=True)
+        rounded = value if digits is None else round_half_even(value, digits)
+        df = df.withColumn(name, computed_once(rounded))
+    return df.drop(column)

@@ -73,8 +73,17 @@ def impute_frequent(
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop the rows with a null or NaN in ``subset``, or in any column. Infinities stay."""
-    return df.na.drop("any", subset=None if subset is None else list(subset))
+    """Drop the rows with a null or NaN in ``subset``, or in any column. Infinities stay.
+
+    Unlike ``na.drop`` this gives each column a condition of its own, which can reach the scan.
+    """
+    kinds = dict(df.dtypes)
+    conditions = []
+    for name in kinds if subset is None else subset:
+        conditions.append(f"{quoted(name)} IS NOT NULL")
+        if kinds[name] in ("float", "double"):
+            conditions.append(f"NOT isnan({quoted(name)})")
+    return df.where(" AND ".join(conditions) or "true")
 
 
 def missing_patterns(df: DataFrame, columns: Sequence[str], fillable: Collection[str]) -> DataFrame:

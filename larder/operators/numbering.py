@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from larder.operators.columns import select_columns
 from larder.runtime import cut_lineage, local_frame
 
 
@@ -23,12 +24,12 @@ def add_row_index(
 ) -> DataFrame:
     """Number the rows from 0, without gaps, in the order of ``order_by``, which must be unique.
 
-    ``restart_at`` names a column with a handful of values, each of which is numbered by itself.
+    ``restart_at`` names a column with a few non-null values; each is numbered by itself.
     """
     order = [restart_at, *order_by] if restart_at else list(order_by)
     in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    series = F.col(restart_at) if restart_at else F.lit(0)
-    return _number_runs(in_order, series, [F.spark_partition_id()], name)
+    runs = in_order.withColumn("_partition", F.spark_partition_id())
+    return _number_runs(runs, restart_at, ["_partition"], name).drop("_partition")
 
 
 def add_file_position(df: DataFrame, name: str, per_file: bool = False) -> DataFrame:
@@ -36,9 +37,8 @@ def add_file_position(df: DataFrame, name: str, per_file: bool = False) -> DataF
 
     ``df`` must come straight from the reader, with the columns that ``with_file_split`` adds.
     """
-    series = F.col("file_path") if per_file else F.lit(0)
-    numbered = _number_runs(df, series, [F.col("file_path"), F.col("split_start")], name)
-    return numbered.drop("split_start")
+    restart_at = "file_path" if per_file else None
+    return _number_runs(df, restart_at, ["file_path", "split_start"], name).drop("split_start")
 
 
 def with_file_split(df: DataFrame) -> DataFrame:
@@ -51,31 +51,26 @@ def with_file_split(df: DataFrame) -> DataFrame:
     )
 
 
-def _number_runs(df: DataFrame, series: Column, run: Sequence[Column], name: str) -> DataFrame:
-    """Number each series of rows that already lie in order, in runs within single partitions.
+def _number_runs(df: DataFrame, restart_at: str | None, run: list[str], name: str) -> DataFrame:
+    """Number rows that already lie in order, in runs that each stay within one partition.
 
     A row's number is its place in its run plus the sizes of the runs before. Only those sizes are
     collected and broadcast: one small row per partition or file split, which Spark tracks anyway.
     The rows are checkpointed first, as range bounds are sampled anew on every evaluation.
     """
-    parts = [part.alias(f"part_{i}") for i, part in enumerate(run)]
-    placed = cut_lineage(
-        df.withColumns(
-            {
-                "_run": F.struct(series.alias("series"), *parts),
-                "_place": F.monotonically_increasing_id(),
-            }
-        )
-    )
-    runs = placed.groupBy("_run").agg(F.min("_place"), F.count("*")).collect()
+    placed = cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))
+    keys = [*run, restart_at] if restart_at and restart_at not in run else run
+    runs = placed.groupBy(*keys).agg(F.min(name), F.count("*")).collect()
 
     numbered_so_far = Counter()
     shifts = []
-    for key, first_place, size in sorted(runs, key=lambda row: row["_run"][1:]):
-        shifts.append((key.asDict(), numbered_so_far[key.series] - first_place))
-        numbered_so_far[key.series] += size
-
-    schema = StructType([placed.schema["_run"], StructField("_shift", LongType())])
-    shifted = placed.join(F.broadcast(local_frame(df.sparkSession, shifts, schema)), "_run")
-    index = F.col("_place") + F.col("_shift")
-    return shifted.withColumn(name, index).drop("_run", "_place", "_shift")
+    for *key, first_place, size in sorted(runs, key=lambda row: row[: len(run)]):
+        series = key[keys.index(restart_at)] if restart_at else None
+        shifts.append((*key, numbered_so_far[series] - first_place))
+        numbered_so_far[series] += size
+    if not any(shift for *_, shift in shifts):
+        return placed
+
+    schema = StructType([placed.schema[key] for key in keys]).add("_shift", "long")
+    shifted = placed.join(F.broadcast(local_frame(df.sparkSession, shifts, schema)), keys)
+    return select_columns(shifted.withColumn(name, F.col(name) + F.col("_shift")), placed.columns)

@@ -71,7 +71,7 @@ class Flow:
         }
         folder = self.workspace.location(self.labelled)
         receipt = folder / "_inputs.json"
-        if folder.is_complete() and receipt.exists() and receipt.read_json() == inputs:
+        if folder.is_complete() and receipt.find_json() == inputs:
             log.info("keeping the complete labels %s", self.labelled)
             return
         cluster_mart(self.workspace, self.mart, self.labelled, self.clusters)

@@ -57,7 +57,7 @@ def save_scoring_model(workspace: Workspace, raw: DataFrame, centres: Centres, n
     A model is never replaced, because running jobs read it. The last file written completes it.
     """
     settings = workspace.location(f"models/{name}/model.json")
-    if settings.exists():
+    if settings.find_json():
         raise FileExistsError(f"the model {name} exists; save the new one under another name")
     fills = mart_fills(raw)
     labels = packaging_labels(raw, fills).select(PACKAGING, "packaging_label")

@@ -26,6 +26,7 @@ FILE_LINES = (
     .add("file_id", "string")
     .add("line_id", StructType().add("file_path", "string").add("line_no", "long"))
     .add("line_text", "string")
+    .add("is_header", "boolean")
 )
 
 
@@ -91,16 +92,17 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Turn text rows that carry their file split into ``file_id``, ``line_id`` and ``line_text``.
+    """Turn text rows that carry their file split into a table of lines.
 
     ``file_id`` is the path. ``line_id`` pairs it with the line number, counted from 1, so files
     load in the order of their names no matter when they are read.
     """
-    numbered = add_file_position(text, "line_no", per_file=True)
-    return numbered.select(
+    line_no = (F.col("position") + 1).alias("line_no")
+    return add_file_position(text, "position", per_file=True).select(
         F.col("file_path").alias("file_id"),
-        F.struct("file_path", (F.col("line_no") + 1).alias("line_no")).alias("line_id"),
+        F.struct("file_path", line_no).alias("line_id"),
         F.col("value").alias("line_text"),
+        (F.col("position") == 0).alias("is_header"),
     )
 
 

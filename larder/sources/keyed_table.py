@@ -129,7 +129,10 @@ class KeyedTable:
         """Create what is absent, and refuse a declaration that contradicts an earlier one."""
         layout = self.layout.describe()
         layout_file = self._location / "_layout.json"
-        if self._folders() and (stored := layout_file.read_json()) != layout:
+        stored = layout_file.find_json()
+        if stored is None:
+            layout_file.write_json(layout)
+        elif stored != layout:
             raise ValueError(f"{self._location.path} holds a table of another layout: {stored}")
 
         declaration = json.dumps({**layout, "location": self._location.path})
@@ -143,8 +146,6 @@ class KeyedTable:
         known = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}_writes ('declaration')").collect()
         if known[0].value != declaration:
             raise ValueError(f"{self.name} is already declared as {known[0].value}")
-        if not self._folders():
-            layout_file.write_json(layout)
 
     def _folders(self) -> list[str]:
         return self._location.names("[0-9]*")

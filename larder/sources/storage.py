@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,12 +56,22 @@ class Location:
             stream.close()
 
     def read_json(self) -> Any:
+        """The content of a JSON file. One that a crash cut short counts as absent."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
         stream = self._files.open(self._hadoop_path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
+        except json.JSONDecodeError as error:
+            raise FileNotFoundError(f"{self.path} is unfinished") from error
         finally:
             stream.close()
 
+    def find_json(self) -> Any:
+        """``read_json``, or None if the file is absent."""
+        with suppress(FileNotFoundError):
+            return self.read_json()
+
 
 def require_replaceable(target: Location) -> None:
     """Raise unless ``target`` is absent or holds Spark output only, to catch a mistyped path."""

@@ -7,18 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from larder.operators.columns import conform
 from larder.operators.numbering import with_file_split
-from larder.runtime import local_frame, session_settings
+from larder.runtime import cached
 from larder.sources.workspace import Workspace
-
-# State lives on disk, not on the heap, and only its changes are uploaded after a delivery.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from larder.streaming.state import DeliveryLog
 
 
 def watch_parquet(workspace: Workspace, inbox: str, schema: StructType, **options) -> DataFrame:
@@ -33,15 +25,6 @@ def watch_text(workspace: Workspace, inbox: str, **options) -> DataFrame:
     return with_file_split(reader.text(workspace.path(inbox)))
 
 
-def once_each(writes: DataFrame) -> DataFrame:
-    """Drop repeated writes, however late they come.
-
-    That rules out a watermark, which would discard late writes or let late repeats through. The
-    price is one 8-byte key of on-disk state per write, spread evenly over the executors.
-    """
-    return writes.dropDuplicates(["update_id"])
-
-
 class StreamJob(ABC):
     """A stream whose micro-batches, called deliveries, are written by ``load``.
 
@@ -49,31 +32,23 @@ class StreamJob(ABC):
     ``load`` is therefore written so that repeating it, wholly or in part, changes nothing.
     """
 
-    output_mode = "append"
-
     def __init__(self, workspace: Workspace, name: str):
         self.workspace = workspace
         self.name = name
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow ``stream`` from where this job last stopped; ``trigger`` is as in Spark."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.workspace.path(f"checkpoints/{self.name}"))
-            .foreachBatch(self.load)
-        )
-        spark = self.workspace.spark
-        unset = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
-        with session_settings(spark, unset):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        checkpoint = self.workspace.path(f"checkpoints/{self.name}")
+        writer = self.prepare(stream).writeStream.foreachBatch(self.load)
+        writer = writer.option("checkpointLocation", checkpoint)
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Load all that has arrived, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, which may hold state."""
+        """Narrow the stream to what the job needs; unlike ``load``, this reaches the file scan."""
         return stream
 
     @abstractmethod
@@ -85,26 +60,28 @@ class StreamJob(ABC):
         """The job's result as it stands."""
 
 
-class DeliveryLog:
-    """An append-only Parquet table with one partition per delivery, which a repeat replaces."""
-
-    def __init__(self, workspace: Workspace, name: str, schema: StructType):
-        self._workspace = workspace
-        self._name = name
-        self._schema = schema
-
-    def write(self, rows: DataFrame, delivery_no: int) -> None:
-        partition = f"{self._name}/delivery_no={delivery_no}"
-        self._workspace.store(conform(rows, self._schema), partition)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows and ``delivery_no`` of the finished deliveries, or of those ``before`` one."""
-        spark, folder = self._workspace.spark, self._workspace.location(self._name)
-        schema = StructType([*self._schema]).add("delivery_no", "long")
-        numbers = [int(name.partition("=")[2]) for name in folder.names("delivery_no=*")]
-        if not numbers:
-            return local_frame(spark, [], schema)
-        if before is None:
-            # Deliveries are written one after another, so only the last can be unfinished.
-            before = max(numbers) + (folder / f"delivery_no={max(numbers)}").is_complete()
-        return spark.read.schema(schema).parquet(folder.path).where(F.col("delivery_no") < before)
+class OncePerWriteJob(StreamJob):
+    """A job that takes each ``update_id`` once, however late its repeats come.
+
+    A watermark would drop late writes or let late repeats through, and without one Spark's state
+    store would grow on the executors for ever. So the ids seen so far are a Parquet table. They
+    are sequence numbers, and only the part of it within a delivery's range of ids is read.
+    """
+
+    def __init__(self, workspace: Workspace, name: str):
+        super().__init__(workspace, name)
+        ids = StructType().add("update_id", "long")
+        self._seen = DeliveryLog(workspace, f"seen_writes/{name}", ids)
+
+    def load(self, delivery: DataFrame, delivery_no: int) -> None:
+        lowest, highest = delivery.agg(F.min("update_id"), F.max("update_id")).first()
+        in_range = F.col("update_id").between(lowest, highest)
+        earlier = self._seen.read(before=delivery_no).where(in_range)
+        unseen = delivery.dropDuplicates(["update_id"]).join(earlier, "update_id", "left_anti")
+        with cached(unseen):
+            self._seen.write(unseen, delivery_no)
+            self.load_unseen(unseen, delivery_no)
+
+    @abstractmethod
+    def load_unseen(self, writes: DataFrame, delivery_no: int) -> None:
+        """Write those rows of a delivery that no earlier one held."""

@@ -14,7 +14,8 @@ from larder.operators.ranking import latest_per_key
 from larder.runtime import local_frame
 from larder.schemas import BIGINT, DOUBLE, INT, NUMBERS, RAW_NUMBERS, schema_of
 from larder.sources.workspace import Workspace
-from larder.streaming.job import DeliveryLog, StreamJob, once_each
+from larder.streaming.job import OncePerWriteJob
+from larder.streaming.state import DeliveryLog
 
 _STEPS = schema_of((("batch_no", "prediction"), INT), ("n_points", BIGINT), (NUMBERS, DOUBLE))
 
@@ -27,7 +28,7 @@ class _State(NamedTuple):
     centres: np.ndarray
 
 
-class RunningKMeans(StreamJob):
+class RunningKMeans(OncePerWriteJob):
     """One k-means step per ``batch_no``; each centre is the mean of all points ever given to it.
 
     A delivery may hold several batches, and a batch may span several deliveries. Batches must
@@ -43,12 +44,11 @@ class RunningKMeans(StreamJob):
         # Writes that are no points stay, flagged, since a batch of nothing else is still a step.
         is_point = F.col("id").isNotNull() & all_finite(RAW_NUMBERS)
         values = (F.when(is_point, F.col(name)).otherwise(0).alias(name) for name in RAW_NUMBERS)
-        flagged = stream.select("update_id", "batch_no", is_point.alias("is_point"), *values)
-        return once_each(flagged)
+        return stream.select("update_id", "batch_no", is_point.alias("is_point"), *values)
 
-    def load(self, delivery: DataFrame, delivery_no: int) -> None:
+    def load_unseen(self, writes: DataFrame, delivery_no: int) -> None:
         before, latest = self._stored_states(delivery_no)
-        writes = delivery.withColumn("batch_no", F.greatest("batch_no", F.lit(latest.batch_no)))
+        writes = writes.withColumn("batch_no", F.greatest("batch_no", F.lit(latest.batch_no)))
 
         rows = []
         with point_cloud(writes, ["is_point", *RAW_NUMBERS], key="batch_no") as cloud:

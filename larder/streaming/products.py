@@ -19,12 +19,13 @@ from larder.schemas import (
 from larder.sources.keyed_table import TableLayout
 from larder.sources.workspace import Workspace
 from larder.streaming.job import StreamJob
+from larder.streaming.state import RunningTotals
 
 _PACKAGING_OF_PRODUCT = TableLayout(
     schema_of(("id", BIGINT), (PACKAGING, TEXT), ("written_at", TIMESTAMP), ("update_id", BIGINT)),
     version=WRITE_VERSION,
 )
-_COUNTS = TableLayout(schema_of((PACKAGING, TEXT), (("n_rows", "delivery_no"), BIGINT)), PACKAGING)
+_COUNTS = schema_of((PACKAGING, TEXT), ("n_rows", BIGINT))
 
 
 class ProductUpserts(StreamJob):
@@ -55,11 +56,9 @@ class PackagingCounts(StreamJob):
     def __init__(self, workspace: Workspace, table: str, initial: DataFrame):
         super().__init__(workspace, table)
         self._products = workspace.ensure_table(f"{table}_products", _PACKAGING_OF_PRODUCT)
-        self._counts = workspace.ensure_table(table, _COUNTS)
+        self._counts = RunningTotals(workspace, table, _COUNTS)
         seed_table(self._products, initial)
-        if self._counts.next_write_no() == 0:
-            counts = count_categories(initial, PACKAGING)
-            self._counts.replace(counts.withColumn("delivery_no", F.lit(None)))
+        self._counts.start_from(count_categories(initial, PACKAGING))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_PACKAGING_OF_PRODUCT.schema.names)
@@ -68,7 +67,7 @@ class PackagingCounts(StreamJob):
         # Counts go first and note the delivery. A repeat then either finds that note, or finds the
         # products already moved and has nothing to add.
         with cached(self._moves(delivery)) as moves:
-            self._counts.upsert_distinct(self._new_counts(moves, delivery_no))
+            self._counts.add(_count_changes(moves), delivery_no)
             self._products.upsert_distinct(moves)
 
     def read(self) -> DataFrame:
@@ -87,18 +86,14 @@ class PackagingCounts(StreamJob):
         is_newer = F.col("held").isNull() | (version > F.col("held"))
         return winners.join(held, "id", "left").where(is_newer)
 
-    def _new_counts(self, moves: DataFrame, delivery_no: int) -> DataFrame:
-        steps = F.stack(F.lit(2), PACKAGING, F.lit(1), "had", F.lit(-1)).alias(PACKAGING, "step")
-        changes = (
-            moves.select(steps)
-            .where(F.col(PACKAGING).isNotNull())
-            .groupBy(PACKAGING)
-            .agg(F.sum("step").alias("change"))
-            .where(F.col("change") != 0)
-        )
-        return (
-            changes.join(self._counts.read(), PACKAGING, "left")
-            .where(~F.col("delivery_no").eqNullSafe(delivery_no))
-            .withColumn("n_rows", F.zeroifnull("n_rows") + F.col("change"))
-            .withColumn("delivery_no", F.lit(delivery_no))
-        )
+
+def _count_changes(moves: DataFrame) -> DataFrame:
+    """By how many products each packaging grows or shrinks."""
+    steps = F.stack(F.lit(2), PACKAGING, F.lit(1), "had", F.lit(-1)).alias(PACKAGING, "step")
+    return (
+        moves.select(steps)
+        .where(F.col(PACKAGING).isNotNull())
+        .groupBy(PACKAGING)
+        .agg(F.sum("step").alias("n_rows"))
+        .where(F.col("n_rows") != 0)
+    )

@@ -6,42 +6,36 @@ from pyspark.sql.types import DateType
 
 from larder.functions.numbers import all_finite
 from larder.schemas import BIGINT, DOUBLE, PACKAGING, RAW_NUMBERS, SITE, schema_of
-from larder.sources.keyed_table import TableLayout
 from larder.sources.workspace import Workspace
-from larder.streaming.job import StreamJob, once_each
+from larder.streaming.job import OncePerWriteJob
+from larder.streaming.state import RunningTotals
 
 _COUNTS = ("n_writes", "n_keyless", "n_null_packaging", "n_null_geo", "n_complete")
-_MEANS = ("mean_fat", "mean_carbohydrates", "mean_proteins", "mean_score")
-_DAYS = TableLayout(
-    schema_of(("write_date", DateType()), (_COUNTS, BIGINT), (_MEANS, DOUBLE)), key="write_date"
-)
+_MEASURED = ("fat", "carbohydrates", "proteins", "score")
+_SUMS = tuple(f"sum_{name}" for name in _MEASURED)
+_DAYS = schema_of(("write_date", DateType()), (_COUNTS, BIGINT), (_SUMS, DOUBLE))
 
 
-class DailyQuality(StreamJob):
+class DailyQuality(OncePerWriteJob):
     """Volume, gaps and nutrient means per day of writing. A late write corrects its stored day."""
 
-    output_mode = "update"
-
     def __init__(self, workspace: Workspace, table: str):
         super().__init__(workspace, table)
-        self._days = workspace.ensure_table(table, _DAYS)
+        self._days = RunningTotals(workspace, table, _DAYS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         complete = all_finite(RAW_NUMBERS)
         flags = [F.lit(True), *(F.col(name).isNull() for name in ("id", PACKAGING, SITE)), complete]
-        # Text is reduced to flags here, so that it is not shuffled.
-        facts = stream.select(
-            "update_id",
-            F.col("written_at").cast("date").alias("write_date"),
-            *(flag.alias(name) for name, flag in zip(_COUNTS, flags, strict=True)),
-            *(F.when(complete, F.col(raw)).alias(name) for name, raw in zip(_MEANS, RAW_NUMBERS)),
-        )
-        counts = (F.count_if(name).alias(name) for name in _COUNTS)
-        means = (F.avg(name).alias(name) for name in _MEANS)
-        return once_each(facts).groupBy("write_date").agg(*counts, *means)
+        amounts = (F.when(complete, F.col(name)).otherwise(0) for name in RAW_NUMBERS)
+        day = F.col("written_at").cast("date")
+        return stream.select("update_id", day, *flags, *amounts).toDF("update_id", *_DAYS.names)
 
-    def load(self, delivery: DataFrame, delivery_no: int) -> None:
-        self._days.upsert_distinct(delivery)
+    def load_unseen(self, writes: DataFrame, delivery_no: int) -> None:
+        counts = (F.count_if(name).alias(name) for name in _COUNTS)
+        sums = (F.sum(name).alias(name) for name in _SUMS)
+        self._days.add(writes.groupBy("write_date").agg(*counts, *sums), delivery_no)
 
     def read(self) -> DataFrame:
-        return self._days.read()
+        """Each day's counts, and its means over the writes whose four numbers are all finite."""
+        means = (F.try_divide(f"sum_{n}", "n_complete").alias(f"mean_{n}") for n in _MEASURED)
+        return self._days.read().select("write_date", *_COUNTS, *means)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.plans.scoring import ScoringModel
-from larder.runtime import cached
-from larder.schemas import BIGINT, INT, schema_of
+from larder.schemas import BIGINT, INT, RAW, schema_of
 from larder.sources.workspace import Workspace
-from larder.streaming.job import DeliveryLog, StreamJob, once_each
+from larder.streaming.job import OncePerWriteJob
+from larder.streaming.state import DeliveryLog
 
 _LABELLED = schema_of((("update_id", "id"), BIGINT), (("packaging_label", "prediction"), INT))
 
 
-class WriteScoring(StreamJob):
+class WriteScoring(OncePerWriteJob):
     """Appends every write that has a key to a labelled table, exactly once."""
 
     def __init__(self, workspace: Workspace, output: str, model: ScoringModel):
@@ -21,12 +21,10 @@ class WriteScoring(StreamJob):
         self._labelled = DeliveryLog(workspace, output, _LABELLED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return once_each(stream.where(F.col("id").isNotNull()))
+        return stream.where(F.col("id").isNotNull()).select("update_id", *RAW.names)
 
-    def load(self, delivery: DataFrame, delivery_no: int) -> None:
-        # The join to a large dictionary reads the rows more than once.
-        with cached(delivery) as writes:
-            self._labelled.write(self._model.score(writes), delivery_no)
+    def load_unseen(self, writes: DataFrame, delivery_no: int) -> None:
+        self._labelled.write(self._model.score(writes), delivery_no)
 
     def read(self) -> DataFrame:
         return self._labelled.read().drop("delivery_no")
