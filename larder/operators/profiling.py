@@ -10,6 +10,11 @@ from larder.functions.numbers import is_finite
 from larder.runtime import local_frame
 
 
+def row_count(df: DataFrame, name: str) -> DataFrame:
+    """One row with the ``table_name`` and its ``n_rows``, to be stacked with other such rows."""
+    return df.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+
+
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its gaps, unusable and distinct values, and the spread of its numbers.
 

@@ -14,6 +14,7 @@ from pyspark.errors import UnknownException
 from pyspark.sql import DataFrame
 
 from larder.learning.centres import Centres
+from larder.operators.missing import FillRule
 from larder.plans.clustering import cluster_mart
 from larder.plans.loading import ingest
 from larder.plans.mart import build_mart
@@ -28,13 +29,14 @@ _TRANSIENT = (Py4JJavaError, UnknownException, ConnectionError, TimeoutError)
 
 @dataclass(frozen=True)
 class Flow:
-    """The names of the flow's tables and folders, and how it clusters."""
+    """The names of the flow's tables and folders, and how it fills and clusters."""
 
     workspace: Workspace
     raw_table: str = "raw_products"
     mart: str = "mart"
     labelled: str = "labelled"
     result_table: str = "product_clusters"
+    fill_rule: FillRule = "mode"
     clusters: int | Centres = 4
     mart_attempts: int = 51
     retry_seconds: float = 5.0
@@ -57,7 +59,7 @@ class Flow:
             log.info("keeping the complete mart %s", self.mart)
             return
         _retry(
-            lambda: build_mart(self.workspace, self.raw_table, self.mart),
+            lambda: build_mart(self.workspace, self.raw_table, self.mart, self.fill_rule),
             self.mart_attempts,
             self.retry_seconds,
         )
@@ -66,7 +68,7 @@ class Flow:
         """Cluster the mart, unless that was finished for this very mart and these clusters."""
         given = isinstance(self.clusters, Centres)
         inputs = {
-            "mart_files": self.workspace.location(self.mart).fingerprint(),
+            "mart_completed_at": self.workspace.location(self.mart).completed_at(),
             "clusters": self.clusters.to_json() if given else self.clusters,
         }
         folder = self.workspace.location(self.labelled)

@@ -78,13 +78,10 @@ def store_with_generated_key(workspace: Workspace, rows: DataFrame, table: str)
 
 
 def export_table(
-    workspace: Workspace,
-    table: str,
-    output: str,
-    layout: TableLayout = RAW_TABLE,
-    single_file: bool = False,
+    workspace: Workspace, table: str, output: str, single_file: bool = False
 ) -> DataFrame:
     """Replace the CSV folder ``output`` with a table's rows, and return them as read back."""
-    n_rows = write_csv(workspace.scan_table(table, layout), workspace.path(output), single_file)
+    rows = workspace.scan_table(table)
+    n_rows = write_csv(rows, workspace.path(output), single_file)
     log.info("exported %d rows of %s to %s", n_rows, table, output)
-    return workspace.scan_stage(output, layout.schema)
+    return workspace.scan_stage(output, rows.schema)

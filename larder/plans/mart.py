@@ -29,7 +29,7 @@ from larder.schemas import (
     MART_TABLE,
     NUTRIENTS,
     PACKAGING,
-    RAW_TABLE,
+    RAW,
     SITE,
 )
 from larder.sources.delimited import write_csv
@@ -54,9 +54,14 @@ def parse_products(raw: DataFrame, fills: Mapping[str, str]) -> DataFrame:
     )
 
 
+def clean_products(raw: DataFrame, fills: Mapping[str, str]) -> DataFrame:
+    """The parsed products that lack nothing. Columns beyond the raw schema play no part."""
+    return drop_incomplete(parse_products(select_columns(raw, RAW.names), fills))
+
+
 def coded_products(raw: DataFrame, rule: FillRule = "mode") -> DataFrame:
     """The mart's rows, still with the packaging text that each label stands for."""
-    complete = drop_incomplete(parse_products(raw, mart_fills(raw, rule)))
+    complete = clean_products(raw, mart_fills(raw, rule))
     return encode_by_frequency(complete, PACKAGING, "packaging_label")
 
 
@@ -67,13 +72,13 @@ def make_mart(raw: DataFrame, rule: FillRule = "mode") -> DataFrame:
 
 def packaging_labels(raw: DataFrame, fills: Mapping[str, str]) -> DataFrame:
     """Each packaging of the mart, with its ``n_rows`` and its ``packaging_label``."""
-    counted = count_categories(drop_incomplete(parse_products(raw, fills)), PACKAGING)
+    counted = count_categories(clean_products(raw, fills), PACKAGING)
     return add_frequency_codes(counted, PACKAGING, "packaging_label")
 
 
 def build_mart(workspace: Workspace, table: str, output: str, rule: FillRule = "mode") -> int:
     """Write the mart of a raw table to the CSV folder ``output``; return how many rows survive."""
-    mart = make_mart(workspace.scan_table(table, RAW_TABLE), rule)
+    mart = make_mart(workspace.scan_table(table), rule)
     n_rows = write_csv(mart, workspace.path(output))
     log.info("mart %s holds %d products", output, n_rows)
     return n_rows

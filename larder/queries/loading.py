@@ -41,7 +41,7 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     table = workspace.ensure_table("products", VERSIONED_TABLE)
     loading.seed_table(table, read_table(spark, data_dir, "raw_products"))
     loading.load_writes(workspace, read_table(spark, data_dir, "product_updates"), table)
-    return workspace.scan_table("products", VERSIONED_TABLE).select(*RAW.names)
+    return workspace.scan_table("products").select(*RAW.names)
 
 
 def upsert_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Fits run many short Python tasks, each of which would wait on a TCP acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -27,6 +27,7 @@ from larder.sources.storage import Location
 # Changes are merged into a new snapshot when there are this many and they are half its size.
 MERGE_AFTER = 8
 
+_LAYOUT_FILE = "_layout.json"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
@@ -42,9 +43,17 @@ class TableLayout:
     key: str = "id"
     version: tuple[str, ...] = ()
 
-    def describe(self) -> dict:
-        types = {field.name: field.dataType.simpleString() for field in self.schema}
-        return {"columns": types, "key": self.key, "version": list(self.version)}
+    def to_json(self) -> dict:
+        columns = [[field.name, field.dataType.simpleString()] for field in self.schema]
+        return {"columns": columns, "key": self.key, "version": list(self.version)}
+
+    @classmethod
+    def stored_at(cls, location: Location) -> "TableLayout | None":
+        """The layout with which the table in a folder was declared, if there is one."""
+        if (saved := (location / _LAYOUT_FILE).find_json()) is None:
+            return None
+        columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in saved["columns"])
+        return cls(StructType.fromDDL(columns), saved["key"], tuple(saved["version"]))
 
 
 def catalog_name(name: str) -> str:
@@ -127,8 +136,8 @@ class KeyedTable:
 
     def _declare(self) -> None:
         """Create what is absent, and refuse a declaration that contradicts an earlier one."""
-        layout = self.layout.describe()
-        layout_file = self._location / "_layout.json"
+        layout = self.layout.to_json()
+        layout_file = self._location / _LAYOUT_FILE
         stored = layout_file.find_json()
         if stored is None:
             layout_file.write_json(layout)

@@ -1,6 +1,5 @@
 """Listing and small documents on any file system that Spark can reach."""
 
-import hashlib
 import json
 from contextlib import suppress
 from typing import Any
@@ -16,10 +15,11 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
         context = spark.sparkContext
-        self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
+        given = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
+        self._hadoop_path = self._files.makeQualified(given)
+        self.path = self._hadoop_path.toString()
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -36,9 +36,10 @@ class Location:
         matches = self._files.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or []
         return sorted(match.getPath().getName() for match in matches)
 
-    def fingerprint(self) -> str:
-        """A digest of the names in this folder. Spark names files anew in every write."""
-        return hashlib.sha256("/".join(self.names()).encode()).hexdigest()
+    def completed_at(self) -> int:
+        """When the write of this complete folder finished, in milliseconds."""
+        marker = (self / SUCCESS_MARKER)._hadoop_path
+        return self._files.getFileStatus(marker).getModificationTime()
 
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
@@ -77,6 +78,8 @@ def require_replaceable(target: Location) -> None:
     """Raise unless ``target`` is absent or holds Spark output only, to catch a mistyped path."""
     if target.is_file():
         raise FileExistsError(f"{target.path} is a file, not an output folder")
+    if target.is_complete():
+        return
     foreign = [name for name in target.names("[!_.]*") if not name.startswith("part-")]
     if foreign:
         raise FileExistsError(f"{target.path} holds {foreign[0]!r}, which is no earlier output")

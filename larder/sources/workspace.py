@@ -45,12 +45,11 @@ class Workspace:
         qualified = f"{ensure_namespace(self.spark, self.namespace)}.{catalog_name(name)}"
         self.spark.catalog.createTable(qualified, source=source, **options)
 
-    def scan_table(self, name: str, layout: TableLayout) -> DataFrame:
+    def scan_table(self, name: str) -> DataFrame:
         """The rows of an existing table, be it a keyed one or attached."""
-        if Location(self.spark, self._table_path(name)).exists():
+        if layout := TableLayout.stored_at(Location(self.spark, self._table_path(name))):
             return self.ensure_table(name, layout).read()
-        attached = self.spark.table(f"{catalog_name(self.namespace)}.{catalog_name(name)}")
-        return attached.select(*layout.schema.names)
+        return self.spark.table(f"{catalog_name(self.namespace)}.{catalog_name(name)}")
 
     def finished_stage(self, name: str) -> str:
         """The path of an earlier stage's folder, which must have been written to the end."""

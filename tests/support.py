@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.queries.dataset import TABLES
 
@@ -44,13 +45,17 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree; only doubles may differ, by rounding error."""
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert table.column_names == expected.column_names
-    assert table.schema.types == expected.schema.types
+    assert _type_names(table) == _type_names(expected)
     assert table.num_rows == expected.num_rows
     inexact = [pa.types.is_float64(kind) for kind in table.schema.types]
     for got, wanted in zip(rows(table), rows(expected), strict=True):
         assert got == wanted or all(map(_agree, got, wanted, inexact)), f"{got} != {wanted}"
 
 
+def _type_names(table: pa.Table) -> list[str]:
+    return [field.dataType.simpleString() for field in from_arrow_schema(table.schema)]
+
+
 def _agree(got, wanted, inexact: bool) -> bool:
     if inexact and isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
