@@ -1,13 +1,10 @@
 """Reading numbers from text, narrowing and rounding them."""
 
-import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from larder.functions.sql_text import quoted
+
 # Spark's casts also take "inf", "NaN", "1d" and hexadecimal, so text is matched before it is cast.
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -43,16 +40,12 @@ def round_half_even(number: Column, digits: int = 2) -> Column:
     return F.rint(number * factor) / factor
 
 
-def is_finite(number: Column) -> Column:
-    """Whether a number is neither null, NaN nor infinite. Spark sorts NaN above infinity."""
-    return number.isNotNull() & (F.abs(number.cast("double")) < math.inf)
-
-
-def all_finite(columns: Iterable[str]) -> Column:
-    """Whether all the named columns hold finite numbers."""
-    return reduce(operator.and_, (is_finite(F.col(name)) for name in columns))
+def is_finite(*columns: str) -> Column:
+    """Whether none of the named columns is null, NaN or infinite. NaN sorts above infinity."""
+    check = "{0} IS NOT NULL AND abs(double({0})) < double('inf')"
+    return F.expr(" AND ".join(check.format(quoted(name)) for name in columns))
 
 
-def any_missing(columns: Iterable[str]) -> Column:
+def is_missing(*columns: str) -> Column:
     """Whether any of the named numeric columns is null or NaN."""
-    return reduce(operator.or_, (F.nanvl(name, F.lit(None)).isNull() for name in columns))
+    return F.expr(" OR ".join(f"{name} IS NULL OR isnan({name})" for name in map(quoted, columns)))

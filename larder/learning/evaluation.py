@@ -106,7 +106,7 @@ def cluster_stability(
     pairs = list(combinations(range(n_runs), 2))
     with point_cloud(df, features, key) as cloud:
         candidates = draw_candidates(cloud, k, settings.seed)
-        starts = [candidates.start(k, settings.seed + run, restarts=1) for run in range(n_runs)]
+        starts = [candidates.random_start(k, settings.seed + run) for run in range(n_runs)]
         fitted = converge(cloud, starts, settings)
         tables = _cross_tables(cloud, fitted, pairs)
     rows = [

@@ -8,20 +8,20 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import all_finite
+from larder.functions.numbers import is_finite
 from larder.functions.sql_text import double_literal, quoted
-from larder.operators.columns import require_columns
+from larder.operators.columns import require_columns, select_columns
 
 
 def usable_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows whose features are all present and finite."""
     require_columns(df.columns, features)
-    return df.where(all_finite(features))
+    return df.where(is_finite(*features))
 
 
 def unusable_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows that ``usable_rows`` leaves out."""
-    return df.where(~all_finite(features))
+    return df.where(~is_finite(*features))
 
 
 def assemble_features(df: DataFrame, features: Sequence[str], name: str = "features") -> DataFrame:
@@ -45,7 +45,8 @@ class Scaler:
         feature is mapped to exactly 0.
         """
         require_columns(df.columns, features)
-        measures = "struct(count_if({0} IS NULL), min({0}), max({0}), avg({0}), stddev({0}))"
+        spread = "stddev({0})" if with_std else "1D"
+        measures = "struct(count_if({0} IS NULL), min({0}), max({0}), avg({0}), " + spread + ")"
         row = df.selectExpr(*(measures.format(f"double({quoted(f)})") for f in features)).first()
 
         means, spreads = [], []
@@ -54,7 +55,7 @@ class Scaler:
                 raise ValueError(f"feature {name} has null, NaN or infinite values")
             constant = least == greatest
             means.append((least or 0.0) if constant else mean)
-            spreads.append(std if with_std and not constant else 1.0)
+            spreads.append(1.0 if constant else std)
         return cls(tuple(features), tuple(means), tuple(spreads))
 
     def expressions(self) -> list[str]:
@@ -75,5 +76,14 @@ class Scaler:
 
 
 def center_features(df: DataFrame, features: Sequence[str], with_std: bool = False) -> DataFrame:
-    """Subtract each feature's mean, and divide by its standard deviation if ``with_std``."""
-    return Scaler.fit(df, features, with_std).transform(df)
+    """Subtract each feature's mean, and divide by its standard deviation if ``with_std``.
+
+    The features come last, in the order given. Rows with a NaN or infinite one are left out. A
+    null feature is an error, because it means that the rows have not been cleaned.
+    """
+    require_columns(df.columns, features)
+    has_null = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in features))
+    rows = df.where(is_finite(*features) | has_null)
+    others = [name for name in df.columns if name not in features]
+    scaled = Scaler.fit(rows, features, with_std).transform(rows)
+    return select_columns(scaled, [*others, *features])

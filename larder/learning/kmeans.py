@@ -140,7 +140,7 @@ def fit_centres(cloud: PointCloud, ks: Sequence[int], settings: FitSettings) ->
     if not ks or min(ks) < 1:
         raise ValueError(f"need at least one cluster, got k = {list(ks)}")
     candidates = draw_candidates(cloud, max(ks), settings.seed)
-    starts = [candidates.start(k, settings.seed, settings.restarts) for k in ks]
+    starts = [candidates.best_start(k, settings.seed, settings.restarts) for k in ks]
     return converge(cloud, starts, settings)
 
 

@@ -67,7 +67,7 @@ def fit_mixture(
     scaler = Scaler.fit(df, features)
     with point_cloud(scaler.transform(df), features, key) as cloud:
         candidates = draw_candidates(cloud, k, seed)
-        starts = [candidates.start(k, seed + run, restarts=1) for run in range(n_starts)]
+        starts = [candidates.random_start(k, seed + run) for run in range(n_starts)]
         mixtures = _from_centres(cloud, starts)
 
         likelihoods = [-np.inf] * n_starts

@@ -29,9 +29,6 @@ cloudpickle.register_pickle_by_value(larder)
 # Summaries are merged on the cluster, about this many at a time, until no more than that are left.
 MERGE_FAN_IN = 64
 
-# Blocks are spread over idle cores only while each task keeps this many rows.
-_ROWS_PER_TASK = 40_000
-
 # Small Arrow batches let a task compute on one block while the next is on its way.
 _SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
@@ -108,18 +105,11 @@ def point_cloud(df: DataFrame, features: Sequence[str], key: str = "id") -> Iter
                 raise ValueError("keys must be present and features finite")
             yield _pack(keys, points)
 
-    spark = df.sparkSession
     rows = df.selectExpr(f"bigint({quoted(key)})", *(f"double({quoted(f)})" for f in features))
     named = rows.toDF(*(f"column_{i}" for i in range(len(features) + 1)))
     blocks = named.mapInArrow(pack, _BLOCK_SCHEMA)
-    with session_settings(spark, _SETTINGS), cached(blocks):
-        cloud = PointCloud(blocks, len(features))
-        useful_tasks = min(spark.sparkContext.defaultParallelism, cloud.n_rows // _ROWS_PER_TASK)
-        if useful_tasks < 2 * cloud.n_tasks or not cloud.n_rows:
-            yield cloud
-        else:
-            with cached(blocks.repartition(useful_tasks)) as spread:
-                yield PointCloud(spread, len(features))
+    with session_settings(df.sparkSession, _SETTINGS), cached(blocks):
+        yield PointCloud(blocks, len(features))
 
 
 def _pack(keys: np.ndarray, points: np.ndarray) -> pa.RecordBatch:

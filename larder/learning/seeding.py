@@ -32,13 +32,14 @@ class Candidates(NamedTuple):
     points: np.ndarray
     weights: np.ndarray
 
-    def start(self, k: int, seed: int, restarts: int) -> np.ndarray:
-        """The cheapest of several k-means++ solutions for the candidates."""
-        generator = np.random.default_rng([seed, k])
-        solutions = [self._settle(self._spread(k, generator)) for _ in range(restarts)]
+    def best_start(self, k: int, seed: int, restarts: int) -> np.ndarray:
+        """The cheapest of several k-means solutions for the candidates."""
+        solutions = [self._settle(self.random_start(k, seed + n)) for n in range(restarts)]
         return min(solutions, key=lambda c: nearest_distances(self.points.T, c) @ self.weights)
 
-    def _spread(self, k: int, generator: np.random.Generator) -> np.ndarray:
+    def random_start(self, k: int, seed: int) -> np.ndarray:
+        """``k`` of the candidates, drawn by k-means++ (Arthur and Vassilvitskii, 2007)."""
+        generator = np.random.default_rng([seed, k])
         chosen, odds = [], self.weights
         for _ in range(k):
             odds = odds if odds.any() else self.weights

@@ -30,13 +30,13 @@ def add_alphabetical_codes(categories: DataFrame, column: str, code: str) -> Dat
 def encode_by_frequency(df: DataFrame, column: str, code: str) -> DataFrame:
     """Add ``code``, which is 0 for the most frequent value of ``column`` and null for null."""
     dictionary = add_frequency_codes(count_categories(df, column), column, code)
-    return Lookup(dictionary.select(column, code), column).join(df)
+    return Lookup(dictionary.select(column, code), column).join(df, counts=dictionary)
 
 
 def encode_alphabetical(df: DataFrame, column: str, code: str) -> DataFrame:
     """Add ``code``, which is 0 for the lowest value of ``column`` and null for null."""
-    dictionary = add_alphabetical_codes(count_categories(df, column).select(column), column, code)
-    return Lookup(dictionary, column).join(df)
+    dictionary = add_alphabetical_codes(count_categories(df, column), column, code)
+    return Lookup(dictionary.select(column, code), column).join(df, counts=dictionary)
 
 
 def new_codes(

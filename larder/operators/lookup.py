@@ -26,13 +26,18 @@ class Lookup:
         self.n_entries, size = table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
         self.fits_budget = (size or 0) <= budget
 
-    def join(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the table's other columns, which are null where a key has no entry."""
+    def join(self, rows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+        """``rows`` with the table's other columns, which are null where a key has no entry.
+
+        ``counts``, the ``n_rows`` of each key in ``rows``, saves a pass if the caller has it.
+        """
         if self.fits_budget:
             return rows.join(F.broadcast(self.table), self.key, "left")
 
-        hot = self._hot_entries(rows)
         keyed = rows.where(F.col(self.key).isNotNull())
+        if counts is None:
+            counts = cut_lineage(keyed.groupBy(self.key).agg(F.count("*").alias("n_rows")))
+        hot = self._hot_entries(counts.select(self.key, F.col("n_rows").alias("_n")))
         by_broadcast = (
             rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), self.key, "left")
             .where(F.col("_hot") | F.col(self.key).isNull())
@@ -41,14 +46,11 @@ class Lookup:
         cold = keyed.join(F.broadcast(hot.select(self.key)), self.key, "left_anti")
         return by_broadcast.unionByName(cold.join(self.table.hint("merge"), self.key, "left"))
 
-    def _hot_entries(self, rows: DataFrame) -> DataFrame:
-        """Entries, known or not, whose share of ``rows`` is at least their share of the budget.
+    def _hot_entries(self, counts: DataFrame) -> DataFrame:
+        """Entries, known or not, whose share of the rows is at least their share of the budget.
 
         The shares of rows add up to one at most, so these entries fit the budget together.
         """
-        counts = cut_lineage(
-            rows.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(F.count("*").alias("_n"))
-        )
         total = counts.agg(F.sum("_n")).first()[0] or 1
         entries = counts.join(self.table.hint("merge"), self.key, "left")
         is_hot = F.col("_n") / total >= _row_bytes(self.table) / self.budget

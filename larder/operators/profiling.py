@@ -53,7 +53,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def out_of_range(df: DataFrame, key: str, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
     """One row per value that is not finite or lies outside its column's closed range."""
     problems = {
-        name: F.when(F.col(name).isNotNull() & ~is_finite(F.col(name)), "not_finite")
+        name: F.when(F.col(name).isNotNull() & ~is_finite(name), "not_finite")
         .when(F.col(name) < low, "too_low")
         .when(F.col(name) > high, "too_high")
         for name, (low, high) in ranges.items()
@@ -62,7 +62,7 @@ def out_of_range(df: DataFrame, key: str, ranges: Mapping[str, tuple[float, floa
         F.struct(
             F.lit(name).alias("column_name"),
             problem.alias("problem"),
-            F.when(is_finite(F.col(name)), F.col(name).cast("double")).alias("bad_value"),
+            F.when(is_finite(name), F.col(name).cast("double")).alias("bad_value"),
         )
         for name, problem in problems.items()
     ]

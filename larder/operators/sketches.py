@@ -59,7 +59,7 @@ def approx_percentiles(
     """Percentiles of each column's finite values, each within ``rank_error`` of its true rank."""
     fractions = [percent / 100 for percent in percents]
     accuracy = round(1 / rank_error)
-    finite = {name: F.when(is_finite(F.col(name)), F.col(name).cast("double")) for name in columns}
+    finite = {name: F.when(is_finite(name), F.col(name).cast("double")) for name in columns}
     sketched = df.agg(
         *(F.percentile_approx(value, fractions, accuracy).alias(n) for n, value in finite.items())
     )

@@ -9,8 +9,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import UnknownException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from larder.learning.centres import Centres
@@ -23,8 +22,8 @@ from larder.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# Failures of jobs and storage, which may pass. A wrong name, schema or value would only fail again.
-_TRANSIENT = (Py4JJavaError, UnknownException, ConnectionError, TimeoutError)
+# A wrong name, schema or path would only fail again. Any other failure may pass.
+_MISTAKES = (AnalysisException, FileExistsError, TypeError, ValueError)
 
 
 @dataclass(frozen=True)
@@ -85,7 +84,9 @@ def _retry(stage: Callable[[], object], attempts: int, pause: float) -> None:
         try:
             stage()
             return
-        except _TRANSIENT as failure:
+        except _MISTAKES:
+            raise
+        except Exception as failure:
             log.warning("attempt %d of %d failed: %s", attempt, attempts, failure)
             time.sleep(pause)
     stage()

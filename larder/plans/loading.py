@@ -34,7 +34,9 @@ def check_lines(workspace: Workspace, source: str | DataFrame, layout: TableLayo
     """The data lines of ``source``, each with its typed ``record`` or its ``reason`` to fail."""
     is_path = isinstance(source, str)
     lines = scan_lines(workspace.spark, workspace.path(source)) if is_path else source
-    return validate_lines(lines, layout.schema, layout.key, HEADER_ALIASES)
+    checked = validate_lines(lines, layout.schema, layout.key, HEADER_ALIASES)
+    # The text of accepted lines is not needed again, and would double what a load caches.
+    return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def load_lines(workspace: Workspace, checked: DataFrame, target: KeyedTable, load: str) -> None:

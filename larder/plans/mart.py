@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import any_missing
+from larder.functions.numbers import is_missing
 from larder.functions.text import lowercase
 from larder.operators.changes import diff_states
 from larder.operators.columns import rename_columns, select_columns
@@ -97,9 +97,9 @@ def account_for_products(workspace: Workspace, raw: DataFrame, dropped: str) ->
     """Count the raw products by what the mart does with them; set those that it drops aside."""
     gaps = {"no_packaging": F.col(PACKAGING).isNull(), "no_site": F.col(SITE).isNull()}
     outcome = (
-        F.when(any_missing(NUTRIENTS), "no_nutrient")
-        .when(any_missing(["nutrition_score"]), "no_score")
-        .when(any_missing(COORDINATES), "bad_coordinates")
+        F.when(is_missing(*NUTRIENTS), "no_nutrient")
+        .when(is_missing("nutrition_score"), "no_score")
+        .when(is_missing(*COORDINATES), "bad_coordinates")
         .when(F.col(PACKAGING).isNull(), "no_packaging")
         .otherwise("kept")
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import all_finite
+from larder.functions.numbers import is_finite
 from larder.functions.text import lowercase
 from larder.learning.centres import Centres
 from larder.operators.encoding import new_codes
@@ -47,7 +47,7 @@ class ScoringModel:
                 "packaging_label": F.coalesce(label, F.lit(self.labels.n_entries)),
             }
         )
-        prediction = F.when(all_finite(FEATURES), F.col("prediction"))
+        prediction = F.when(is_finite(*FEATURES), F.col("prediction"))
         return self.centres.label(coded).withColumn("prediction", prediction)
 
 
@@ -93,7 +93,7 @@ def cluster_migration(raw: DataFrame, writes: DataFrame, centres: Centres) -> Da
     Rows are labelled first, so the one shuffle carries a key, a version and a cluster number.
     """
     by_nutrients = centres.only(NUMBERS).renamed(RAW_NUMBERS)
-    cluster = F.when(all_finite(RAW_NUMBERS), F.col("prediction")).otherwise(UNSCORABLE)
+    cluster = F.when(is_finite(*RAW_NUMBERS), F.col("prediction")).otherwise(UNSCORABLE)
     before = by_nutrients.label(raw).select("id", cluster.alias("stored"))
     written = by_nutrients.label(writes.where(F.col("id").isNotNull())).select(
         "id", F.struct(*WRITE_VERSION, cluster.alias("cluster")).alias("write")

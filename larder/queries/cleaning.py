@@ -81,7 +81,7 @@ def estimate_missing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     products = read_table(spark, data_dir, "raw_products")
     for nutrient in RAW_NUTRIENTS:
         products = products.where(F.col(nutrient).between(0, 100))
-    scored = products.withColumn("known_score", F.when(is_finite(F.col(SCORE)), F.col(SCORE)))
+    scored = products.withColumn("known_score", F.when(is_finite(SCORE), F.col(SCORE)))
     return add_linear_estimate(scored, RAW_NUTRIENTS, "known_score").select(
         "id", F.col("known_score").isNull().alias("imputed"), "known_score", "estimate"
     )

@@ -25,12 +25,14 @@ def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def center_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features less their means, which is what k-means is fitted on."""
-    return features.center_features(usable_features(spark, data_dir), FEATURES)
+    rows = read_table(spark, data_dir, "product_features")
+    return features.center_features(rows, FEATURES)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features centred and scaled to unit spread, so that no wide column dominates."""
-    return features.center_features(usable_features(spark, data_dir), FEATURES, with_std=True)
+    rows = read_table(spark, data_dir, "product_features")
+    return features.center_features(rows, FEATURES, with_std=True)
 
 
 def fit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

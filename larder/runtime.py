@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,10 +72,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in the executors' memory and disk for the length of a block."""
-    df.persist()
-    try:
+    """Keep ``df`` in the executors' memory and disk for a block, unless it is cached already."""
+    if df.storageLevel != StorageLevel.NONE:
         yield df
+        return
+    try:
+        yield df.persist()
     finally:
         df.unpersist()
 

@@ -17,8 +17,15 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Python's spellings of the special floats. Java's, which Spark writes, are always understood.
-_SPECIAL_FLOATS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+_READ_DIALECT = {
+    **_DIALECT,
+    # Left unset this would be NUL, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    # Python's spellings of the special floats. Java's, which Spark writes, are always understood.
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 
 # What ``scan_lines`` and ``number_lines`` return.
 FILE_LINES = (
@@ -32,7 +39,7 @@ FILE_LINES = (
 
 def read_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
     """The column names of a file or folder. An unnamed column is ``_c`` and its position."""
-    return spark.read.options(**_DIALECT).csv(path, sep=sep).columns
+    return spark.read.options(**_READ_DIALECT).csv(path, sep=sep).columns
 
 
 def scan_csv(
@@ -52,7 +59,7 @@ def scan_csv(
     Quoted line breaks need ``multiline``, under which a file cannot be split between tasks. By
     default it is on unless all columns are known to be numbers.
     """
-    reader = spark.read.options(**_DIALECT, **_SPECIAL_FLOATS, sep=sep)
+    reader = spark.read.options(**_READ_DIALECT, sep=sep)
     if schema is None:
         inferred = reader.csv(path, inferSchema=True, multiLine=multiline is not False)
         return inferred.withColumnRenamed("_c0", index) if index else inferred

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import all_finite
+from larder.functions.numbers import is_finite
 from larder.learning.blocks import cluster_means, cluster_totals
 from larder.learning.centres import Centres
 from larder.learning.points import PointCloud, point_cloud
@@ -42,7 +42,7 @@ class RunningKMeans(OncePerWriteJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Writes that are no points stay, flagged, since a batch of nothing else is still a step.
-        is_point = F.col("id").isNotNull() & all_finite(RAW_NUMBERS)
+        is_point = F.col("id").isNotNull() & is_finite(*RAW_NUMBERS)
         values = (F.when(is_point, F.col(name)).otherwise(0).alias(name) for name in RAW_NUMBERS)
         return stream.select("update_id", "batch_no", is_point.alias("is_point"), *values)
 

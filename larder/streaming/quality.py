@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from larder.functions.numbers import all_finite
+from larder.functions.numbers import is_finite
 from larder.schemas import BIGINT, DOUBLE, PACKAGING, RAW_NUMBERS, SITE, schema_of
 from larder.sources.workspace import Workspace
 from larder.streaming.job import OncePerWriteJob
@@ -24,7 +24,7 @@ class DailyQuality(OncePerWriteJob):
         self._days = RunningTotals(workspace, table, _DAYS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        complete = all_finite(RAW_NUMBERS)
+        complete = is_finite(*RAW_NUMBERS)
         flags = [F.lit(True), *(F.col(name).isNull() for name in ("id", PACKAGING, SITE)), complete]
         amounts = (F.when(complete, F.col(name)).otherwise(0) for name in RAW_NUMBERS)
         day = F.col("written_at").cast("date")

@@ -29,7 +29,7 @@ TEXTS = [
     *["", " ", ",", "Glass", "glass", "GLASS ", "Glass,glass", " tin , Can,", "null", "NaN", "#1"],
     *['7" tray', '""', '"a",b', "back\\slash\\", '\\"', "tab\there", "two\nlines", "cr\r\nlf"],
     # The last two sort one way by code point and the other way in UTF-16.
-    *["Étui", "Étui", "ЁЖ", " box", "wrap," * 1500, "～", "📦"],
+    *["Étui", "E\u0301tui", "ЁЖ", "\u00a0box", "wrap," * 1500, "\uff5e", "📦"],
 ]
 SITES = [
     *["", ",", "1,2,3", "48.5", "x,2", "1, 2.5", " 1.015 , 8.345 ", "0.125,-0.125", "5.,.5"],

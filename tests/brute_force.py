@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from larder.schemas import FEATURES
+from larder.schemas import FEATURES, RAW_NUMBERS
 
 
 def feature_rows(data_dir: str, columns=FEATURES) -> tuple[np.ndarray, np.ndarray]:
@@ -29,6 +29,19 @@ def means(points: np.ndarray, labels: np.ndarray, centres: np.ndarray) -> np.nda
     return np.array([g.mean(axis=0) if len(g) else old for g, old in zip(groups, centres)])
 
 
+def running_centres(writes: pd.DataFrame, centres: np.ndarray) -> list[list]:
+    """After each batch of distinct writes, every centre's number, points so far and their mean."""
+    points, labels, steps = np.empty((0, 4)), np.empty(0, int), []
+    for batch_no, batch in writes.groupby("batch_no"):
+        new = batch.dropna(subset="id")[list(RAW_NUMBERS)].to_numpy(float)
+        new = new[np.isfinite(new).all(axis=1)]
+        points = np.vstack([points, new])
+        labels = np.r_[labels, distances(new, centres).argmin(axis=1)]
+        centres = means(points, labels, centres)
+        steps += [[batch_no, n, np.sum(labels == n), *at] for n, at in enumerate(centres)]
+    return steps
+
+
 def best_cost(points: np.ndarray, k: int, restarts: int = 10) -> float:
     """The lowest cost of several converged k-means++ runs."""
     generator = np.random.default_rng(0)
