@@ -2,7 +2,8 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from larder.streaming.job import watch_text
 
 TABLE_LAYOUTS = {"raw": RAW_TABLE, "result": RESULT_TABLE}
 FOLDER_LAYOUTS = {"mart": MART, "catalog": CATALOG}
+FILL_RULES = ["mode", "runner_up"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,74 +32,133 @@ def main(argv: Sequence[str] | None = None) -> None:
     preview(result, order_by=result.columns[:1]).show(truncate=60)
 
 
-def run(workspace: Workspace, source: str | None, k: int, fill_rule: str, rebuild: bool):
-    """Load, clean, cluster and publish; after a stop, carry on from the finished stages."""
+def _run(workspace: Workspace, source: str | None, k: int, fill_rule: str, rebuild: bool):
     return Flow(workspace, clusters=k, fill_rule=fill_rule).run(source, rebuild)
 
 
-def load(workspace: Workspace, source: str, table: str, layout: str) -> DataFrame:
-    """Load a CSV file or folder into a keyed table."""
+def _load(workspace: Workspace, source: str, table: str, layout: str) -> DataFrame:
     return loading.ingest(workspace, source, table, TABLE_LAYOUTS[layout])
 
 
-def catch_up(workspace: Workspace, inbox: str, table: str) -> DataFrame:
-    """Load the CSV files that have come into a folder since the last call, and show the ledger."""
+def _catch_up(workspace: Workspace, inbox: str, table: str) -> DataFrame:
     job = FileIngest(workspace, table)
     job.catch_up(watch_text(workspace, inbox))
     return job.read()
 
 
-def clean(workspace: Workspace, table: str, output: str, fill_rule: str) -> DataFrame:
-    """Clean a raw table into a mart folder."""
+def _clean(workspace: Workspace, table: str, output: str, fill_rule: str) -> DataFrame:
     mart.build_mart(workspace, table, output, fill_rule)
     return workspace.scan_stage(output, MART)
 
 
-def cluster(workspace: Workspace, folder: str, output: str, k: int) -> DataFrame:
-    """Label the rows of a mart folder with their k-means cluster."""
+def _cluster(workspace: Workspace, folder: str, output: str, k: int) -> DataFrame:
     return clustering.cluster_mart(workspace, folder, output, k)
 
 
-def elbow(workspace: Workspace, folder: str, layout: str, max_k: int) -> DataFrame:
-    """Report the k-means cost of a mart or catalogue folder for each k from 2."""
+def _elbow(workspace: Workspace, folder: str, layout: str, max_k: int) -> DataFrame:
     ks = range(2, max_k + 1)
     return clustering.sweep_folder(workspace, folder, ks, FOLDER_LAYOUTS[layout]).drop("centres")
 
 
+@dataclass(frozen=True)
+class _Command:
+    """A job with its required ``arguments`` and the defaults of its ``options``.
+
+    An argument in brackets may be left out. A list of defaults is a choice, of which the first
+    applies.
+    """
+
+    job: Callable[..., DataFrame]
+    summary: str
+    arguments: Sequence[str] = ()
+    options: dict = field(default_factory=dict)
+
+
+_COMMANDS = {
+    "run": _Command(
+        _run,
+        "load, clean, cluster and publish; after a stop, carry on from the finished stages",
+        ["[source]"],
+        {"k": 4, "fill_rule": FILL_RULES, "rebuild": False},
+    ),
+    "load": _Command(
+        _load,
+        "load a CSV file or folder into a keyed table",
+        ["source"],
+        {"table": Flow.raw_table, "layout": list(TABLE_LAYOUTS)},
+    ),
+    "catch-up": _Command(
+        _catch_up,
+        "load the CSV files that came into a folder since the last call, and show the ledger",
+        ["inbox"],
+        {"table": Flow.raw_table},
+    ),
+    "clean": _Command(
+        _clean,
+        "clean a raw table into a mart folder",
+        options={"table": Flow.raw_table, "output": Flow.mart, "fill_rule": FILL_RULES},
+    ),
+    "cluster": _Command(
+        _cluster,
+        "label the rows of a mart folder with their k-means cluster",
+        options={"folder": Flow.mart, "output": Flow.labelled, "k": 4},
+    ),
+    "elbow": _Command(
+        _elbow,
+        "report the k-means cost of a mart or catalogue folder for each k from 2",
+        options={"folder": Flow.mart, "layout": list(FOLDER_LAYOUTS), "max_k": 10},
+    ),
+    "export": _Command(
+        loading.export_table,
+        "export a table to a CSV folder",
+        ["table", "output"],
+        {"single_file": False},
+    ),
+    "extract": _Command(
+        catalog.extract_ingest_csv,
+        "cut a tab-separated dump down to the CSV that the load takes",
+        ["dump"],
+        {"output": "delivery"},
+    ),
+    "complete": _Command(
+        catalog.export_complete_products,
+        "export the products of a dump that are complete after filling",
+        ["dump"],
+        {"output": "complete_products"},
+    ),
+    "catalog": _Command(
+        catalog.prepare_catalog,
+        "turn a dump into the renumbered numeric catalogue",
+        ["dump"],
+        {"output": "catalog"},
+    ),
+    "publish": _Command(
+        clustering.cluster_and_publish,
+        "cluster a catalogue folder straight into a keyed table",
+        options={"catalog": "catalog", "table": "catalog_clusters", "k": 4},
+    ),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="larder", description="Clean and cluster food products.")
     parser.add_argument("--root", required=True, help="shared folder for all tables and outputs")
     parser.add_argument("--namespace", default="products", help="catalog namespace of the tables")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name, job, *positional, **defaults) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0].replace("``", "")
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(job=job)
-        for argument in positional:
-            subparser.add_argument(argument)
-        for option, default in defaults.items():
-            flag = f"--{option.replace('_', '-')}"
-            if default is False:
-                subparser.add_argument(flag, action="store_true")
-            elif isinstance(default, list):
-                subparser.add_argument(flag, choices=default, default=default[0])
-            else:
-                hint = f"default: {default}"
-                subparser.add_argument(flag, type=type(default), default=default, help=hint)
-        return subparser
-
-    rules = ["mode", "runner_up"]
-    command("run", run, k=4, fill_rule=rules, rebuild=False).add_argument("source", nargs="?")
-    command("load", load, "source", table=Flow.raw_table, layout=list(TABLE_LAYOUTS))
-    command("catch-up", catch_up, "inbox", table=Flow.raw_table)
-    command("clean", clean, table=Flow.raw_table, output=Flow.mart, fill_rule=rules)
-    command("cluster", cluster, folder=Flow.mart, output=Flow.labelled, k=4)
-    command("elbow", elbow, folder=Flow.mart, layout=list(FOLDER_LAYOUTS), max_k=10)
-    command("export", loading.export_table, "table", "output", single_file=False)
-    command("extract", catalog.extract_ingest_csv, "dump", output="delivery")
-    command("complete", catalog.export_complete_products, "dump", output="complete_products")
-    command("catalog", catalog.prepare_catalog, "dump", output="catalog")
-    publish = clustering.cluster_and_publish
-    command("publish", publish, catalog="catalog", table="catalog_clusters", k=4)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, command in _COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.summary, description=command.summary)
+        subparser.set_defaults(job=command.job)
+        for argument in command.arguments:
+            subparser.add_argument(argument.strip("[]"), nargs="?" if "[" in argument else None)
+        for option, default in command.options.items():
+            _add_option(subparser, f"--{option.replace('_', '-')}", default)
     return parser
+
+
+def _add_option(parser: argparse.ArgumentParser, flag: str, default: object) -> None:
+    if default is False:
+        parser.add_argument(flag, action="store_true")
+    elif isinstance(default, list):
+        parser.add_argument(flag, choices=default, default=default[0])
+    else:
+        parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")

@@ -25,6 +25,12 @@ def cluster_sizes(labelled: DataFrame) -> DataFrame:
     )
 
 
+def flag_shares(labelled: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Each cluster's size and, as ``<flag>_share``, the share of its rows that have each flag."""
+    shares = (F.avg(F.col(flag).cast("double")).alias(f"{flag}_share") for flag in flags)
+    return labelled.groupBy("prediction").agg(F.count("*").alias("n_rows"), *shares)
+
+
 def feature_profiles(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """The distribution of every feature in every cluster, with its exact median."""
     middles = _values_per_cluster(labelled, features, middle_ranks)
@@ -73,8 +79,22 @@ def feature_dominance(labelled: DataFrame, features: Sequence[str]) -> DataFrame
 def exemplars(
     labelled: DataFrame, features: Sequence[str], n: int = 10, key: str = "id"
 ) -> DataFrame:
-    """The ``n`` distinct points nearest to each centre, each with its lowest key and its copies."""
-    distinct = labelled.groupBy("prediction", "squared_distance", *features).agg(
+    """The ``n`` distinct points nearest to each centre, each with its lowest key and its copies.
+
+    A first pass finds how far out they can lie, so that only rows within that reach are grouped.
+    """
+
+    def lowest_of_block(clusters, distances):
+        return {c: np.unique(distances[0, clusters == c])[:n] for c in np.unique(clusters).tolist()}
+
+    def merge(left, right):
+        return {c: np.union1d(left.get(c, []), right.get(c, []))[:n] for c in {*left, *right}}
+
+    with point_cloud(labelled, ["squared_distance"], key="prediction") as cloud:
+        lowest = cloud.fold(lowest_of_block, merge)
+    reach = {cluster: float(distances[-1]) for cluster, distances in lowest.items()}
+    close = _with_threshold(labelled, reach).where("squared_distance <= threshold")
+    distinct = close.groupBy("prediction", "squared_distance", *features).agg(
         F.min(key).alias(key), F.count("*").alias("n_alike")
     )
     nearest = top_per_group(distinct, ["prediction"], ["squared_distance", key], n)
@@ -88,16 +108,12 @@ def outliers(
     limits = _values_per_cluster(
         labelled, ["squared_distance"], lambda n: (rank_at_percent(n, percent),)
     )
-    thresholds = local_frame(
-        labelled.sparkSession,
-        [(cluster, limit) for (cluster, _), (limit,) in limits.items()],
-        "prediction int, threshold double",
-    )
+    thresholds = {cluster: limit for (cluster, _), (limit,) in limits.items()}
     gaps = F.array(*(F.abs(F.col(name) - centres.coordinate(name)) for name in centres.features))
     worst = F.array_position("gaps", F.array_max("gaps")).cast("int")
     return (
-        labelled.join(F.broadcast(thresholds), "prediction")
-        .where(F.col("squared_distance") > F.col("threshold"))
+        _with_threshold(labelled, thresholds)
+        .where("squared_distance > threshold")
         .withColumn("gaps", gaps)
         .withColumn("worst_feature", F.element_at(F.lit(list(centres.features)), worst))
         .select(key, "prediction", "squared_distance", "threshold", "worst_feature")
@@ -193,10 +209,15 @@ def _measure_features(
     return measured.select("prediction", "n_rows", F.inline("features"))
 
 
+def _with_threshold(labelled: DataFrame, thresholds: dict[int, float]) -> DataFrame:
+    spark, schema = labelled.sparkSession, "prediction int, threshold double"
+    return _join_per_cluster(labelled, local_frame(spark, thresholds.items(), schema))
+
+
 def _total_per_cluster(counts: DataFrame) -> DataFrame:
     return counts.groupBy("prediction").agg(F.sum("n_rows").alias("cluster_rows"))
 
 
 def _join_per_cluster(rows: DataFrame, per_cluster: DataFrame) -> DataFrame:
-    """Join an aggregate that has one row per centre, which bounds its broadcast."""
+    """Join a table that has one row per centre, which bounds its broadcast."""
     return rows.join(F.broadcast(per_cluster), "prediction", "left")

@@ -90,6 +90,16 @@ def fit_kmeans(
     return KMeansModel(scaler, Centres.of(features, points))
 
 
+def refit_kmeans(
+    df: DataFrame, earlier: KMeansModel, settings: FitSettings = SINGLE_FIT, key: str = "id"
+) -> KMeansModel:
+    """Fit again from an earlier model's centres, so that the clusters keep their numbers."""
+    features = earlier.centres.features
+    with point_cloud(earlier.scaler.transform(df), features, key) as cloud:
+        [points] = converge(cloud, [earlier.centres.points], settings)
+    return KMeansModel(earlier.scaler, Centres(features, earlier.centres.numbers, points))
+
+
 def elbow_sweep(
     df: DataFrame,
     features: Sequence[str],
@@ -136,21 +146,21 @@ def trace_kmeans(
 
 
 def fit_centres(cloud: PointCloud, ks: Sequence[int], settings: FitSettings) -> list[np.ndarray]:
-    """Seed and converge one set of centres for each of ``ks``."""
+    """Seed and converge one set of centres for each of ``ks``.
+
+    Each set is sorted by its coordinates, so that equal clusterings are numbered alike.
+    """
     if not ks or min(ks) < 1:
         raise ValueError(f"need at least one cluster, got k = {list(ks)}")
     candidates = draw_candidates(cloud, max(ks), settings.seed)
     starts = [candidates.best_start(k, settings.seed, settings.restarts) for k in ks]
-    return converge(cloud, starts, settings)
+    return [centres[np.lexsort(centres.T[::-1])] for centres in converge(cloud, starts, settings)]
 
 
 def converge(
     cloud: PointCloud, starts: Sequence[np.ndarray], settings: FitSettings
 ) -> list[np.ndarray]:
-    """Iterate all sets of centres together; a set that has converged leaves the passes.
-
-    Each result is sorted by its coordinates, so that equal clusterings are numbered alike.
-    """
+    """Iterate all sets of centres together; a set that has converged leaves the passes."""
     fitted = list(starts)
     moving = dict(enumerate(starts))
     for iteration in range(settings.max_iter):
@@ -166,7 +176,7 @@ def converge(
                 moving[index] = means + _MOMENTUM * drift
             else:
                 moving[index] = means
-    return [centres[np.lexsort(centres.T[::-1])] for centres in fitted]
+    return fitted
 
 
 def assign_rows(cloud: PointCloud, centre_sets: Sequence[np.ndarray]) -> list[Step]:

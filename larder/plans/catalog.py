@@ -101,5 +101,5 @@ def extract_ingest_csv(workspace: Workspace, dump: str | DataFrame, output: str)
 
 def _export(workspace: Workspace, rows: DataFrame, output: str, index: str) -> DataFrame:
     n_rows = write_indexed_csv(rows, workspace.path(output), index)
-    log.info("%s holds %d products", output, n_rows)
+    log.info("%d products are written to %s", n_rows, output)
     return workspace.scan_stage(output, rows.schema, index)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,8 +11,8 @@ from pyspark.sql.types import StructType
 from larder.learning.centres import Centres
 from larder.learning.describe import cluster_sizes
 from larder.learning.features import unusable_rows, usable_rows
-from larder.learning.kmeans import KMeansModel, centre_table, elbow_sweep, fit_kmeans
-from larder.runtime import cached
+from larder.learning.kmeans import KMeansModel, centre_table, elbow_sweep, fit_kmeans, refit_kmeans
+from larder.runtime import cached, local_frame
 from larder.schemas import CATALOG, CATALOG_RESULT_TABLE, FEATURES, MART
 from larder.sources.delimited import write_csv
 from larder.sources.workspace import Workspace
@@ -108,3 +109,12 @@ def report_model(model: KMeansModel, rows: DataFrame) -> DataFrame:
         features,
         model.original_points,
     )
+
+
+def report_refit(earlier: KMeansModel, rows: DataFrame) -> DataFrame:
+    """``report_model`` for a model refitted to new rows, with how far each centre has ``moved``."""
+    refitted = refit_kmeans(usable_rows(rows, earlier.centres.features), earlier)
+    gaps = zip(earlier.centres.numbers, refitted.original_points - earlier.original_points)
+    moves = [(number, float(np.linalg.norm(gap))) for number, gap in gaps]
+    moved = local_frame(rows.sparkSession, moves, "prediction int, moved double")
+    return moved.join(report_model(refitted, rows), "prediction")

@@ -49,8 +49,7 @@ class Flow:
             ingest(self.workspace, source, self.raw_table, RAW_TABLE)
         self.ensure_mart(rebuild)
         self.ensure_labels()
-        labelled = self.workspace.finished_stage(self.labelled)
-        return ingest(self.workspace, labelled, self.result_table, RESULT_TABLE)
+        return ingest(self.workspace, self.labelled, self.result_table, RESULT_TABLE)
 
     def ensure_mart(self, rebuild: bool = False) -> None:
         """Build the mart unless a complete one exists, trying again after a failure."""

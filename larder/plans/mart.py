@@ -27,9 +27,9 @@ from larder.schemas import (
     COORDINATES,
     MART,
     MART_TABLE,
+    NUMBERS,
     NUTRIENTS,
     PACKAGING,
-    RAW,
     SITE,
 )
 from larder.sources.delimited import write_csv
@@ -55,8 +55,8 @@ def parse_products(raw: DataFrame, fills: Mapping[str, str]) -> DataFrame:
 
 
 def clean_products(raw: DataFrame, fills: Mapping[str, str]) -> DataFrame:
-    """The parsed products that lack nothing. Columns beyond the raw schema play no part."""
-    return drop_incomplete(parse_products(select_columns(raw, RAW.names), fills))
+    """The parsed products that lack nothing. Columns beyond the raw schema are carried along."""
+    return drop_incomplete(parse_products(raw, fills), [*NUMBERS, PACKAGING, *COORDINATES])
 
 
 def coded_products(raw: DataFrame, rule: FillRule = "mode") -> DataFrame:
@@ -80,7 +80,7 @@ def build_mart(workspace: Workspace, table: str, output: str, rule: FillRule = "
     """Write the mart of a raw table to the CSV folder ``output``; return how many rows survive."""
     mart = make_mart(workspace.scan_table(table), rule)
     n_rows = write_csv(mart, workspace.path(output))
-    log.info("mart %s holds %d products", output, n_rows)
+    log.info("%d products survive cleaning and are written to %s", n_rows, output)
     return n_rows
 
 

@@ -16,7 +16,15 @@ from larder.queries.dataset import (
     read_table,
     usable_features,
 )
-from larder.schemas import COORDINATES, FEATURES, NUMBERS, PACKAGING, RAW_NUMBERS, WRITE_VERSION
+from larder.schemas import (
+    COORDINATES,
+    FEATURES,
+    NUMBERS,
+    PACKAGING,
+    RAW_NUMBERS,
+    SITE,
+    WRITE_VERSION,
+)
 from larder.sources.workspace import Workspace
 
 
@@ -81,6 +89,14 @@ def cluster_top_packaging(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.top_categories(labelled, [PACKAGING, "packaging_label"], n=5)
 
 
+def cluster_fill_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each mart cluster rests on filled values; a high share marks an artefact."""
+    raw = read_table(spark, data_dir, "raw_products")
+    gaps = {"filled_packaging": F.col(PACKAGING).isNull(), "filled_site": F.col(SITE).isNull()}
+    products = usable_rows(coded_products(raw.withColumns(gaps)), FEATURES)
+    return describe.flag_shares(given_centres(spark, data_dir).label(products), list(gaps))
+
+
 def cluster_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each of the dump's own categories spreads over the nutrient clusters."""
     products = usable_rows(read_table(spark, data_dir, "product_dump"), RAW_NUMBERS)

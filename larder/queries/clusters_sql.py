@@ -12,7 +12,7 @@ from larder.queries.common_sql import (
     packaging_labels,
     parsed_products,
 )
-from larder.schemas import FEATURES, RAW_NUMBERS
+from larder.schemas import FEATURES, RAW_NUMBERS, SITE
 
 _LABELLED = labelled(USABLE_FEATURES)
 _LABELLED_BY_EVERY_SET = labelled(USABLE_FEATURES, sets="true")
@@ -128,6 +128,13 @@ TOP_PACKAGINGS = f"""
     GROUP BY prediction, material, packaging_label QUALIFY rank_no <= 5
 """
 
+FILL_SHARES = f"""
+    SELECT prediction, count(*) AS n_rows, avg((packaging IS NULL)::INT) AS filled_packaging_share,
+           avg(({SITE} IS NULL)::INT) AS filled_site_share
+    FROM {labelled(mart("raw_products"))} JOIN raw_products USING (id)
+    WHERE {finite(FEATURES)} GROUP BY prediction
+"""
+
 CATEGORY_MIX = f"""
     SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY category) AS category_share,
            n_rows / sum(n_rows) OVER (PARTITION BY prediction) AS cluster_share

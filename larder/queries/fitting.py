@@ -8,11 +8,12 @@ from larder.learning.kmeans import trace_kmeans
 from larder.learning.mixture import fit_mixture
 from larder.learning.points import point_cloud
 from larder.learning.seeding import farthest_first
+from larder.operators.changes import apply_writes
 from larder.plans import catalog, clustering
 from larder.plans.mart import make_mart
 from larder.queries.dataset import given_centres, read_table, usable_features
 from larder.runtime import cached, local_frame
-from larder.schemas import FEATURES, NUMBERS
+from larder.schemas import CATALOG, FEATURES, NUMBERS, WRITE_VERSION
 from larder.sources.workspace import Workspace
 
 
@@ -23,6 +24,16 @@ def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         return clustering.report_model(model, mart)
 
 
+def refit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four groups after the later writes, under their old numbers, and how far each moved."""
+    raw = read_table(spark, data_dir, "raw_products")
+    with cached(make_mart(raw)) as mart:
+        earlier = clustering.train_model(Workspace.scratch(spark), mart, "groups")
+    updated = apply_writes(raw, read_table(spark, data_dir, "product_updates"), "id", WRITE_VERSION)
+    with cached(updated), cached(make_mart(updated)) as mart:
+        return clustering.report_refit(earlier, mart)
+
+
 def center_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features less their means, which is what k-means is fitted on."""
     rows = read_table(spark, data_dir, "product_features")
@@ -62,6 +73,13 @@ def cluster_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_and_publish(workspace, "catalog", "catalog_clusters", k=4)
 
 
+def catalog_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k-means cost curve of the dump's catalogue, for picking k before it is published."""
+    workspace = Workspace.scratch(spark)
+    catalog.prepare_catalog(workspace, read_table(spark, data_dir, "product_dump"), "catalog")
+    return clustering.sweep_folder(workspace, "catalog", schema=CATALOG)
+
+
 def kmeans_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """How k-means converges from the four given centres, iteration by iteration."""
     return trace_kmeans(usable_features(spark, data_dir), given_centres(spark, data_dir))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from larder.functions import numbers, text
 from larder.learning import features
-from larder.operators import columns, encoding, frequency, missing, numbering, profiling
-from larder.plans import clustering
-from larder.plans.catalog import REQUIRED
+from larder.operators import columns, encoding, frequency, missing, numbering, profiling, ranking
+from larder.plans import catalog, clustering, loading
 from larder.queries.dataset import TABLES, read_table, usable_features, workspace_with
-from larder.schemas import CLEAN_NAMES, FEATURES, MART, NUMBERS, PACKAGING, SCORE, SITE
+from larder.schemas import CLEAN_NAMES, FEATURES, MART, NUMBERS, PACKAGING, RAW_TABLE, SCORE, SITE
+from larder.sources import delimited
+from larder.sources.keyed_table import TableLayout
+from larder.sources.workspace import Workspace
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,51 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace_with(spark, data_dir, "raw_products").scan_table("raw_products")
 
 
+def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of its own layout: the dump keyed by barcode, where the latest edit prevails."""
+    edits = read_table(spark, data_dir, "product_dump").where(F.col("code").isNotNull())
+    edits = edits.select("code", "last_modified", "row_no", "product_name", "brands")
+    layout = TableLayout(edits.schema, key="code", version=("last_modified", "row_no"))
+    table = Workspace.scratch(spark).ensure_table("barcodes", layout)
+    table.upsert(edits)
+    return table.read()
+
+
+def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table if the write with the highest sequence number wins, whenever it was made."""
+    table = Workspace.scratch(spark).ensure_table("products", RAW_TABLE)
+    table.replace(read_table(spark, data_dir, "raw_products"))
+    writes = read_table(spark, data_dir, "product_updates").where(F.col("id").isNotNull())
+    table.upsert(writes, order_by=["update_id"])
+    return table.read()
+
+
+def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table that the dump gives when it is cut down to CSV files and these are loaded."""
+    workspace = Workspace.scratch(spark)
+    catalog.extract_ingest_csv(workspace, read_table(spark, data_dir, "product_dump"), "delivery")
+    return loading.ingest(workspace, "delivery", "raw_products")
+
+
+def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of writes as read back from a CSV export."""
+    workspace = workspace_with(spark, data_dir, "product_updates")
+    return loading.export_table(workspace, "product_updates", "writes")
+
+
+def write_indexed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows as read back from an export for data-frame tools, with the id as index."""
+    workspace = Workspace.scratch(spark)
+    rows = read_table(spark, data_dir, "product_features")
+    delimited.write_indexed_csv(rows, workspace.path("features"), index="id")
+    return workspace.scan_stage("features", rows.schema, index="id")
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five records of the dump."""
+    return ranking.preview(select_columns(spark, data_dir), 5, order_by=["row_no"])
+
+
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every table of the data folder."""
     counts = (profiling.row_count(read_table(spark, data_dir, name), name) for name in TABLES)
@@ -29,7 +76,7 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump cut down to the columns that the catalogue needs."""
     dump = read_table(spark, data_dir, "product_dump")
-    return columns.select_columns(dump, ["row_no", *REQUIRED])
+    return columns.select_columns(dump, ["row_no", *catalog.REQUIRED])
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,59 @@
 """DuckDB SQL for the results of the single steps."""
 
 from larder.plans.catalog import REQUIRED
-from larder.queries.common_sql import FEATURE_LIST, USABLE_FEATURES, decimal, half_even, mode
+from larder.queries.common_sql import (
+    FEATURE_LIST,
+    PRODUCT_VALUES,
+    USABLE_FEATURES,
+    decimal,
+    half_even,
+    mode,
+)
 from larder.queries.dataset import TABLES
 from larder.schemas import CLEAN_NAMES, NUMBERS, RAW_NUMBERS, SCORE, SITE
 
 STORED_PRODUCTS = "SELECT * FROM raw_products"
 
+LATEST_EDITS = """
+    SELECT code, last_modified, row_no, product_name, brands
+    FROM product_dump WHERE code IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY code ORDER BY last_modified DESC NULLS LAST, row_no DESC
+    ) = 1
+"""
+
+PRODUCTS_BY_SEQUENCE = f"""
+    SELECT id, {PRODUCT_VALUES} FROM product_updates WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY update_id DESC) = 1
+    UNION ALL
+    SELECT * FROM raw_products ANTI JOIN product_updates USING (id)
+"""
+
+# A load takes one record per line and no infinite numbers.
+LOADED_DUMP = f"""
+    SELECT row_no AS id, nullif(packaging, '') AS packaging,
+           {", ".join(f"nullif({name}, 'NaN')::FLOAT AS {name}" for name in RAW_NUMBERS)},
+           nullif({SITE}, '') AS {SITE}
+    FROM product_dump
+    WHERE NOT regexp_matches(concat(packaging, {SITE}), '[\\r\\n]')
+      AND {" AND ".join(f"isinf({name}) IS NOT TRUE" for name in RAW_NUMBERS)}
+"""
+
+EXPORTED_WRITES = f"""
+    SELECT * REPLACE (nullif(packaging, '') AS packaging, nullif({SITE}, '') AS {SITE})
+    FROM product_updates
+"""
+
+FEATURE_ROWS = "SELECT * FROM product_features"
+
 TABLE_SIZES = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}" for name in TABLES
 )
 
 CATALOG_COLUMNS = f"SELECT row_no, {', '.join(REQUIRED)} FROM product_dump"
 
+FIRST_RECORDS = f"{CATALOG_COLUMNS} ORDER BY row_no LIMIT 5"
+
 NUMERIC_COLUMNS = f"SELECT * EXCLUDE (packaging, {SITE}) FROM raw_products"
 
 RENAMED_COLUMNS = f"""

@@ -18,6 +18,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without this a cached shuffle keeps all its partitions, however few rows they hold.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(name: str = "larder", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's preferred settings; the launcher picks the master."""
@@ -76,8 +79,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     if df.storageLevel != StorageLevel.NONE:
         yield df
         return
+    with session_settings(df.sparkSession, _ADAPTIVE_CACHE):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()
 

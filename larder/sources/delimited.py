@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from larder.functions.sql_text import quoted
 from larder.operators.columns import require_columns, select_columns
 from larder.operators.numbering import add_file_position, with_file_split
-from larder.sources.storage import Location, require_replaceable
+from larder.sources.storage import Location, replacing_writer
 
 # Quotes are doubled, a backslash is an ordinary character and white space is content.
 _DIALECT = {
@@ -17,6 +17,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_WRITE_DIALECT = {
+    **_DIALECT,
+    "emptyValue": "",
+    # The default formats stop at milliseconds.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 _READ_DIALECT = {
     **_DIALECT,
     # Left unset this would be NUL, which would then vanish from quoted text.
@@ -119,10 +127,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",
     Every file starts with the header. Empty text is written like null. ``single_file`` sends all
     rows through one task, and is meant for small results that go to tools which want one file.
     """
-    require_replaceable(Location(df.sparkSession, path))
     written = Observation()
     rows = (df.repartition(1) if single_file else df).observe(written, F.count("*").alias("n"))
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite", sep=sep, emptyValue="")
+    writer = replacing_writer(rows, Location(df.sparkSession, path))
+    writer.save(format="csv", sep=sep, **_WRITE_DIALECT)
     return written.get["n"]
 
 

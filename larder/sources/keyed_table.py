@@ -22,10 +22,12 @@ from pyspark.sql.types import StructType
 from larder.functions.sql_text import quoted, string_literal
 from larder.operators.columns import conform
 from larder.operators.ranking import latest_per_key
-from larder.sources.storage import Location
+from larder.sources.storage import Location, replacing_writer
 
-# Changes are merged into a new snapshot when there are this many and they are half its size.
+# Changes are merged into a new snapshot once there are MERGE_AFTER of them and they are half its
+# size, or else once there are so many that listing them would slow every upsert.
 MERGE_AFTER = 8
+MAX_UNMERGED = 256
 
 _LAYOUT_FILE = "_layout.json"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -63,18 +65,11 @@ def catalog_name(name: str) -> str:
     return name.lower()
 
 
-def ensure_namespace(spark: SparkSession, namespace: str) -> str:
-    """Create the namespace if it is absent, and return its name in the catalog."""
-    name = catalog_name(namespace)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-    return name
-
-
 class KeyedTable:
     """A table with one row per key. Constructing it declares it, and leaves stored rows alone.
 
     What is stored under ``location`` is the truth: a session with an empty catalog finds the
-    table again by declaring it.
+    table again by declaring it. The namespace must exist; ``Workspace.ensure_table`` sees to that.
     """
 
     def __init__(
@@ -82,14 +77,17 @@ class KeyedTable:
     ):
         self.spark = spark
         self.layout = layout
-        self.name = f"{ensure_namespace(spark, namespace)}.{catalog_name(name)}"
+        self.name = f"{catalog_name(namespace)}.{catalog_name(name)}"
         self._location = Location(spark, location)
         self._declare()
         self._publish(self._live_folders())
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the returned DataFrame."""
-        return self.spark.table(self.name)
+        live = self._live_folders()
+        if live != self._published:
+            self._publish(live)
+        return self.spark.sql(self._current_rows(live))
 
     def next_write_no(self) -> int:
         """The number that the next upsert will have, counting from 0."""
@@ -115,9 +113,7 @@ class KeyedTable:
         kind = _CHANGES if live else _SNAPSHOT
         live.append(self._write(rows, remove_where, _write_no_after(live), kind))
         self._publish(live)
-
-        snapshot, *changes = (self._location / folder for folder in live)
-        if len(changes) >= MERGE_AFTER and 2 * sum(c.size() for c in changes) >= snapshot.size():
+        if self._is_worth_merging(live):
             self.merge_writes()
 
     def replace(self, rows: DataFrame) -> None:
@@ -169,6 +165,13 @@ class KeyedTable:
                     break
         return live
 
+    def _is_worth_merging(self, live: Sequence[str]) -> bool:
+        n_changes = len(live) - 1
+        if n_changes < MERGE_AFTER:
+            return False
+        snapshot_size, *change_sizes = ((self._location / folder).size() for folder in live)
+        return n_changes >= MAX_UNMERGED or 2 * sum(change_sizes) >= snapshot_size
+
     def _write(self, rows: DataFrame, remove_where: Column | None, write_no: int, kind: str) -> str:
         key = self.layout.key
         removed = F.lit(False) if remove_where is None else remove_where.eqNullSafe(True)
@@ -176,7 +179,7 @@ class KeyedTable:
         checked = rows.withColumns({key: present_key, "_removed": removed})
         stored = conform(checked, StructType([*self.layout.schema]).add("_removed", "boolean"))
         folder = f"{write_no:09d}-{kind}"
-        stored.write.parquet(f"{self._location.path}/{folder}", mode="overwrite")
+        replacing_writer(stored, self._location / folder).save(format="parquet")
         return folder
 
     def _publish(self, live: Sequence[str]) -> None:
@@ -188,7 +191,11 @@ class KeyedTable:
                 for folder in live
             )
             self.spark.sql(f"ALTER TABLE {self.name}_writes ADD IF NOT EXISTS {partitions}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows(live)}")
+        self._published = list(live)
 
+    def _current_rows(self, live: Sequence[str]) -> str:
+        """SQL for each key's prevailing row among the given folders."""
         first, last = (_write_no(live[0]), _write_no(live[-1])) if live else (0, -1)
         source = f"{self.name}_writes WHERE _write_no BETWEEN {first} AND {last}"
         if len(live) > 1:
@@ -197,7 +204,7 @@ class KeyedTable:
             age = f"row_number() OVER (PARTITION BY {quoted(self.layout.key)} ORDER BY {order})"
             source = f"(SELECT *, {age} AS _age FROM {source}) WHERE _age = 1 AND NOT _removed"
         columns = ", ".join(map(quoted, self.layout.schema.names))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM {source}")
+        return f"SELECT {columns} FROM {source}"
 
 
 def _write_no(folder: str) -> int:

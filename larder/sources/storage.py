@@ -1,13 +1,14 @@
-"""Listing and small documents on any file system that Spark can reach."""
+"""Folders and small documents on any file system that Spark can reach."""
 
 import json
 from contextlib import suppress
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Spark writes this file last, once every task of a write has been committed.
 SUCCESS_MARKER = "_SUCCESS"
+_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Location:
@@ -74,12 +75,16 @@ class Location:
             return self.read_json()
 
 
-def require_replaceable(target: Location) -> None:
-    """Raise unless ``target`` is absent or holds Spark output only, to catch a mistyped path."""
+def replacing_writer(df: DataFrame, target: Location) -> DataFrameWriter:
+    """A writer that replaces the folder ``target`` and marks it complete when it is done.
+
+    To catch a mistyped path, the folder must be absent or hold nothing but Spark's output. The
+    marker is asked for even where a cluster turns it off, because readers rely on it.
+    """
     if target.is_file():
         raise FileExistsError(f"{target.path} is a file, not an output folder")
-    if target.is_complete():
-        return
-    foreign = [name for name in target.names("[!_.]*") if not name.startswith("part-")]
-    if foreign:
-        raise FileExistsError(f"{target.path} holds {foreign[0]!r}, which is no earlier output")
+    if not target.is_complete():
+        for name in target.names("[!_.]*"):
+            if not name.startswith("part-"):
+                raise FileExistsError(f"{target.path} holds {name!r}, which is no earlier output")
+    return df.write.mode("overwrite").option(_MARKER_OPTION, "true").option("path", target.path)

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from larder.functions.sql_text import string_literal
 from larder.runtime import scratch_folder
 from larder.sources.delimited import scan_csv
-from larder.sources.keyed_table import KeyedTable, TableLayout, catalog_name, ensure_namespace
-from larder.sources.storage import Location, require_replaceable
+from larder.sources.keyed_table import KeyedTable, TableLayout, catalog_name
+from larder.sources.storage import Location, replacing_writer
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class Workspace:
 
     def ensure_table(self, name: str, layout: TableLayout) -> KeyedTable:
         """Create the namespace and the keyed table if they are absent."""
+        self._ensure_namespace()
         return KeyedTable(self.spark, self.namespace, name, layout, self._table_path(name))
 
     def attach_table(self, name: str, source: str = "parquet", **options) -> None:
@@ -42,34 +44,37 @@ class Workspace:
 
         ``source`` is any Spark format or connector; ``options`` are those of ``createTable``.
         """
-        qualified = f"{ensure_namespace(self.spark, self.namespace)}.{catalog_name(name)}"
-        self.spark.catalog.createTable(qualified, source=source, **options)
+        self._ensure_namespace()
+        self.spark.catalog.createTable(self._qualified(name), source=source, **options)
 
     def scan_table(self, name: str) -> DataFrame:
         """The rows of an existing table, be it a keyed one or attached."""
         if layout := TableLayout.stored_at(Location(self.spark, self._table_path(name))):
             return self.ensure_table(name, layout).read()
-        return self.spark.table(f"{catalog_name(self.namespace)}.{catalog_name(name)}")
+        return self.spark.table(self._qualified(name))
 
-    def finished_stage(self, name: str) -> str:
-        """The path of an earlier stage's folder, which must have been written to the end."""
+    def scan_stage(self, name: str, schema: StructType, index: str | None = None) -> DataFrame:
+        """The rows of all files in the CSV folder of an earlier stage, which must have finished."""
         if not self.location(name).is_complete():
             raise FileNotFoundError(f"{self.path(name)} is absent or unfinished")
-        return self.path(name)
-
-    def scan_stage(self, name: str, schema: StructType, index: str | None = None) -> DataFrame:
-        """The rows of all files in the CSV folder of an earlier stage."""
-        return scan_csv(self.spark, self.finished_stage(name), schema, index=index)
+        return scan_csv(self.spark, self.path(name), schema, index=index)
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace the Parquet folder ``name`` with ``rows``, and return them as read from there."""
-        require_replaceable(self.location(name))
-        rows.write.parquet(self.path(name), mode="overwrite")
+        replacing_writer(rows, self.location(name)).save(format="parquet")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def set_aside(self, rows: DataFrame, name: str) -> DataFrame:
         """``store`` rows that a job cannot use in the quarantine, for someone to look at."""
         return self.store(rows, f"quarantine/{name.replace(':', '').strip('/')}")
 
+    def _ensure_namespace(self) -> None:
+        name = catalog_name(self.namespace)
+        folder = string_literal(self.location(f"tables/{name}").path)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {folder}")
+
+    def _qualified(self, name: str) -> str:
+        return f"{catalog_name(self.namespace)}.{catalog_name(name)}"
+
     def _table_path(self, name: str) -> str:
         return self.path(f"tables/{catalog_name(self.namespace)}/{catalog_name(name)}")

@@ -22,7 +22,9 @@ FIXED_SIZES = {
     "cluster_cost": 9,
     "choose_k": 9,
     "cluster_stability": 10,
+    "catalog_elbow": 9,
     "product_groups": 4,
+    "refit_clusters": 4,
     "fit_kmeans": 4,
     "sampled_kmeans": 4,
     "kmeans_from_start": 4,

@@ -49,12 +49,19 @@ STATEMENTS = {
     clusters.cluster_outliers: clusters_sql.OUTLIERS,
     clusters.site_cluster_map: clusters_sql.SITE_MAP,
     clusters.cluster_top_packaging: clusters_sql.TOP_PACKAGINGS,
+    clusters.cluster_fill_share: clusters_sql.FILL_SHARES,
     clusters.cluster_category_mix: clusters_sql.CATEGORY_MIX,
     clusters.score_new_products: clusters_sql.SCORED_PRODUCTS,
     clusters.cluster_migration: clusters_sql.MIGRATIONS,
     fitting.center_features: fitting_sql.CENTRED_FEATURES,
     fitting.standardize_features: fitting_sql.STANDARDISED_FEATURES,
     steps.scan_table: steps_sql.STORED_PRODUCTS,
+    steps.ensure_table: steps_sql.LATEST_EDITS,
+    steps.upsert: steps_sql.PRODUCTS_BY_SEQUENCE,
+    steps.ingest: steps_sql.LOADED_DUMP,
+    steps.write_csv: steps_sql.EXPORTED_WRITES,
+    steps.write_indexed_csv: steps_sql.FEATURE_ROWS,
+    steps.preview: steps_sql.FIRST_RECORDS,
     steps.row_count: steps_sql.TABLE_SIZES,
     steps.select_columns: steps_sql.CATALOG_COLUMNS,
     steps.drop_columns: steps_sql.NUMERIC_COLUMNS,

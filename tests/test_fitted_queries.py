@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from larder.queries import cleaning, cleaning_sql, clusters, fitting, steps
+from larder.queries import cleaning, cleaning_sql, clusters, common_sql, fitting, steps
 from larder.schemas import CATALOG, FEATURES, NUMBERS, RAW_NUTRIENTS, SCORE
 from tests import brute_force
 from tests.brute_force import assert_good_clustering, distances, feature_rows, means
@@ -37,6 +37,18 @@ def test_product_groups_cover_the_mart(spark, data_dir):
     assert_describes_its_centres(report, mart[np.isfinite(mart).all(axis=1)], slack=1.2)
 
 
+def test_refitted_groups_cover_the_new_mart_under_their_old_numbers(spark, sample_dir):
+    sql = f"WITH updated AS {common_sql.UPDATED_PRODUCTS} FROM {common_sql.mart('updated')}"
+    mart = run_sql(sql, sample_dir).to_pandas()[list(FEATURES)].to_numpy(float)
+    report = result(fitting.refit_clusters, spark, sample_dir, "prediction")
+    assert_describes_its_centres(report, mart[np.isfinite(mart).all(axis=1)], slack=1.2)
+
+    earlier = result(fitting.product_groups, spark, sample_dir, "prediction")
+    new, old = (table[list(FEATURES)].to_numpy() for table in (report, earlier))
+    assert_allclose(report["moved"], np.linalg.norm(new - old, axis=1))
+    assert list(distances(new, old).argmin(axis=1)) == [0, 1, 2, 3]
+
+
 def test_standardised_clusters_are_good_in_standard_units(spark, data_dir):
     ids, points = feature_rows(data_dir)
     labelled = result(fitting.cluster_standardized, spark, data_dir, "id")
@@ -51,12 +63,15 @@ def test_nutrient_clusters_keep_the_original_values(spark, data_dir):
     assert_good_clustering(points, labelled["prediction"].to_numpy())
 
 
-def test_published_catalogue_is_well_clustered(spark, data_dir):
+def test_the_catalogue_is_well_clustered_and_its_curve_true(spark, data_dir):
     published = result(fitting.cluster_and_publish, spark, data_dir, "id")
     assert published["id"].is_unique
     points = published[CATALOG.names[1:]].to_numpy(float)
     assert_good_clustering(points, published["prediction"].to_numpy())
 
+    for row in result(fitting.catalog_elbow, spark, data_dir, "k").itertuples():
+        assert row.sse == pytest.approx(distances(points, np.stack(row.centres)).min(axis=1).sum())
+
 
 def test_trace_equals_plain_iteration(spark, data_dir):
     (_, points), centres = feature_rows(data_dir), brute_force.start_centres(data_dir)

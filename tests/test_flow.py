@@ -1,6 +1,7 @@
 """The stages of the flow together: their results, and their behaviour after a stop."""
 
 import dataclasses
+import os
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -79,6 +80,11 @@ def test_unfinished_output_is_replaced_and_never_read(flow, stage):
     assert (files_in(flow, "mart") == mart_files) == (stage == "labelled")
 
 
+def test_the_root_may_be_a_relative_path(flow):
+    relative = dataclasses.replace(flow.workspace, root=os.path.relpath(flow.workspace.root))
+    assert rows(dataclasses.replace(flow, workspace=relative).run("delivery.csv")) == ITS_RESULT
+
+
 def test_a_rebuilt_mart_is_labelled_again(flow):
     flow.run("delivery.csv")
     Path(flow.workspace.path("more.csv")).write_text(f'{STORED_HEADER}\nTin,50,1,1,1.9,"1,2",10\n')

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from larder.runtime import session_settings
 from larder.schemas import BIGINT, INT, TEXT, schema_of
 from larder.sources.keyed_table import MERGE_AFTER, TableLayout
 from tests.support import rows
@@ -62,6 +63,14 @@ def test_a_session_with_an_empty_catalog_finds_the_table(spark, workspace, frame
     assert rows(workspace.scan_table("NOTES")) == [(1, "new"), (2, "keep"), (4, "erase")]
 
 
+def test_a_cluster_that_turns_success_markers_off_loses_nothing(spark, workspace, frame):
+    table = workspace.ensure_table("notes", PLAIN)
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for key in (1, 2):
+            table.upsert(frame(PLAIN.schema, [(key, "kept")]))
+    assert rows(table.read()) == [(1, "kept"), (2, "kept")]
+
+
 def test_grown_changes_are_merged_into_a_snapshot(frame, table):
     for number in range(MERGE_AFTER):
         assert not table.superseded_folders()

@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.ml.clustering import KMeans
 
 from larder.learning import blocks, describe, evaluation, points
 from larder.learning.centres import Centres
@@ -17,6 +18,8 @@ from larder.learning.points import point_cloud
 from larder.learning.quantiles import values_at_ranks
 from larder.learning.regression import add_linear_estimate
 from larder.learning.seeding import farthest_first
+from larder.queries.dataset import usable_features
+from larder.schemas import FEATURES
 from tests import brute_force
 from tests.support import rows
 
@@ -61,6 +64,12 @@ class TestKMeans:
         sizes = describe.cluster_sizes(model.label(plane(BLOBS)))
         assert rows(sizes) == [(number, 4, 8.0) for number in range(4)]
 
+    def test_the_fit_is_no_worse_than_that_of_mllib(self, spark, sample_dir):
+        df = usable_features(spark, sample_dir)
+        sizes = describe.cluster_sizes(fit_kmeans(df, FEATURES).label(df)).collect()
+        mllib = KMeans(k=4, seed=1).fit(assemble_features(df, FEATURES))
+        assert sum(size.sse for size in sizes) <= 1.01 * mllib.summary.trainingCost
+
     def test_partitioning_does_not_change_the_fit(self, plane):
         df = plane(np.random.default_rng(1).uniform(size=(3000, 2)))
         fits = [fit_kmeans(df.repartition(n), XY, k=6).original_points for n in (1, 5)]

@@ -120,9 +120,12 @@ class TestLookup:
         assert lookup.fits_budget == (budget == 10**8)
         assert rows(lookup.join(skewed)) == rows(skewed.join(table, "key", "left"))
 
-    def test_hot_keys_do_not_meet_in_one_task(self, table, skewed):
-        tasks = Lookup(table, "key", 2000).join(skewed).select(F.spark_partition_id(), "value")
-        assert max(Counter(task for task, _ in tasks.collect()).values()) < 8000 / 8
+    @pytest.mark.parametrize("counted", [False, True])
+    def test_hot_keys_do_not_meet_in_one_task(self, table, skewed, counted):
+        counts = encoding.count_categories(skewed, "key") if counted else None
+        joined = Lookup(table, "key", 2000).join(skewed, counts)
+        tasks = Counter(task for task, _ in rows(joined.select(F.spark_partition_id(), "value")))
+        assert tasks.total() == 8000 and max(tasks.values()) < 8000 / 8
 
 
 class TestRanking:

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from larder.runtime import scratch_folder, session_settings, shared_folder
+from larder.runtime import cached, scratch_folder, session_settings, shared_folder
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -27,3 +27,12 @@ def test_settings_are_restored_after_a_failure(spark):
     with pytest.raises(KeyError), session_settings(spark, settings):
         raise KeyError
     assert [spark.conf.get(name, None) for name in settings] == ["8", None]
+
+
+def test_a_cache_of_the_caller_is_left_alone(spark):
+    df = spark.range(7)
+    with cached(df):
+        with cached(df):
+            pass
+        assert df.storageLevel.useMemory
+    assert not df.storageLevel.useMemory
