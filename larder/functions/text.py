@@ -45,6 +45,14 @@ def csv_fields(line: Column) -> Column:
 
     Spark's CSV reader repairs stray quotes by guessing. A load has to reject such lines instead.
     """
+    return F.transform(escaped_fields(line), unescape_field)
+
+
+def escaped_fields(line: Column) -> Column:
+    """``csv_fields`` with inner quotes still doubled, which lets it run as generated code."""
     contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 2)
-    unescaped = F.transform(contents, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    return F.when(~line.contains('"'), split_list(line)).when(line.rlike(_RECORD), unescaped)
+    return F.when(~line.contains('"'), split_list(line)).when(line.rlike(_RECORD), contents)
+
+
+def unescape_field(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))

@@ -16,7 +16,7 @@ class Lookup:
 
     A table within ``budget`` bytes is broadcast. Of a larger one only the entries for hot keys
     are; rows with other keys are shuffled, and none of those keys is frequent enough to overload
-    a task. The table is read more than once, so it should be stored or checkpointed.
+    a task. The table is read more than once, so it should be a stored one.
     """
 
     def __init__(self, table: DataFrame, key: str, budget: int = BROADCAST_BYTES):

@@ -56,7 +56,7 @@ def _number_runs(df: DataFrame, restart_at: str | None, run: list[str], name: st
 
     A row's number is its place in its run plus the sizes of the runs before. Only those sizes are
     collected and broadcast: one small row per partition or file split, which Spark tracks anyway.
-    The rows are checkpointed first, as range bounds are sampled anew on every evaluation.
+    The rows are stored first, as range bounds are sampled anew on every evaluation.
     """
     placed = cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))
     keys = [*run, restart_at] if restart_at and restart_at not in run else run

@@ -23,25 +23,26 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = []
     for name in columns:
         value = F.col(name)
-        numeric = isinstance(df.schema[name].dataType, NumericType)
-        # Adding zero turns negative zero into zero.
-        number = F.when(is_finite(value), value.cast("double") + 0.0) if numeric else F.lit(None)
-        text = F.lit(None) if numeric else F.nullif(value.cast("string"), F.lit(""))
-        cells += [F.lit(name), value.isNull(), number.cast("double"), text.cast("string")]
+        if isinstance(df.schema[name].dataType, NumericType):
+            # Adding zero turns negative zero into zero.
+            usable, number, text = is_finite(name), value.cast("double") + 0.0, F.lit("")
+        else:
+            text, number = value.cast("string"), F.lit(None).cast("double")
+            usable = text != ""
+        cells += [F.lit(name), value.isNull(), F.when(usable, number), F.when(usable, text)]
+    # One row per cell, in which ``text`` is null exactly where the value is not usable.
     stacked = F.stack(F.lit(len(columns)), *cells).alias("column_name", "is_null", "number", "text")
 
     every_column = local_frame(df.sparkSession, zip(columns), "column_name string")
-    usable = F.col("number").isNotNull() | F.col("text").isNotNull()
     return (
         df.select(stacked)
         .unionByName(every_column, allowMissingColumns=True)
-        .withColumns({"_number": F.when(usable, F.coalesce("number", F.lit(0.0)))})
         .groupBy("column_name")
         .agg(
             F.count("is_null").alias("n_rows"),
             F.count_if("is_null").alias("n_null"),
-            F.count_if(~F.col("is_null") & ~usable).alias("n_unusable"),
-            F.count_distinct("_number", F.coalesce("text", F.lit(""))).alias("n_distinct"),
+            F.count_if(~F.col("is_null") & F.isnull("text")).alias("n_unusable"),
+            F.count_distinct("text", F.zeroifnull("number")).alias("n_distinct"),
             F.min("number").alias("min_value"),
             F.max("number").alias("max_value"),
             F.avg("number").alias("mean_value"),

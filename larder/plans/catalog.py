@@ -23,6 +23,7 @@ from larder.operators.coordinates import parse_coordinates
 from larder.operators.encoding import encode_alphabetical
 from larder.operators.missing import blanks_to_null, drop_incomplete, impute_frequent
 from larder.operators.numbering import add_row_index
+from larder.runtime import cached
 from larder.schemas import (
     CATALOG,
     CLEAN_NAMES,
@@ -75,15 +76,15 @@ def make_catalog(products: DataFrame) -> DataFrame:
         .withColumn(PACKAGING, lowercase(F.col(PACKAGING)))
         .transform(drop_incomplete)
     )
-    # Numbering checkpoints the rows, so the two passes of the encoding do not parse the dump again.
+    # Numbering stores the rows, so the two passes of the encoding do not clean the dump again.
     coded = encode_alphabetical(add_row_index(numeric, ["row_no"]), PACKAGING, "code")
     return select_columns(coded.withColumn(PACKAGING, F.col("code")), CATALOG.names)
 
 
 def prepare_catalog(workspace: Workspace, dump: str | DataFrame, output: str) -> DataFrame:
     """Write a dump's catalogue to the indexed CSV folder ``output``; return it as read back."""
-    catalog = make_catalog(read_dump(workspace, dump, REQUIRED))
-    return _export(workspace, catalog, output, "row_index")
+    with cached(read_dump(workspace, dump, REQUIRED)) as products:
+        return _export(workspace, make_catalog(products), output, "row_index")
 
 
 def export_complete_products(workspace: Workspace, dump: str | DataFrame, output: str) -> DataFrame:

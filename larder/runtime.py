@@ -65,12 +65,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that losing an executor cannot change it."""
-    context = df.sparkSession.sparkContext
-    folder = shared_folder(df.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder, so that losing an executor cannot change it.
+
+    Unlike ``checkpoint``, a Parquet table is compressed and lets later steps read single columns.
+    """
+    folder = scratch_folder(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager

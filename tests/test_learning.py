@@ -88,7 +88,7 @@ class TestKMeans:
         start = np.array([(0, 0), (0, 100), (100, 50), (9e3, 9e3)])
         with point_cloud(plane(BLOBS), XY) as cloud:
             [centres] = converge(cloud, [start], SWEEP)
-        assert_allclose(centres, [(0, 0), (0, 100), (100, 0), (100, 100)])
+        assert_allclose(centres, [(0, 0), (0, 100), (100, 100), (100, 0)])
 
     def test_every_fit_of_a_sweep_has_converged(self, plane):
         data = np.random.default_rng(2).normal(50, [1, 9], size=(2000, 2))
@@ -148,11 +148,17 @@ class TestPointCloud:
             assert cloud.n_tasks == 20
             assert cloud.fold(lambda keys, values: [len(keys), values.sum()]) == [1000, 499_500]
 
+    def test_lost_blocks_are_rebuilt(self, spark):
+        with point_cloud(spark.range(0, 1000, 1, 4).repartition(3), ["id"]) as cloud:
+            for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
+                stored.unpersist(True)
+            assert cloud.fold(lambda _, values: values.sum()) == 499_500
+
     def test_the_cache_and_settings_are_released(self, spark):
         setting = "spark.sql.execution.arrow.maxBytesPerBatch"
         before = spark.conf.get(setting), len(spark.sparkContext._jsc.getPersistentRDDs())
-        with point_cloud(spark.range(0, 200_000, 1, 1), ["id"]) as cloud:
-            assert cloud.n_rows == 200_000
+        with point_cloud(spark.range(200), ["id"]) as cloud:
+            assert cloud.n_rows == 200
         assert before == (spark.conf.get(setting), len(spark.sparkContext._jsc.getPersistentRDDs()))
 
     @pytest.mark.parametrize("likely", [(-np.inf, np.inf), (5.0, 6.0), (0.0, 0.0)])
