@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +65,7 @@ def _fit_split(cloud: PointCloud, depth: int, settings: FitSettings) -> _Split:
         lowest = keys.argmin()
         return int(keys[lowest]), int(memberships(points[:, [lowest]], centres)[1, 0])
 
+    @inheritable_thread_target(cloud.spark)
     def fit_side(side: int) -> _Split:
         with cloud.subset(lambda _, points: memberships(points, centres)[side] > 0) as rows:
             return _fit_split(rows, depth - 1, settings)

@@ -1,7 +1,8 @@
 """Euclidean k-means on all rows, for one model or for many in the same passes.
 
 MLlib's ``KMeans`` fits one model per scan, takes no start centres in Python, and gives other
-results when the same rows are partitioned otherwise. The jobs here need all three.
+results when the same rows are partitioned otherwise. That rules it out for sweeps, warm starts and
+repeatable labels.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

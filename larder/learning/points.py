@@ -50,6 +50,7 @@ class PointCloud:
 
     def __init__(self, blocks: DataFrame, n_features: int):
         self._blocks = blocks
+        self.spark = blocks.sparkSession
         self.n_features = n_features
         tasks = blocks.select("n_rows", F.spark_partition_id().alias("task"))
         n_rows, self.n_tasks = tasks.agg(F.sum("n_rows"), F.size(F.collect_set("task"))).first()
@@ -61,6 +62,7 @@ class PointCloud:
             return summarise(np.empty(0, np.int64), np.empty((self.n_features, 0)))
 
         def merged(summaries: Iterator) -> Iterator[pa.RecordBatch]:
+            """One row with all the summaries merged, or none for a task without any."""
             for first in summaries:
                 total = pickle.dumps(reduce(merge, summaries, first))
                 yield pa.record_batch({"summary": [total]})
@@ -81,7 +83,7 @@ class PointCloud:
 
     @contextmanager
     def subset(self, keep: BlockFunction) -> Iterator["PointCloud"]:
-        """The points for which ``keep`` returns true, cached for the length of a block."""
+        """The points for which ``keep`` returns true, cached until the context is left."""
 
         def select(batches):
             for keys, points in _unpack(batches):
@@ -95,7 +97,7 @@ class PointCloud:
 
 @contextmanager
 def point_cloud(df: DataFrame, features: Sequence[str], key: str = "id") -> Iterator[PointCloud]:
-    """Cache the finite ``features`` and the integer ``key`` of ``df`` for the length of a block."""
+    """Cache the finite ``features`` and the integer ``key`` of ``df`` within the context."""
 
     def pack(batches):
         for batch in batches:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from larder.runtime import cut_lineage
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+# The session setting that bounds what is broadcast, in bytes, and its default.
+BUDGET_SETTING = "spark.larder.broadcastBytes"
+DEFAULT_BUDGET = 64 * 1024 * 1024
 
 # What a row costs in a broadcast hash table beyond its content.
 _ROW_OVERHEAD = 64
@@ -14,17 +16,17 @@ _ROW_OVERHEAD = 64
 class Lookup:
     """A table with one row per ``key``, measured once and then joined to any number of frames.
 
-    A table within ``budget`` bytes is broadcast. Of a larger one only the entries for hot keys
+    A table within the budget is broadcast. Of a larger one only the entries for hot keys
     are; rows with other keys are shuffled, and none of those keys is frequent enough to overload
     a task. The table is read more than once, so it should be a stored one.
     """
 
-    def __init__(self, table: DataFrame, key: str, budget: int = BROADCAST_BYTES):
+    def __init__(self, table: DataFrame, key: str):
         self.table = table
         self.key = key
-        self.budget = budget
+        self.budget = int(table.sparkSession.conf.get(BUDGET_SETTING, str(DEFAULT_BUDGET)))
         self.n_entries, size = table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
-        self.fits_budget = (size or 0) <= budget
+        self.fits_budget = (size or 0) <= self.budget
 
     def join(self, rows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
         """``rows`` with the table's other columns, which are null where a key has no entry.

@@ -47,6 +47,8 @@ class Flow:
         """
         if source is not None:
             ingest(self.workspace, source, self.raw_table, RAW_TABLE)
+            if self.workspace.location(self.mart).is_complete() and not rebuild:
+                log.warning("the mart is older than this load; rebuild it to take in new rows")
         self.ensure_mart(rebuild)
         self.ensure_labels()
         return ingest(self.workspace, self.labelled, self.result_table, RESULT_TABLE)
@@ -54,7 +56,7 @@ class Flow:
     def ensure_mart(self, rebuild: bool = False) -> None:
         """Build the mart unless a complete one exists, trying again after a failure."""
         if self.workspace.location(self.mart).is_complete() and not rebuild:
-            log.info("keeping the complete mart %s", self.mart)
+            log.info("keeping the complete mart in %s", self.mart)
             return
         _retry(
             lambda: build_mart(self.workspace, self.raw_table, self.mart, self.fill_rule),
@@ -72,7 +74,7 @@ class Flow:
         folder = self.workspace.location(self.labelled)
         receipt = folder / "_inputs.json"
         if folder.is_complete() and receipt.find_json() == inputs:
-            log.info("keeping the complete labels %s", self.labelled)
+            log.info("keeping the complete labels in %s", self.labelled)
             return
         cluster_mart(self.workspace, self.mart, self.labelled, self.clusters)
         receipt.write_json(inputs)

@@ -65,7 +65,8 @@ SPREAD_PER_FEATURE = f"""
                v - avg(v) OVER (PARTITION BY feature_name, prediction) AS inside
         FROM {_CELLS}
     ), squares AS (
-        SELECT feature_name, sum(overall ** 2) AS total_ss, sum(inside ** 2) AS within_ss
+        SELECT feature_name, if(min(overall) = max(overall), 0, sum(overall ** 2)) AS total_ss,
+               if(min(overall) = max(overall), 0, sum(inside ** 2)) AS within_ss
         FROM deviations GROUP BY feature_name
     )
     SELECT *, total_ss / nullif(sum(total_ss) OVER (), 0) AS spread_share,

@@ -1,5 +1,6 @@
 import pytest
 
+from larder.operators.lookup import BUDGET_SETTING
 from larder.runtime import build_session, local_frame, session_settings
 from larder.sources.workspace import Workspace
 from tests.awkward_tables import awkward_tables, write_tables
@@ -37,8 +38,9 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keeps small shuffles in many partitions and small tables from being broadcast unasked."""
+    """Makes small tables take the ways of large ones: many partitions, and hardly a broadcast."""
     settings = {
+        BUDGET_SETTING: "1000",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from larder.operators import columns, encoding, missing, numbering, ranking, sketches
 from larder.operators.coordinates import parse_coordinates
-from larder.operators.lookup import Lookup
+from larder.operators.lookup import BUDGET_SETTING, Lookup
 from larder.operators.profiling import profile_columns
+from larder.runtime import session_settings
 from tests.support import rows
 
 
@@ -115,15 +116,16 @@ class TestLookup:
         return spark.range(0, 8000, 1, 8).selectExpr(key, "id")
 
     @pytest.mark.parametrize("budget", [1, 2000, 10**8])
-    def test_result_is_a_left_join_whatever_the_budget(self, table, skewed, budget):
-        lookup = Lookup(table, "key", budget)
+    def test_result_is_a_left_join_whatever_the_budget(self, spark, table, skewed, budget):
+        with session_settings(spark, {BUDGET_SETTING: str(budget)}):
+            lookup = Lookup(table, "key")
         assert lookup.fits_budget == (budget == 10**8)
         assert rows(lookup.join(skewed)) == rows(skewed.join(table, "key", "left"))
 
     @pytest.mark.parametrize("counted", [False, True])
     def test_hot_keys_do_not_meet_in_one_task(self, table, skewed, counted):
         counts = encoding.count_categories(skewed, "key") if counted else None
-        joined = Lookup(table, "key", 2000).join(skewed, counts)
+        joined = Lookup(table, "key").join(skewed, counts)
         tasks = Counter(task for task, _ in rows(joined.select(F.spark_partition_id(), "value")))
         assert tasks.total() == 8000 and max(tasks.values()) < 8000 / 8
 
