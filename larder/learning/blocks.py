@@ -41,11 +41,13 @@ def nearest_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return own_distances(points, centres, memberships(points, centres))
 
 
-def cluster_totals(points: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
-    """Per centre: the number of its points, their sum, and the sum of their squared distances."""
+def cluster_totals(
+    points: np.ndarray, centres: np.ndarray, with_costs: bool = False
+) -> list[np.ndarray]:
+    """Per centre: the number of its points, their sum and, if asked for, their cost."""
     members = memberships(points, centres)
-    costs = members @ own_distances(points, centres, members)
-    return [members.sum(axis=1), members @ points.T, costs]
+    totals = [members.sum(axis=1), members @ points.T]
+    return [*totals, members @ own_distances(points, centres, members)] if with_costs else totals
 
 
 def cluster_means(sizes: np.ndarray, sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:

@@ -28,10 +28,10 @@ def cluster_cost(
 ) -> DataFrame:
     """For each set ``k``: its sum of squared distances, empty clusters and largest cluster."""
     with point_cloud(df, features, key) as cloud:
-        steps = assign_rows(cloud, _points_of(centre_sets, features))
+        steps = assign_rows(cloud, _points_of(centre_sets, features), with_costs=True)
     rows = [
         (k, cloud.n_rows, float(costs.sum()), int((sizes == 0).sum()), int(sizes.max()))
-        for k, (sizes, costs, _) in zip(centre_sets, steps, strict=True)
+        for k, (sizes, _, costs) in zip(centre_sets, steps, strict=True)
     ]
     schema = "k int, n_rows bigint, sse double, n_empty int, largest_rows bigint"
     return local_frame(df.sparkSession, rows, schema)

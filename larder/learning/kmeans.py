@@ -43,11 +43,11 @@ SWEEP = FitSettings(max_iter=300)
 
 
 class Step(NamedTuple):
-    """One assignment of all rows: each cluster's size and cost, and the mean of its rows."""
+    """One assignment of all rows: each cluster's size, its mean and, if measured, its cost."""
 
     sizes: np.ndarray
-    costs: np.ndarray
     means: np.ndarray
+    costs: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def elbow_sweep(
     scaler = Scaler.fit(df, features)
     with point_cloud(scaler.transform(df), features, key) as cloud:
         fitted = fit_centres(cloud, ks, settings)
-        steps = assign_rows(cloud, fitted)
+        steps = assign_rows(cloud, fitted, with_costs=True)
     curve = [
         (k, float(step.costs.sum()), scaler.restore(points).tolist())
         for k, points, step in zip(ks, fitted, steps, strict=True)
@@ -180,12 +180,14 @@ def converge(
     return fitted
 
 
-def assign_rows(cloud: PointCloud, centre_sets: Sequence[np.ndarray]) -> list[Step]:
+def assign_rows(
+    cloud: PointCloud, centre_sets: Sequence[np.ndarray], with_costs: bool = False
+) -> list[Step]:
     """Assign every row to its nearest centre in each set, all in one pass."""
-    totals = cloud.fold(lambda _, points: [cluster_totals(points, c) for c in centre_sets])
+    totals = cloud.fold(lambda _, x: [cluster_totals(x, c, with_costs) for c in centre_sets])
     return [
-        Step(sizes, costs, cluster_means(sizes, sums, centres))
-        for centres, (sizes, sums, costs) in zip(centre_sets, totals, strict=True)
+        Step(sizes, cluster_means(sizes, sums, centres), *costs)
+        for centres, (sizes, sums, *costs) in zip(centre_sets, totals, strict=True)
     ]
 
 
@@ -204,7 +206,7 @@ def centre_table(
 
 def _plain_steps(cloud: PointCloud, centres: np.ndarray, settings: FitSettings) -> Iterator[Step]:
     for _ in range(settings.max_iter):
-        [step] = assign_rows(cloud, [centres])
+        [step] = assign_rows(cloud, [centres], with_costs=True)
         yield step
         if _largest_move(centres, step.means) <= settings.tolerance:
             return
@@ -214,7 +216,7 @@ def _plain_steps(cloud: PointCloud, centres: np.ndarray, settings: FitSettings)
 def _refill_empty(cloud: PointCloud, step: Step, tolerance: float) -> np.ndarray:
     """The means of a step, with each empty cluster restarted at the row that is served worst."""
     means = step.means.copy()
-    if step.costs.sum() > tolerance**2:
+    if cloud.n_rows:
         for empty in np.flatnonzero(step.sizes == 0):
             worst = extreme_row(cloud, means)
             if worst.distance <= tolerance**2:

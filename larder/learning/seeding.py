@@ -74,7 +74,7 @@ def draw_candidates(cloud: PointCloud, k: int, seed: int, steps: int = 3) -> Can
     if not len(drawn):
         return Candidates(np.zeros((1, cloud.n_features)), np.ones(1))
 
-    sizes, sums, _ = cloud.fold(lambda _, points: cluster_totals(points, drawn))
+    sizes, sums = cloud.fold(lambda _, points: cluster_totals(points, drawn))
     return Candidates(cluster_means(sizes, sums, drawn), sizes)
 
 

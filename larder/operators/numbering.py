@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from larder.operators.columns import select_columns
 from larder.runtime import cut_lineage, local_frame
 
+# The offsets of up to this many runs are broadcast: over 100 TB in splits of the default size.
+MAX_BROADCAST_RUNS = 1_000_000
+
 
 def add_surrogate_id(df: DataFrame, name: str = "id") -> DataFrame:
     """Add a unique, non-negative 64-bit id with gaps. It is fixed only once the rows are stored."""
@@ -55,7 +58,7 @@ def _number_runs(df: DataFrame, restart_at: str | None, run: list[str], name: st
     """Number rows that already lie in order, in runs that each stay within one partition.
 
     A row's number is its place in its run plus the sizes of the runs before. Only those sizes are
-    collected and broadcast: one small row per partition or file split, which Spark tracks anyway.
+    collected: one small row per partition or file split, which Spark tracks anyway.
     The rows are stored first, as range bounds are sampled anew on every evaluation.
     """
     placed = cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))
@@ -72,5 +75,6 @@ def _number_runs(df: DataFrame, restart_at: str | None, run: list[str], name: st
         return placed
 
     schema = StructType([placed.schema[key] for key in keys]).add("_shift", "long")
-    shifted = placed.join(F.broadcast(local_frame(df.sparkSession, shifts, schema)), keys)
+    table = local_frame(df.sparkSession, shifts, schema)
+    shifted = placed.join(F.broadcast(table) if len(shifts) <= MAX_BROADCAST_RUNS else table, keys)
     return select_columns(shifted.withColumn(name, F.col(name) + F.col("_shift")), placed.columns)

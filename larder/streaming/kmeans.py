@@ -83,7 +83,7 @@ def _absorb_batch(cloud: PointCloud, batch_no: int, centres: np.ndarray, state:
     def totals(batches, values):
         return cluster_totals(values[1:, (batches == batch_no) & (values[0] > 0)], centres)
 
-    new_sizes, new_sums, _ = cloud.fold(totals)
+    new_sizes, new_sums = cloud.fold(totals)
     sizes = state.sizes + new_sizes
     sums = state.centres * state.sizes[:, None] + new_sums
     return _State(batch_no, sizes, cluster_means(sizes, sums, state.centres))

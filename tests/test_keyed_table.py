@@ -96,3 +96,9 @@ def test_a_root_may_hold_spaces_and_quotes(workspace, frame):
     table = elsewhere.ensure_table("notes", PLAIN)
     table.upsert(frame(PLAIN.schema, [(1, "here")]))
     assert rows(table.read()) == [(1, "here")]
+
+
+def test_data_of_another_format_can_be_attached_by_name(workspace, frame):
+    frame(PLAIN.schema, [(1, "elsewhere")]).write.orc(workspace.path("foreign"))
+    workspace.attach_table("Foreign", "orc", path=workspace.path("foreign"))
+    assert rows(workspace.scan_table("foreign")) == [(1, "elsewhere")]
