@@ -83,18 +83,21 @@ def make_catalog(products: DataFrame) -> DataFrame:
 
 def prepare_catalog(workspace: Workspace, dump: str | DataFrame, output: str) -> DataFrame:
     """Write a dump's catalogue to the indexed CSV folder ``output``; return it as read back."""
+    workspace.require_apart(dump, output)
     with cached(read_dump(workspace, dump, REQUIRED)) as products:
         return _export(workspace, make_catalog(products), output, "row_index")
 
 
 def export_complete_products(workspace: Workspace, dump: str | DataFrame, output: str) -> DataFrame:
     """Write the complete products, with their text and row numbers; return them as read back."""
+    workspace.require_apart(dump, output)
     products = complete_products(read_dump(workspace, dump, REQUIRED))
     return _export(workspace, products, output, "row_no")
 
 
 def extract_ingest_csv(workspace: Workspace, dump: str | DataFrame, output: str) -> DataFrame:
     """Cut a dump down to the CSV that the raw load takes; return it as read back."""
+    workspace.require_apart(dump, output)
     values = read_dump(workspace, dump, (PACKAGING, *RAW_NUMBERS, SITE))
     exported = _export(workspace, rename_columns(values, {SCORE: SCORE_IN_FILES}), output, "row_no")
     return normalize_headers(exported, {"row_no": "id", SCORE_IN_FILES: SCORE})

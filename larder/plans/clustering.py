@@ -40,13 +40,14 @@ def cluster_mart(
     ``clusters`` is the number of centres to fit, or centres to use as they are. Rows with a NaN
     or infinite feature are set aside.
     """
+    workspace.require_apart(mart, output)
     with cached(workspace.scan_stage(mart, schema)) as rows:
         workspace.set_aside(unusable_rows(rows, FEATURES), output)
         if isinstance(clusters, Centres):
             labelled = clusters.label(usable_rows(rows, FEATURES))
         else:
             labelled = cluster_table(rows, FEATURES, clusters)
-        # The score is truncated later, so its text needs all the digits that a float's leaves out.
+        # The score is truncated later, and the shortest text of a large float is not exact.
         labelled = labelled.select("id", "prediction", *FEATURES).withColumn(
             "nutrition_score", F.col("nutrition_score").cast("double")
         )

@@ -76,7 +76,7 @@ def scan_csv(
     names = [index if index and name == "_c0" else name for name in header]
     require_columns(names, schema.names)
     types = [schema[name].dataType if name in schema.names else StringType() for name in names]
-    titles = ["" if name == "_c0" else name for name in header]
+    titles = ["" if name == f"_c{place}" else name for place, name in enumerate(header)]
     rows = reader.csv(
         path,
         schema=StructType([StructField(*column) for column in zip(titles, types, strict=True)]),

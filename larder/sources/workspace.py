@@ -1,5 +1,6 @@
 """The place where the jobs of one flow find each other's folders and tables by name."""
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -34,6 +35,12 @@ class Workspace:
     def location(self, name: str) -> Location:
         return Location(self.spark, self.path(name))
 
+    def require_apart(self, source: str | DataFrame, output: str) -> None:
+        """Raise if replacing the folder ``output`` would destroy the job's own input files."""
+        replaced = f"{self.location(output).path}/"
+        if isinstance(source, str) and f"{self.location(source).path}/".startswith(replaced):
+            raise ValueError(f"the output {output} would replace the input {source}")
+
     def ensure_table(self, name: str, layout: TableLayout) -> KeyedTable:
         """Create the namespace and the keyed table if they are absent."""
         self._ensure_namespace()
@@ -66,7 +73,8 @@ class Workspace:
 
     def set_aside(self, rows: DataFrame, name: str) -> DataFrame:
         """``store`` rows that a job cannot use in the quarantine, for someone to look at."""
-        return self.store(rows, f"quarantine/{name.replace(':', '').strip('/')}")
+        parts = (part for part in re.split("[/:]", name) if part.strip("."))
+        return self.store(rows, "/".join(["quarantine", *parts]))
 
     def _ensure_namespace(self) -> None:
         name = catalog_name(self.namespace)

@@ -1,14 +1,26 @@
-"""What the batch jobs leave stored, beyond the rows that they return."""
+"""The batch jobs one by one: their rules, and what they leave stored."""
 
+import math
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.operators.changes import apply_writes
-from larder.plans import clustering, loading, mart, scoring
+from larder.plans import catalog, clustering, loading, mart, scoring
 from larder.queries.dataset import given_centres, read_table
-from larder.schemas import FEATURES, RAW, VERSIONED_TABLE, WRITE_VERSION, WRITES
+from larder.schemas import (
+    DUMP,
+    FEATURES,
+    RAW,
+    SCORE,
+    SCORE_IN_FILES,
+    VERSIONED_TABLE,
+    WRITE_VERSION,
+    WRITES,
+)
+from larder.sources.delimited import write_csv
 from tests.support import rows
 
 
@@ -99,3 +111,58 @@ def test_a_model_fitted_on_a_tenth_holds_on_all_rows(spark):
     report = clustering.report_model(clustering.fit_on_sample(products), products).collect()
     assert [row.n_rows for row in report] == [10_000] * 4
     assert sum(row.sse for row in report) == pytest.approx(40_000 * len(FEATURES), rel=0.02)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        clustering.cluster_mart,
+        catalog.prepare_catalog,
+        catalog.export_complete_products,
+        catalog.extract_ingest_csv,
+    ],
+)
+def test_no_job_replaces_its_own_input(workspace, job):
+    for source in ("folder", "./folder/part-0.csv"):
+        with pytest.raises(ValueError, match="would replace the input"):
+            job(workspace, source, "folder")
+
+
+def test_rows_set_aside_stay_inside_the_quarantine(spark, workspace):
+    workspace.set_aside(spark.range(1), "../mart")
+    assert workspace.location("").names() == ["quarantine"]
+
+
+def test_unusable_mart_rows_are_set_aside_and_the_others_labelled(spark, workspace, raw):
+    mart_rows = mart.make_mart(raw)
+    write_csv(mart_rows, workspace.path("mart"))
+    labelled = clustering.cluster_mart(workspace, "mart", "labelled")
+    unusable = spark.read.parquet(workspace.path("quarantine/labelled"))
+    assert rows(labelled.drop("prediction").union(unusable)) == rows(mart_rows)
+    assert all(math.isinf(max(map(abs, row))) for row in unusable.collect())
+
+
+def test_a_text_dump_gives_the_catalogue_of_its_table(spark, workspace, awkward_dir):
+    dump = read_table(spark, awkward_dir, "product_dump")
+    shuffled = dump.select(*reversed(dump.columns), F.lit("unnamed").alias(""))
+    write_csv(shuffled.withColumnRenamed(SCORE, SCORE_IN_FILES), workspace.path("dump"), sep="\t")
+    from_text = rows(catalog.prepare_catalog(workspace, "dump", "from_text"))
+    assert from_text == rows(catalog.prepare_catalog(workspace, dump, "from_table"))
+    assert [row[0] for row in from_text] == list(range(len(from_text)))
+
+
+def test_the_catalogue_follows_its_own_rules(frame):
+    columns = StructType([DUMP[name] for name in ("row_no", *catalog.REQUIRED)])
+    dump = [
+        (9, "Tea", "Tin,Lid", "drinks", -2.7, 1.0, 2.0, 3.0, "1.015, 8.345"),
+        (4, "Jam", None, "spreads", 5.0, math.inf, 2.0, 3.0, None),
+        (7, "Oil", "BOX", "fats", 1.0, 1.0, 2.0, 3.0, "4,5"),
+        (1, None, "Tin,Lid", "nameless", 1.0, 1.0, 2.0, 3.0, "1.015, 8.345"),
+        (2, "Three pieces", "Bag", "fats", 1.0, 1.0, 2.0, 3.0, "1,2,3"),
+        (3, "Huge score", "Bag ", "fats", 3e9, 1.0, 2.0, 3.0, "6,7"),
+    ]
+    assert rows(catalog.make_catalog(frame(columns, dump))) == [
+        (0, 1, math.inf, 2.0, 3.0, 5, 1.01, 8.35),
+        (1, 0, 1.0, 2.0, 3.0, 1, 4.0, 5.0),
+        (2, 1, 1.0, 2.0, 3.0, -2, 1.01, 8.35),
+    ]
