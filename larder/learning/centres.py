@@ -3,17 +3,22 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.evaluation import feature_inputs
+from larder.functions.evaluation import computed_once, feature_inputs
 from larder.functions.sql_text import double_literal, quoted, squared_distance
 
 # Centres are job parameters that become literals of the plan, so there must not be many.
 MAX_CENTRES = 10_000
 
+# Distances are computed in groups of this many, each in generated code of its own, because the JVM
+# does not compile one huge method.
+_CENTRES_PER_METHOD = 8
+
 
 @dataclass(frozen=True, eq=False)
 class Centres:
@@ -61,13 +66,14 @@ class Centres:
         least = f"least(_distance_0, {', '.join(distances)})"
         cases = " ".join(f"WHEN {name} THEN {n}" for name, n in zip(distances, self.numbers))
         nearest = f"CASE squared_distance {cases} ELSE {self.numbers[0]} END"
-        return (
-            df.withColumns(inputs)
-            .withColumns(distances)
-            .withColumn("squared_distance", F.expr(least))
-            .withColumn("prediction", F.expr(nearest))
-            .drop(*inputs, *distances)
-        )
+
+        df = df.withColumns(inputs)
+        for group_no, group in enumerate(batched(distances.items(), _CENTRES_PER_METHOD)):
+            (name, first), *others = group
+            df = df.withColumn(name, computed_once(first) if group_no else first)
+            df = df.withColumns(dict(others))
+        df = df.withColumn("squared_distance", F.expr(least))
+        return df.withColumn("prediction", F.expr(nearest)).drop(*inputs, *distances)
 
     def to_json(self) -> dict:
         return {

@@ -78,7 +78,7 @@ def packaging_labels(raw: DataFrame, fills: Mapping[str, str]) -> DataFrame:
 
 def build_mart(workspace: Workspace, table: str, output: str, rule: FillRule = "mode") -> int:
     """Write the mart of a raw table to the CSV folder ``output``; return how many rows survive."""
-    mart = make_mart(workspace.scan_table(table), rule)
+    mart = make_mart(workspace.scan_table(table, many_passes=True), rule)
     n_rows = write_csv(mart, workspace.path(output))
     log.info("%d products survive cleaning and are written to %s", n_rows, output)
     return n_rows

@@ -89,6 +89,10 @@ class KeyedTable:
             self._publish(live)
         return self.spark.sql(self._current_rows(live))
 
+    def is_merged(self) -> bool:
+        """Whether the rows lie in one snapshot, so that reading them needs no shuffle."""
+        return len(self._live_folders()) <= 1
+
     def next_write_no(self) -> int:
         """The number that the next upsert will have, counting from 0."""
         return _write_no_after(self._live_folders())
@@ -121,8 +125,9 @@ class KeyedTable:
         self._publish([self._write(rows, None, self.next_write_no(), _SNAPSHOT)])
 
     def merge_writes(self) -> None:
-        """Store the current rows as one snapshot, which is read without a shuffle."""
-        self.replace(self.read())
+        """Store the current rows as one snapshot."""
+        if not self.is_merged():
+            self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
         """Folders from before the last merge, safe to expire once older readers are done."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larder.functions.sql_text import string_literal
-from larder.runtime import scratch_folder
+from larder.runtime import cut_lineage, scratch_folder
 from larder.sources.delimited import scan_csv
 from larder.sources.keyed_table import KeyedTable, TableLayout, catalog_name
 from larder.sources.storage import Location, replacing_writer
@@ -54,11 +54,16 @@ class Workspace:
         self._ensure_namespace()
         self.spark.catalog.createTable(self._qualified(name), source=source, **options)
 
-    def scan_table(self, name: str) -> DataFrame:
-        """The rows of an existing table, be it a keyed one or attached."""
-        if layout := TableLayout.stored_at(Location(self.spark, self._table_path(name))):
-            return self.ensure_table(name, layout).read()
-        return self.spark.table(self._qualified(name))
+    def scan_table(self, name: str, many_passes: bool = False) -> DataFrame:
+        """The rows of an existing table, be it a keyed one or attached.
+
+        For ``many_passes``, unmerged upserts are resolved once into scratch space, not per pass.
+        """
+        layout = TableLayout.stored_at(Location(self.spark, self._table_path(name)))
+        if layout is None:
+            return self.spark.table(self._qualified(name))
+        table = self.ensure_table(name, layout)
+        return cut_lineage(table.read()) if many_passes and not table.is_merged() else table.read()
 
     def scan_stage(self, name: str, schema: StructType, index: str | None = None) -> DataFrame:
         """The rows of all files in the CSV folder of an earlier stage, which must have finished."""

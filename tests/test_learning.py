@@ -105,6 +105,12 @@ class TestKMeans:
         reloaded = KMeansModel.load(workspace.location("model.json"))
         assert rows(reloaded.label(plane(BLOBS))) == rows(model.label(plane(BLOBS)))
 
+    @pytest.mark.parametrize("k", [1, 9, 20])
+    def test_labels_are_the_nearest_of_any_number_of_centres(self, plane, k):
+        data = np.random.default_rng(4).uniform(size=(200, 2))
+        labelled = rows(Centres.of(XY, data[:k]).label(plane(data)).select("id", "prediction"))
+        assert labelled == list(enumerate(brute_force.distances(data, data[:k]).argmin(axis=1)))
+
     def test_a_tie_goes_to_the_lowest_cluster_number(self, plane):
         centres = Centres(("x", "y"), (3, 7, 8), np.array([(2.0, 0), (0, 0), (0, 0)]))
         labelled = centres.label(plane([(1, 0), (0, 0)]))

@@ -2,13 +2,16 @@
 
 import re
 
+import numpy as np
 import pytest
 
+from larder.learning.centres import Centres
 from larder.operators.changes import winning_writes
 from larder.queries import cleaning, clusters, fitting, loading, profiling, steps
-from larder.queries.dataset import read_table
+from larder.queries.dataset import read_table, usable_features
 from larder.runtime import session_settings
-from larder.schemas import WRITE_VERSION
+from larder.schemas import FEATURES, WRITE_VERSION
+from larder.sources.keyed_table import TableLayout
 
 # The JVM interprets any method with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -59,15 +62,31 @@ def test_writes_to_a_hot_key_are_reduced_before_the_shuffle(plan_of):
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_max", plan_of(winners))
 
 
+def test_a_table_read_in_many_passes_is_not_shuffled_in_each(spark, workspace, plan_of):
+    table = workspace.ensure_table("keys", TableLayout(spark.range(0).schema))
+    for _ in range(2):
+        table.upsert(spark.range(5))
+    assert "Exchange" in plan_of(lambda *_: workspace.scan_table("keys"))
+    assert "Exchange" not in plan_of(lambda *_: workspace.scan_table("keys", many_passes=True))
+    table.merge_writes()
+    assert "Exchange" not in plan_of(lambda *_: workspace.scan_table("keys"))
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of(clusters.cluster_category_mix, "formatted")
     assert re.search(r"PushedFilters:.*IsNotNull\(fat_100g\)", plan)
     assert "ingredients_text" not in plan
 
 
+def thirty_clusters(spark, data_dir):
+    points = np.random.default_rng(0).uniform(size=(30, len(FEATURES)))
+    return Centres.of(FEATURES, points).label(usable_features(spark, data_dir))
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        thirty_clusters,
         clusters.cluster_outliers,
         clusters.cluster_top_packaging,
         fitting.cluster_hierarchy,
