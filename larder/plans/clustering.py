@@ -95,7 +95,8 @@ def fit_on_sample(
     usable = usable_rows(rows, FEATURES)
     probability = max(share, min_rows / max(usable.count(), 1))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / 2.0**53
-    return fit_kmeans(usable.where(draw < probability), FEATURES, k)
+    with cached(usable.where(draw < probability)) as sample:
+        return fit_kmeans(sample, FEATURES, k)
 
 
 def report_model(model: KMeansModel, rows: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ class RunningKMeans(OncePerWriteJob):
                 latest = _absorb_batch(cloud, batch_no, before.centres, latest)
                 for number, size, centre in zip(self._start.numbers, latest.sizes, latest.centres):
                     rows.append((batch_no, number, int(size), *centre.tolist()))
-        self._steps.write(local_frame(self.workspace.spark, rows, _STEPS), delivery_no)
+        # A row per centre and batch is too little for more than one file.
+        self._steps.write(local_frame(self.workspace.spark, rows, _STEPS).coalesce(1), delivery_no)
 
     def read(self) -> DataFrame:
         """Each centre and its number of points after each batch."""
