@@ -15,16 +15,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import larder
 from larder.functions.sql_text import quoted
-from larder.runtime import cached, session_settings
+from larder.runtime import cached, session_settings, ship_with_tasks
 
-# Task functions travel with their code, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(larder)
+ship_with_tasks()
 
 # Summaries are merged on the cluster, about this many at a time, until no more than that are left.
 MERGE_FAN_IN = 64

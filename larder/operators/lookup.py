@@ -1,6 +1,6 @@
 """A many-to-one join that holds up when the table is large and the keys are skewed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.runtime import cut_lineage
@@ -13,6 +13,22 @@ DEFAULT_BUDGET = 64 * 1024 * 1024
 _ROW_OVERHEAD = 64
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may hold."""
+    return int(spark.conf.get(BUDGET_SETTING, str(DEFAULT_BUDGET)))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure ``table`` against the budget. That reads it once, so it should be a stored one."""
+    size = table.agg(F.sum(_row_bytes(table))).first()[0]
+    return (size or 0) <= broadcast_budget(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` as a join side: broadcast if it is within the budget, and shuffled if not."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 class Lookup:
     """A table with one row per ``key``, measured once and then joined to any number of frames.
 
@@ -24,7 +40,7 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str):
         self.table = table
         self.key = key
-        self.budget = int(table.sparkSession.conf.get(BUDGET_SETTING, str(DEFAULT_BUDGET)))
+        self.budget = broadcast_budget(table.sparkSession)
         self.n_entries, size = table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
         self.fits_budget = (size or 0) <= self.budget
 

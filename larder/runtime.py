@@ -2,15 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import larder
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +23,10 @@ SESSION_DEFAULTS = {
 # Without this a cached shuffle keeps all its partitions, however few rows they hold.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Once rows are stored, the shuffles that made them are of no further use. Without this their files
+# stay on the executors' disks until a garbage collection happens to notice.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(name: str = "larder", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's preferred settings; the launcher picks the master."""
@@ -28,6 +34,11 @@ def build_session(name: str = "larder", settings: Mapping[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def ship_with_tasks() -> None:
+    """Send task functions with their code, so that executors need not have this package."""
+    cloudpickle.register_pickle_by_value(larder)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the caller's."""
@@ -69,8 +80,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Unlike ``checkpoint``, a Parquet table is compressed and lets later steps read single columns.
     """
-    folder = scratch_folder(df.sparkSession, "rows")
-    df.write.parquet(folder)
+    return _stored(df, scratch_folder(df.sparkSession, "rows"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``cut_lineage`` whose tables are removed at the end of the block.
+
+    Whatever outlives the block must not read from them.
+    """
+    folder = scratch_folder(spark, "work")
+    try:
+        yield lambda df: _stored(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        context = spark.sparkContext
+        made = context._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    with session_settings(df.sparkSession, _FREE_SHUFFLES):
+        df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
