@@ -3,9 +3,11 @@
 Words and word pairs are hashed into buckets, and one multinomial over the buckets is counted for
 the trusted documents and one for the whole corpus (Xie et al., 2023). A document's score is the
 mean log-likelihood ratio of its n-grams. It is near zero for ordinary text in any language that the
-trusted sample has, and far below zero for text whose n-grams the trusted documents avoid.
+trusted sample has, and far below zero for text whose n-grams the trusted documents avoid. That
+includes a text of which the corpus has thousands of copies and the trusted sample none.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,22 +35,31 @@ _OUTPUTS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The least words, the largest share of words in repeated triples, and the least score."""
+    """The least words, the largest share of words in repeated triples, and the least score.
+
+    ``prior`` n-grams are added to what the trusted texts have in a bucket and to what they should
+    have by its corpus share, so that a ratio is near zero where there is little evidence.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.25
+    min_score: float = -0.12
+    prior: float = 8.0
 
 
-def fit_log_ratios(
-    docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 17, prior: float = 2.0
-) -> np.ndarray:
-    """For each bucket, ``ln(trusted probability / corpus probability)``, counted over all texts.
+@dataclass(frozen=True)
+class NgramCounts:
+    """The n-grams in each bucket, of the trusted texts and of all."""
+
+    trusted: np.ndarray
+    corpus: np.ndarray
+
+
+def count_ngrams(docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 17) -> NgramCounts:
+    """Count the hashed n-grams of all texts. Each task sends a row per bucket at most.
 
     ``trusted`` holds the ``doc_id`` of the trusted documents; null, repeated and unknown ids have
-    no effect. ``prior`` n-grams are added to what a bucket has and to what it should have by its
-    corpus share, so a ratio is near zero where there is little evidence. Without any trusted text
-    all ratios are zero, which leaves the decision to the plain rules.
+    no effect. Without any trusted text all scores are zero, so that the plain rules decide alone.
     """
 
     def count(batches):
@@ -72,15 +83,14 @@ def fit_log_ratios(
         totals = partial.groupBy("bucket").sum("n_all", "n_trusted").toArrow()
 
     used, n_all, n_trusted = (column.to_numpy() for column in totals.columns)
-    expected = n_all * (n_trusted.sum() / max(n_all.sum(), 1))
-    ratios = np.zeros(n_buckets)
-    ratios[used] = np.log((n_trusted + prior) / (expected + prior))
-    return ratios
+    counts = np.zeros((2, n_buckets))
+    counts[:, used] = n_trusted, n_all
+    return NgramCounts(*counts)
 
 
 def judge_quality(
     docs: DataFrame,
-    log_ratios: np.ndarray,
+    counts: NgramCounts,
     rules: QualityRules = QualityRules(),
     keep_text: bool = True,
 ) -> DataFrame:
@@ -91,12 +101,21 @@ def judge_quality(
     words within three consecutive words that the text has twice. ``base_failed`` says that a plain
     rule is broken, and ``kept`` that none is and ``score`` is high enough.
 
-    Each row is judged by its text alone. Null is an empty text, which scores zero.
+    Each row is judged by its text alone. Null is an empty text, which scores zero. A text's own
+    n-grams are taken out of the corpus counts, where its rare words would testify against it.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios)
+    tables = docs.sparkSession.sparkContext.broadcast((counts.trusted, counts.corpus))
+    trusted_share = counts.trusted.sum() / max(counts.corpus.sum(), 1)
+
+    def score(words: np.ndarray) -> float:
+        trusted, corpus = tables.value
+        buckets, own = np.unique(_buckets(words, len(corpus)), return_counts=True)
+        expected = trusted_share * np.maximum(corpus[buckets] - own, 0)
+        log_ratios = np.log((trusted[buckets] + rules.prior) / (expected + rules.prior))
+        return float(log_ratios @ own) / max(2 * len(words) - 1, 1)
 
     def compute(texts):
-        return zip(*(_judge(text, ratios.value, rules) for text in utf8(texts)))
+        return zip(*(_judge(text, score, rules) for text in utf8(texts)))
 
     return with_computed(docs, compute, ["text"], _OUTPUTS, drop=[] if keep_text else ["text"])
 
@@ -105,7 +124,7 @@ def drop_low_quality(
     docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps after a fit on ``docs``, with their own columns."""
-    judged = judge_quality(documents.set_aside(docs), fit_log_ratios(docs, trusted), rules)
+    judged = judge_quality(documents.set_aside(docs), count_ngrams(docs, trusted), rules)
     return documents.restore(judged.where("kept"))
 
 
@@ -114,11 +133,11 @@ def _buckets(words: np.ndarray, n_buckets: int) -> np.ndarray:
     return (grams % np.uint64(n_buckets)).view(np.int64)
 
 
-def _judge(text: bytes, log_ratios: np.ndarray, rules: QualityRules) -> tuple:
+def _judge(text: bytes, score_of: Callable[[np.ndarray], float], rules: QualityRules) -> tuple:
     words = word_hashes(text.split())
     lines = list(filter(bytes.strip, text.split(b"\n")))
     n_repeat_words = _n_repeat_words(words)
-    score = float(log_ratios[_buckets(words, len(log_ratios))].mean()) if len(words) else 0.0
+    score = score_of(words)
     is_repetitive = 100 * n_repeat_words > rules.max_repeat_percent * len(words)
     base_failed = len(words) < rules.min_words or is_repetitive
     return (

@@ -93,8 +93,8 @@ def encode_and_verify(docs: DataFrame, tokenizer_file: str | None = None) -> Dat
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, its likeness to the trusted ones, and whether it stays."""
     docs = _texts(spark, data_dir)
-    log_ratios = quality.fit_log_ratios(docs, trusted_ids(spark, data_dir))
-    return quality.judge_quality(docs, log_ratios, keep_text=False)
+    counts = quality.count_ngrams(docs, trusted_ids(spark, data_dir))
+    return quality.judge_quality(docs, counts, keep_text=False)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
