@@ -9,7 +9,6 @@ predecessor, and steps back if none is. No position is tried twice, so the time
 import json
 import os
 import re
-import sys
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -38,6 +37,9 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
+# The planes after the fourth hold no letters, numbers or white space.
+_LAST_CLASSED = 0x3FFFF
+
 # How many pieces and how many pairs a task remembers, and the longest piece worth remembering.
 _REMEMBERED = 1 << 19
 _REMEMBERED_CHARS = 64
@@ -246,7 +248,7 @@ def piece_patterns() -> tuple[str, str]:
     What is a letter depends on the Unicode version, so the classes are read from the regular
     expression engine for which tokenizer files are written.
     """
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, _LAST_CLASSED + 1)]))
     runs = {
         name: Split(Regex(f"[^{kind}]+"), "removed").pre_tokenize_str(characters)
         for name, kind in _CLASSES.items()
@@ -259,7 +261,7 @@ def piece_patterns() -> tuple[str, str]:
         }
         return _PIECES.format(**ranges)
 
-    return pattern(0xFFFF), pattern(sys.maxunicode)
+    return pattern(0xFFFF), pattern(_LAST_CLASSED)
 
 
 def _is_plain_byte_level(config: dict) -> bool:
