@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.sql_text import quoted, string_literal
 from larder.learning.centres import Centres
-from larder.learning.points import point_cloud
+from larder.learning.points import fold_rows, point_cloud
 from larder.learning.quantiles import middle_ranks, rank_at_percent, values_at_ranks
 from larder.operators.ranking import top_per_group
 from larder.runtime import local_frame
@@ -90,8 +90,7 @@ def exemplars(
     def merge(left, right):
         return {c: np.union1d(left.get(c, []), right.get(c, []))[:n] for c in {*left, *right}}
 
-    with point_cloud(labelled, ["squared_distance"], key="prediction") as cloud:
-        lowest = cloud.fold(lowest_of_block, merge)
+    lowest = fold_rows(labelled, ["squared_distance"], lowest_of_block, merge, key="prediction")
     reach = {cluster: float(distances[-1]) for cluster, distances in lowest.items()}
     close = _with_threshold(labelled, reach).where("squared_distance <= threshold")
     distinct = close.groupBy("prediction", "squared_distance", *features).agg(

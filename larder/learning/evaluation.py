@@ -7,7 +7,7 @@ from math import comb
 import numpy as np
 from pyspark.sql import DataFrame
 
-from larder.learning.blocks import memberships, own_distances, squared_distances
+from larder.learning.blocks import cluster_totals, memberships, own_distances, squared_distances
 from larder.learning.centres import Centres
 from larder.learning.features import Scaler
 from larder.learning.kmeans import (
@@ -18,7 +18,7 @@ from larder.learning.kmeans import (
     converge,
     fit_centres,
 )
-from larder.learning.points import PointCloud, point_cloud
+from larder.learning.points import BlockFunction, PointCloud, fold_rows, point_cloud
 from larder.learning.seeding import draw_candidates
 from larder.runtime import local_frame
 
@@ -27,11 +27,14 @@ def cluster_cost(
     df: DataFrame, features: Sequence[str], centre_sets: Mapping[int, Centres], key: str = "id"
 ) -> DataFrame:
     """For each set ``k``: its sum of squared distances, empty clusters and largest cluster."""
-    with point_cloud(df, features, key) as cloud:
-        steps = assign_rows(cloud, _points_of(centre_sets, features), with_costs=True)
+    sets = _points_of(centre_sets, features)
+
+    def measure(_, points):
+        return [cluster_totals(points, centres, with_costs=True) for centres in sets]
+
     rows = [
-        (k, cloud.n_rows, float(costs.sum()), int((sizes == 0).sum()), int(sizes.max()))
-        for k, (sizes, _, costs) in zip(centre_sets, steps, strict=True)
+        (k, int(sizes.sum()), float(costs.sum()), int((sizes == 0).sum()), int(sizes.max()))
+        for k, (sizes, _, costs) in zip(centre_sets, fold_rows(df, features, measure, key=key))
     ]
     schema = "k int, n_rows bigint, sse double, n_empty int, largest_rows bigint"
     return local_frame(df.sparkSession, rows, schema)
@@ -59,8 +62,8 @@ def cluster_transitions(
     """How the rows of each cluster of set ``k`` spread over the clusters of set ``k + 1``."""
     ks = list(centre_sets)
     pairs = [(ks.index(k), ks.index(k + 1)) for k in ks if k + 1 in centre_sets]
-    with point_cloud(df, features, key) as cloud:
-        tables = _cross_tables(cloud, _points_of(centre_sets, features), pairs)
+    count = _cross_tables(_points_of(centre_sets, features), pairs)
+    tables = fold_rows(df, features, count, key=key)
 
     rows = []
     for (first, second), table in zip(pairs, tables, strict=True):
@@ -108,7 +111,7 @@ def cluster_stability(
         candidates = draw_candidates(cloud, k, settings.seed)
         starts = [candidates.random_start(k, settings.seed + run) for run in range(n_runs)]
         fitted = converge(cloud, starts, settings)
-        tables = _cross_tables(cloud, fitted, pairs)
+        tables = cloud.fold(_cross_tables(fitted, pairs))
     rows = [
         (a + 1, b + 1, adjusted_rand_index(table), fitted[a].tolist(), fitted[b].tolist())
         for (a, b), table in zip(pairs, tables, strict=True)
@@ -141,15 +144,15 @@ def _points_of(centre_sets: Mapping[int, Centres], features: Sequence[str]) -> l
 
 
 def _cross_tables(
-    cloud: PointCloud, centre_sets: Sequence[np.ndarray], pairs: Sequence[tuple[int, int]]
-) -> list[np.ndarray]:
-    """For each pair of sets, the number of rows in every combination of their clusters."""
+    centre_sets: Sequence[np.ndarray], pairs: Sequence[tuple[int, int]]
+) -> BlockFunction:
+    """Counts, for each pair of sets, a block's rows in every combination of their clusters."""
 
     def count(_, points):
         members = [memberships(points, centres) for centres in centre_sets]
         return [members[first] @ members[second].T for first, second in pairs]
 
-    return cloud.fold(count)
+    return count
 
 
 def _silhouette_totals(

@@ -1,28 +1,39 @@
-"""Nested clusters from splitting the rows in two again and again."""
+"""Nested clusters from splitting the rows in two again and again.
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+All groups of a level are fitted in the same passes over one cached copy of the rows. A task finds
+a point's group by following the splits of the levels above.
+"""
+
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.evaluation import computed_once, feature_inputs
 from larder.functions.sql_text import quoted, squared_distance
-from larder.learning.blocks import memberships
-from larder.learning.kmeans import SINGLE_FIT, FitSettings, fit_centres
-from larder.learning.points import PointCloud, point_cloud
+from larder.learning.blocks import cluster_means, cluster_totals, memberships
+from larder.learning.kmeans import SINGLE_FIT, FitSettings, Step, iterate
+from larder.learning.points import PointCloud, add_up, point_cloud
+from larder.learning.seeding import Candidates, draw_far_rows, merge_draws
+
+# The rows drawn from each group in each of the two steps that seed its split.
+_N_DRAWS = 16
 
 
 @dataclass(frozen=True, eq=False)
 class _Split:
-    """Two centres, the side (0 or 1) that holds the group's lowest key, and each side's split."""
+    """Two centres, and the side (0 or 1) that holds the group's lowest key."""
 
     centres: np.ndarray
     first_side: int
-    sides: tuple["_Split", ...]
+
+
+# The split of each non-empty group of one level.
+_Level = Mapping[int, _Split]
 
 
 def bisect_rows(
@@ -37,44 +48,74 @@ def bisect_rows(
     The children of group ``g`` are ``2g``, which holds its lowest key, and ``2g + 1``. A group of
     equal points passes whole to ``2g``.
     """
+    levels = []
     with point_cloud(df, features, key) as cloud:
-        splits = {0: _fit_split(cloud, depth, settings)}
+        for _ in range(depth):
+            levels.append(_fit_level(cloud, tuple(levels), settings))
 
     inputs = feature_inputs(f"double({quoted(name)})" for name in features)
     df, parent = df.withColumns(inputs), "0"
-    for level in range(1, depth + 1):
-        cases = (f"WHEN {g} THEN {_child_of(g, split, [*inputs])}" for g, split in splits.items())
-        child = F.expr(f"CASE {parent} {' '.join(cases)} END")
-        parent = f"group_{2**level}"
+    for number, level in enumerate(levels, start=1):
+        cases = (f"WHEN {g} THEN {_child_of(g, split, [*inputs])}" for g, split in level.items())
+        child = F.expr(f"CASE {parent} {' '.join(cases)} END" if level else "0")
+        parent = f"group_{2**number}"
         df = df.withColumn(parent, computed_once(child))
-        splits = {
-            2 * group + (side ^ split.first_side): child
-            for group, split in splits.items()
-            for side, child in enumerate(split.sides)
-        }
     return df.drop(*inputs)
 
 
-def _fit_split(cloud: PointCloud, depth: int, settings: FitSettings) -> _Split:
-    """Split a cloud, and then both its sides at the same time, each on its own cached rows."""
-    [centres] = fit_centres(cloud, [2], settings)
-
-    def side_of_lowest_key(keys, points):
-        if not len(keys):
-            return 0, 0
+def _fit_level(cloud: PointCloud, above: Sequence[_Level], settings: FitSettings) -> _Level:
+    per_group = partial(_fold_groups, cloud, above)
+    drawn = dict.fromkeys(range(2 ** len(above)), np.empty((0, cloud.n_features)))
+    for seed in (2 * settings.seed, 2 * settings.seed + 1):
+        draws = per_group(
+            drawn,
+            lambda group, keys, points: draw_far_rows(keys, points, drawn[group], _N_DRAWS, seed),
+            partial(merge_draws, n_draws=_N_DRAWS),
+        )
+        drawn = {g: np.unique(np.vstack([drawn[g], rows]), axis=0) for g, (_, rows) in draws.items()}
+
+    def assign(centres: Mapping[int, np.ndarray]) -> list[Step]:
+        totals = per_group(centres, lambda group, _, points: cluster_totals(points, centres[group]))
+        return [Step(totals[g][0], cluster_means(*totals[g], centres[g])) for g in centres]
+
+    starts = {
+        group: Candidates(step.means, step.sizes).best_start(2, settings.seed, settings.restarts)
+        for group, step in zip(drawn, assign(drawn), strict=True)
+    }
+    fitted = iterate(starts, assign, settings)
+
+    def side_of_lowest_key(group, keys, points):
         lowest = keys.argmin()
-        return int(keys[lowest]), int(memberships(points[:, [lowest]], centres)[1, 0])
-
-    @inheritable_thread_target(cloud.spark)
-    def fit_side(side: int) -> _Split:
-        with cloud.subset(lambda _, points: memberships(points, centres)[side] > 0) as rows:
-            return _fit_split(rows, depth - 1, settings)
-
-    _, first_side = cloud.fold(side_of_lowest_key, min)
-    if depth == 1:
-        return _Split(centres, first_side, ())
-    with ThreadPoolExecutor(2) as pool:
-        return _Split(centres, first_side, tuple(pool.map(fit_side, (0, 1))))
+        return int(keys[lowest]), int(memberships(points[:, [lowest]], fitted[group])[1, 0])
+
+    firsts = per_group(fitted, side_of_lowest_key, min)
+    return {group: _Split(fitted[group], side) for group, (_, side) in firsts.items()}
+
+
+def _fold_groups(
+    cloud: PointCloud,
+    above: Sequence[_Level],
+    wanted: Collection[int],
+    summarise: Callable[[int, np.ndarray, np.ndarray], Any],
+    merge: Callable[[Any, Any], Any] = add_up,
+) -> dict[int, Any]:
+    """``PointCloud.fold`` for each of the ``wanted`` groups that has points, all in one pass."""
+
+    def summarise_block(keys, points):
+        groups = np.zeros(len(keys), int)
+        for level in above:
+            parents = groups.copy()
+            for group, split in level.items():
+                own = parents == group
+                sides = memberships(points[:, own], split.centres)[1].astype(int)
+                groups[own] = 2 * group + (sides ^ split.first_side)
+        members = ((group, groups == group) for group in wanted)
+        return {g: summarise(g, keys[own], points[:, own]) for g, own in members if own.any()}
+
+    def merge_blocks(left, right):
+        return left | right | {g: merge(left[g], right[g]) for g in left.keys() & right.keys()}
+
+    return dict(sorted(cloud.fold(summarise_block, merge_blocks).items()))
 
 
 def _child_of(group: int, split: _Split, values: Sequence[str]) -> str:

@@ -5,7 +5,7 @@ results when the same rows are partitioned otherwise. That rules it out for swee
 repeatable labels.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -161,15 +161,27 @@ def fit_centres(cloud: PointCloud, ks: Sequence[int], settings: FitSettings) ->
 def converge(
     cloud: PointCloud, starts: Sequence[np.ndarray], settings: FitSettings
 ) -> list[np.ndarray]:
-    """Iterate all sets of centres together; a set that has converged leaves the passes."""
-    fitted = list(starts)
-    moving = dict(enumerate(starts))
+    """Iterate all sets of centres together on all rows."""
+
+    def assign(moving: Mapping[int, np.ndarray]) -> list[Step]:
+        steps = assign_rows(cloud, list(moving.values()))
+        return [Step(s.sizes, _refill_empty(cloud, s, settings.tolerance)) for s in steps]
+
+    return list(iterate(dict(enumerate(starts)), assign, settings).values())
+
+
+def iterate(
+    starts: Mapping[int, np.ndarray],
+    assign: Callable[[Mapping[int, np.ndarray]], list[Step]],
+    settings: FitSettings,
+) -> dict[int, np.ndarray]:
+    """Move sets of centres by the steps of ``assign``; one that has converged leaves the passes."""
+    fitted, moving = dict(starts), dict(starts)
     for iteration in range(settings.max_iter):
         if not moving:
             break
-        steps = assign_rows(cloud, list(moving.values()))
-        for (index, centres), step in zip(list(moving.items()), steps, strict=True):
-            means = _refill_empty(cloud, step, settings.tolerance)
+        for (index, centres), step in zip(list(moving.items()), assign(moving), strict=True):
+            means = step.means
             drift, fitted[index] = means - fitted[index], means
             if _largest_move(centres, means) <= settings.tolerance:
                 del moving[index]

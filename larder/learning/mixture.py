@@ -55,14 +55,15 @@ def fit_mixture(
     features: Sequence[str],
     k: int = 4,
     n_starts: int = 4,
-    max_iter: int = 100,
+    max_iter: int = 1000,
     tolerance: float = 1e-3,
     seed: int = 42,
     key: str = "id",
 ) -> MixtureModel:
     """The most likely of several mixtures, all fitted by expectation maximisation in shared passes.
 
-    A fit ends when its mean log-likelihood rises by less than ``tolerance``.
+    A fit ends when its mean log-likelihood rises by less than ``tolerance``. If one is still rising
+    after ``max_iter`` rounds, that is an error.
     """
     scaler = Scaler.fit(df, features)
     with point_cloud(scaler.transform(df), features, key) as cloud:
@@ -80,6 +81,8 @@ def fit_mixture(
                 if likelihood - likelihoods[run] < tolerance:
                     rising.remove(run)
                 likelihoods[run], mixtures[run] = likelihood, mixture
+    if rising:
+        raise RuntimeError(f"the mixture has not settled after {max_iter} rounds; raise max_iter")
     return MixtureModel(scaler, mixtures[int(np.argmax(likelihoods))])
 
 

@@ -3,18 +3,21 @@
 A pass is one Spark job: every task summarises its blocks, and the summaries, whose size depends
 on the model alone, are merged. Several models can share a pass, and no pass has to compile new
 code, as a SQL plan with fresh centres in it would. The cache keeps its lineage, so blocks on a
-lost executor are rebuilt from the source.
+lost executor are rebuilt from the source. Summaries are merged in the order of their tasks, so
+that a rerun gives the same sums. For a single pass ``fold_rows`` does without the cache.
 """
 
-import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +33,11 @@ MERGE_FAN_IN = 64
 _SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 _BLOCK_SCHEMA = "n_rows long, keys binary, points binary"
+_SUMMARY_SCHEMA = "task long, summary binary"
 
 # Takes a block's keys, of shape (rows,), and its points, of shape (features, rows).
 BlockFunction = Callable[[np.ndarray, np.ndarray], Any]
+MergeFunction = Callable[[Any, Any], Any]
 
 
 def add_up(left, right):
@@ -47,49 +52,30 @@ class PointCloud:
 
     def __init__(self, blocks: DataFrame, n_features: int):
         self._blocks = blocks
-        self.spark = blocks.sparkSession
         self.n_features = n_features
-        tasks = blocks.select("n_rows", F.spark_partition_id().alias("task"))
-        n_rows, self.n_tasks = tasks.agg(F.sum("n_rows"), F.size(F.collect_set("task"))).first()
-        self.n_rows = n_rows or 0
+        tasks = blocks.select("n_rows", (F.spark_partition_id() + 1).alias("n_tasks"))
+        n_rows, n_tasks = tasks.agg(F.sum("n_rows"), F.max("n_tasks")).first()
+        self.n_rows, self.n_tasks = n_rows or 0, n_tasks or 0
 
-    def fold(self, summarise: BlockFunction, merge: Callable[[Any, Any], Any] = add_up) -> Any:
+    def fold(self, summarise: BlockFunction, merge: MergeFunction = add_up) -> Any:
         """Summarise every block and merge the summaries, which must be small, plain data."""
-        if not self.n_rows:
-            return summarise(np.empty(0, np.int64), np.empty((self.n_features, 0)))
+        summaries = _task_summaries(self._blocks, _unpack, summarise, merge)
+        return _merge_in_order(summaries, self.n_tasks, summarise, merge, self.n_features)
 
-        def merged(summaries: Iterator) -> Iterator[pa.RecordBatch]:
-            """One row with all the summaries merged, or none for a task without any."""
-            for first in summaries:
-                total = pickle.dumps(reduce(merge, summaries, first))
-                yield pa.record_batch({"summary": [total]})
 
-        def summarise_task(batches):
-            return merged(summarise(keys, points) for keys, points in _unpack(batches))
-
-        def merge_task(batches):
-            return merged(pickle.loads(cell.as_py()) for b in batches for cell in b["summary"])
-
-        summaries = self._blocks.mapInArrow(summarise_task, "summary binary")
-        n_summaries = self.n_tasks
-        while n_summaries > MERGE_FAN_IN:
-            n_summaries = math.ceil(n_summaries / MERGE_FAN_IN)
-            gathered = summaries.repartition(n_summaries, F.spark_partition_id())
-            summaries = gathered.mapInArrow(merge_task, "summary binary")
-        return reduce(merge, (pickle.loads(row.summary) for row in summaries.collect()))
-
-    @contextmanager
-    def subset(self, keep: BlockFunction) -> Iterator["PointCloud"]:
-        """The points for which ``keep`` returns true, cached until the context is left."""
-
-        def select(batches):
-            for keys, points in _unpack(batches):
-                kept = keep(keys, points)
-                if kept.any():
-                    yield _pack(keys[kept], points[:, kept])
-
-        with cached(self._blocks.mapInArrow(select, _BLOCK_SCHEMA)) as blocks:
-            yield PointCloud(blocks, self.n_features)
+def fold_rows(
+    df: DataFrame,
+    features: Sequence[str],
+    summarise: BlockFunction,
+    merge: MergeFunction = add_up,
+    key: str = "id",
+) -> Any:
+    """What ``PointCloud.fold`` gives, from a single pass over ``df`` that caches nothing."""
+    rows = _keyed_features(df, features, key)
+    summaries = _task_summaries(rows, _as_blocks, summarise, merge)
+    with session_settings(df.sparkSession, _SETTINGS):
+        n_tasks = rows.rdd.getNumPartitions()
+        return _merge_in_order(summaries, n_tasks, summarise, merge, len(features))
 
 
 @contextmanager
@@ -97,20 +83,68 @@ def point_cloud(df: DataFrame, features: Sequence[str], key: str = "id") -> Iter
     """Cache the finite ``features`` and the integer ``key`` of ``df`` within the context."""
 
     def pack(batches):
-        for batch in batches:
-            keys, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            points = np.stack(columns)
-            if batch[0].null_count or not np.isfinite(points).all():
-                raise ValueError("keys must be present and features finite")
-            yield _pack(keys, points)
+        return (_pack(*block) for block in _as_blocks(batches))
 
-    rows = df.selectExpr(f"bigint({quoted(key)})", *(f"double({quoted(f)})" for f in features))
-    named = rows.toDF(*(f"column_{i}" for i in range(len(features) + 1)))
-    blocks = named.mapInArrow(pack, _BLOCK_SCHEMA)
+    blocks = _keyed_features(df, features, key).mapInArrow(pack, _BLOCK_SCHEMA)
     with session_settings(df.sparkSession, _SETTINGS), cached(blocks):
         yield PointCloud(blocks, len(features))
 
 
+def _task_summaries(
+    df: DataFrame, blocks_of: Callable, summarise: BlockFunction, merge: MergeFunction
+) -> DataFrame:
+    """A row with the number and the summary of each task that has any points."""
+
+    def task(batches):
+        summaries = (summarise(keys, points) for keys, points in blocks_of(batches))
+        for first in summaries:
+            yield _summary_row(TaskContext.get().partitionId(), reduce(merge, summaries, first))
+
+    return df.mapInArrow(task, _SUMMARY_SCHEMA)
+
+
+def _merge_in_order(
+    summaries: DataFrame,
+    n_tasks: int,
+    summarise: BlockFunction,
+    merge: MergeFunction,
+    n_features: int,
+) -> Any:
+    fan_in = MERGE_FAN_IN
+
+    def merge_neighbours(batches):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        loaded = ((row["task"] // fan_in, pickle.loads(row["summary"])) for row in rows)
+        for group, members in groupby(loaded, itemgetter(0)):
+            yield _summary_row(group, reduce(merge, map(itemgetter(1), members)))
+
+    while n_tasks > fan_in:
+        n_tasks = -(-n_tasks // fan_in)
+        dealt = summaries.repartition(n_tasks, F.expr(f"task div {fan_in}"))
+        summaries = dealt.sortWithinPartitions("task").mapInArrow(merge_neighbours, _SUMMARY_SCHEMA)
+    if rows := sorted(summaries.collect()):
+        return reduce(merge, (pickle.loads(row.summary) for row in rows))
+    return summarise(np.empty(0, np.int64), np.empty((n_features, 0)))
+
+
+def _summary_row(task: int, summary: Any) -> pa.RecordBatch:
+    return pa.record_batch({"task": [task], "summary": [pickle.dumps(summary)]})
+
+
+def _keyed_features(df: DataFrame, features: Sequence[str], key: str) -> DataFrame:
+    rows = df.selectExpr(f"bigint({quoted(key)})", *(f"double({quoted(f)})" for f in features))
+    return rows.toDF(*(f"column_{i}" for i in range(len(features) + 1)))
+
+
+def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        keys, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        points = np.stack(columns)
+        if batch[0].null_count or not np.isfinite(points).all():
+            raise ValueError("keys must be present and features finite")
+        yield keys, points
+
+
 def _pack(keys: np.ndarray, points: np.ndarray) -> pa.RecordBatch:
     block = {"n_rows": [len(keys)], "keys": [keys.tobytes()], "points": [points.tobytes()]}
     return pa.record_batch(block)

@@ -4,6 +4,7 @@ Random choices are made from row keys, not from row positions, so the centres de
 and the seed but not on how the rows are partitioned.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ from larder.learning.blocks import (
 )
 from larder.learning.points import PointCloud
 
+# The priorities of some drawn rows, and their points.
+Draws = tuple[np.ndarray, np.ndarray]
+
 
 class Pick(NamedTuple):
     """A row that was chosen for its squared ``distance`` from some centres."""
@@ -64,9 +68,10 @@ def draw_candidates(cloud: PointCloud, k: int, seed: int, steps: int = 3) -> Can
     A last pass moves every candidate to the mean of its rows and weights it by their number.
     """
     drawn = np.empty((0, cloud.n_features))
-    step = 0
+    step, n_draws = 0, 8 + 3 * k
     while step < steps or len(drawn) < k:
-        fresh = _draw_far_rows(cloud, drawn, 8 + 3 * k, seed * 1000 + step)
+        draw = partial(draw_far_rows, drawn=drawn, n_draws=n_draws, seed=seed * 1000 + step)
+        _, fresh = cloud.fold(draw, partial(merge_draws, n_draws=n_draws))
         if not len(fresh):
             break
         drawn = np.unique(np.vstack([drawn, fresh]), axis=0)
@@ -111,23 +116,23 @@ def extreme_row(cloud: PointCloud, centres: np.ndarray, farthest: bool = True) -
     return Pick(*cloud.fold(best_of_block, better))
 
 
-def _draw_far_rows(cloud: PointCloud, drawn: np.ndarray, n_draws: int, seed: int) -> np.ndarray:
-    """Up to ``n_draws`` rows, with odds in proportion to their squared distance from ``drawn``.
+def draw_far_rows(
+    keys: np.ndarray, points: np.ndarray, drawn: np.ndarray, n_draws: int, seed: int
+) -> Draws:
+    """Up to ``n_draws`` rows of a block, with odds by their squared distance from ``drawn``.
 
     Each row gets its weight over an exponential variate as a priority and the highest are kept,
     so the total weight need not be known and the number of rows is bounded outright.
     """
+    weights = nearest_distances(points, drawn) if len(drawn) else 1.0
+    return _highest(weights / -np.log(uniform_draws(keys, seed)), points.T, n_draws)
 
-    def highest(priorities, rows):
-        top = np.argsort(-priorities)[:n_draws]
-        top = top[priorities[top] > 0]
-        return priorities[top], rows[top]
 
-    def draw_from_block(keys, points):
-        weights = nearest_distances(points, drawn) if len(drawn) else 1.0
-        return highest(weights / -np.log(uniform_draws(keys, seed)), points.T)
+def merge_draws(left: Draws, right: Draws, n_draws: int) -> Draws:
+    return _highest(*(np.concatenate(pair) for pair in zip(left, right, strict=True)), n_draws)
 
-    def merge(left, right):
-        return highest(*(np.concatenate(pair) for pair in zip(left, right, strict=True)))
 
-    return cloud.fold(draw_from_block, merge)[1]
+def _highest(priorities: np.ndarray, rows: np.ndarray, n_draws: int) -> Draws:
+    top = np.argsort(-priorities)[:n_draws]
+    top = top[priorities[top] > 0]
+    return priorities[top], rows[top]

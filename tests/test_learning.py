@@ -154,6 +154,24 @@ class TestPointCloud:
             assert cloud.n_tasks == 20
             assert cloud.fold(lambda keys, values: [len(keys), values.sum()]) == [1000, 499_500]
 
+    def test_summaries_are_merged_in_the_order_of_their_tasks(self, spark, monkeypatch):
+        monkeypatch.setattr(points, "MERGE_FAN_IN", 3)
+        ids = points.fold_rows(spark.range(0, 40, 1, 20), ["id"], lambda keys, _: keys, np.append)
+        assert list(ids) == list(range(40))
+
+    def test_a_hierarchy_shares_its_passes_and_leaves_the_settings_alone(self, spark, monkeypatch):
+        fold, passes = points.PointCloud.fold, []
+        monkeypatch.setattr(points.PointCloud, "fold", lambda *a: passes.append(1) or fold(*a))
+        settings = spark.conf.getAll
+        corners = spark.range(0, 64, 1, 1).selectExpr("id", "double(conv(id % 8, 10, 2)) AS x")
+        assert rows(bisect_rows(corners, ["x"]).where("group_8 != id % 8")) == []
+        assert len(passes) <= 3 * 6
+        assert spark.conf.getAll == settings
+
+    def test_a_mixture_that_has_not_settled_is_an_error(self, spark):
+        with pytest.raises(RuntimeError, match="not settled"):
+            fit_mixture(spark.range(0, 50, 1, 1).selectExpr("id", "id AS x"), ["x"], max_iter=1)
+
     def test_lost_blocks_are_rebuilt(self, spark):
         with point_cloud(spark.range(0, 1000, 1, 4).repartition(3), ["id"]) as cloud:
             for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
