@@ -10,7 +10,7 @@ BUDGET_SETTING = "spark.larder.broadcastBytes"
 DEFAULT_BUDGET = 64 * 1024 * 1024
 
 # What a row costs in a broadcast hash table beyond its content.
-_ROW_OVERHEAD = 64
+ROW_OVERHEAD = 64
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -77,4 +77,4 @@ class Lookup:
 
 def _row_bytes(df: DataFrame) -> Column:
     """A generous measure of a row's size in memory, for columns of any type."""
-    return F.octet_length(F.to_json(F.struct(*df.columns))).cast("bigint") + _ROW_OVERHEAD
+    return F.octet_length(F.to_json(F.struct(*df.columns))).cast("bigint") + ROW_OVERHEAD
