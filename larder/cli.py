@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Relative names are folders under ``--root``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -8,10 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from larder.operators.ranking import preview
-from larder.plans import catalog, clustering, loading, mart
+from larder.plans import catalog, clustering, loading, mart, publishing
 from larder.plans.flow import Flow
 from larder.runtime import build_session
 from larder.schemas import CATALOG, MART, RAW_TABLE, RESULT_TABLE
+from larder.sources.external import ExternalTable
 from larder.sources.workspace import Workspace
 from larder.streaming.ingest import FileIngest
 from larder.streaming.job import watch_text
@@ -36,11 +38,18 @@ def _run(workspace: Workspace, source: str | None, k: int, fill_rule: str, rebui
     return Flow(workspace, clusters=k, fill_rule=fill_rule).run(source, rebuild)
 
 
-def _load(workspace: Workspace, source: str, table: str, layout: str) -> DataFrame:
-    return loading.ingest(workspace, source, table, TABLE_LAYOUTS[layout])
+def _load(workspace: Workspace, source: str, table: str, layout: str, **ways: bool) -> DataFrame:
+    return loading.ingest(workspace, source, table, TABLE_LAYOUTS[layout], **ways)
+
+
+def _append(workspace: Workspace, source: str, format: str, options: str) -> DataFrame:
+    target = ExternalTable(workspace.spark, format, json.loads(options))
+    return loading.append_files(workspace, source, target, f"appended/{source}")
 
 
 def _catch_up(workspace: Workspace, inbox: str, table: str) -> DataFrame:
+    if loading.is_export_with_text(workspace, inbox, RAW_TABLE):
+        raise ValueError(f"{inbox} is an export, whose records may span lines; use load for it")
     job = FileIngest(workspace, table)
     job.catch_up(watch_text(workspace, inbox))
     return job.read()
@@ -60,6 +69,11 @@ def _elbow(workspace: Workspace, folder: str, layout: str, max_k: int) -> DataFr
     return clustering.sweep_folder(workspace, folder, ks, FOLDER_LAYOUTS[layout]).drop("centres")
 
 
+def _trace(workspace: Workspace, dump: str, table: str, output: str) -> DataFrame:
+    workspace.require_apart(dump, output)
+    return workspace.store(publishing.trace_labels(workspace, dump, table), output)
+
+
 @dataclass(frozen=True)
 class _Command:
     """A job with its required ``arguments`` and the defaults of its ``options``.
@@ -85,7 +99,12 @@ _COMMANDS = {
         _load,
         "load a CSV file or folder into a keyed table",
         ["source"],
-        {"table": Flow.raw_table, "layout": list(TABLE_LAYOUTS)},
+        {"table": Flow.raw_table, "layout": [*TABLE_LAYOUTS], "by_record": False, "prune": False},
+    ),
+    "append": _Command(
+        _append,
+        "append CSV files to a table of any Spark format, whose options are given as JSON",
+        ["source", "format", "options"],
     ),
     "catch-up": _Command(
         _catch_up,
@@ -103,6 +122,12 @@ _COMMANDS = {
         "label the rows of a mart folder with their k-means cluster",
         options={"folder": Flow.mart, "output": Flow.labelled, "k": 4},
     ),
+    "cluster-file": _Command(
+        clustering.cluster_file,
+        "label the rows of any numeric CSV file, with or without a key",
+        ["source", "output"],
+        {"k": 4},
+    ),
     "elbow": _Command(
         _elbow,
         "report the k-means cost of a mart or catalogue folder for each k from 2",
@@ -133,10 +158,16 @@ _COMMANDS = {
         {"output": "catalog"},
     ),
     "publish": _Command(
-        clustering.cluster_and_publish,
+        publishing.cluster_and_publish,
         "cluster a catalogue folder straight into a keyed table",
         options={"catalog": "catalog", "table": "catalog_clusters", "k": 4},
     ),
+    "trace": _Command(
+        _trace,
+        "bring the published labels back to the barcodes and names of a dump",
+        ["dump"],
+        {"table": "catalog_clusters", "output": "traced_labels"},
+    ),
 }
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.columns import select_columns
+from larder.operators.lookup import broadcast_budget
 from larder.runtime import cut_lineage, local_frame
 
-# The offsets of up to this many runs are broadcast: over 100 TB in splits of the default size.
-MAX_BROADCAST_RUNS = 1_000_000
+# A generous size for the offset of one run in a broadcast table.
+_RUN_BYTES = 256
 
 
 def add_surrogate_id(df: DataFrame, name: str = "id") -> DataFrame:
@@ -32,43 +33,24 @@ def add_row_index(
     order = [restart_at, *order_by] if restart_at else list(order_by)
     in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
     runs = in_order.withColumn("_partition", F.spark_partition_id())
-    return _number_runs(runs, restart_at, ["_partition"], name).drop("_partition")
+    return _number_runs(runs, restart_at, name).drop("_partition")
 
 
-def add_file_position(df: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Number rows read from text files from 0, in the order of file path and place in the file.
-
-    ``df`` must come straight from the reader, with the columns that ``with_file_split`` adds.
-    """
-    restart_at = "file_path" if per_file else None
-    return _number_runs(df, restart_at, ["file_path", "split_start"], name).drop("split_start")
-
-
-def with_file_split(df: DataFrame) -> DataFrame:
-    """Add ``file_path`` and ``split_start``, the byte at which a row's piece of the file begins."""
-    return df.withColumns(
-        {
-            "file_path": F.col("_metadata.file_path"),
-            "split_start": F.col("_metadata.file_block_start"),
-        }
-    )
-
-
-def _number_runs(df: DataFrame, restart_at: str | None, run: list[str], name: str) -> DataFrame:
+def _number_runs(df: DataFrame, restart_at: str | None, name: str) -> DataFrame:
     """Number rows that already lie in order, in runs that each stay within one partition.
 
     A row's number is its place in its run plus the sizes of the runs before. Only those sizes are
-    collected: one small row per partition or file split, which Spark tracks anyway.
+    collected: one small row per shuffle partition, which Spark tracks anyway.
     The rows are stored first, as range bounds are sampled anew on every evaluation.
     """
     placed = cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))
-    keys = [*run, restart_at] if restart_at and restart_at not in run else run
+    keys = ["_partition", restart_at] if restart_at else ["_partition"]
     runs = placed.groupBy(*keys).agg(F.min(name), F.count("*")).collect()
 
     numbered_so_far = Counter()
     shifts = []
-    for *key, first_place, size in sorted(runs, key=lambda row: row[: len(run)]):
-        series = key[keys.index(restart_at)] if restart_at else None
+    for *key, first_place, size in sorted(runs, key=lambda row: row[0]):
+        series = key[1] if restart_at else None
         shifts.append((*key, numbered_so_far[series] - first_place))
         numbered_so_far[series] += size
     if not any(shift for *_, shift in shifts):
@@ -76,5 +58,6 @@ def _number_runs(df: DataFrame, restart_at: str | None, run: list[str], name: st
 
     schema = StructType([placed.schema[key] for key in keys]).add("_shift", "long")
     table = local_frame(df.sparkSession, shifts, schema)
-    shifted = placed.join(F.broadcast(table) if len(shifts) <= MAX_BROADCAST_RUNS else table, keys)
+    is_small = len(shifts) * _RUN_BYTES <= broadcast_budget(df.sparkSession)
+    shifted = placed.join(F.broadcast(table) if is_small else table, keys)
     return select_columns(shifted.withColumn(name, F.col(name) + F.col("_shift")), placed.columns)

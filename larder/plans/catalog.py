@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.numbers import to_int
+from larder.functions.numbers import is_finite, is_missing, to_int
 from larder.functions.text import lowercase
 from larder.operators.columns import (
     drop_columns,
@@ -23,12 +23,12 @@ from larder.operators.coordinates import parse_coordinates
 from larder.operators.encoding import encode_alphabetical
 from larder.operators.missing import blanks_to_null, drop_incomplete, impute_frequent
 from larder.operators.numbering import add_row_index
-from larder.runtime import cached
 from larder.schemas import (
     CATALOG,
     CLEAN_NAMES,
     COORDINATES,
     DUMP,
+    NUTRIENTS,
     PACKAGING,
     RAW_NUMBERS,
     RAW_NUTRIENTS,
@@ -50,12 +50,14 @@ def read_dump(workspace: Workspace, dump: str | DataFrame, columns: tuple[str, .
     """``row_no`` and the named columns of a dump, which is a TSV file or folder, or a table.
 
     Empty text and NaN become null, since a text dump cannot tell them from a missing value.
+    Records with an unreadable number or a wrong number of fields are set aside.
     """
     if isinstance(dump, str):
         schema = StructType()
         for name in columns:
             schema.add(SCORE_IN_FILES if name == SCORE else name, DUMP[name].dataType)
-        rows = scan_tsv(workspace.spark, workspace.path(dump), schema, "row_no")
+        rows, rejects = scan_tsv(workspace.spark, workspace.path(dump), schema, "row_no")
+        workspace.set_aside(rejects, dump)
         dump = normalize_headers(rows, {SCORE_IN_FILES: SCORE})
     return blanks_to_null(select_columns(dump, ["row_no", *columns]))
 
@@ -68,14 +70,8 @@ def complete_products(products: DataFrame) -> DataFrame:
 
 def make_catalog(products: DataFrame) -> DataFrame:
     """The complete products as numbers only, renumbered from 0 in the order of the dump."""
-    numeric = (
-        complete_products(products)
-        .transform(drop_columns, ["product_name", "main_category"])
-        .transform(parse_coordinates, SITE, COORDINATES, digits=2, ignore_extra=False)
-        .withColumn("nutrition_score", to_int(F.col("nutrition_score")))
-        .withColumn(PACKAGING, lowercase(F.col(PACKAGING)))
-        .transform(drop_incomplete)
-    )
+    complete = drop_columns(complete_products(products), ["product_name", "main_category"])
+    numeric = drop_incomplete(_as_numbers(complete))
     # Numbering stores the rows, so the two passes of the encoding do not clean the dump again.
     coded = encode_alphabetical(add_row_index(numeric, ["row_no"]), PACKAGING, "code")
     return select_columns(coded.withColumn(PACKAGING, F.col("code")), CATALOG.names)
@@ -84,8 +80,32 @@ def make_catalog(products: DataFrame) -> DataFrame:
 def prepare_catalog(workspace: Workspace, dump: str | DataFrame, output: str) -> DataFrame:
     """Write a dump's catalogue to the indexed CSV folder ``output``; return it as read back."""
     workspace.require_apart(dump, output)
-    with cached(read_dump(workspace, dump, REQUIRED)) as products:
-        return _export(workspace, make_catalog(products), output, "row_index")
+    products = read_dump(workspace, dump, REQUIRED)
+    return _export(workspace, make_catalog(products), output, "row_index")
+
+
+def catalog_links(workspace: Workspace, dump: str | DataFrame) -> DataFrame:
+    """Each dump row's barcode and name, its ``outcome``, and its ``row_index`` in the catalogue.
+
+    Rows that are ``incomplete`` or have ``bad_coordinates`` or a ``bad_score`` get no index. Those
+    with an infinite nutrient are ``not_finite``, and all others can be ``labelled``.
+    """
+    filled = impute_frequent(read_dump(workspace, dump, ("code", *REQUIRED)), FILLABLE)
+    gaps = F.array(*(F.col(name).isNull() for name in REQUIRED))
+    flagged = filled.withColumn("has_gap", F.array_contains(gaps, True))
+    outcome = (
+        F.when(F.col("has_gap"), "incomplete")
+        .when(is_missing(*COORDINATES), "bad_coordinates")
+        .when(F.col("nutrition_score").isNull(), "bad_score")
+        .when(~is_finite(*NUTRIENTS, *COORDINATES), "not_finite")
+        .otherwise("labelled")
+    )
+    judged = _as_numbers(rename_columns(flagged, CLEAN_NAMES)).select(
+        "row_no", "code", "product_name", outcome.alias("outcome")
+    )
+    is_listed = F.col("outcome").isin("not_finite", "labelled")
+    numbered = add_row_index(judged.where(is_listed), ["row_no"])
+    return numbered.unionByName(judged.where(~is_listed), allowMissingColumns=True)
 
 
 def export_complete_products(workspace: Workspace, dump: str | DataFrame, output: str) -> DataFrame:
@@ -96,13 +116,22 @@ def export_complete_products(workspace: Workspace, dump: str | DataFrame, output
 
 
 def extract_ingest_csv(workspace: Workspace, dump: str | DataFrame, output: str) -> DataFrame:
-    """Cut a dump down to the CSV that the raw load takes; return it as read back."""
+    """Cut a dump down to the CSV that the raw load takes by record; return it as read back."""
     workspace.require_apart(dump, output)
     values = read_dump(workspace, dump, (PACKAGING, *RAW_NUMBERS, SITE))
     exported = _export(workspace, rename_columns(values, {SCORE: SCORE_IN_FILES}), output, "row_no")
     return normalize_headers(exported, {"row_no": "id", SCORE_IN_FILES: SCORE})
 
 
+def _as_numbers(products: DataFrame) -> DataFrame:
+    """Round the site, truncate the score and lower-case the packaging. What fails becomes null."""
+    return (
+        parse_coordinates(products, SITE, COORDINATES, digits=2, ignore_extra=False)
+        .withColumn("nutrition_score", to_int(F.col("nutrition_score")))
+        .withColumn(PACKAGING, lowercase(F.col(PACKAGING)))
+    )
+
+
 def _export(workspace: Workspace, rows: DataFrame, output: str, index: str) -> DataFrame:
     n_rows = write_indexed_csv(rows, workspace.path(output), index)
     log.info("%d products are written to %s", n_rows, output)

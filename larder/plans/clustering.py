@@ -1,4 +1,4 @@
-"""Clustering the mart and the catalogue. Keys are carried along but are never features."""
+"""Clustering marts, catalogues and plain files. Keys are carried along but are never features."""
 
 import logging
 from collections.abc import Sequence
@@ -6,14 +6,17 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from larder.functions.sql_text import quoted
 from larder.learning.centres import Centres
 from larder.learning.describe import cluster_sizes
 from larder.learning.features import unusable_rows, usable_rows
 from larder.learning.kmeans import KMeansModel, centre_table, elbow_sweep, fit_kmeans, refit_kmeans
+from larder.operators.columns import select_columns
+from larder.operators.numbering import add_surrogate_id
 from larder.runtime import cached, local_frame
-from larder.schemas import CATALOG, CATALOG_RESULT_TABLE, FEATURES, MART
+from larder.schemas import FEATURES, MART
 from larder.sources.delimited import write_csv
 from larder.sources.workspace import Workspace
 
@@ -21,11 +24,39 @@ log = logging.getLogger(__name__)
 
 
 def cluster_table(
-    rows: DataFrame, features: Sequence[str], k: int = 4, with_std: bool = False
+    rows: DataFrame, features: Sequence[str], k: int = 4, with_std: bool = False, key: str = "id"
 ) -> DataFrame:
-    """Fit ``k`` clusters to the usable rows, and add each such row's ``prediction``."""
+    """Fit ``k`` clusters to the usable rows, and add each such row's ``prediction``.
+
+    Rows that lack the column ``key`` are given a generated one.
+    """
     usable = usable_rows(rows, features)
-    return fit_kmeans(usable, features, k, with_std=with_std).label(usable).drop("squared_distance")
+    if key not in rows.columns:
+        usable = add_surrogate_id(usable, key)
+    model = fit_kmeans(usable, features, k, with_std=with_std, key=key)
+    return model.label(usable).drop("squared_distance")
+
+
+def cluster_file(workspace: Workspace, source: str, output: str, k: int = 4) -> DataFrame:
+    """Write the rows of any numeric CSV file, labelled, to the folder ``output``; return them.
+
+    Every column is a feature, but for an ``id`` or an unnamed index. Without these, ids are
+    generated. Rows with a feature that is missing, infinite or no number are set aside.
+    """
+    workspace.require_apart(source, output)
+    rows = workspace.scan_stage(source, index="id")
+    features = [name for name in rows.columns if name != "id"]
+    if "prediction" in features:
+        raise ValueError(f"{source} is labelled already")
+    others = [name for name in features if not isinstance(rows.schema[name].dataType, NumericType)]
+    numbers = {name: F.col(quoted(name)).cast("string").try_cast("double") for name in others}
+    checked = rows.withColumn("_as_read", F.struct("*")).withColumns(numbers)
+    workspace.set_aside(unusable_rows(checked, features).select("_as_read.*"), output)
+
+    labelled = select_columns(cluster_table(checked, features, k), ["id", "prediction", *features])
+    n_rows = write_csv(labelled, workspace.path(output))
+    log.info("labelled %d rows of %s in %s", n_rows, source, output)
+    return workspace.scan_stage(output, labelled.schema)
 
 
 def cluster_mart(
@@ -35,43 +66,34 @@ def cluster_mart(
     clusters: int | Centres = 4,
     schema: StructType = MART,
 ) -> DataFrame:
-    """Write the rows of a mart folder, labelled, to the CSV folder ``output``, and return them.
+    """Write the rows of a mart file or folder, labelled, to the folder ``output``; return them.
 
     ``clusters`` is the number of centres to fit, or centres to use as they are. Rows with a NaN
     or infinite feature are set aside.
     """
     workspace.require_apart(mart, output)
-    with cached(workspace.scan_stage(mart, schema)) as rows:
-        workspace.set_aside(unusable_rows(rows, FEATURES), output)
-        if isinstance(clusters, Centres):
-            labelled = clusters.label(usable_rows(rows, FEATURES))
-        else:
-            labelled = cluster_table(rows, FEATURES, clusters)
-        # The score is truncated later, and the shortest text of a large float is not exact.
-        labelled = labelled.select("id", "prediction", *FEATURES).withColumn(
-            "nutrition_score", F.col("nutrition_score").cast("double")
-        )
-        n_rows = write_csv(labelled, workspace.path(output))
+    rows = workspace.scan_stage(mart, schema)
+    workspace.set_aside(unusable_rows(rows, FEATURES), output)
+    if isinstance(clusters, Centres):
+        labelled = clusters.label(usable_rows(rows, FEATURES))
+    else:
+        labelled = cluster_table(rows, FEATURES, clusters)
+    # The score is truncated later, and the shortest text of a large float is not exact.
+    labelled = labelled.select("id", "prediction", *FEATURES).withColumn(
+        "nutrition_score", F.col("nutrition_score").cast("double")
+    )
+    n_rows = write_csv(labelled, workspace.path(output))
     log.info("labelled %d products in %s", n_rows, output)
     return workspace.scan_stage(output, labelled.schema)
 
 
-def cluster_and_publish(workspace: Workspace, catalog: str, table: str, k: int = 4) -> DataFrame:
-    """Cluster a catalogue folder straight into a keyed table, and return the table's rows."""
-    target = workspace.ensure_table(table, CATALOG_RESULT_TABLE)
-    products = workspace.scan_stage(catalog, CATALOG, index="row_index")
-    with cached(products.withColumnRenamed("row_index", "id")) as rows:
-        target.upsert_distinct(cluster_table(rows, CATALOG.names[1:], k))
-    return target.read()
-
-
 def sweep_folder(
     workspace: Workspace, folder: str, ks: Sequence[int] = range(2, 11), schema: StructType = MART
 ) -> DataFrame:
-    """The k-means cost curve of a mart or catalogue folder, whose first column is its key."""
+    """The k-means cost curve of a mart or catalogue in CSV, whose first column is its key."""
     key, *features = schema.names
-    with cached(workspace.scan_stage(folder, schema, index=key)) as rows:
-        return elbow_sweep(usable_rows(rows, features), features, ks, key=key)
+    rows = workspace.scan_stage(folder, schema, index=key)
+    return elbow_sweep(usable_rows(rows, features), features, ks, key=key)
 
 
 def train_model(workspace: Workspace, rows: DataFrame, name: str, k: int = 4) -> KMeansModel:

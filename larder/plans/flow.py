@@ -44,6 +44,7 @@ class Flow:
         """Load ``source``, if given, run the later stages, and return the result table's rows.
 
         A complete mart is kept as it is. Pass ``rebuild`` to have it reflect newly loaded rows.
+        The result table then holds exactly the labelled rows: products that left the mart are gone.
         """
         if source is not None:
             ingest(self.workspace, source, self.raw_table, RAW_TABLE)
@@ -51,7 +52,7 @@ class Flow:
                 log.warning("the mart is older than this load; rebuild it to take in new rows")
         self.ensure_mart(rebuild)
         self.ensure_labels()
-        return ingest(self.workspace, self.labelled, self.result_table, RESULT_TABLE)
+        return ingest(self.workspace, self.labelled, self.result_table, RESULT_TABLE, prune=True)
 
     def ensure_mart(self, rebuild: bool = False) -> None:
         """Build the mart unless a complete one exists, trying again after a failure."""

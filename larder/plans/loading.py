@@ -1,49 +1,108 @@
 """Getting rows into keyed tables, and out again."""
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.operators.csv_lines import validate_lines
 from larder.operators.numbering import add_surrogate_id
+from larder.operators.ranking import latest_per_key
 from larder.runtime import cached
-from larder.schemas import HEADER_ALIASES, RAW_TABLE
-from larder.sources.delimited import scan_lines, write_csv
+from larder.schemas import DOUBLE, FLOAT, HEADER_ALIASES, INT, RAW_TABLE
+from larder.sources.delimited import check_records, read_header, write_csv
+from larder.sources.external import ExternalTable
 from larder.sources.keyed_table import KeyedTable, TableLayout
+from larder.sources.lines import FILE_LINES, scan_lines, steady_splits, with_line_numbers
+from larder.sources.records import RECORD_ORDER
 from larder.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
 def ingest(
-    workspace: Workspace, source: str | DataFrame, table: str, layout: TableLayout = RAW_TABLE
+    workspace: Workspace,
+    source: str | DataFrame,
+    table: str,
+    layout: TableLayout = RAW_TABLE,
+    by_record: bool = False,
+    prune: bool = False,
 ) -> DataFrame:
     """Load header CSV files into a keyed table, which is created if absent, and return its rows.
 
     ``source`` is a file, a folder, or the files' lines as a table. Of the lines with one key the
-    last wins. Lines and files that do not fit ``layout`` go to the table's quarantine.
+    last wins. Lines and files that do not fit ``layout`` go to the table's quarantine. With
+    ``prune`` the keys that the source lacks leave the table, in the same write.
+
+    A delivery has one record per line. Files read ``by_record`` may also hold quoted line breaks
+    and infinities; a CSV folder with text that Spark wrote, such as an extract, is always read so.
     """
     target = workspace.ensure_table(table, layout)
-    with cached(check_lines(workspace, source, layout)) as checked:
-        load_lines(workspace, checked, target, f"load-{target.next_write_no()}")
+    load = f"{target.name}/load-{target.next_write_no()}"
+    with checked_source(workspace, source, layout, load, by_record) as checked:
+        if prune:
+            order = [*layout.version, "line_id"]
+            target.replace(latest_per_key(accepted_rows(checked), [layout.key], order))
+        else:
+            target.upsert(accepted_rows(checked), order_by=["line_id"])
     return target.read()
 
 
-def check_lines(workspace: Workspace, source: str | DataFrame, layout: TableLayout) -> DataFrame:
-    """The data lines of ``source``, each with its typed ``record`` or its ``reason`` to fail."""
-    is_path = isinstance(source, str)
-    lines = scan_lines(workspace.spark, workspace.path(source)) if is_path else source
+def append_files(
+    workspace: Workspace, source: str | DataFrame, target: ExternalTable, load: str, key: str = "id"
+) -> DataFrame:
+    """Append every line that ``ingest`` would accept to another system's table; return its rows.
+
+    Lines are checked against that table's own types, and the rest is quarantined as ``load``.
+    """
+    layout = TableLayout(target.read().schema, key)
+    with checked_source(workspace, source, layout, load) as checked:
+        target.append(accepted_rows(checked))
+    return target.read()
+
+
+@contextmanager
+def checked_source(
+    workspace: Workspace,
+    source: str | DataFrame,
+    layout: TableLayout,
+    load: str,
+    by_record: bool = False,
+) -> Iterator[DataFrame]:
+    """The checked lines of ``source``, cached, after its rejects are quarantined as ``load``."""
+    spark, lines = workspace.spark, source
+    if isinstance(source, str):
+        workspace.require_finished(source)
+        by_record = by_record or is_export_with_text(workspace, source, layout)
+        lines = None if by_record else scan_lines(spark, workspace.path(source))
+    verdicts = _check_records(workspace, source, layout) if by_record else check_lines(lines, layout)
+    with steady_splits(spark), cached(verdicts) as checked:
+        rejected = checked.where(F.col("reason").isNotNull())
+        if not by_record and lines.columns == FILE_LINES.names and not rejected.isEmpty():
+            rejected = with_line_numbers(rejected, lines)
+        quarantine_lines(workspace, rejected, load)
+        yield checked
+
+
+def is_export_with_text(workspace: Workspace, source: str, layout: TableLayout) -> bool:
+    """Whether ``source`` is a CSV folder that Spark wrote, and in which a record may span lines."""
+    has_text = any(field.dataType.typeName() == "string" for field in layout.schema)
+    return has_text and bool(workspace.location(source).names("part-*.csv"))
+
+
+def check_lines(lines: DataFrame, layout: TableLayout) -> DataFrame:
+    """The data lines of a table of lines, each with its typed ``record`` or ``reason`` to fail."""
     checked = validate_lines(lines, layout.schema, layout.key, HEADER_ALIASES)
     # The text of accepted lines is not needed again, and would double what a load caches.
     return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
-def load_lines(workspace: Workspace, checked: DataFrame, target: KeyedTable, load: str) -> None:
-    """Quarantine the rejected lines under the name ``load``, and upsert the others."""
-    quarantine_lines(workspace, checked, f"{target.name}/{load}")
-    accepted = checked.where(F.col("reason").isNull()).select("record.*", "file_id", "line_id")
-    target.upsert(accepted, order_by=["line_id"])
+def accepted_rows(checked: DataFrame, *extra: str) -> DataFrame:
+    """The records of the lines without a fault, each with its ``line_id`` and ``extra`` columns."""
+    return checked.where(F.col("reason").isNull()).select("record.*", "line_id", *extra)
 
 
 def quarantine_lines(workspace: Workspace, checked: DataFrame, name: str) -> DataFrame:
@@ -59,16 +118,21 @@ def seed_table(target: KeyedTable, rows: DataFrame) -> None:
 
 
 def load_writes(
-    workspace: Workspace, writes: DataFrame, target: KeyedTable, load: str | None = None
+    workspace: Workspace,
+    writes: DataFrame,
+    target: KeyedTable,
+    load: str | None = None,
+    order_by: Sequence[str] = (),
 ) -> None:
-    """Apply whole-row writes to a versioned table; set those without a key aside as ``load``.
+    """Apply whole-row writes to a keyed table; set those without a key aside as ``load``.
 
-    The table remembers each row's version, so writes may come in any order and any number of times.
+    A versioned table remembers each row's version, so that writes may come in any order and any
+    number of times. ``order_by`` decides between writes of this call that the version does not.
     """
     keyless = F.col(target.layout.key).isNull()
     load = load or f"load-{target.next_write_no()}"
     workspace.set_aside(writes.where(keyless), f"{target.name}/{load}")
-    target.upsert(writes.where(~keyless))
+    target.upsert(writes.where(~keyless), order_by)
 
 
 def store_with_generated_key(workspace: Workspace, rows: DataFrame, table: str) -> DataFrame:
@@ -87,3 +151,31 @@ def export_table(
     n_rows = write_csv(rows, workspace.path(output), single_file)
     log.info("exported %d rows of %s to %s", n_rows, table, output)
     return workspace.scan_stage(output, rows.schema)
+
+
+def _check_records(workspace: Workspace, source: str, layout: TableLayout) -> DataFrame:
+    """``check_lines`` for files that share a header and are read by record."""
+    path = workspace.path(source)
+    header = read_header(workspace.spark, path)
+    spellings = {name: old for old, name in HEADER_ALIASES.items() if old in header}
+    in_files = StructType()
+    for field in layout.schema:
+        is_narrow = field.dataType in (FLOAT, INT)
+        in_files.add(spellings.get(field.name, field.name), DOUBLE if is_narrow else field.dataType)
+
+    values = [F.col("record")[name] for name in in_files.names]
+    narrowed = [value.try_cast(field.dataType) for value, field in zip(values, layout.schema)]
+    overflows = (wide.isNotNull() & narrow.isNull() for wide, narrow in zip(values, narrowed))
+    record = F.struct(*(value.alias(name) for value, name in zip(narrowed, layout.schema.names)))
+    reason = (
+        F.when(F.col("reason") == "shape", "shape")
+        .when(record[layout.key].isNull(), "key")
+        .when(F.col("reason").isNotNull() | F.array_contains(F.array(*overflows), True), "number")
+    )
+    return check_records(workspace.spark, path, in_files, index=layout.key).select(
+        F.col("file_path").alias("file_id"),
+        F.struct(*RECORD_ORDER).alias("line_id"),
+        F.when(reason.isNotNull(), F.col("text")).alias("line_text"),
+        reason.alias("reason"),
+        record.alias("record"),
+    )

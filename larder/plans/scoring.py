@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import is_finite
 from larder.functions.text import lowercase
 from larder.learning.centres import Centres
+from larder.learning.drift import population_stability
 from larder.operators.encoding import new_codes
 from larder.operators.lookup import Lookup
-from larder.plans.mart import mart_fills, packaging_labels, parse_products
+from larder.plans.mart import clean_products, mart_fills, packaging_labels, parse_products
 from larder.schemas import (
     DICTIONARY_TABLE,
     FEATURES,
@@ -40,13 +41,7 @@ class ScoringModel:
         All unseen packagings share the first free label. The prediction is null for a product
         that lacks a finite number or coordinate.
         """
-        label = F.col("packaging_label")
-        coded = self.labels.join(parse_products(products, self.fills)).withColumns(
-            {
-                "unseen": label.isNull(),
-                "packaging_label": F.coalesce(label, F.lit(self.labels.n_entries)),
-            }
-        )
+        coded = _with_features(products, self.fills, self.labels)
         prediction = F.when(is_finite(*FEATURES), F.col("prediction"))
         return self.centres.label(coded).withColumn("prediction", prediction)
 
@@ -109,6 +104,28 @@ def cluster_migration(raw: DataFrame, writes: DataFrame, centres: Centres) -> Da
     ).agg(F.count("*").alias("n_products"))
 
 
+def feature_drift(raw: DataFrame, writes: DataFrame) -> DataFrame:
+    """How far each feature of each load departs from the mart of ``raw``, to time a refit.
+
+    Every keyed write counts once, with the features that the mart's fills and labels give it.
+    """
+    fills = mart_fills(raw)
+    labels = Lookup(packaging_labels(raw, fills).select(PACKAGING, "packaging_label"), PACKAGING)
+    # A write without a key loses its features but stays, since its load is reported in any case.
+    features = (F.when(F.col("id").isNotNull(), F.col(name)).alias(name) for name in FEATURES)
+    coded = _with_features(writes, fills, labels)
+    loads = coded.select("update_id", "batch_no", *features).dropDuplicates(["update_id"])
+    mart = labels.join(clean_products(raw, fills))
+    return population_stability(mart, loads, FEATURES, "batch_no")
+
+
+def _with_features(products: DataFrame, fills: Mapping[str, str], labels: Lookup) -> DataFrame:
+    label = F.col("packaging_label")
+    return labels.join(parse_products(products, fills)).withColumns(
+        {"unseen": label.isNull(), "packaging_label": F.coalesce(label, F.lit(labels.n_entries))}
+    )
+
+
 def _append_labels(workspace: Workspace, products: DataFrame, table: str) -> DataFrame:
     target = workspace.ensure_table(table, DICTIONARY_TABLE)
     sightings = products.select(lowercase(F.col(PACKAGING)).alias(PACKAGING), "batch_no")

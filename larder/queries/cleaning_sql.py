@@ -2,6 +2,7 @@
 
 from larder.queries.common_sql import (
     FEATURE_LIST,
+    SCORE_FITS,
     UPDATED_PRODUCTS,
     decimal,
     half_even,
@@ -111,3 +112,31 @@ PRODUCT_COORDINATES = f"""
         FROM raw_products
     )
 """
+
+_LOCATED_PRODUCTS = f"""(
+    SELECT *, {decimal(f"split_part({SITE}, ',', 1)")} AS lat,
+           {decimal(f"array_to_string(string_split({SITE}, ',')[2:], ',')")} AS lon
+    FROM ({COMPLETE_PRODUCTS})
+)"""
+
+_NUMBERED_PRODUCTS = f"""(
+    SELECT row_no, row_number() OVER (ORDER BY row_no) - 1 AS row_index,
+           (dense_rank() OVER (ORDER BY lower(packaging)) - 1)::INT AS packaging,
+           fat_g, carbohydrates_g, proteins_g, trunc(nutrition_score)::INT AS nutrition_score,
+           {half_even("lat * 100")} / 100 AS fp_lat, {half_even("lon * 100")} / 100 AS fp_lon
+    FROM {_LOCATED_PRODUCTS} WHERE lat IS NOT NULL AND lon IS NOT NULL AND {SCORE_FITS}
+)"""
+
+CATALOG_ROWS = f"SELECT * EXCLUDE (row_no) FROM {_NUMBERED_PRODUCTS}"
+
+CATALOG_LINKS = f"""
+    SELECT row_no, nullif(code, '') AS code, nullif(d.product_name, '') AS product_name,
+           CASE WHEN l.fat_g IS NULL THEN 'incomplete'
+                WHEN lat IS NULL OR lon IS NULL THEN 'bad_coordinates'
+                WHEN row_index IS NULL THEN 'bad_score'
+                WHEN NOT isfinite(n.fat_g + n.carbohydrates_g + n.proteins_g + fp_lat + fp_lon)
+                THEN 'not_finite' ELSE 'labelled' END AS outcome,
+           row_index
+    FROM product_dump d
+    LEFT JOIN {_LOCATED_PRODUCTS} l USING (row_no) LEFT JOIN {_NUMBERED_PRODUCTS} n USING (row_no)
+"""

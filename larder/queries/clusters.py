@@ -121,3 +121,9 @@ def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_products")
     writes = read_table(spark, data_dir, "product_updates")
     return scoring.cluster_migration(raw, writes, given_centres(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of each later load departs from the mart, to decide when to refit."""
+    raw = read_table(spark, data_dir, "raw_products")
+    return scoring.feature_drift(raw, read_table(spark, data_dir, "product_updates"))

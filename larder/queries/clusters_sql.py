@@ -170,3 +170,46 @@ MIGRATIONS = f"""
     RIGHT JOIN (SELECT id, {_CLUSTER} FROM {labelled(UPDATED_PRODUCTS, RAW_NUMBERS)}) b USING (id)
     GROUP BY ALL
 """
+
+_AS_DOUBLES = ", ".join(f"{name}::DOUBLE AS {name}" for name in FEATURES)
+_KEYED_WRITES = "(SELECT DISTINCT ON (update_id) * FROM product_updates WHERE id IS NOT NULL)"
+
+STABILITY_INDEXES = f"""
+    WITH cells AS (
+        UNPIVOT (
+            SELECT NULL::INT AS batch_no, {_AS_DOUBLES} FROM {mart("raw_products")}
+            WHERE {finite(FEATURES)}
+            UNION ALL
+            SELECT batch_no, {_AS_DOUBLES} FROM {scored(_KEYED_WRITES)} WHERE {finite(FEATURES)}
+        ) ON {FEATURE_LIST} INTO NAME feature_name VALUE amount
+    ), ordered AS (
+        SELECT feature_name, list(amount ORDER BY amount) AS amounts
+        FROM cells WHERE batch_no IS NULL GROUP BY feature_name
+    ), deciles AS (
+        SELECT feature_name,
+               list_distinct([amounts[(p * len(amounts) + 9) // 10] FOR p IN range(1, 10)]) AS cuts
+        FROM ordered
+    ), counts AS (
+        SELECT batch_no, feature_name, len([c FOR c IN cuts IF c < amount]) AS bin, count(*) AS n
+        FROM cells LEFT JOIN deciles USING (feature_name) GROUP BY 1, 2, 3
+    ), bins AS (
+        SELECT batch_no, feature_name, unnest(range(coalesce(len(cuts), 0) + 1)) AS bin
+        FROM (SELECT DISTINCT batch_no FROM product_updates)
+        CROSS JOIN (SELECT unnest({list(FEATURES)}) AS feature_name)
+        LEFT JOIN deciles USING (feature_name)
+    ), filled AS (
+        SELECT b.*, coalesce(l.n, 0) AS seen, coalesce(m.n, 0) AS expected
+        FROM bins b
+        LEFT JOIN counts l ON l.batch_no = b.batch_no AND l.feature_name = b.feature_name
+                          AND coalesce(l.bin, 0) = b.bin
+        LEFT JOIN counts m ON m.batch_no IS NULL AND m.feature_name = b.feature_name
+                          AND m.bin = b.bin
+    ), shares AS (
+        SELECT *, (seen + 1) / sum(seen + 1) OVER side AS a,
+               (expected + 1) / sum(expected + 1) OVER side AS b
+        FROM filled WINDOW side AS (PARTITION BY batch_no, feature_name)
+    )
+    SELECT batch_no, feature_name, sum(seen)::BIGINT AS n_rows,
+           if(sum(seen) * sum(expected) > 0, sum((a - b) * ln(a / b)), NULL) AS psi
+    FROM shares GROUP BY batch_no, feature_name
+"""

@@ -7,6 +7,7 @@ from larder.schemas import FEATURES, RAW_NUMBERS, SITE
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 PRODUCT_VALUES = f"packaging, {', '.join(RAW_NUMBERS)}, {SITE}"
 FEATURE_LIST = ", ".join(FEATURES)
+SCORE_FITS = "trunc(nutrition_score::DOUBLE) BETWEEN -2147483648 AND 2147483647"
 
 
 def finite(columns: Sequence[str]) -> str:
@@ -86,6 +87,16 @@ def labelled(table: str, columns: Sequence[str] = FEATURES, sets: str = "k = 4")
     )"""
 
 
+def result_table(rows: str) -> str:
+    """Mart rows labelled with the four given centres, in the types of the result table."""
+    return f"""
+        SELECT id, prediction, fat_g::FLOAT AS fat_g, carbohydrates_g::FLOAT AS carbohydrates_g,
+               proteins_g::FLOAT AS proteins_g, trunc(nutrition_score)::INT AS nutrition_score,
+               fp_lat::FLOAT AS fp_lat, fp_lon::FLOAT AS fp_lon, packaging_label
+        FROM (SELECT * FROM {labelled(rows)} WHERE {finite(FEATURES)} AND {SCORE_FITS})
+    """
+
+
 USABLE_FEATURES = f"(SELECT * FROM product_features WHERE {finite(FEATURES)})"
 
 LATEST_WRITES = """(

@@ -9,7 +9,7 @@ from larder.learning.mixture import fit_mixture
 from larder.learning.points import point_cloud
 from larder.learning.seeding import farthest_first
 from larder.operators.changes import apply_writes
-from larder.plans import catalog, clustering
+from larder.plans import catalog, clustering, publishing
 from larder.plans.mart import make_mart
 from larder.queries.dataset import given_centres, read_table, usable_features
 from larder.runtime import cached, local_frame
@@ -70,7 +70,15 @@ def cluster_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of the dump's catalogue after it is prepared, clustered and published."""
     workspace = Workspace.scratch(spark)
     catalog.prepare_catalog(workspace, read_table(spark, data_dir, "product_dump"), "catalog")
-    return clustering.cluster_and_publish(workspace, "catalog", "catalog_clusters", k=4)
+    return publishing.cluster_and_publish(workspace, "catalog", "catalog_clusters", k=4)
+
+
+def trace_catalog_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dump row's barcode and name with its published label, or the reason why it has none."""
+    workspace, dump = Workspace.scratch(spark), read_table(spark, data_dir, "product_dump")
+    catalog.prepare_catalog(workspace, dump, "catalog")
+    publishing.cluster_and_publish(workspace, "catalog", "catalog_clusters", k=4)
+    return publishing.trace_labels(workspace, dump, "catalog_clusters")
 
 
 def catalog_elbow(spark: SparkSession, data_dir: str) -> DataFrame:

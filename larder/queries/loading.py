@@ -1,13 +1,16 @@
 """Loading delivered files and later writes into keyed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.operators.changes import audit_batches
+from larder.operators.changes import apply_writes, audit_batches
 from larder.operators.csv_lines import infer_file_schemas
 from larder.operators.ranking import preview
 from larder.plans import loading
 from larder.plans.flow import Flow
-from larder.queries.dataset import read_table
+from larder.plans.publishing import publish_products
+from larder.queries.dataset import given_centres, read_table
+from larder.runtime import cached
 from larder.schemas import RAW, RAW_TABLE, VERSIONED_TABLE, WRITE_VERSION
 from larder.sources.workspace import Workspace
 
@@ -20,9 +23,8 @@ def ingest_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined lines of the delivered files, each with the reason why it cannot load."""
-    workspace = Workspace.scratch(spark)
-    checked = loading.check_lines(workspace, read_table(spark, data_dir, "ingest_lines"), RAW_TABLE)
-    return loading.quarantine_lines(workspace, checked, "deliveries")
+    checked = loading.check_lines(read_table(spark, data_dir, "ingest_lines"), RAW_TABLE)
+    return loading.quarantine_lines(Workspace.scratch(spark), checked, "deliveries")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,21 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.scan_table("products").select(*RAW.names)
 
 
+def prune_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result table republished after the later writes, and the rows that this ``removed``."""
+    workspace, centres = Workspace.scratch(spark), given_centres(spark, data_dir)
+    raw = read_table(spark, data_dir, "raw_products")
+    publish_products(workspace, raw, centres, "results")
+    writes = read_table(spark, data_dir, "product_updates")
+    with cached(apply_writes(raw, writes, "id", WRITE_VERSION)) as updated:
+        removed = publish_products(workspace, updated, centres, "results")
+
+    def flagged(rows: DataFrame, flag: bool) -> DataFrame:
+        return rows.select("id", F.lit(flag).alias("removed"), *rows.columns[1:])
+
+    return flagged(workspace.scan_table("results"), False).union(flagged(removed, True))
+
+
 def upsert_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: how many rows it inserts, changes, leaves as they are, or brings in vain."""
     raw = read_table(spark, data_dir, "raw_products")

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the loading queries."""
 
-from larder.queries.common_sql import DECIMAL, PRODUCT_VALUES, UPDATED_PRODUCTS
+from larder.queries.common_sql import DECIMAL, PRODUCT_VALUES, UPDATED_PRODUCTS, mart, result_table
 from larder.schemas import RAW, RAW_NUMBERS, SCORE, SCORE_IN_FILES, SITE
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
@@ -112,3 +112,12 @@ BATCH_AUDIT = f"""
 """
 
 FIRST_PRODUCTS = "SELECT * FROM raw_products ORDER BY id LIMIT 20"
+
+REPUBLISHED_RESULTS = f"""
+    WITH updated AS {UPDATED_PRODUCTS},
+         earlier AS ({result_table(mart("raw_products"))}),
+         later AS ({result_table(mart("updated"))})
+    SELECT id, false AS removed, * EXCLUDE (id) FROM later
+    UNION ALL
+    SELECT id, true, * EXCLUDE (id) FROM earlier ANTI JOIN later USING (id)
+"""

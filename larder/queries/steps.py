@@ -24,20 +24,22 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of its own layout: the dump keyed by barcode, where the latest edit prevails."""
-    edits = read_table(spark, data_dir, "product_dump").where(F.col("code").isNotNull())
-    edits = edits.select("code", "last_modified", "row_no", "product_name", "brands")
+    dump = read_table(spark, data_dir, "product_dump")
+    edits = dump.select("code", "last_modified", "row_no", "product_name", "brands")
     layout = TableLayout(edits.schema, key="code", version=("last_modified", "row_no"))
-    table = Workspace.scratch(spark).ensure_table("barcodes", layout)
-    table.upsert(edits)
+    workspace = Workspace.scratch(spark)
+    table = workspace.ensure_table("barcodes", layout)
+    loading.load_writes(workspace, edits, table)
     return table.read()
 
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table if the write with the highest sequence number wins, whenever it was made."""
-    table = Workspace.scratch(spark).ensure_table("products", RAW_TABLE)
+    workspace = Workspace.scratch(spark)
+    table = workspace.ensure_table("products", RAW_TABLE)
     table.replace(read_table(spark, data_dir, "raw_products"))
-    writes = read_table(spark, data_dir, "product_updates").where(F.col("id").isNotNull())
-    table.upsert(writes, order_by=["update_id"])
+    writes = read_table(spark, data_dir, "product_updates")
+    loading.load_writes(workspace, writes, table, order_by=["update_id"])
     return table.read()
 
 

@@ -29,14 +29,11 @@ PRODUCTS_BY_SEQUENCE = f"""
     SELECT * FROM raw_products ANTI JOIN product_updates USING (id)
 """
 
-# A load takes one record per line and no infinite numbers.
 LOADED_DUMP = f"""
     SELECT row_no AS id, nullif(packaging, '') AS packaging,
            {", ".join(f"nullif({name}, 'NaN')::FLOAT AS {name}" for name in RAW_NUMBERS)},
            nullif({SITE}, '') AS {SITE}
     FROM product_dump
-    WHERE NOT regexp_matches(concat(packaging, {SITE}), '[\\r\\n]')
-      AND {" AND ".join(f"isinf({name}) IS NOT TRUE" for name in RAW_NUMBERS)}
 """
 
 EXPORTED_WRITES = f"""

@@ -1,12 +1,16 @@
 """Header CSV and TSV folders whose values survive the way out and back unchanged."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from larder.functions.evaluation import computed_once
+from larder.functions.numbers import is_decimal, to_bigint, to_int
 from larder.functions.sql_text import quoted
 from larder.operators.columns import require_columns, select_columns
-from larder.operators.numbering import add_file_position, with_file_split
+from larder.operators.numbering import add_row_index
+from larder.runtime import cut_lineage
+from larder.sources.records import RECORD_ORDER, scan_records
 from larder.sources.storage import Location, replacing_writer
 
 # Quotes are doubled, a backslash is an ordinary character and white space is content.
@@ -35,14 +39,10 @@ _READ_DIALECT = {
     "negativeInf": "-inf",
 }
 
-# What ``scan_lines`` and ``number_lines`` return.
-FILE_LINES = (
-    StructType()
-    .add("file_id", "string")
-    .add("line_id", StructType().add("file_path", "string").add("line_no", "long"))
-    .add("line_text", "string")
-    .add("is_header", "boolean")
-)
+_SPECIAL_FLOATS = ["nan", "NaN", "inf", "-inf", "Infinity", "-Infinity"]
+
+# The types that inference chooses from. In each family a type holds the values of those before it.
+_TYPE_FAMILIES = [["int", "bigint", "double"], ["date", "timestamp"], ["boolean"]]
 
 
 def read_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
@@ -56,69 +56,78 @@ def scan_csv(
     schema: StructType | None = None,
     sep: str = ",",
     index: str | None = None,
-    multiline: bool | None = None,
 ) -> DataFrame:
-    """Read a header file, or all data files of a folder.
+    """Read a header file, or all data files of a folder. Large files are read by many tasks.
 
     With a ``schema`` its columns are picked by name. An absent column, a file with another header
     and a value that does not fit its type are errors. Without one, all columns are read and their
     types inferred, which takes an extra pass. ``index`` names an unnamed first column.
-
-    Quoted line breaks need ``multiline``, under which a file cannot be split between tasks. By
-    default it is on unless all columns are known to be numbers.
     """
-    reader = spark.read.options(**_READ_DIALECT, sep=sep)
+    titles, names = _columns(spark, path, sep, index)
     if schema is None:
-        inferred = reader.csv(path, inferSchema=True, multiLine=multiline is not False)
-        return inferred.withColumnRenamed("_c0", index) if index else inferred
-
-    header = read_header(spark, path, sep)
-    names = [index if index and name == "_c0" else name for name in header]
-    require_columns(names, schema.names)
-    types = [schema[name].dataType if name in schema.names else StringType() for name in names]
-    titles = ["" if name == f"_c{place}" else name for place, name in enumerate(header)]
-    rows = reader.csv(
-        path,
-        schema=StructType([StructField(*column) for column in zip(titles, types, strict=True)]),
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=StringType() in types if multiline is None else multiline,
-    )
+        as_text = StructType([StructField(name, StringType()) for name in names])
+        schema = _infer_types(scan_csv(spark, path, as_text, sep, index))
+    types = _types(names, schema)
+    if StringType() in types:
+        checked = check_records(spark, path, schema, sep, index)
+        fault = F.format_string("bad %s in %s: %s", "reason", "file_path", "text")
+        record = F.when(F.col("reason").isNull(), F.col("record")).otherwise(F.raise_error(fault))
+        return checked.select(F.inline(F.array(record)))
+
+    # Without text no field holds a line break, so Spark's own reader can split the files.
+    in_files = StructType([StructField(*column) for column in zip(titles, types, strict=True)])
+    reader = spark.read.options(**_READ_DIALECT, sep=sep)
+    rows = reader.csv(path, schema=in_files, enforceSchema=False, mode="FAILFAST")
     return select_columns(rows.toDF(*names), schema.names)
 
 
-def scan_tsv(
-    spark: SparkSession, path: str, schema: StructType, position: str, multiline: bool = True
+def check_records(
+    spark: SparkSession, path: str, schema: StructType, sep: str = ",", index: str | None = None
 ) -> DataFrame:
-    """Read the columns of ``schema`` from a wide tab-separated dump, keeping the row order.
+    """Each data record's place and ``text``, its typed ``record``, and the ``reason`` to reject it.
 
-    The order is in the column ``position``. Files that lack it are numbered from 0 as they lie.
+    The reason is ``shape`` for a wrong number of fields, ``value`` for a field that does not fit
+    its type, and otherwise null. Columns are picked and headers checked as in ``scan_csv``.
     """
-    if position in read_header(spark, path, "\t"):
-        with_position = StructType([*StructType().add(position, "long"), *schema])
-        return scan_csv(spark, path, with_position, "\t", multiline=multiline)
-    rows = with_file_split(scan_csv(spark, path, schema, "\t", multiline=multiline))
-    return select_columns(add_file_position(rows, position), [position, *schema.names])
-
-
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, or all data files of a folder, as a table of lines."""
-    return number_lines(with_file_split(spark.read.text(path)))
+    titles, names = _columns(spark, path, sep, index)
+    options = {**_READ_DIALECT, "sep": sep, "columnNameOfCorruptRecord": "fault"}
+
+    def parse(types: list[DataType]) -> Column:
+        fields = (f"_{place} {kind.simpleString()}" for place, kind in enumerate(types))
+        return F.from_csv("text", ", ".join([*fields, "fault string"]), options)
+
+    as_text = parse([StringType()] * len(names))
+    header = F.struct(*(F.lit(title or None).cast("string") for title in [*titles, None]))
+    misfit = F.raise_error(F.concat("file_path", F.lit(f" has another header than {titles}")))
+    is_first = (F.col("split_start") == 0) & (F.col("record_no") == 0)
+    is_data = F.when(~is_first, True).when(as_text == header, False).otherwise(misfit)
+
+    records = scan_records(spark, path, sep).where(is_data)
+    values = (F.col(f"fields._{names.index(name)}").alias(name) for name in schema.names)
+    reason = F.when(as_text["fault"].isNull(), "value").otherwise("shape")
+    return records.withColumn("fields", computed_once(parse(_types(names, schema)))).select(
+        *records.columns,
+        F.struct(*values).alias("record"),
+        F.when(F.col("fields.fault").isNotNull(), reason).alias("reason"),
+    )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Turn text rows that carry their file split into a table of lines.
+def scan_tsv(
+    spark: SparkSession, path: str, schema: StructType, position: str
+) -> tuple[DataFrame, DataFrame]:
+    """The columns of ``schema`` from a wide tab-separated dump, and the records that do not fit.
 
-    ``file_id`` is the path. ``line_id`` pairs it with the line number, counted from 1, so files
-    load in the order of their names no matter when they are read.
+    The order is in the column ``position``. Files that lack it are numbered from 0 as they lie.
+    The dump is parsed once, and the results read from a stored copy of the wanted columns.
     """
-    line_no = (F.col("position") + 1).alias("line_no")
-    return add_file_position(text, "position", per_file=True).select(
-        F.col("file_path").alias("file_id"),
-        F.struct("file_path", line_no).alias("line_id"),
-        F.col("value").alias("line_text"),
-        (F.col("position") == 0).alias("is_header"),
-    )
+    is_numbered = position in read_header(spark, path, "\t")
+    in_files = StructType([*StructType().add(position, "long"), *schema]) if is_numbered else schema
+    is_rejected = F.col("reason").isNotNull()
+    checked = check_records(spark, path, in_files, "\t")
+    narrow = checked.withColumn("text", F.when(is_rejected, F.col("text")))
+    stored = cut_lineage(narrow) if is_numbered else add_row_index(narrow, RECORD_ORDER, position)
+    rows = stored.where(~is_rejected).select(*([] if is_numbered else [position]), "record.*")
+    return rows, stored.where(is_rejected).drop("record")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, sep: str = ",") -> int:
@@ -138,3 +147,40 @@ def write_indexed_csv(df: DataFrame, path: str, index: str, single_file: bool =
     """``write_csv`` with the column ``index`` first and unnamed, as data-frame tools expect."""
     others = [quoted(name) for name in df.columns if name != index]
     return write_csv(df.select(F.col(index).alias(""), *others), path, single_file)
+
+
+def _columns(
+    spark: SparkSession, path: str, sep: str, index: str | None
+) -> tuple[list[str], list[str]]:
+    """The columns as the header has them, and the names by which they are known."""
+    header = read_header(spark, path, sep)
+    titles = ["" if name == f"_c{place}" else name for place, name in enumerate(header)]
+    return titles, [index if index and name == "_c0" else name for name in header]
+
+
+def _types(names: list[str], schema: StructType) -> list[DataType]:
+    require_columns(names, schema.names)
+    return [schema[name].dataType if name in schema.names else StringType() for name in names]
+
+
+def _infer_types(texts: DataFrame) -> StructType:
+    """The narrowest type that holds all values of each column of text."""
+
+    def type_of(text: Column) -> Column:
+        is_time = text.rlike(r"\A\d{4}-\d\d-\d\d") & text.try_cast("timestamp").isNotNull()
+        whole = F.when(to_int(text).isNotNull(), "int").otherwise("bigint")
+        return (
+            F.when(to_bigint(text).isNotNull(), whole)
+            .when(is_decimal(text, padded=True) | text.isin(_SPECIAL_FLOATS), "double")
+            .when(is_time, F.when(F.length(text) == 10, "date").otherwise("timestamp"))
+            .when(F.lower(text).isin("true", "false"), "boolean")
+            .when(text.isNotNull(), "string")
+        )
+
+    def common_type(found: list[str]) -> str:
+        families = (family for family in _TYPE_FAMILIES if found and set(found) <= set(family))
+        return next((max(found, key=family.index) for family in families), "string")
+
+    names = list(map(quoted, texts.columns))
+    found = texts.agg(*(F.collect_set(type_of(F.col(name))) for name in names)).first()
+    return StructType.fromDDL(", ".join(map("{} {}".format, names, map(common_type, found))))

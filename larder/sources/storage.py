@@ -75,7 +75,9 @@ class Location:
             return self.read_json()
 
 
-def replacing_writer(df: DataFrame, target: Location) -> DataFrameWriter:
+def replacing_writer(
+    df: DataFrame, target: Location, partition_by: str | None = None
+) -> DataFrameWriter:
     """A writer that replaces the folder ``target`` and marks it complete when it is done.
 
     To catch a mistyped path, the folder must be absent or hold nothing but Spark's output. The
@@ -85,6 +87,7 @@ def replacing_writer(df: DataFrame, target: Location) -> DataFrameWriter:
         raise FileExistsError(f"{target.path} is a file, not an output folder")
     if not target.is_complete():
         for name in target.names("[!_.]*"):
-            if not name.startswith("part-"):
+            if not name.startswith(f"{partition_by}=" if partition_by else "part-"):
                 raise FileExistsError(f"{target.path} holds {name!r}, which is no earlier output")
-    return df.write.mode("overwrite").option(_MARKER_OPTION, "true").option("path", target.path)
+    writer = df.write.mode("overwrite").option(_MARKER_OPTION, "true").option("path", target.path)
+    return writer.partitionBy(partition_by) if partition_by else writer

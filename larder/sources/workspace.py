@@ -57,18 +57,28 @@ class Workspace:
     def scan_table(self, name: str, many_passes: bool = False) -> DataFrame:
         """The rows of an existing table, be it a keyed one or attached.
 
-        For ``many_passes``, unmerged upserts are resolved once into scratch space, not per pass.
+        For ``many_passes``, a table whose reads shuffle it is resolved once into scratch space.
         """
         layout = TableLayout.stored_at(Location(self.spark, self._table_path(name)))
         if layout is None:
             return self.spark.table(self._qualified(name))
         table = self.ensure_table(name, layout)
-        return cut_lineage(table.read()) if many_passes and not table.is_merged() else table.read()
-
-    def scan_stage(self, name: str, schema: StructType, index: str | None = None) -> DataFrame:
-        """The rows of all files in the CSV folder of an earlier stage, which must have finished."""
-        if not self.location(name).is_complete():
+        is_costly = many_passes and not table.has_few_changes()
+        return cut_lineage(table.read()) if is_costly else table.read()
+
+    def require_finished(self, name: str) -> None:
+        """Raise unless ``name`` is a file, a folder of plain files, or a finished Spark output."""
+        source = self.location(name)
+        if source.is_file() or source.is_complete():
+            return
+        if not source.names("[!_.]*") or source.names("{part-*,_temporary}"):
             raise FileNotFoundError(f"{self.path(name)} is absent or unfinished")
+
+    def scan_stage(
+        self, name: str, schema: StructType | None = None, index: str | None = None
+    ) -> DataFrame:
+        """The rows of a CSV file, or of the folder of an earlier stage, which must be finished."""
+        self.require_finished(name)
         return scan_csv(self.spark, self.path(name), schema, index=index)
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.plans.loading import check_lines, load_lines
+from larder.operators.ranking import latest_per_key
+from larder.plans.loading import accepted_rows, checked_source
 from larder.runtime import cached
 from larder.schemas import BIGINT, LINES, RAW_TABLE, schema_of
-from larder.sources.delimited import FILE_LINES, number_lines
 from larder.sources.keyed_table import TableLayout
+from larder.sources.lines import FILE_LINES, place_lines
 from larder.sources.workspace import Workspace
 from larder.streaming.job import StreamJob
 
@@ -16,24 +17,28 @@ from larder.streaming.job import StreamJob
 class LineIngest(StreamJob):
     """Loads a stream of CSV lines, in which each delivery holds whole files, into a keyed table.
 
-    Every stored row remembers its file and line. The highest line wins, so the order in which
-    files arrive does not matter.
+    The table ``<table>_origins`` remembers the file and line of each key. The highest line wins, so
+    the order in which files arrive does not matter. The table itself is the one that ``ingest``
+    loads, and between the two the later load wins.
     """
 
     line_schema = LINES
 
     def __init__(self, workspace: Workspace, table: str, layout: TableLayout = RAW_TABLE):
         super().__init__(workspace, table)
-        self._file_layout = layout
         file_id, line_id = self.line_schema["file_id"], self.line_schema["line_id"]
-        columns = StructType([*layout.schema, file_id, line_id])
+        origins = StructType([layout.schema[layout.key], file_id, line_id])
         tallies = StructType([file_id, *schema_of((("n_accepted", "n_rejected"), BIGINT))])
-        self.table = workspace.ensure_table(table, TableLayout(columns, layout.key, ("line_id",)))
+        self.table = workspace.ensure_table(table, layout)
+        self._origins = workspace.ensure_table(f"{table}_origins", TableLayout(origins, layout.key))
         self._ledger = workspace.ensure_table(f"{table}_ledger", TableLayout(tallies, "file_id"))
 
     def load(self, delivery: DataFrame, delivery_no: int) -> None:
-        with cached(check_lines(self.workspace, delivery, self._file_layout)) as checked:
-            load_lines(self.workspace, checked, self.table, f"delivery-{delivery_no}")
+        load = f"{self.table.name}/delivery-{delivery_no}"
+        with checked_source(self.workspace, delivery, self.table.layout, load) as checked:
+            with cached(self._prevailing(accepted_rows(checked, "file_id"))) as rows:
+                self.table.upsert_distinct(rows)
+                self._origins.upsert_distinct(rows)
             # Files without data lines are in the ledger too.
             verdicts = checked.select("file_id", F.col("reason").isNull().alias("accepted"))
             files = verdicts.unionByName(delivery.select("file_id"), allowMissingColumns=True)
@@ -45,10 +50,17 @@ class LineIngest(StreamJob):
             )
 
     def read(self) -> DataFrame:
-        """The ledger: each file's accepted and rejected lines, and the stored rows it supplied."""
-        current = self.table.read().groupBy("file_id").agg(F.count("*").alias("n_current"))
+        """The ledger: each file's accepted and rejected lines, and the keys in which it prevails."""
+        current = self._origins.read().groupBy("file_id").agg(F.count("*").alias("n_current"))
         return self._ledger.read().join(current, "file_id", "left").na.fill({"n_current": 0})
 
+    def _prevailing(self, rows: DataFrame) -> DataFrame:
+        """Each key's highest line, unless an earlier delivery brought a higher one."""
+        key = self.table.layout.key
+        held = self._origins.read_keys(rows).select(key, F.col("line_id").alias("held"))
+        highest = latest_per_key(rows, [key], ["line_id"])
+        return highest.join(held, key, "left").where("held IS NULL OR line_id > held")
+
 
 class FileIngest(LineIngest):
     """``LineIngest`` for the CSV files of ``watch_text``. Of two files the later name wins."""
@@ -56,4 +68,4 @@ class FileIngest(LineIngest):
     line_schema = FILE_LINES
 
     def load(self, delivery: DataFrame, delivery_no: int) -> None:
-        super().load(number_lines(delivery), delivery_no)
+        super().load(place_lines(delivery), delivery_no)

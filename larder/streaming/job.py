@@ -3,14 +3,12 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from larder.operators.numbering import with_file_split
-from larder.runtime import cached
+from larder.sources.records import with_file_split
 from larder.sources.workspace import Workspace
-from larder.streaming.state import DeliveryLog
+from larder.streaming.state import SeenIds
 
 
 def watch_parquet(workspace: Workspace, inbox: str, schema: StructType, **options) -> DataFrame:
@@ -64,23 +62,17 @@ class OncePerWriteJob(StreamJob):
     """A job that takes each ``update_id`` once, however late its repeats come.
 
     A watermark would drop late writes or let late repeats through, and without one Spark's state
-    store would grow on the executors for ever. So the ids seen so far are a Parquet table. They
-    are sequence numbers, and only the part of it within a delivery's range of ids is read.
+    store would grow on the executors for ever. So the ids seen so far are kept in Parquet, in
+    buckets of which a delivery reads only those that it touches.
     """
 
     def __init__(self, workspace: Workspace, name: str):
         super().__init__(workspace, name)
-        ids = StructType().add("update_id", "long")
-        self._seen = DeliveryLog(workspace, f"seen_writes/{name}", ids)
+        self._seen = SeenIds(workspace, f"seen_writes/{name}", "update_id")
 
     def load(self, delivery: DataFrame, delivery_no: int) -> None:
-        lowest, highest = delivery.agg(F.min("update_id"), F.max("update_id")).first()
-        in_range = F.col("update_id").between(lowest, highest)
-        earlier = self._seen.read(before=delivery_no).where(in_range)
-        unseen = delivery.dropDuplicates(["update_id"]).join(earlier, "update_id", "left_anti")
-        with cached(unseen):
-            self._seen.write(unseen, delivery_no)
-            self.load_unseen(unseen, delivery_no)
+        with self._seen.unseen(delivery, delivery_no) as writes:
+            self.load_unseen(writes, delivery_no)
 
     @abstractmethod
     def load_unseen(self, writes: DataFrame, delivery_no: int) -> None:

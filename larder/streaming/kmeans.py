@@ -32,11 +32,15 @@ class RunningKMeans(OncePerWriteJob):
     """One k-means step per ``batch_no``; each centre is the mean of all points ever given to it.
 
     A delivery may hold several batches, and a batch may span several deliveries. Batches must
-    come in order: a straggler from a closed batch counts toward the latest stored one.
+    come in order, as points are never reassigned. A new write of a batch before the latest stored
+    one stops the job; restarted with ``set_aside_late``, it quarantines such writes and goes on.
     """
 
-    def __init__(self, workspace: Workspace, output: str, start: Centres):
+    def __init__(
+        self, workspace: Workspace, output: str, start: Centres, set_aside_late: bool = False
+    ):
         super().__init__(workspace, output)
+        self._set_aside_late = set_aside_late
         self._start = start.only(NUMBERS)
         self._steps = DeliveryLog(workspace, output, _STEPS)
 
@@ -48,11 +52,12 @@ class RunningKMeans(OncePerWriteJob):
 
     def load_unseen(self, writes: DataFrame, delivery_no: int) -> None:
         before, latest = self._stored_states(delivery_no)
-        writes = writes.withColumn("batch_no", F.greatest("batch_no", F.lit(latest.batch_no)))
-
         rows = []
         with point_cloud(writes, ["is_point", *RAW_NUMBERS], key="batch_no") as cloud:
             batch_nos = cloud.fold(lambda batches, _: np.unique(batches), np.union1d)
+            if latest.batch_no is not None and (batch_nos < latest.batch_no).any():
+                self._turn_away(writes, batch_nos[0], latest.batch_no, delivery_no)
+                batch_nos = batch_nos[batch_nos >= latest.batch_no]
             for batch_no in batch_nos.tolist():
                 if batch_no != latest.batch_no:
                     before = latest
@@ -66,6 +71,15 @@ class RunningKMeans(OncePerWriteJob):
         """Each centre and its number of points after each batch."""
         return _latest_steps(self._steps.read())
 
+    def _turn_away(self, writes: DataFrame, earliest: int, latest: int, delivery_no: int) -> None:
+        if not self._set_aside_late:
+            raise ValueError(
+                f"batch {earliest} arrived after batch {latest}; replay the batches in order into"
+                " a new output, or restart with set_aside_late"
+            )
+        late = writes.where(F.col("batch_no") < latest)
+        self.workspace.set_aside(late, f"{self.name}/delivery-{delivery_no}")
+
     def _stored_states(self, delivery_no: int) -> tuple[_State, _State]:
         """The states after the last two batches of the deliveries before ``delivery_no``."""
         k = len(self._start.numbers)

@@ -66,7 +66,8 @@ class PackagingCounts(StreamJob):
     def load(self, delivery: DataFrame, delivery_no: int) -> None:
         # Counts go first and note the delivery. A repeat then either finds that note, or finds the
         # products already moved and has nothing to add.
-        with cached(self._moves(delivery)) as moves:
+        winners = winning_writes(delivery, "id", WRITE_VERSION)
+        with cached(winners), cached(self._moves(winners)) as moves:
             self._counts.add(_count_changes(moves), delivery_no)
             self._products.upsert_distinct(moves)
 
@@ -77,10 +78,9 @@ class PackagingCounts(StreamJob):
         is_mode = F.col(PACKAGING) == (leader[PACKAGING] if leader else None)
         return in_use.select(PACKAGING, "n_rows", is_mode).toDF(PACKAGING, "n_products", "is_mode")
 
-    def _moves(self, delivery: DataFrame) -> DataFrame:
+    def _moves(self, winners: DataFrame) -> DataFrame:
         """The writes that beat their product's stored row, with the packaging that it ``had``."""
-        winners = winning_writes(delivery, "id", WRITE_VERSION)
-        touched = self._products.read().join(winners, "id", "left_semi")
+        touched = self._products.read_keys(winners)
         version = F.struct(*WRITE_VERSION)
         held = touched.select("id", F.col(PACKAGING).alias("had"), version.alias("held"))
         is_newer = F.col("held").isNull() | (version > F.col("held"))

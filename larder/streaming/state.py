@@ -1,12 +1,16 @@
 """Stored state of streaming jobs, which a repeated delivery cannot count twice."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.columns import conform
-from larder.runtime import local_frame
+from larder.runtime import cached, local_frame
 from larder.sources.keyed_table import TableLayout
+from larder.sources.storage import Location, replacing_writer
 from larder.sources.workspace import Workspace
 
 
@@ -35,6 +39,58 @@ class DeliveryLog:
         return spark.read.schema(schema).parquet(folder.path).where(F.col("delivery_no") < before)
 
 
+class SeenIds:
+    """The values of the integer column ``key`` that earlier deliveries held.
+
+    Runs of ``ids_per_run`` consecutive ids are dealt out to ``n_buckets`` buckets, so sequence
+    numbers fill one bucket after another and an old repeat touches just one more. A delivery reads
+    the buckets that it touches and adds a piece to each. A bucket with ``max_pieces`` is rewritten
+    as one piece. Each delivery ends by noting which pieces are current, so nothing is ever listed.
+    """
+
+    ids_per_run = 1 << 22
+    n_buckets = 4096
+    max_pieces = 8
+
+    def __init__(self, workspace: Workspace, name: str, key: str):
+        self._folder = workspace.location(name)
+        self._key = key
+
+    @contextmanager
+    def unseen(self, delivery: DataFrame, delivery_no: int) -> Iterator[DataFrame]:
+        """One cached row for each new id of a delivery. For later deliveries these are seen."""
+        bucket = F.expr(f"pmod({self._key} div {self.ids_per_run}, {self.n_buckets})")
+        touched = [number for (number,) in delivery.select(bucket).distinct().collect()]
+        pieces = self._pieces_before(delivery_no)
+        earlier = self._read(pieces, touched)
+        rows = delivery.dropDuplicates([self._key]).join(earlier, self._key, "left_anti")
+        with cached(rows):
+            full = [number for number in touched if len(pieces.get(number, ())) >= self.max_pieces]
+            ids = rows.select(self._key).union(self._read(pieces, full)).withColumn("bucket", bucket)
+            folder = self._delivery(delivery_no)
+            replacing_writer(ids.hint("rebalance", "bucket"), folder, "bucket").save(format="parquet")
+            for name in folder.names("bucket=*"):
+                number = int(name.partition("=")[2])
+                pieces[number] = [*([] if number in full else pieces.get(number, [])), delivery_no]
+            (folder / "_pieces.json").write_json(pieces)
+            yield rows
+
+    def _pieces_before(self, delivery_no: int) -> dict[int, list[int]]:
+        """For each bucket, the deliveries in whose folders its ids lie."""
+        for earlier in reversed(range(delivery_no)):
+            if (noted := (self._delivery(earlier) / "_pieces.json").find_json()) is not None:
+                return {int(number): deliveries for number, deliveries in noted.items()}
+        return {}
+
+    def _read(self, pieces: dict[int, list[int]], buckets: Iterable[int]) -> DataFrame:
+        spark, schema = self._folder.spark, f"{self._key} long"
+        paths = [f"{self._delivery(n).path}/bucket={b}" for b in buckets for n in pieces.get(b, ())]
+        return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
+
+    def _delivery(self, delivery_no: int) -> Location:
+        return self._folder / f"delivery-{delivery_no}"
+
+
 class RunningTotals:
     """A keyed table of sums. The first column of ``schema`` is the key, the others are added up.
 
@@ -55,11 +111,13 @@ class RunningTotals:
         """Add ``changes``, which has the table's columns and one row per key."""
         held = F.struct(*self._sums, "delivery_no").alias("held")
         sums = {name: F.col(name) + F.zeroifnull(F.col("held")[name]) for name in self._sums}
-        self._table.upsert_distinct(
-            changes.join(self._table.read().select(self._key, held), self._key, "left")
-            .where(~F.col("held.delivery_no").eqNullSafe(delivery_no))
-            .withColumns({**sums, "delivery_no": F.lit(delivery_no)})
-        )
+        with cached(changes):
+            stored = self._table.read_keys(changes).select(self._key, held)
+            self._table.upsert_distinct(
+                changes.join(stored, self._key, "left")
+                .where(~F.col("held.delivery_no").eqNullSafe(delivery_no))
+                .withColumns({**sums, "delivery_no": F.lit(delivery_no)})
+            )
 
     def read(self) -> DataFrame:
         return self._table.read().drop("delivery_no")

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -17,10 +18,10 @@ def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(name)
@@ -52,6 +53,22 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_agree, got, wanted, inexact)), f"{got} != {wanted}"
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Compute ``df`` and count the rows that its plan wrote to shuffles."""
+    df.collect()
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(count(children.apply(place)) for place in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    return count(df._jdf.queryExecution().executedPlan())
+
+
 def _type_names(table: pa.Table) -> list[str]:
     return [field.dataType.simpleString() for field in from_arrow_schema(table.schema)]
 

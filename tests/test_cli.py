@@ -1,9 +1,14 @@
+import json
+from pathlib import Path
+
 import pytest
 
 from larder import cli
 from larder.queries.dataset import read_table
-from larder.schemas import SCORE, SCORE_IN_FILES
+from larder.schemas import RAW, SCORE, SCORE_IN_FILES
 from larder.sources.delimited import write_csv
+from tests.awkward_tables import STORED_HEADER
+from tests.support import rows
 
 
 @pytest.fixture
@@ -31,14 +36,35 @@ def test_each_stage_of_the_flow_runs_alone(larder, workspace):
     assert workspace.scan_table("results").select("prediction").distinct().count() == 3
 
 
-def test_the_flow_carries_on_from_streamed_files(larder):
-    larder("extract dump")
-    assert "n_accepted" in larder("catch-up delivery")
+@pytest.mark.parametrize("commands", [("load", "catch-up"), ("catch-up", "load")])
+def test_the_flow_carries_on_from_loaded_and_streamed_files(larder, workspace, commands):
+    for key, command in enumerate(commands):
+        (inbox := Path(workspace.path(command))).mkdir()
+        products = "".join(f'{command},1,1,1,1,"1,2",{number}\n' for number in (key, 7))
+        (inbox / "week.csv").write_text(f"{STORED_HEADER}\n{products}")
+        assert ("n_accepted" in larder(f"{command} {command}")) == (command == "catch-up")
+    stored = workspace.scan_table("raw_products").select("id", "packaging")
+    assert rows(stored) == [*enumerate(commands), (7, commands[1])]
     assert "prediction" in larder("run")
 
 
+def test_an_extract_is_never_streamed_line_by_line(larder):
+    larder("extract dump")
+    with pytest.raises(ValueError, match="use load"):
+        larder("catch-up delivery")
+
+
+def test_an_extract_is_appended_to_a_table_of_another_format(larder, spark, workspace, frame):
+    frame(RAW, []).write.orc(path := workspace.path("elsewhere"))
+    larder("extract dump")
+    larder(f"append delivery orc {json.dumps({'path': path}, separators=',:')}")
+    assert spark.read.orc(path).count() == workspace.scan_stage("delivery").count() > 0
+
+
 def test_the_catalogue_is_prepared_and_published_repeatably(larder):
     assert "product_name" in larder("complete dump")
     larder("catalog dump")
     assert "|  2|" in larder("elbow --folder catalog --layout catalog --max-k 2")
     assert larder("publish") == larder("publish")
+    assert "incomplete" in larder("trace dump")
+    assert "prediction" in larder("cluster-file catalog grouped --k 2")

@@ -1,13 +1,21 @@
+import csv
+import io
 import itertools
 import math
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from larder.operators.csv_lines import file_headers
 from larder.runtime import session_settings
-from larder.schemas import BIGINT, TEXT, schema_of
-from larder.sources.delimited import scan_csv, scan_lines, scan_tsv, write_csv, write_indexed_csv
-from tests.support import rows
+from larder.schemas import BIGINT, DOUBLE, TEXT, schema_of
+from larder.sources.delimited import scan_csv, scan_tsv, write_csv, write_indexed_csv
+from larder.sources.lines import scan_lines, with_line_numbers
+from tests.support import rows, shuffled_rows
+
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000"}
 
 
 @pytest.mark.parametrize("sep", [",", "\t"])
@@ -64,15 +72,66 @@ def test_files_that_do_not_fit_the_schema_are_errors(spark, tmp_path):
 def test_a_dump_without_positions_is_numbered_as_it_lies(spark, tmp_path):
     (tmp_path / "1.tsv").write_text('skip\tname\nx\t"two\nlines"\n')
     (tmp_path / "2.tsv").write_text("skip\tname\nx\tsecond\nx\tthird, longest\n")
-    dump = scan_tsv(spark, str(tmp_path), schema_of(("name", TEXT)), "row_no")
+    dump, _ = scan_tsv(spark, str(tmp_path), schema_of(("name", TEXT)), "row_no")
     assert rows(dump) == [(0, "two\nlines"), (1, "second"), (2, "third, longest")]
 
 
 def test_line_numbers_hold_when_files_are_split(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{name}{n}\n" for n in range(1, 2001)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = scan_lines(spark, str(tmp_path)).collect()
+    with session_settings(spark, SMALL_SPLITS):
+        scanned = scan_lines(spark, str(tmp_path))
+        lines = with_line_numbers(scanned, scanned).collect()
+        assert rows(file_headers(scanned).select("names")) == [(["a1"],), (["b1"],)]
     assert len(lines) == 4000
     assert all(line.line_text == f"{line.file_id[-1]}{line.line_id.line_no}" for line in lines)
-    assert {line.line_text for line in lines if line.is_header} == {"a1", "b1"}
+
+
+def test_files_may_have_any_name(spark, tmp_path):
+    (tmp_path / "week 1 (50%) é.csv").write_text("only\n")
+    assert scan_lines(spark, str(tmp_path)).first().line_id.file == 0
+
+
+def test_inference_does_not_mix_up_files_with_different_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("fat,protein\n2,80\n")
+    (tmp_path / "b.csv").write_text("protein,fat\n80,2\n")
+    with pytest.raises(Exception, match="another header"):
+        scan_csv(spark, str(tmp_path)).collect()
+
+
+def test_inference_widens_within_a_family_of_types(spark, tmp_path):
+    lines = ["a,b,c,d,e,f", "1,1,2024-01-01,true,1,", "3000000000,.5,2024-01-01T10:00,FALSE,x,"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    types = [kind for _, kind in scan_csv(spark, str(tmp_path)).dtypes]
+    assert types == ["bigint", "double", "timestamp", "boolean", "string", "string"]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices('a"\t\n\ré', k=draw.randint(1, 9))) for _ in range(600)]
+    # A field that spans whole splits, in which every line looks like a record.
+    texts[301] = "9\tforged\trow\n" * 300
+    expected = [(n, *pair) for n, pair in enumerate(itertools.batched(texts, 2))]
+    written = io.StringIO()
+    table = [("a", "b"), *(row[1:] for row in expected)]
+    csv.writer(written, delimiter="\t", lineterminator=line_end).writerows(table)
+    (dump := tmp_path / "dump.tsv").write_text(written.getvalue(), newline="")
+
+    schema = schema_of((("a", "b"), TEXT))
+    with session_settings(spark, SMALL_SPLITS):
+        products, rejects = scan_tsv(spark, str(dump), schema, "row_no")
+        tasks = scan_csv(spark, str(dump), schema, "\t").select(F.spark_partition_id())
+        assert len(set(rows(tasks))) > 5
+        assert shuffled_rows(tasks) < 50
+    assert rows(products) == expected
+    assert rejects.isEmpty()
+
+
+def test_a_quote_inside_a_bare_field_is_text_and_bad_records_are_told_apart(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text('name\tfat\n12" pizza\t1\ntrace\t<0.5\n\nshort\n"a\nb"\t2\n')
+    schema = schema_of(("name", TEXT), ("fat", DOUBLE))
+    products, rejects = scan_tsv(spark, str(tmp_path), schema, "row_no")
+    assert rows(products) == [(0, '12" pizza', 1), (3, "a\nb", 2)]
+    faults = rejects.select("row_no", "reason", "text")
+    assert rows(faults) == [(1, "value", "trace\t<0.5"), (2, "shape", "short")]

@@ -23,6 +23,7 @@ STATEMENTS = {
     loading.ingest_rejects: loading_sql.REJECTED_LINES,
     loading.infer_csv_schema: loading_sql.FILE_SCHEMAS,
     loading.upsert_products: loading_sql.UPSERTED_PRODUCTS,
+    loading.prune_result_table: loading_sql.REPUBLISHED_RESULTS,
     loading.upsert_batch_audit: loading_sql.BATCH_AUDIT,
     loading.preview_table: loading_sql.FIRST_PRODUCTS,
     profiling.value_counts: profiling_sql.FREQUENCY_TABLES,
@@ -53,6 +54,7 @@ STATEMENTS = {
     clusters.cluster_category_mix: clusters_sql.CATEGORY_MIX,
     clusters.score_new_products: clusters_sql.SCORED_PRODUCTS,
     clusters.cluster_migration: clusters_sql.MIGRATIONS,
+    clusters.feature_drift: clusters_sql.STABILITY_INDEXES,
     fitting.center_features: fitting_sql.CENTRED_FEATURES,
     fitting.standardize_features: fitting_sql.STANDARDISED_FEATURES,
     steps.scan_table: steps_sql.STORED_PRODUCTS,

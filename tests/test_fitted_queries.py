@@ -5,11 +5,11 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from larder.queries import cleaning, cleaning_sql, clusters, common_sql, fitting, steps
-from larder.schemas import CATALOG, FEATURES, NUMBERS, RAW_NUTRIENTS, SCORE
+from larder.queries import cleaning, cleaning_sql, clusters, common_sql, fitting, profiling, steps
+from larder.schemas import CATALOG, FEATURES, NUMBERS, PACKAGING, RAW_NUTRIENTS, SCORE, SITE
 from tests import brute_force
 from tests.brute_force import assert_good_clustering, distances, feature_rows, means
-from tests.support import run_sql
+from tests.support import assert_same_table, run_sql
 
 
 def result(query, spark, data_dir, *order) -> pd.DataFrame:
@@ -64,8 +64,11 @@ def test_nutrient_clusters_keep_the_original_values(spark, data_dir):
 
 
 def test_the_catalogue_is_well_clustered_and_its_curve_true(spark, data_dir):
-    published = result(fitting.cluster_and_publish, spark, data_dir, "id")
-    assert published["id"].is_unique
+    table = fitting.cluster_and_publish(spark, data_dir).toArrow()
+    usable = f"SELECT * FROM ({cleaning_sql.CATALOG_ROWS}) WHERE {common_sql.finite(NUMBERS)}"
+    values = table.select(["id", *CATALOG.names[1:]]).rename_columns(CATALOG.names)
+    assert_same_table(values, run_sql(f"{usable} AND isfinite(fp_lat + fp_lon)", data_dir))
+    published = table.to_pandas()
     points = published[CATALOG.names[1:]].to_numpy(float)
     assert_good_clustering(points, published["prediction"].to_numpy())
 
@@ -73,6 +76,49 @@ def test_the_catalogue_is_well_clustered_and_its_curve_true(spark, data_dir):
         assert row.sse == pytest.approx(distances(points, np.stack(row.centres)).min(axis=1).sum())
 
 
+def test_labels_are_traced_back_to_the_dump(spark, data_dir):
+    traced = fitting.trace_catalog_labels(spark, data_dir).toArrow()
+    links = run_sql(cleaning_sql.CATALOG_LINKS, data_dir)
+    assert_same_table(traced.drop_columns("prediction"), links)
+    traced = traced.to_pandas()
+    assert_array_equal(traced["prediction"].notna(), traced["outcome"] == "labelled")
+    catalogue = run_sql(cleaning_sql.CATALOG_ROWS, data_dir).to_pandas()
+    labelled = traced.dropna(subset="prediction").merge(catalogue, on="row_index")
+    points = labelled[CATALOG.names[1:]].to_numpy(float)
+    assert_good_clustering(points, labelled["prediction"].to_numpy(int))
+
+
+def test_distinct_estimates_are_within_five_percent(spark, data_dir):
+    sql = f"SELECT batch_no, id::TEXT AS id, lower(packaging) AS packaging, {SITE}"
+    writes = run_sql(f"{sql} FROM product_updates", data_dir).to_pandas()
+    estimates = profiling.approx_distinct_values(spark, data_dir).collect()
+    assert len(estimates) == 3 * writes["batch_no"].nunique()
+    for batch_no, column, *estimated in estimates:
+        parts = writes["batch_no"] == batch_no, writes["batch_no"] <= batch_no
+        true = [writes[column][part].nunique() for part in parts]
+        assert estimated == pytest.approx(true, rel=0.05, abs=2)
+
+
+def test_frequent_values_are_all_found_and_none_is_rare(spark, data_dir):
+    sql = f"SELECT id::TEXT AS id, packaging, {SITE} FROM product_updates"
+    writes = run_sql(sql, data_dir).to_pandas()
+    reported = profiling.approx_frequent_values(spark, data_dir).collect()
+    for column in ("id", PACKAGING, SITE):
+        counts = writes[column].value_counts()
+        estimates = {value: n for name, value, n in reported if name == column}
+        assert set(counts.index[counts > counts.sum() / 100]) <= set(estimates)
+        for value, estimate in estimates.items():
+            assert abs(estimate - counts[value]) <= counts.sum() / 200 <= counts[value]
+
+
+def test_estimated_percentiles_are_values_close_to_their_rank(spark, data_dir):
+    features = run_sql("SELECT * FROM product_features", data_dir).to_pandas()
+    for name, percent, estimate in profiling.approx_feature_quantiles(spark, data_dir).collect():
+        values = np.sort(features[name][np.isfinite(features[name])])
+        positions = np.flatnonzero(values == estimate) + 1
+        assert np.abs(positions - percent * len(values) / 100).min() <= len(values) / 1000 + 1
+
+
 def test_trace_equals_plain_iteration(spark, data_dir):
     (_, points), centres = feature_rows(data_dir), brute_force.start_centres(data_dir)
     expected = []

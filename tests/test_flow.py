@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from larder import runtime
 from larder.learning.centres import Centres
 from larder.plans import flow as flow_module
 from larder.plans.flow import Flow
@@ -91,6 +92,26 @@ def test_a_rebuilt_mart_is_labelled_again(flow):
     assert rows(flow.run("more.csv", rebuild=True)) == [*ITS_RESULT, (10, 1, 50, 1, 1, 1, 1, 2, 3)]
 
 
+def test_a_product_that_leaves_the_mart_leaves_the_results(flow):
+    flow.run("delivery.csv")
+    Path(flow.workspace.path("gap.csv")).write_text(f"{STORED_HEADER}\n,,,,,,9\n")
+    results = flow.run("gap.csv", rebuild=True)
+    assert rows(results.select("id")) == [(key,) for key in range(6)]
+
+
+def test_a_load_refuses_an_unfinished_stage(workspace):
+    (folder := Path(workspace.path("labelled"))).mkdir()
+    (folder / "part-0.csv").write_text(",".join(RESULT_TABLE.schema.names))
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        ingest(workspace, "labelled", "results", RESULT_TABLE)
+
+
+def test_a_load_copies_only_the_headers_to_scratch_space(spark, flow, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    assert ingest(flow.workspace, "delivery.csv", "raw").count() == 10
+    assert spark.read.parquet(str(tmp_path / "scratch/*")).count() == 1
+
+
 def test_a_failed_mart_is_tried_again(flow, monkeypatch):
     build_mart = Mock(side_effect=[TimeoutError, TimeoutError, 7])
     monkeypatch.setattr(flow_module, "build_mart", build_mart)

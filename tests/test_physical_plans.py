@@ -12,6 +12,8 @@ from larder.queries.dataset import read_table, usable_features
 from larder.runtime import session_settings
 from larder.schemas import FEATURES, WRITE_VERSION
 from larder.sources.keyed_table import TableLayout
+from larder.streaming.products import PackagingCounts
+from tests.support import shuffled_rows
 
 # The JVM interprets any method with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -65,13 +67,43 @@ def test_writes_to_a_hot_key_are_reduced_before_the_shuffle(plan_of):
 def test_a_table_read_in_many_passes_is_not_shuffled_in_each(spark, workspace, plan_of):
     table = workspace.ensure_table("keys", TableLayout(spark.range(0).schema))
     for _ in range(2):
-        table.upsert(spark.range(5))
+        table.upsert(spark.range(500))
     assert "Exchange" in plan_of(lambda *_: workspace.scan_table("keys"))
     assert "Exchange" not in plan_of(lambda *_: workspace.scan_table("keys", many_passes=True))
     table.merge_writes()
     assert "Exchange" not in plan_of(lambda *_: workspace.scan_table("keys"))
 
 
+@pytest.mark.parametrize("version", [(), ("value",)])
+def test_a_small_upsert_does_not_make_reads_shuffle_the_table(
+    spark, workspace, like_a_cluster, version
+):
+    stored = spark.range(5000).selectExpr("id", "1 AS value")
+    table = workspace.ensure_table("values", TableLayout(stored.schema, version=version))
+    table.replace(stored)
+    table.upsert(spark.range(4996, 5002).selectExpr("id", "int(id % 2 * 2) AS value"))
+    for current in (table.read(), spark.table(table.name)):
+        assert shuffled_rows(current) <= 10
+        assert sum(row.value for row in current.collect()) == 4996 + 6 + 2 * len(version)
+
+
+def test_a_delivery_shuffles_only_the_products_that_it_touches(spark, workspace, sample_dir):
+    job = PackagingCounts(workspace, "counts", read_table(spark, sample_dir, "raw_products"))
+    writes = job.prepare(read_table(spark, sample_dir, "product_updates"))
+    job.load(writes.where("update_id > 20"), 0)
+    winners = winning_writes(writes.where("update_id <= 20"), "id", WRITE_VERSION)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(job._moves(winners)) <= 6 * 21
+
+
+@pytest.mark.parametrize(
+    "query", [clusters.cluster_cost, clusters.cluster_transitions, clusters.cluster_exemplars]
+)
+def test_results_of_a_single_pass_cache_nothing(spark, sample_dir, monkeypatch, query):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    assert query(spark, sample_dir).count()
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of(clusters.cluster_category_mix, "formatted")
     assert re.search(r"PushedFilters:.*IsNotNull\(fat_100g\)", plan)

@@ -2,13 +2,14 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.changes import apply_writes
-from larder.plans import catalog, clustering, loading, mart, scoring
+from larder.plans import catalog, clustering, loading, mart, publishing, scoring
 from larder.queries.dataset import given_centres, read_table
 from larder.schemas import (
     DUMP,
@@ -21,6 +22,8 @@ from larder.schemas import (
     WRITES,
 )
 from larder.sources.delimited import write_csv
+from larder.sources.external import ExternalTable
+from tests.awkward_tables import STORED_HEADER
 from tests.support import rows
 
 
@@ -166,3 +169,57 @@ def test_the_catalogue_follows_its_own_rules(frame):
         (1, 0, 1.0, 2.0, 3.0, 1, 4.0, 5.0),
         (2, 1, 1.0, 2.0, 3.0, -2, 1.01, 8.35),
     ]
+
+
+def test_a_line_break_in_an_extract_cannot_forge_another_product(spark, workspace, frame):
+    # Made up so that its middle line looks like a record of product 1.
+    forging = "box\n1,junk,9,9,9,9,\nlid"
+    products = [(1, "jar", 1.0, 2.0, 3.0, 4.0, "1,2"), (2, forging, math.inf, 0.0, 0.0, 0.0, None)]
+    dump = frame(RAW, products).withColumnRenamed("id", "row_no")
+    catalog.extract_ingest_csv(workspace, dump, "delivery")
+    assert rows(loading.ingest(workspace, "delivery", "raw")) == products
+    assert spark.read.parquet(workspace.path("quarantine/*/*")).isEmpty()
+
+
+def test_records_are_checked_like_lines(spark, workspace):
+    records = ['"a\nb",1,,,,,1', "old,,,,,,2", "new,,,,,,2", "short,1", ",,,,,,x", ",<1,,,,,3"]
+    Path(workspace.path("week.csv")).write_text("\n".join([STORED_HEADER, *records]))
+    loaded = loading.ingest(workspace, "week.csv", "raw", by_record=True)
+    assert rows(loaded.select("id", "packaging")) == [(1, "a\nb"), (2, "new")]
+    rejects = spark.read.parquet(workspace.path("quarantine/*/*"))
+    faults = [(4, "shape"), (5, "key"), (6, "number")]
+    assert rows(rejects.select("line_id.record_no", "reason")) == faults
+
+
+def test_a_bad_cell_of_a_dump_is_set_aside(spark, workspace):
+    Path(workspace.path("dump.tsv")).write_text("brands\tfat_100g\na\t1\nb\t<0.5\n")
+    assert rows(catalog.read_dump(workspace, "dump.tsv", ("fat_100g",))) == [(0, 1.0)]
+    assert spark.read.parquet(workspace.path("quarantine/dump.tsv")).first().text == "b\t<0.5"
+
+
+def test_files_are_appended_to_another_format_by_name(spark, workspace, frame):
+    frame("name string, id long", [("old", 1)]).write.orc(path := workspace.path("elsewhere"))
+    Path(workspace.path("new.csv")).write_text("id,name\n1,new\n1,new\nx,bad\n")
+    target = ExternalTable(spark, "orc", {"path": path})
+    appended = loading.append_files(workspace, "new.csv", target, "new")
+    assert rows(appended) == [("new", 1), ("new", 1), ("old", 1)]
+    assert spark.read.parquet(workspace.path("quarantine/new")).first().reason == "key"
+
+
+def test_a_plain_file_without_a_key_is_clustered(spark, workspace):
+    lines = ["fat.g,salt", "1,1", "1,1", "2,1", "50,9", "inf,1", "?,2", ",3"]
+    Path(workspace.path("plain.csv")).write_text("\n".join(lines))
+    labelled = clustering.cluster_file(workspace, "plain.csv", "labelled", k=2)
+    assert rows(labelled.drop("id")) == [(0, 1, 1), (0, 1, 1), (0, 2, 1), (1, 50, 9)]
+    assert len(set(rows(labelled.select("id")))) == 4
+    unusable = spark.read.parquet(workspace.path("quarantine/labelled"))
+    assert rows(unusable) == [(None, 3), ("?", 2), ("inf", 1)]
+
+
+def test_a_smaller_catalogue_leaves_no_stale_rows(workspace):
+    header = ",packaging,fat_g,carbohydrates_g,proteins_g,nutrition_score,fp_lat,fp_lon"
+    for n_products in (9, 5):
+        lines = [header, *(f"{key},0,{key},0,0,0,0,0" for key in range(n_products))]
+        Path(workspace.path("catalog.csv")).write_text("\n".join(lines))
+        published = publishing.cluster_and_publish(workspace, "catalog.csv", "groups", k=1)
+        assert rows(published.select("id")) == [(key,) for key in range(n_products)]

@@ -19,6 +19,7 @@ from larder.streaming.kmeans import RunningKMeans
 from larder.streaming.products import PackagingCounts, ProductUpserts
 from larder.streaming.quality import DailyQuality
 from larder.streaming.scoring import WriteScoring
+from larder.streaming.state import SeenIds
 from tests import brute_force
 from tests.awkward_tables import STORED_HEADER
 from tests.support import rows
@@ -125,6 +126,41 @@ def test_running_centres_do_not_depend_on_where_batches_are_cut(
     assert_allclose(rows(steps), brute_force.running_centres(distinct, centres))
 
 
+def test_a_batch_that_comes_after_a_later_one_stops_the_job_or_is_set_aside(
+    spark, workspace, sample_dir
+):
+    start, writes = given_centres(spark, sample_dir), read_table(spark, sample_dir, "product_updates")
+    job = RunningKMeans(workspace, "centres", start)
+    batches = {n: job.prepare(writes.where(f"batch_no = {n}")) for n in (1, 2, 3)}
+    job.load(batches[1], 0)
+    job.load(batches[3], 1)
+    steps = rows(job.read())
+    with pytest.raises(ValueError, match="batch 2 arrived after batch 3"):
+        job.load(batches[2], 2)
+
+    RunningKMeans(workspace, "centres", start, set_aside_late=True).load(batches[2], 2)
+    assert rows(job.read()) == steps
+    late = spark.read.parquet(workspace.path("quarantine/centres/delivery-2"))
+    assert rows(late) == rows(batches[2].distinct())
+
+
+def test_an_old_repeat_reads_only_its_bucket_and_buckets_are_compacted(workspace, frame):
+    seen = SeenIds(workspace, "seen", "id")
+    seen.ids_per_run, seen.max_pieces = 100, 2
+
+    def deliver(number, ids):
+        with seen.unseen(frame("id long", zip(ids)), number) as new:
+            return [key for (key,) in rows(new)]
+
+    assert deliver(0, [1, 1, 150, 250]) == [1, 150, 250]
+    assert deliver(1, [1, 2]) == [2]
+    assert deliver(2, [2, 3]) == deliver(2, [2, 3]) == [3]
+    # Spoil all but the compacted piece of the first bucket; reading any of them would now fail.
+    for file in Path(workspace.path("seen")).glob("delivery-[01]/*/*.parquet"):
+        file.write_text("spoilt")
+    assert deliver(3, [1, 2, 3, 900]) == [900]
+
+
 def test_the_order_in_which_files_arrive_does_not_matter(spark, workspace, deliver, awkward_dir):
     lines = read_table(spark, awkward_dir, "ingest_lines")
     parts = ["file_id > 1", "file_id = 0", "file_id = 1"]
