@@ -51,11 +51,14 @@ def map_stream(
     schema: str,
     rows_per_batch: int = 4096,
 ) -> DataFrame:
-    """Let ``compute`` turn each partition's rows, in their order, into other rows."""
+    """Let ``compute`` turn each partition's rows, in their order, into other rows.
+
+    Lists of numbers or booleans arrive as NumPy arrays, and everything else as Python values.
+    """
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches):
-        parts = (zip(*(column.to_pylist() for column in part.columns)) for part in slices(batches))
+        parts = (zip(*map(_values, part.columns)) for part in slices(batches))
         for rows in batched(compute(row for part in parts for row in part), rows_per_batch):
             yield _batch(list(zip(*rows)), layout)
 
@@ -92,6 +95,12 @@ def with_computed(
     return plain.mapInArrow(task, schema).toDF(*(df.columns[i] for i in kept), *added.names)
 
 
+def _values(column: pa.Array) -> Sequence:
+    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+        return column.to_numpy(zero_copy_only=False)
+    return column.to_pylist()
+
+
 def _batch(columns: list, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(values, kind) for values, kind in zip(columns, layout.types, strict=True)]
     return pa.record_batch(arrays, schema=layout)
