@@ -21,7 +21,8 @@ def sample_rows(sample_dir):
 @pytest.fixture(scope="session")
 def text_dir(spark, sample_dir, sample_rows, tmp_path_factory):
     folder = tmp_path_factory.mktemp("texts")
-    local_frame(spark, sample_rows, DOCS).repartition(3).write.parquet(f"{folder}/documents.parquet")
+    docs = local_frame(spark, sample_rows, DOCS)
+    docs.repartition(3).write.parquet(f"{folder}/documents.parquet")
     for name in ("labels.parquet", "benchmark.parquet"):
         (folder / name).symlink_to(Path(sample_dir, name))
     return str(folder)

@@ -4,19 +4,27 @@ import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from math import inf
 
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 DOCS = "doc_id long, text string"
 
+# Names that operators use for columns of their own, and one with a dot.
+CLASHING = (
+    "row doc_rank text_key fingerprint spans Score kept n_words n_lines n_dropped token_ids tokens "
+    "place path held_out is_trusted item_id copy _0 a.b"
+).split()
+
 Row = tuple[int | None, str | None]
 
 
 def prose(seed: int, n_words: int, n_types: int = 400) -> str:
     """Invented words, of which a few are frequent and most are rare."""
-    vocabulary = ["".join(random.Random(n).choices("abcdefgé", k=2 + n % 6)) for n in range(n_types)]
+    types = ["".join(random.Random(n).choices("abcdefgé", k=2 + n % 6)) for n in range(n_types)]
     odds = [1 / rank for rank in range(1, n_types + 1)]
-    return " ".join(random.Random(seed).choices(vocabulary, odds, k=n_words))
+    return " ".join(random.Random(seed).choices(types, odds, k=n_words))
 
 
 def odd_rows(text: str) -> list[Row]:
@@ -35,6 +43,10 @@ def odd_rows(text: str) -> list[Row]:
     ]
 
 
+def with_clashing_columns(docs):
+    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+
+
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
@@ -101,7 +113,7 @@ def repeated_bytes(rows: list[Row], size: int = 400) -> list[tuple]:
 
 
 def repeated_passages(rows: list[Row], size: int = 50) -> list[tuple]:
-    texts = [(float("inf") if key is None else key, tuple(words(text))) for key, text in rows]
+    texts = [(inf if key is None else key, tuple(words(text))) for key, text in rows]
     first = {w: rank for rank, text in sorted(texts, reverse=True) for w in windows(text, size)}
     result = []
     for (key, _), (rank, text) in zip(rows, texts):
@@ -115,7 +127,7 @@ def repeated_lines(rows: list[Row]) -> list[tuple]:
     def key_of(line):
         return lower(line).strip(" \t\n\v\f\r")
 
-    texts = [(-float("inf") if key is None else key, (text or "").split("\n")) for key, text in rows]
+    texts = [(-inf if key is None else key, (text or "").split("\n")) for key, text in rows]
     holders = defaultdict(list)
     for rank, lines in texts:
         for line in set(map(key_of, lines)):

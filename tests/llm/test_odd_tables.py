@@ -10,12 +10,7 @@ from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.secret_scan import SecretFilter, scan_secrets
 from larder.llm.substring_dedup import remove_repeated_passages
 from larder.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpus import DOCS, prose
-
-CLASHING = (
-    "row doc_rank text_key fingerprint spans Score kept n_words n_lines n_dropped token_ids tokens "
-    "place path held_out is_trusted item_id copy _0 a.b"
-).split()
+from tests.llm.corpus import DOCS, prose, with_clashing_columns
 
 OPERATORS = {
     "simhash": simhash.near_duplicate_groups,
@@ -30,16 +25,11 @@ OPERATORS = {
 }
 
 
-def with_clashing_columns(docs):
-    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
-
-
 @pytest.mark.parametrize("n_rows", [0, 1])
 @pytest.mark.parametrize("name", OPERATORS)
 def test_operator_gives_a_row_per_document(frame, name, n_rows):
     rows = [(1, f"{prose(1, 100)} password=made-up-for-this-test")][:n_rows]
     result = OPERATORS[name](with_clashing_columns(frame(DOCS, rows)))
     assert len({column.lower() for column in result.columns}) == len(result.columns)
-    assert [(row.doc_id, row.asDict().get("a.b", "a.b")) for row in result.collect()] == [
-        (1, "a.b")
-    ] * n_rows
+    found = [(row.doc_id, row.asDict().get("a.b", "a.b")) for row in result.collect()]
+    assert found == [(1, "a.b")] * n_rows

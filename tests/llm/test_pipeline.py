@@ -2,8 +2,7 @@ import pytest
 
 import corpus_pipeline
 from larder.runtime import cut_lineage
-from tests.llm.corpus import DOCS, prose
-from tests.llm.test_odd_tables import CLASHING, with_clashing_columns
+from tests.llm.corpus import CLASHING, DOCS, prose, same_rows, with_clashing_columns
 
 BANNER = "Subscribe to our newsletter today"
 QUESTION = prose(99, 30, 5000)
@@ -25,9 +24,10 @@ ROWS = [
 
 @pytest.fixture
 def folder(frame, tmp_path):
-    reviews = [(key, 1, 0) for key in CLEAN]
-    frame("doc_id long, quality int, toxic int", reviews).write.parquet(f"{tmp_path}/labels.parquet")
-    frame("item_id long, text string", [(1, QUESTION)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    labels = frame("doc_id long, quality int, toxic int", [(key, 1, 0) for key in CLEAN])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    benchmark = frame("item_id long, text string", [(1, QUESTION)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -42,7 +42,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, frame, folder, tok
     assert sizes == [27, 27, 24, 23]
 
     expected = CLEAN | WITH_BANNER | {key: prose(key, 150) for key in (20, 21)}
-    assert sorted(docs.collect()) == [(k, text, len(text), *CLASHING) for k, text in expected.items()]
+    same_rows(docs, [(key, text, len(text), *CLASHING) for key, text in expected.items()])
     tokens = {row.doc_id: row.token_ids for row in tokenize(spark, docs, folder).collect()}
     assert tokens == {key: tokenizer.encode(text).ids for key, text in expected.items()}
 

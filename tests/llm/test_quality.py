@@ -20,4 +20,4 @@ def test_without_trusted_texts_the_plain_rules_decide(frame, like_a_cluster):
     docs = frame(DOCS, [(1, prose(1, 50)), (2, prose(2, 49)), (3, prose(3, 30) * 3)])
     trusted = frame("doc_id long", zip([None, *range(100, 200)]))
     judged = judge_quality(docs, count_ngrams(docs, trusted)).orderBy("doc_id")
-    assert [(row.kept, row.score) for row in judged.collect()] == [(True, 0), (False, 0), (False, 0)]
+    assert judged.select("kept", "score").collect() == [(True, 0), (False, 0), (False, 0)]

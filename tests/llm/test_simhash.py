@@ -12,7 +12,7 @@ from tests.llm.corpus import DOCS, prose, same_rows
 @pytest.mark.parametrize(("max_distance", "max_bucket"), [(2, 4), (3, 1000)])
 def test_crowded_buckets_are_split_without_losing_a_pair(frame, max_distance, max_bucket):
     draw = random.Random(0)
-    flips = (sum(1 << bit for bit in draw.sample(range(63), draw.randint(0, 3))) for _ in range(400))
+    flips = (sum(1 << n for n in draw.sample(range(63), draw.randint(0, 3))) for _ in range(400))
     prints = sorted({-0x123456789ABCDEF ^ flip for flip in flips} | {0, 1, -(2**63)})
     close = [
         (a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance
