@@ -72,7 +72,7 @@ def _fit_level(cloud: PointCloud, above: Sequence[_Level], settings: FitSettings
             lambda group, keys, points: draw_far_rows(keys, points, drawn[group], _N_DRAWS, seed),
             partial(merge_draws, n_draws=_N_DRAWS),
         )
-        drawn = {g: np.unique(np.vstack([drawn[g], rows]), axis=0) for g, (_, rows) in draws.items()}
+        drawn = {g: np.unique(np.vstack([drawn[g], new]), axis=0) for g, (_, new) in draws.items()}
 
     def assign(centres: Mapping[int, np.ndarray]) -> list[Step]:
         totals = per_group(centres, lambda group, _, points: cluster_totals(points, centres[group]))

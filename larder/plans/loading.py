@@ -73,15 +73,17 @@ def checked_source(
     by_record: bool = False,
 ) -> Iterator[DataFrame]:
     """The checked lines of ``source``, cached, after its rejects are quarantined as ``load``."""
-    spark, lines = workspace.spark, source
-    if isinstance(source, str):
+    is_path = isinstance(source, str)
+    if is_path:
         workspace.require_finished(source)
-        by_record = by_record or is_export_with_text(workspace, source, layout)
-        lines = None if by_record else scan_lines(spark, workspace.path(source))
-    verdicts = _check_records(workspace, source, layout) if by_record else check_lines(lines, layout)
-    with steady_splits(spark), cached(verdicts) as checked:
+    if is_path and (by_record or is_export_with_text(workspace, source, layout)):
+        verdicts, needs_numbers = _check_records(workspace, source, layout), False
+    else:
+        lines = scan_lines(workspace.spark, workspace.path(source)) if is_path else source
+        verdicts, needs_numbers = check_lines(lines, layout), lines.columns == FILE_LINES.names
+    with steady_splits(workspace.spark), cached(verdicts) as checked:
         rejected = checked.where(F.col("reason").isNotNull())
-        if not by_record and lines.columns == FILE_LINES.names and not rejected.isEmpty():
+        if needs_numbers and not rejected.isEmpty():
             rejected = with_line_numbers(rejected, lines)
         quarantine_lines(workspace, rejected, load)
         yield checked

@@ -45,7 +45,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def place_lines(text: DataFrame, file: Column | None = None) -> DataFrame:
-    """Turn text rows that carry their file split into lines, ordered by ``file`` or else by path."""
+    """Turn text rows that carry their file split into lines, ordered by ``file`` or by path."""
     line_id = F.struct(
         (F.col("file_path") if file is None else file).alias("file"),
         F.col("split_start").alias("split"),
@@ -60,7 +60,7 @@ def place_lines(text: DataFrame, file: Column | None = None) -> DataFrame:
 
 
 def with_line_numbers(some: DataFrame, lines: DataFrame) -> DataFrame:
-    """``some`` of the ``lines``, with the path and the ``line_no``, from 1, as their ``line_id``."""
+    """``some`` of the ``lines``, with path and ``line_no``, from 1, as their ``line_id``."""
     split, place = F.col("line_id.split"), F.col("line_id.place")
     sizes = lines.groupBy("file_id", split.alias("split")).agg(
         F.max(place).alias("last_place"), F.count("*").alias("n_lines")

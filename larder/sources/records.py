@@ -66,7 +66,7 @@ def scan_records(spark: SparkSession, path: str, sep: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    """Each line, and whether it ends inside quotes if it starts outside, and if it starts inside."""
+    """Each line, and whether it ends inside quotes if it starts outside and if it starts inside."""
     separator = re.escape(sep)
     quoted, bare = '"(?:[^"]++|"")*+', f"[^{separator}]*+"
     ends_inside = rf'\A(?:(?:{quoted}"|(?!")){bare}{separator})*+{quoted}\z'
@@ -154,7 +154,7 @@ def _join_lines(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _states_after(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
-    """Whether each line ends inside quotes: the parity of the turns since the state was last set."""
+    """Whether each line ends inside quotes: the parity of the turns since the state was set."""
     turns, stays = (np.asarray(lines[name]) for name in ("from_outside", "from_inside"))
     n_turns = turns.cumsum() + starts_inside
     before_setting = np.maximum.accumulate(np.where(turns == stays, n_turns - turns, 0))

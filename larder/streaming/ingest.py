@@ -50,7 +50,7 @@ class LineIngest(StreamJob):
             )
 
     def read(self) -> DataFrame:
-        """The ledger: each file's accepted and rejected lines, and the keys in which it prevails."""
+        """The ledger: each file's accepted and rejected lines, and the keys where it prevails."""
         current = self._origins.read().groupBy("file_id").agg(F.count("*").alias("n_current"))
         return self._ledger.read().join(current, "file_id", "left").na.fill({"n_current": 0})
 

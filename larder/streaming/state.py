@@ -66,9 +66,10 @@ class SeenIds:
         rows = delivery.dropDuplicates([self._key]).join(earlier, self._key, "left_anti")
         with cached(rows):
             full = [number for number in touched if len(pieces.get(number, ())) >= self.max_pieces]
-            ids = rows.select(self._key).union(self._read(pieces, full)).withColumn("bucket", bucket)
+            ids = rows.select(self._key).union(self._read(pieces, full))
+            dealt = ids.withColumn("bucket", bucket).hint("rebalance", "bucket")
             folder = self._delivery(delivery_no)
-            replacing_writer(ids.hint("rebalance", "bucket"), folder, "bucket").save(format="parquet")
+            replacing_writer(dealt, folder, partition_by="bucket").save(format="parquet")
             for name in folder.names("bucket=*"):
                 number = int(name.partition("=")[2])
                 pieces[number] = [*([] if number in full else pieces.get(number, [])), delivery_no]
@@ -85,7 +86,9 @@ class SeenIds:
     def _read(self, pieces: dict[int, list[int]], buckets: Iterable[int]) -> DataFrame:
         spark, schema = self._folder.spark, f"{self._key} long"
         paths = [f"{self._delivery(n).path}/bucket={b}" for b in buckets for n in pieces.get(b, ())]
-        return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
+        if not paths:
+            return local_frame(spark, [], schema)
+        return spark.read.schema(schema).parquet(*paths)
 
     def _delivery(self, delivery_no: int) -> Location:
         return self._folder / f"delivery-{delivery_no}"

@@ -129,7 +129,8 @@ def test_running_centres_do_not_depend_on_where_batches_are_cut(
 def test_a_batch_that_comes_after_a_later_one_stops_the_job_or_is_set_aside(
     spark, workspace, sample_dir
 ):
-    start, writes = given_centres(spark, sample_dir), read_table(spark, sample_dir, "product_updates")
+    start = given_centres(spark, sample_dir)
+    writes = read_table(spark, sample_dir, "product_updates")
     job = RunningKMeans(workspace, "centres", start)
     batches = {n: job.prepare(writes.where(f"batch_no = {n}")) for n in (1, 2, 3)}
     job.load(batches[1], 0)
