@@ -37,6 +37,9 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
+# A long text is split a stretch at a time. A space after a visible character always starts a piece.
+_STRETCH = re.compile(r"(?s).{65536}.*?[!-~](?= )|.+")
+
 # The planes after the fourth hold no letters, numbers or white space.
 _LAST_CLASSED = 0x3FFFF
 
@@ -139,13 +142,14 @@ class Codec:
             encode_piece = _Backtracker(self._vocabulary).encode
             self._pieces = _Memo(encode_piece, lambda piece: len(piece) <= _REMEMBERED_CHARS)
         pattern = self._patterns[bool(_BEYOND_BASIC_PLANE.search(text))]
-        packed = []
+        packed = bytearray()
         for place, part in enumerate(self._special.split(text)):
             if place % 2:
-                packed.append(np.int32(self._special_ids[part]).tobytes())
-            else:
-                packed.extend(map(self._pieces.__getitem__, re.findall(pattern, part)))
-        return np.frombuffer(b"".join(packed), np.int32)
+                packed += np.int32(self._special_ids[part]).tobytes()
+                continue
+            for stretch in _STRETCH.findall(part):
+                packed += b"".join(map(self._pieces.__getitem__, re.findall(pattern, stretch)))
+        return np.frombuffer(packed, np.int32)
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         unknown = len(self._spellings) - 1
@@ -187,9 +191,13 @@ class _Backtracker:
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
         backwards = piece.encode()[::-1].decode("latin-1")
         # Positions count down to the piece's end. The first match of each is its longest.
-        longest = dict(reversed(list(self._automaton.iter(backwards))))
+        longest, at = [], -1
+        for position, token in self._automaton.iter(backwards):
+            if position > at:
+                longest.append(token)
+                at = position
+
         tokens, dead_ends = array("i"), set()
-        at = len(backwards) - 1
         token = longest[at]
         while True:
             after = at - lengths[token]
