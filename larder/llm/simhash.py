@@ -18,8 +18,7 @@ from larder.llm import documents
 from larder.llm.batches import utf8, with_computed
 from larder.llm.components import connected_components
 from larder.llm.documents import ROW_KEY
-from larder.operators.lookup import broadcast_if_small
-from larder.runtime import cut_lineage, local_frame, working_tables
+from larder.runtime import cut_lineage, working_tables
 
 _SEED = 42
 
@@ -91,11 +90,9 @@ def close_pairs(
     members, masks = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("parent")), [0]
     small = []
     while masks:
-        splits = [(parent, mask) for parent in masks for mask in _finer_masks(parent, max_distance)]
-        tables = local_frame(fingerprints.sparkSession, splits, "parent long, mask long")
-        entries = members.join(broadcast_if_small(tables), "parent").select(
-            "fingerprint", "mask", F.expr("fingerprint & mask").alias("key")
-        )
+        splits = (f"{mask}L, array({_finer_masks(mask, max_distance)})" for mask in masks)
+        tables = members.withColumn("mask", F.expr(f"explode(map({', '.join(splits)})[parent])"))
+        entries = tables.selectExpr("fingerprint", "mask", "fingerprint & mask AS key")
         if len(masks) > 1:
             entries = store(entries.distinct())
         sizes = store(entries.groupBy("mask", "key").count().where("count > 1"))
@@ -110,13 +107,13 @@ def close_pairs(
     return met.where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b").distinct()
 
 
-def _finer_masks(mask: int, max_distance: int) -> list[int]:
-    """``mask`` with the blocks of its free bits added, all but ``max_distance`` in every way."""
+def _finer_masks(mask: int, max_distance: int) -> str:
+    """SQL for ``mask`` plus all but ``max_distance`` blocks of its free bits, in every way."""
     free = [1 << place for place in range(64) if not mask >> place & 1]
     n_blocks = min(max_distance + _KEY_BLOCKS, len(free))
     blocks = [sum(free[start::n_blocks]) for start in range(n_blocks)]
     left_free = np.array([sum(some) for some in combinations(blocks, max_distance)], np.uint64)
-    return (~left_free).view(np.int64).tolist()
+    return ", ".join(f"{finer}L" for finer in (~left_free).view(np.int64))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
