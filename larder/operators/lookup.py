@@ -1,8 +1,9 @@
-"""A many-to-one join that holds up when the table is large and the keys are skewed."""
+"""Joins that hold up when a table is large or its keys are skewed, with bounded broadcasts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.sql_text import quoted
 from larder.runtime import cut_lineage
 
 # The session setting that bounds what is broadcast, in bytes, and its default.
@@ -10,7 +11,7 @@ BUDGET_SETTING = "spark.larder.broadcastBytes"
 DEFAULT_BUDGET = 64 * 1024 * 1024
 
 # What a row costs in a broadcast hash table beyond its content.
-ROW_OVERHEAD = 64
+_ROW_OVERHEAD = 64
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -29,6 +30,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
+def bloom_join(spark: SparkSession, rows: str, how: str, others: str, key: str) -> str:
+    """SQL for the ``rows`` whose key may be among ``others`` (``SEMI``) or is not (``ANTI``).
+
+    The other keys make a Bloom filter, with a row per 64-bit word that is in use. It has at most as
+    many words as the budget allows, so it is always broadcast and ``rows`` are never shuffled. With
+    the default budget, five million keys let about one in fifty other rows pass as well.
+    """
+    word = f"pmod(xxhash64({quoted(key)}), {max(broadcast_budget(spark) // _ROW_OVERHEAD, 1)})"
+    mask = " | ".join(f"shiftleft(1L, hash({quoted(key)}) >> {skip})" for skip in (0, 6, 12))
+    bloom = f"SELECT {word} AS _word, bit_or({mask}) AS _bits FROM ({others}) GROUP BY _word"
+    return (
+        f"SELECT /*+ BROADCAST(bloom) */ * FROM ({rows}) LEFT {how} JOIN ({bloom}) bloom"
+        f" ON _word = {word} AND (~_bits & ({mask})) = 0"
+    )
+
+
 class Lookup:
     """A table with one row per ``key``, measured once and then joined to any number of frames.
 
@@ -77,4 +94,4 @@ class Lookup:
 
 def _row_bytes(df: DataFrame) -> Column:
     """A generous measure of a row's size in memory, for columns of any type."""
-    return F.octet_length(F.to_json(F.struct(*df.columns))).cast("bigint") + ROW_OVERHEAD
+    return F.octet_length(F.to_json(F.struct(*df.columns))).cast("bigint") + _ROW_OVERHEAD

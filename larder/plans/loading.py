@@ -1,7 +1,7 @@
 """Getting rows into keyed tables, and out again."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from larder.operators.csv_lines import validate_lines
 from larder.operators.numbering import add_surrogate_id
 from larder.operators.ranking import latest_per_key
-from larder.runtime import cached
+from larder.runtime import cached, cut_lineage, working_tables
 from larder.schemas import DOUBLE, FLOAT, HEADER_ALIASES, INT, RAW_TABLE
 from larder.sources.delimited import check_records, read_header, write_csv
 from larder.sources.external import ExternalTable
@@ -73,20 +73,24 @@ def checked_source(
     by_record: bool = False,
 ) -> Iterator[DataFrame]:
     """The checked lines of ``source``, cached, after its rejects are quarantined as ``load``."""
-    is_path = isinstance(source, str)
+    spark, is_path = workspace.spark, isinstance(source, str)
     if is_path:
         workspace.require_finished(source)
-    if is_path and (by_record or is_export_with_text(workspace, source, layout)):
-        verdicts, needs_numbers = _check_records(workspace, source, layout), False
-    else:
-        lines = scan_lines(workspace.spark, workspace.path(source)) if is_path else source
-        verdicts, needs_numbers = check_lines(lines, layout), lines.columns == FILE_LINES.names
-    with steady_splits(workspace.spark), cached(verdicts) as checked:
-        rejected = checked.where(F.col("reason").isNotNull())
-        if needs_numbers and not rejected.isEmpty():
-            rejected = with_line_numbers(rejected, lines)
-        quarantine_lines(workspace, rejected, load)
-        yield checked
+    with steady_splits(spark), working_tables(spark) as store:
+        if is_path and (by_record or is_export_with_text(workspace, source, layout)):
+            checked, is_placed = _check_records(workspace, source, layout), False
+        else:
+            lines = scan_lines(spark, workspace.path(source)) if is_path else source
+            checked = check_lines(lines, layout, store)
+            is_placed = lines.columns == FILE_LINES.names
+        with cached(checked):
+            rejected = checked.where(F.col("reason").isNotNull())
+            if is_placed:
+                # Counting lines takes a pass, which a load without rejects is spared.
+                counted = lines if rejected.count() else lines.limit(0)
+                rejected = with_line_numbers(rejected, counted)
+            quarantine_lines(workspace, rejected, load)
+            yield checked
 
 
 def is_export_with_text(workspace: Workspace, source: str, layout: TableLayout) -> bool:
@@ -95,9 +99,11 @@ def is_export_with_text(workspace: Workspace, source: str, layout: TableLayout)
     return has_text and bool(workspace.location(source).names("part-*.csv"))
 
 
-def check_lines(lines: DataFrame, layout: TableLayout) -> DataFrame:
+def check_lines(
+    lines: DataFrame, layout: TableLayout, store: Callable[[DataFrame], DataFrame] = cut_lineage
+) -> DataFrame:
     """The data lines of a table of lines, each with its typed ``record`` or ``reason`` to fail."""
-    checked = validate_lines(lines, layout.schema, layout.key, HEADER_ALIASES)
+    checked = validate_lines(lines, layout.schema, layout.key, HEADER_ALIASES, store)
     # The text of accepted lines is not needed again, and would double what a load caches.
     return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 

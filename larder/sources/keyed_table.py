@@ -5,7 +5,7 @@ is large. So a keyed table is two ordinary catalog objects: the Parquet table ``
 which gains one partition per upsert, and the view ``<name>``, which shows each key's current row.
 An upsert costs what its own rows cost, and the partitions are merged into one once they have
 grown enough to pay for the rewrite. Until then a read scans the last merged partition and shuffles
-only the rows of changed keys, provided that these keys fit the broadcast budget.
+only the rows that a Bloom filter of the changed keys lets through.
 
 A partition enters the view only after it is wholly written, so a failed upsert changes nothing.
 There must be one writer at a time.
@@ -16,13 +16,13 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.sql_text import quoted, string_literal
 from larder.operators.columns import conform
-from larder.operators.lookup import ROW_OVERHEAD, broadcast_budget, broadcast_if_small
+from larder.operators.lookup import bloom_join
 from larder.operators.ranking import latest_per_key
 from larder.sources.storage import Location, replacing_writer
 
@@ -32,7 +32,6 @@ MERGE_AFTER = 8
 MAX_UNMERGED = 256
 
 _LAYOUT_FILE = "_layout.json"
-_KEY_BYTES_FILE = "_key_bytes.json"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
@@ -89,23 +88,11 @@ class KeyedTable:
         """The current rows. Later upserts do not change the returned DataFrame."""
         return self.spark.sql(self._current_rows(self._readable_folders()))
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``, which is measured and so should be cached.
-
-        If these keys fit the broadcast budget, no other row of the table is shuffled.
-        """
-        key = self.layout.key
-        first, last = _write_range(self._readable_folders())
-        writes = self.spark.table(f"{self.name}_writes")
-        stored = writes.where(F.col("_write_no").between(first, last))
-        own = stored.join(broadcast_if_small(wanted.select(key)), key, "left_semi")
-        newest_first = Window.partitionBy(key).orderBy(*map(F.desc, self._precedence()))
-        current = own.withColumn("_age", F.row_number().over(newest_first))
-        return current.where("_age = 1 AND NOT _removed").select(*self._columns())
-
-    def has_few_changes(self) -> bool:
-        """Whether a read gets by without shuffling the snapshot."""
-        return self._can_broadcast_keys(self._live_folders()[1:])
+    def read_for_join(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted`` and of few others; only these are shuffled."""
+        writes = self._writes(self._readable_folders())
+        likely = bloom_join(self.spark, writes, "SEMI", "TABLE {wanted}", self.layout.key)
+        return wanted.sparkSession.sql(self._newest(likely), wanted=wanted.select(self.layout.key))
 
     def is_merged(self) -> bool:
         """Whether the rows lie in one snapshot, so that reading them needs no shuffle."""
@@ -209,18 +196,9 @@ class KeyedTable:
         checked = rows.withColumns({key: present_key, "_removed": removed})
         stored = conform(checked, StructType([*self.layout.schema]).add("_removed", "boolean"))
         folder = f"{write_no:09d}-{kind}"
-        written = Observation()
-        key_bytes = F.octet_length(F.col(quoted(key)).cast("string")) + ROW_OVERHEAD
-        measured = stored.observe(written, F.zeroifnull(F.sum(key_bytes)).alias("key_bytes"))
-        replacing_writer(measured, self._location / folder).save(format="parquet")
-        (self._location / folder / _KEY_BYTES_FILE).write_json(written.get["key_bytes"])
+        replacing_writer(stored, self._location / folder).save(format="parquet")
         return folder
 
-    def _can_broadcast_keys(self, folders: Sequence[str]) -> bool:
-        """Whether the keys of these folders were measured, and fit the budget together."""
-        sizes = [(self._location / folder / _KEY_BYTES_FILE).find_json() for folder in folders]
-        return None not in sizes and sum(sizes) <= broadcast_budget(self.spark)
-
     def _publish(self, live: Sequence[str]) -> None:
         """Point the view at the given folders. Replacing a view is atomic."""
         if live:
@@ -235,39 +213,26 @@ class KeyedTable:
 
     def _current_rows(self, live: Sequence[str]) -> str:
         """SQL for each key's prevailing row among the given folders."""
-        first, last = _write_range(live)
-        key, writes = quoted(self.layout.key), f"SELECT * FROM {self.name}_writes WHERE _write_no"
-        snapshot, changes = f"{writes} = {first}", f"{writes} BETWEEN {first + 1} AND {last}"
-        columns = ", ".join(self._columns())
-
-        def newest(rows: str) -> str:
-            # A write holds a key once at most, so no key has more rows than there are writes.
-            order = ", ".join(f"{name} DESC" for name in self._precedence())
-            age = f"row_number() OVER (PARTITION BY {key} ORDER BY {order})"
-            aged = f"SELECT *, {age} AS _age FROM ({rows})"
-            return f"SELECT {columns} FROM ({aged}) WHERE _age = 1 AND NOT _removed"
-
-        def snapshot_rows(join: str) -> str:
-            joined = f"({snapshot}) LEFT {join} JOIN ({changes}) changes USING ({key})"
-            return f"SELECT /*+ BROADCAST(changes) */ {columns}, _removed, _write_no FROM {joined}"
-
+        columns = ", ".join(map(quoted, self.layout.schema.names))
         if len(live) <= 1:
-            return f"SELECT {columns} FROM ({writes} BETWEEN {first} AND {last})"
-        if not self._can_broadcast_keys(live[1:]):
-            return newest(f"{writes} BETWEEN {first} AND {last}")
-        # Only by its version can a row of the snapshot beat a change.
-        rivals = f"{changes} UNION ALL {snapshot_rows('SEMI')}" if self.layout.version else changes
-        return f"SELECT {columns} FROM ({snapshot_rows('ANTI')}) UNION ALL {newest(rivals)}"
-
-    def _columns(self) -> list[str]:
-        return list(map(quoted, self.layout.schema.names))
-
-    def _precedence(self) -> list[str]:
-        return [*map(quoted, self.layout.version), "_write_no"]
-
-
-def _write_range(live: Sequence[str]) -> tuple[int, int]:
-    return (_write_no(live[0]), _write_no(live[-1])) if live else (0, -1)
+            return f"SELECT {columns} FROM ({self._writes(live)})"
+        snapshot, changes = self._writes(live[:1]), self._writes(live[1:])
+        untouched = bloom_join(self.spark, snapshot, "ANTI", changes, self.layout.key)
+        touched = bloom_join(self.spark, snapshot, "SEMI", changes, self.layout.key)
+        resolved = self._newest(f"{changes} UNION ALL {touched}")
+        return f"SELECT {columns} FROM ({untouched}) UNION ALL {resolved}"
+
+    def _writes(self, folders: Sequence[str]) -> str:
+        first, last = (_write_no(folders[0]), _write_no(folders[-1])) if folders else (0, -1)
+        return f"SELECT * FROM {self.name}_writes WHERE _write_no BETWEEN {first} AND {last}"
+
+    def _newest(self, rows: str) -> str:
+        # A write holds a key once at most, so no key has more rows than there are writes.
+        order = ", ".join(f"{quoted(c)} DESC" for c in (*self.layout.version, "_write_no"))
+        age = f"row_number() OVER (PARTITION BY {quoted(self.layout.key)} ORDER BY {order})"
+        columns = ", ".join(map(quoted, self.layout.schema.names))
+        aged = f"SELECT *, {age} AS _age FROM ({rows})"
+        return f"SELECT {columns} FROM ({aged}) WHERE _age = 1 AND NOT _removed"
 
 
 def _write_no(folder: str) -> int:

@@ -57,7 +57,7 @@ class LineIngest(StreamJob):
     def _prevailing(self, rows: DataFrame) -> DataFrame:
         """Each key's highest line, unless an earlier delivery brought a higher one."""
         key = self.table.layout.key
-        held = self._origins.read_keys(rows).select(key, F.col("line_id").alias("held"))
+        held = self._origins.read_for_join(rows).select(key, F.col("line_id").alias("held"))
         highest = latest_per_key(rows, [key], ["line_id"])
         return highest.join(held, key, "left").where("held IS NULL OR line_id > held")
 

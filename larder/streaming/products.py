@@ -80,7 +80,7 @@ class PackagingCounts(StreamJob):
 
     def _moves(self, winners: DataFrame) -> DataFrame:
         """The writes that beat their product's stored row, with the packaging that it ``had``."""
-        touched = self._products.read_keys(winners)
+        touched = self._products.read_for_join(winners)
         version = F.struct(*WRITE_VERSION)
         held = touched.select("id", F.col(PACKAGING).alias("had"), version.alias("held"))
         is_newer = F.col("held").isNull() | (version > F.col("held"))

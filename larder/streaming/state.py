@@ -115,7 +115,7 @@ class RunningTotals:
         held = F.struct(*self._sums, "delivery_no").alias("held")
         sums = {name: F.col(name) + F.zeroifnull(F.col("held")[name]) for name in self._sums}
         with cached(changes):
-            stored = self._table.read_keys(changes).select(self._key, held)
+            stored = self._table.read_for_join(changes).select(self._key, held)
             self._table.upsert_distinct(
                 changes.join(stored, self._key, "left")
                 .where(~F.col("held.delivery_no").eqNullSafe(delivery_no))

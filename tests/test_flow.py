@@ -106,10 +106,12 @@ def test_a_load_refuses_an_unfinished_stage(workspace):
         ingest(workspace, "labelled", "results", RESULT_TABLE)
 
 
-def test_a_load_copies_only_the_headers_to_scratch_space(spark, flow, tmp_path, monkeypatch):
+def test_a_load_stores_only_its_headers_and_removes_them_again(flow, tmp_path, monkeypatch):
+    store, seen = runtime._stored, []
     monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    monkeypatch.setattr(runtime, "_stored", lambda df, to: seen.append(df.count()) or store(df, to))
     assert ingest(flow.workspace, "delivery.csv", "raw").count() == 10
-    assert spark.read.parquet(str(tmp_path / "scratch/*")).count() == 1
+    assert seen == [1] and not list(tmp_path.glob("scratch/*"))
 
 
 def test_a_failed_mart_is_tried_again(flow, monkeypatch):

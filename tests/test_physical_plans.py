@@ -67,7 +67,7 @@ def test_writes_to_a_hot_key_are_reduced_before_the_shuffle(plan_of):
 def test_a_table_read_in_many_passes_is_not_shuffled_in_each(spark, workspace, plan_of):
     table = workspace.ensure_table("keys", TableLayout(spark.range(0).schema))
     for _ in range(2):
-        table.upsert(spark.range(500))
+        table.upsert(spark.range(5))
     assert "Exchange" in plan_of(lambda *_: workspace.scan_table("keys"))
     assert "Exchange" not in plan_of(lambda *_: workspace.scan_table("keys", many_passes=True))
     table.merge_writes()
@@ -83,7 +83,8 @@ def test_a_small_upsert_does_not_make_reads_shuffle_the_table(
     table.replace(stored)
     table.upsert(spark.range(4996, 5002).selectExpr("id", "int(id % 2 * 2) AS value"))
     for current in (table.read(), spark.table(table.name)):
-        assert shuffled_rows(current) <= 10
+        # Six changes, their filter words, the four rows that they meet, and a few by chance.
+        assert shuffled_rows(current) <= 20
         assert sum(row.value for row in current.collect()) == 4996 + 6 + 2 * len(version)
 
 
