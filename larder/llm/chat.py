@@ -92,6 +92,7 @@ class ChatFormat:
     base_vocabulary: Vocabulary
     base_template: ChatTemplate | None = None
     loss_roles: Collection[str] = ("assistant",)
+    learn_to_stop: bool = False
     section_turns: int = 4096
     part_chars: int = 1 << 19
 
@@ -109,22 +110,26 @@ class ChatFormat:
         """``conv_id``, ``section``, ``part``, ``formatted``, ``token_ids`` and ``loss_mask``.
 
         ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The
-        mask is true for the tokens of the texts of ``loss_roles``, and for no marker. Null roles
-        and texts are empty, rows without a ``conv_id`` make one conversation, and repeated rows
-        are turns of their own. Rows are ordered by turn, nulls last, and ties by role and text.
+        mask is true for the tokens of the texts of ``loss_roles``, and with ``learn_to_stop`` for
+        their end markers too.
+
+        Null roles and texts are empty, rows without a ``conv_id`` make one conversation, and
+        repeated rows are turns of their own. Rows are ordered by turn, nulls last, and ties by role
+        and text.
         """
         vocabulary, template = self.vocabulary, self.template
         codec = shared_codec(turns.sparkSession, vocabulary)
         spellings = [*vocabulary.tokens, *map(str.encode, vocabulary.special_tokens)]
         token_bytes = np.array(list(map(len, spellings)), np.uint16)
         loss_roles, part_chars = frozenset(self.loss_roles), self.part_chars
+        beyond_text = [0, len(template.end_marker.encode()) if self.learn_to_stop else 0]
 
         def compute(rows):
             for place, section in groupby(rows, itemgetter(0, 1)):
                 for number, part in enumerate(_parts((row[2:] for row in section), part_chars)):
                     formatted, spans = template.render(part)
                     ids = codec().encode(formatted)
-                    learned = spans[[role in loss_roles for role, _ in part]]
+                    learned = spans[[role in loss_roles for role, _ in part]] + beyond_text
                     yield *place, number, formatted, ids, _mask(token_bytes[ids], learned)
 
         turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))

@@ -35,7 +35,10 @@ def test_the_mask_covers_exactly_the_tokens_of_the_answers(frame, vocabulary, to
     turns = frame(TURNS, [(1, number, *turn) for number, turn in enumerate(said)][::-1])
     [row] = ChatFormat(vocabulary).format(turns).collect()
     assert TEMPLATE.parse(row.formatted) == said
-    assert list(compress(row.token_ids, row.loss_mask)) == tokenizer.encode(" Olé 😀\n").ids
+    answer = tokenizer.encode(" Olé 😀\n").ids
+    assert list(compress(row.token_ids, row.loss_mask)) == answer
+    [row] = ChatFormat(vocabulary, learn_to_stop=True).format(turns).collect()
+    assert list(compress(row.token_ids, row.loss_mask)) == [*answer, row.token_ids[-1]]
 
 
 @pytest.mark.parametrize("cuts", [{}, {"section_turns": 3, "part_chars": 30}])
