@@ -6,7 +6,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from larder.functions.sql_text import quoted
 from larder.learning.centres import Centres
@@ -33,7 +33,9 @@ def cluster_table(
     usable = usable_rows(rows, features)
     if key not in rows.columns:
         usable = add_surrogate_id(usable, key)
-    model = fit_kmeans(usable, features, k, with_std=with_std, key=key)
+    is_number = isinstance(usable.schema[key].dataType, IntegralType)
+    numbered = usable if is_number else usable.withColumn(key, F.xxhash64(quoted(key)))
+    model = fit_kmeans(numbered, features, k, with_std=with_std, key=key)
     return model.label(usable).drop("squared_distance")
 
 

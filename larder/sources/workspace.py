@@ -66,9 +66,9 @@ class Workspace:
         return cut_lineage(table.read()) if many_passes and not table.is_merged() else table.read()
 
     def require_finished(self, name: str) -> None:
-        """Raise unless ``name`` is a file, a folder of plain files, or a finished Spark output."""
+        """Raise unless ``name`` is a file, a glob, a plain folder or a finished Spark output."""
         source = self.location(name)
-        if source.is_file() or source.is_complete():
+        if re.search(r"[*?[{]", name) or source.is_file() or source.is_complete():
             return
         if not source.names("[!_.]*") or source.names("{part-*,_temporary}"):
             raise FileNotFoundError(f"{self.path(name)} is absent or unfinished")

@@ -201,7 +201,7 @@ def test_files_are_appended_to_another_format_by_name(spark, workspace, frame):
     frame("name string, id long", [("old", 1)]).write.orc(path := workspace.path("elsewhere"))
     Path(workspace.path("new.csv")).write_text("id,name\n1,new\n1,new\nx,bad\n")
     target = ExternalTable(spark, "orc", {"path": path})
-    appended = loading.append_files(workspace, "new.csv", target, "new")
+    appended = loading.append_files(workspace, "*.csv", target, "new")
     assert rows(appended) == [("new", 1), ("new", 1), ("old", 1)]
     assert spark.read.parquet(workspace.path("quarantine/new")).first().reason == "key"
 
@@ -216,6 +216,14 @@ def test_a_plain_file_without_a_key_is_clustered(spark, workspace):
     assert rows(unusable) == [(None, 3), ("?", 2), ("inf", 1)]
 
 
+def test_rows_are_clustered_under_a_key_of_any_type_or_without_one(frame):
+    products = frame("code string, fat double", [("a", 1), (None, 2), ("c", 50)])
+    labelled = clustering.cluster_table(products, ["fat"], k=2, key="code")
+    assert rows(labelled) == [(None, 2, 0), ("a", 1, 0), ("c", 50, 1)]
+    generated = clustering.cluster_table(products, ["fat"], k=2)
+    assert rows(generated.drop("id")) == rows(labelled)
+
+
 def test_a_smaller_catalogue_leaves_no_stale_rows(workspace):
     header = ",packaging,fat_g,carbohydrates_g,proteins_g,nutrition_score,fp_lat,fp_lon"
     for n_products in (9, 5):
