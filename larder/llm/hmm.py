@@ -1,17 +1,26 @@
 """The recursions of a hidden Markov model, run on many sequences side by side.
 
-Sequences are given as one array of symbols and the length of each. Counts are one table with a
-column per state: a row of first states, a row per previous state, and a row per symbol.
+A long sequence is cut into pieces, which then run side by side as well. That loses nothing: a piece
+acts on the state probabilities as one matrix, and the products of these matrices give each piece
+the exact probabilities at both its ends.
+
+Counts are one table with a column per state: a row of first states, a row per previous state, and a
+row per symbol.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 
 # Added to every count, so that no sequence is impossible.
 _PSEUDO_COUNT = 0.1
 
+# These two bound a task's memory, and have no effect on results.
+_PIECE_SYMBOLS = 2048
+_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -30,40 +39,52 @@ class HiddenMarkovModel:
             emission / emission.sum(axis=0),
         )
 
-    def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log_likelihoods(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
         """Each sequence's log10 probability, summed over all paths of states."""
-        order, _, steps = _time_steps(symbols, lengths)
-        totals = np.zeros(len(lengths))
-        for _, scale in self._forward(steps):
-            totals[: len(scale)] += np.log10(scale[:, 0])
-        return totals[order.argsort()]
-
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The expectation step of Baum-Welch, for at least one sequence."""
-        _, by_time, steps = _time_steps(symbols, lengths)
-        steps = list(steps)
-        states = np.empty((len(symbols), len(self.start)))
-        beliefs, scales = np.split(states, np.cumsum([len(step) for step in steps])[:-1]), []
-        for belief, (forward, scale) in zip(beliefs, self._forward(steps)):
-            belief[:] = forward
-            scales.append(scale)
-
-        moves = np.zeros_like(self.transition)
-        ahead = np.empty((0, len(self.start)))
-        for step, belief, scale in zip(steps[::-1], beliefs[::-1], scales[::-1]):
-            backward = np.ones_like(belief)
-            backward[: len(ahead)] = ahead @ self.transition.T
-            moves += belief[: len(ahead)].T @ ahead
-            belief *= backward
-            ahead = backward * self.emission.take(step, axis=0)
-            ahead /= scale
-
-        emitted = [np.bincount(by_time, state, len(self.emission)) for state in states.T]
-        return np.vstack([beliefs[0].sum(axis=0), moves * self.transition, np.transpose(emitted)])
-
-    def _forward(self, steps: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        pieces, owners = _cut(sequences)
+        priors, _ = self._ends(pieces, owners)
+        totals = np.zeros(len(sequences))
+        for chosen, steps in _side_by_side(pieces):
+            sums = np.zeros(len(chosen))
+            for _, scale in self._forward(steps, priors[chosen]):
+                sums[: len(scale)] += np.log10(scale[:, 0])
+            np.add.at(totals, owners[chosen], sums)
+        return totals
+
+    def expected_counts(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
+        """The expectation step of Baum-Welch."""
+        pieces, owners = _cut(sequences)
+        priors, sequels = self._ends(pieces, owners)
+        is_first, goes_on = np.diff(owners, prepend=-1) != 0, np.diff(owners, append=-1) == 0
+        firsts, moves, emitted = map(np.zeros_like, (self.start, self.transition, self.emission))
+
+        for chosen, steps in _side_by_side(pieces):
+            beliefs, scales = zip(*self._forward(steps, priors[chosen]))
+            lasts = np.array([beliefs[len(pieces[i]) - 1][row] for row, i in enumerate(chosen)])
+            ahead = sequels[chosen]
+            ahead /= (lasts @ self.transition * ahead).sum(axis=1, keepdims=True)
+            moves += lasts[goes_on[chosen]].T @ ahead[goes_on[chosen]]
+
+            n_running = 0
+            for step, belief, scale in zip(steps[::-1], beliefs[::-1], scales[::-1]):
+                moves += belief[:n_running].T @ ahead[:n_running]
+                n_running = len(step)
+                backward = ahead[:n_running] @ self.transition.T
+                belief *= backward
+                backward *= self.emission.take(step, axis=0)
+                np.divide(backward, scale, out=ahead[:n_running])
+
+            firsts += beliefs[0][is_first[chosen]].sum(axis=0)
+            symbols = np.concatenate(steps)
+            for state, shares in enumerate(np.concatenate(beliefs).T):
+                emitted[:, state] += np.bincount(symbols, shares, len(emitted))
+        return np.vstack([firsts, moves * self.transition, emitted])
+
+    def _forward(
+        self, steps: Sequence[np.ndarray], prior: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per step, the state probabilities given the symbols so far, and the divisor used."""
-        prior, ones = self.start[None, :], np.ones((len(self.start), 1))
+        ones = np.ones((len(self.start), 1))
         for step in steps:
             belief = self.emission.take(step, axis=0)
             belief *= prior[: len(step)]
@@ -72,40 +93,74 @@ class HiddenMarkovModel:
             yield belief, scale
             prior = belief @ self.transition
 
-
-def starting_counts(
-    symbols: np.ndarray, lengths: np.ndarray, n_states: int, n_symbols: int
-) -> np.ndarray:
+    def _ends(self, pieces: list[np.ndarray], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per piece, the odds of each first state, and those of the rest from each next state."""
+        priors = np.tile(self.start, (len(pieces), 1))
+        sequels = np.ones_like(priors)
+        followed = np.flatnonzero(np.diff(owners) == 0)
+        linked = np.union1d(followed, followed + 1)
+        effects = dict(zip(linked, self._effects([pieces[i] for i in linked])))
+        for piece in followed:
+            odds = priors[piece] @ effects[piece]
+            priors[piece + 1] = odds / odds.sum()
+        for piece in followed[::-1]:
+            odds = effects[piece + 1] @ sequels[piece + 1]
+            sequels[piece] = odds / odds.sum()
+        return priors, sequels
+
+    def _effects(self, pieces: list[np.ndarray]) -> np.ndarray:
+        """Up to a factor, the matrix by which each piece takes its first state to the one after."""
+        n_states = len(self.start)
+        effects = np.empty((len(pieces), n_states, n_states))
+        for chosen, steps in _side_by_side(pieces):
+            products = np.tile(np.eye(n_states), (len(chosen), 1, 1))
+            for step in steps:
+                running = products[: len(step)]
+                odds = self.emission.take(step, axis=0) / np.einsum("pij->p", running)[:, None]
+                np.matmul(running * odds[:, None, :], self.transition, out=running)
+            effects[chosen] = products
+        return effects
+
+
+def starting_counts(sequences: Sequence[np.ndarray], n_states: int, n_symbols: int) -> np.ndarray:
     """Counts under a first guess: the state is the latest of the symbols ``0 .. n_states - 1``.
 
     Those should be the most frequent words. They tell languages and kinds of text apart, so a few
     rounds from here get further than many from a random start.
     """
-    firsts = lengths.cumsum() - lengths
-    marks = np.where(symbols < n_states, np.arange(len(symbols)), 0)
-    marks[firsts] = firsts
-    earlier = np.roll(np.maximum.accumulate(marks), 1)
-    earlier[firsts] = firsts
-    states = symbols[earlier] % n_states
-
-    origins = 1 + np.roll(states, 1)
-    origins[firsts] = 0
-    rows = np.concatenate([origins, 1 + n_states + symbols])
-    cells = rows * n_states + np.tile(states, 2)
-    return np.bincount(cells, minlength=(1 + n_states + n_symbols) * n_states).reshape(-1, n_states)
-
-
-def _time_steps(
-    symbols: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, Iterator[np.ndarray]]:
-    """The sequences longest first, their symbols ordered by position, and those of each position.
-
-    In this order the sequences that are still running at some step are always the first few.
+    counts = np.zeros((1 + n_states + n_symbols) * n_states)
+    for some in batched(sequences, _AT_ONCE):
+        symbols = np.concatenate(some, dtype=np.int64)
+        firsts = np.cumsum([0, *map(len, some[:-1])])
+        marks = np.where(symbols < n_states, np.arange(len(symbols)), 0)
+        marks[firsts] = firsts
+        earlier = np.roll(np.maximum.accumulate(marks), 1)
+        earlier[firsts] = firsts
+        states = symbols[earlier] % n_states
+
+        origins = 1 + np.roll(states, 1)
+        origins[firsts] = 0
+        for rows in (origins, 1 + n_states + symbols):
+            counts += np.bincount(rows * n_states + states, minlength=len(counts))
+    return counts.reshape(-1, n_states)
+
+
+def _cut(sequences: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The pieces of all sequences in order, and the number of each one's sequence."""
+    places = [(n, at) for n, s in enumerate(sequences) for at in range(0, len(s), _PIECE_SYMBOLS)]
+    pieces = [sequences[n][at : at + _PIECE_SYMBOLS] for n, at in places]
+    return pieces, np.array([n for n, _ in places], int)
+
+
+def _side_by_side(pieces: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Groups of pieces of similar length: their numbers, and their symbols at each step.
+
+    The longest comes first, so the pieces still running at some step are always the first few.
     """
-    order = np.argsort(-lengths, kind="stable")
-    positions = np.arange(len(symbols)) - np.repeat(lengths.cumsum() - lengths, lengths)
-    widths = np.bincount(positions)
-    starts = widths.cumsum() - widths
-    by_time = np.empty(len(symbols), np.int64)
-    by_time[starts[positions] + np.repeat(order.argsort(), lengths)] = symbols
-    return order, by_time, (by_time[start : start + width] for start, width in zip(starts, widths))
+    all_lengths = np.array(list(map(len, pieces)), int)
+    for chosen in map(np.array, batched(np.argsort(-all_lengths, kind="stable"), _AT_ONCE)):
+        lengths = all_lengths[chosen]
+        is_running = np.arange(lengths[0]) < lengths[:, None]
+        grid = np.zeros(is_running.shape, np.int64)
+        grid[is_running] = np.concatenate([pieces[i] for i in chosen])
+        yield chosen, [step[:width] for step, width in zip(grid.T.copy(), is_running.sum(axis=0))]

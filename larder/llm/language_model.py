@@ -12,6 +12,7 @@ joined with the vocabulary, so even the most frequent word is a single row per b
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -43,17 +44,12 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class Training:
-    """The numbers of states, of Baum-Welch rounds, and of symbols for tokens and for endings.
-
-    Every round counts all training tokens. It starts its recursions afresh after ``span`` tokens of
-    a text, which lets the pieces of a long text run side by side. Scoring never does that.
-    """
+    """The numbers of states, of Baum-Welch rounds, and of symbols for tokens and for endings."""
 
     n_states: int = 8
     n_rounds: int = 3
     n_frequent: int = 4096
     n_endings: int = 1024
-    span: int = 2048
 
     def __post_init__(self):
         if self.n_frequent + self.n_endings > 2**16:
@@ -146,7 +142,7 @@ def fit_and_score(
     shape = (1 + training.n_states + lexicon.n_symbols, training.n_states)
     count = partial(starting_counts, n_states=training.n_states, n_symbols=lexicon.n_symbols)
     for _ in range(1 + training.n_rounds):
-        states = HiddenMarkovModel.from_counts(_sum_counts(sequences, count, shape, training.span))
+        states = HiddenMarkovModel.from_counts(_sum_counts(sequences, count, shape))
         count = states.expected_counts
     model = LanguageModel(lexicon, states)
     return model, _scores(model, sequences)
@@ -173,10 +169,7 @@ def _tokenise(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _sum_counts(
-    sequences: DataFrame,
-    count: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    shape: tuple[int, int],
-    span: int,
+    sequences: DataFrame, count: Callable[[list[np.ndarray]], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
     """The sum over all training texts of the table that ``count`` makes of some sequences."""
     states = [f"state_{state}" for state in range(shape[1])]
@@ -184,14 +177,11 @@ def _sum_counts(
     def task(batches):
         totals = np.zeros(shape, np.int64)
         for batch in slices(batches, size=1):
-            lengths = batch["n_tokens"].flatten().to_numpy()
             trains = ~batch["held_out"].flatten().to_numpy(zero_copy_only=False)
-            if trains.any():
-                symbols = _unpack(batch["symbols"], np.uint16)[np.repeat(trains, lengths)]
-                pieces = [min(span, n - at) for n in lengths[trains] for at in range(0, n, span)]
-                totals += np.rint(count(symbols, np.array(pieces)) / _COUNT_UNIT).astype(np.int64)
-        used = np.flatnonzero(totals.any(axis=1))
-        yield pa.record_batch([used, *totals[used].T], names=["row", *states])
+            texts = list(compress(_texts(batch["symbols"], batch["n_tokens"].flatten()), trains))
+            totals += np.rint(count(texts) / _COUNT_UNIT).astype(np.int64)
+        rows = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch([rows, *totals[rows].T], names=["row", *states])
 
     schema = ", ".join(f"{name} long" for name in ["row", *states])
     partial_sums = sequences.select("held_out", "n_tokens", "symbols").mapInArrow(task, schema)
@@ -206,13 +196,17 @@ def _scores(model: LanguageModel, sequences: DataFrame) -> DataFrame:
 
     def compute(*columns):
         ids, held_out, lengths, n_known, base, of_tokens = (c.flatten() for c in columns[:-1])
-        of_symbols = states.log_likelihoods(_unpack(columns[-1], np.uint16), lengths.to_numpy())
+        of_symbols = states.log_likelihoods(_texts(columns[-1], lengths))
         counted = ids, held_out, lengths, n_known, np.full(len(ids), train_tokens)
         return *counted, base, of_symbols + of_tokens.to_numpy()
 
     return map_slices(sequences, compute, _SCORES, size=1)
 
 
+def _texts(symbols: pa.BinaryArray, n_tokens: pa.Array) -> list[np.ndarray]:
+    return np.split(_unpack(symbols, np.uint16), n_tokens.to_numpy().cumsum()[:-1])
+
+
 def _as_row(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
@@ -225,4 +219,4 @@ def _pack(numbers: np.ndarray) -> bytes:
 def _unpack(cell: pa.BinaryArray, kind: type) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(cell[0].as_buffer()), np.uint8)
     numbers = np.column_stack(planes.reshape(np.dtype(kind).itemsize, -1))
-    return numbers.view(kind)[:, 0].astype(np.int64)
+    return numbers.view(kind)[:, 0]

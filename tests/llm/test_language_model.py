@@ -6,12 +6,12 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from larder.llm import hmm
 from larder.llm.hmm import HiddenMarkovModel
 from larder.llm.language_model import Training, fit_and_score
 from tests.llm.corpus import DOCS
 
-SEQUENCES = [[0, 3], [2], [1, 1, 3, 0, 2], [3, 2, 1]]
-PACKED = np.concatenate(SEQUENCES), np.array(list(map(len, SEQUENCES)))
+SEQUENCES = list(map(np.array, [[0, 3], [2], [1, 1, 3, 0, 2], [3, 2, 1]]))
 
 
 @pytest.fixture
@@ -19,7 +19,9 @@ def model():
     return HiddenMarkovModel.from_counts(np.random.default_rng(0).uniform(size=(1 + 3 + 4, 3)))
 
 
-def test_the_recursions_equal_a_sum_over_all_paths(model):
+@pytest.mark.parametrize("piece_symbols", [1, 2, 100])
+def test_the_recursions_equal_a_sum_over_all_paths(model, monkeypatch, piece_symbols):
+    monkeypatch.setattr(hmm, "_PIECE_SYMBOLS", piece_symbols)
     likelihoods, counts = [], np.zeros((8, 3))
     for symbols in SEQUENCES:
         paths = np.array(list(product(range(3), repeat=len(symbols))))
@@ -29,13 +31,13 @@ def test_the_recursions_equal_a_sum_over_all_paths(model):
         for path, share in zip(paths, odds / odds.sum()):
             np.add.at(counts, ([0, *(1 + path[:-1])], path), share)
             np.add.at(counts, (4 + np.array(symbols), path), share)
-    assert_allclose(model.log_likelihoods(*PACKED), likelihoods)
-    assert_allclose(model.expected_counts(*PACKED), counts)
+    assert_allclose(model.log_likelihoods(SEQUENCES), likelihoods)
+    assert_allclose(model.expected_counts(SEQUENCES), counts)
 
 
 def test_a_very_long_sequence_does_not_underflow():
     uniform = HiddenMarkovModel.from_counts(np.ones((1 + 2 + 10, 2)))
-    assert_allclose(uniform.log_likelihoods(np.zeros(5000, int), np.array([5000])), -5000)
+    assert_allclose(uniform.log_likelihoods([np.zeros(5000, int)]), -5000)
 
 
 def test_the_model_learns_word_order_whatever_the_partitioning(frame):
@@ -43,7 +45,7 @@ def test_the_model_learns_word_order_whatever_the_partitioning(frame):
     classes = [["the", "a"], ["cat", "dog", "bird"], ["sees", "hears", "likes", "follows"]]
     texts = [[draw.choice(options) for options in classes * 10] for _ in range(70)]
     docs = frame(DOCS, enumerate(map(" ".join, texts)))
-    training = Training(n_states=6, n_rounds=2, n_frequent=7, n_endings=4, span=20)
+    training = Training(n_states=6, n_rounds=2, n_frequent=7, n_endings=4)
     model, scores = fit_and_score(docs, F.col("doc_id") < 10, training)
     held_out = sorted(scores.where("held_out").collect())
 
