@@ -72,31 +72,33 @@ class Lexicon:
         for symbol, n_tokens, n_types in per_symbol.collect():
             self.tokens_per_symbol[symbol], self.types_per_symbol[symbol] = n_tokens, n_types
 
-    def translate(self, batches: DataFrame) -> DataFrame:
+    def translate(self, batches: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Batches of symbols, with the parts of each text's scores that need only the counts."""
         n_frequent = len(self.frequent)
         masses = self.tokens_per_symbol + self.types_per_symbol
 
-        def compute(ids, held_out, n_tokens, codes, entries):
-            code, count, symbol = (field.to_numpy() for field in entries.flatten().flatten())
-            order = code.argsort()
-            count, symbol = count[order], symbol[order]
-            overall = np.log10((count + 1) / (masses.sum() + 1))
-            in_symbol = np.log10((count + 1) / (masses[symbol] + 1)) * (symbol >= n_frequent)
-            tokens, lengths = _unpack(codes, np.uint32), n_tokens.flatten().to_numpy()
-            sums = (
-                [np.add.reduceat(values[tokens], lengths.cumsum() - lengths)]
-                for values in (np.sign(count), overall, in_symbol)
-            )
-            return ids, held_out, n_tokens, *sums, [_pack(symbol.astype(np.uint16)[tokens])]
+        def compute(batch: pa.Table, entries: pa.Table) -> pa.Table:
+            order = entries["code"].to_numpy().argsort()
+            count, symbol = (entries[name].to_numpy()[order] for name in ("count", "symbol"))
+            within_symbol = np.log10((count + 1) / (masses[symbol] + 1))
+            terms = {
+                "n_known": np.sign(count),
+                "base_score": np.log10((count + 1) / (masses.sum() + 1)),
+                "token_score": np.where(symbol < n_frequent, 0, within_symbol),
+            }
+            codes = _unpack(batch["codes"], np.uint32)
+            lengths = batch["n_tokens"][0].values.to_numpy()
+            starts = lengths.cumsum() - lengths
+            row = {name: batch[name] for name in ("doc_id", "held_out", "n_tokens")}
+            row |= {name: [np.add.reduceat(term[codes], starts)] for name, term in terms.items()}
+            return pa.table(row | {"symbols": [_pack(symbol.astype(np.uint16)[codes])]})
 
         tokens = batches.select("batch", F.posexplode("token").alias("code", "token"))
-        known = self._with_symbols(tokens.join(self.counts, "token", "left"))
-        entry = F.struct("code", F.coalesce("count", F.lit(0)), "symbol")
-        entries = known.groupBy("batch").agg(F.collect_list(entry).alias("entries"))
-        joined = batches.drop("token", "count").join(entries, "batch").drop("batch")
+        known = self._with_symbols(tokens.join(self.counts, "token", "left")).na.fill({"count": 0})
+        entries = store(known.drop("token")).groupBy("batch")
+        paired = batches.drop("token", "count").groupBy("batch").cogroup(entries)
         sums = "n_known array<long>, base_score array<double>, token_score array<double>"
-        return map_slices(joined, compute, f"{_ABOUT_DOCUMENTS}, {sums}, symbols binary", size=1)
+        return paired.applyInArrow(compute, f"{_ABOUT_DOCUMENTS}, {sums}, symbols binary")
 
     def _with_symbols(self, tokens: DataFrame) -> DataFrame:
         numbered = enumerate(self.frequent)
@@ -116,7 +118,7 @@ class LanguageModel:
         """The scores of further documents, as ``fit_and_score`` gives them for held-out ones."""
         with working_tables(docs.sparkSession) as store:
             batches = store(_tokenise(docs, F.lit(True)))
-            return _scores(self, cut_lineage(self.lexicon.translate(batches)))
+            return _scores(self, cut_lineage(self.lexicon.translate(batches, store)))
 
 
 def fit_and_score(
@@ -137,7 +139,7 @@ def fit_and_score(
         seen = batches.select(F.inline(F.arrays_zip("token", "count"))).where("count > 0")
         counts = cut_lineage(seen.groupBy("token").agg(F.sum("count").alias("count")))
         lexicon = Lexicon(counts, training)
-        sequences = cut_lineage(lexicon.translate(batches))
+        sequences = cut_lineage(lexicon.translate(batches, store))
 
     shape = (1 + training.n_states + lexicon.n_symbols, training.n_states)
     count = partial(starting_counts, n_states=training.n_states, n_symbols=lexicon.n_symbols)
