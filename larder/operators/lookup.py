@@ -1,5 +1,8 @@
 """Joins that hold up when a table is large or its keys are skewed, with bounded broadcasts."""
 
+from collections.abc import Sequence
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +49,28 @@ def bloom_join(spark: SparkSession, rows: str, how: str, others: str, key: str)
     )
 
 
+def join_few_matches(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "left_anti"] = "inner",
+) -> DataFrame:
+    """Join a stored ``table`` that most ``rows`` do not match, without shuffling those rows.
+
+    A table within the budget is broadcast. Of a larger one only a Bloom filter over its last key
+    is, and the rows that pass it are shuffled. That key must have the same type on both sides.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+
+    def sifted(way: str) -> DataFrame:
+        sql = bloom_join(rows.sparkSession, "TABLE {rows}", way, "TABLE {table}", keys[-1])
+        return rows.sparkSession.sql(sql, rows=rows, table=table)
+
+    joined = sifted("SEMI").join(table.hint("merge"), list(keys), how)
+    return joined if how == "inner" else joined.unionByName(sifted("ANTI"), True)
+
+
 class Lookup:
     """A table with one row per ``key``, measured once and then joined to any number of frames.
 

@@ -7,13 +7,14 @@ import pytest
 
 from larder.learning.centres import Centres
 from larder.operators.changes import winning_writes
+from larder.operators.lookup import join_few_matches
 from larder.queries import cleaning, clusters, fitting, loading, profiling, steps
 from larder.queries.dataset import read_table, usable_features
 from larder.runtime import session_settings
 from larder.schemas import FEATURES, WRITE_VERSION
 from larder.sources.keyed_table import TableLayout
 from larder.streaming.products import PackagingCounts
-from tests.support import shuffled_rows
+from tests.support import rows, shuffled_rows
 
 # The JVM interprets any method with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -88,6 +89,17 @@ def test_a_small_upsert_does_not_make_reads_shuffle_the_table(
         assert sum(row.value for row in current.collect()) == 4996 + 6 + 2 * len(version)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_table_too_large_to_broadcast_still_spares_most_rows_the_shuffle(
+    spark, like_a_cluster, how
+):
+    many = spark.range(5000).selectExpr("nullif(id, 7) AS id", "-id AS other")
+    few = spark.range(0, 6000, 200).selectExpr("id", "1 AS mark")
+    joined = join_few_matches(many, few, ["id"], how)
+    assert 0 < shuffled_rows(joined) < 200
+    assert rows(joined) == rows(many.join(few, "id", how))
+
+
 def test_a_delivery_shuffles_only_the_products_that_it_touches(spark, workspace, sample_dir):
     job = PackagingCounts(workspace, "counts", read_table(spark, sample_dir, "raw_products"))
     writes = job.prepare(read_table(spark, sample_dir, "product_updates"))
