@@ -4,8 +4,8 @@ Both sides are reduced to templates, in which such words are typed placeholders,
 the hashes of template windows. What stands in the placeholders is then checked: a re-parameterised
 question renames consistently, while a chance match of a common sentence shape does not.
 
-Everything here is Spark SQL. Documents are scanned once, and only matching windows are shuffled as
-long as the benchmark's windows fit the broadcast budget.
+Everything here is Spark SQL. Documents are scanned once, and only matching windows are shuffled, or
+with a benchmark too large to broadcast those that pass its Bloom filter.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions.evaluation import computed_once
 from larder.llm import documents
 from larder.llm.documents import ROW_KEY
-from larder.operators.lookup import broadcast_if_small
+from larder.operators.lookup import join_few_matches
 from larder.runtime import cut_lineage
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -79,14 +79,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which ``find_leaks`` finds no item, with all their columns."""
     leaking = cut_lineage(_leaks(docs, benchmark, rules).select(*ROW_KEY).distinct())
-    clean = documents.keyed(docs).join(broadcast_if_small(leaking), ROW_KEY, "left_anti")
-    return clean.select("row.*")
+    return join_few_matches(documents.keyed(docs), leaking, ROW_KEY, "left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = docs.select(*documents.row_key(), documents.doc_id(), documents.text())
     windows = _windows(texts, rules.window, with_names=True).drop("shape", "n_tokens")
-    met = windows.join(broadcast_if_small(_item_windows(benchmark, rules.window)), "window_hash")
+    met = join_few_matches(windows, _item_windows(benchmark, rules.window), ["window_hash"])
 
     filled = F.arrays_zip("shape", "original", F.transform("values", _fold).alias("value"))
     slots = F.filter(filled, lambda slot: slot["shape"].startswith("<"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from larder.llm import documents
 from larder.llm.batches import slices, utf8, with_computed
 from larder.llm.hashing import gram_hashes, word_hashes
-from larder.operators.lookup import broadcast_if_small
+from larder.operators.lookup import join_few_matches
 from larder.runtime import working_tables
 
 # The characters counted as symbols.
@@ -76,8 +76,8 @@ def count_ngrams(docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 17)
 
     with working_tables(docs.sparkSession) as store:
         ids = store(trusted.select(documents.doc_id()).distinct())
-        marks = broadcast_if_small(ids.withColumn("is_trusted", F.lit(1)))
-        marked = docs.select(documents.doc_id(), documents.text()).join(marks, "doc_id", "left")
+        rows = docs.select(documents.doc_id(), documents.text())
+        marked = join_few_matches(rows, ids.withColumn("is_trusted", F.lit(1)), ["doc_id"], "left")
         texts = marked.select("text", F.coalesce("is_trusted", F.lit(0)).alias("is_trusted"))
         partial = texts.mapInArrow(count, "bucket long, n_all long, n_trusted long")
         totals = partial.groupBy("bucket").sum("n_all", "n_trusted").toArrow()
