@@ -73,10 +73,10 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    return encode_and_verify(_texts(spark, data_dir)).drop("token_ids")
+    return encode_with_digests(_texts(spark, data_dir)).drop("token_ids")
 
 
-def encode_and_verify(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def encode_with_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Each row's ``token_ids``, with digests by which the ids and their text can be checked."""
     vocabulary = bpe.load_vocabulary(tokenizer_file)
     encoded = bpe.encode_texts(docs.select("doc_id", "text"), vocabulary)
