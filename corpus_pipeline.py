@@ -5,6 +5,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 given. Nulls, repeated rows and empty tables are treated as each operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from larder.llm import documents
 from larder.llm.decontamination import drop_leaks
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.quality import drop_low_quality
-from larder.llm.queries import encode_and_verify, read_table, trusted_ids
+from larder.llm.queries import encode_with_digests, read_table, trusted_ids
 from larder.llm.simhash import drop_near_duplicates
-from larder.runtime import cut_lineage, working_tables
+from larder.runtime import build_session, cut_lineage, working_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of their decoded text. Null has no tokens."""
-    return encode_and_verify(docs)
+    return encode_with_digests(docs)
 
 
 STAGES = [
@@ -62,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return cut_lineage(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the tokens")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
