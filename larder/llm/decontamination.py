@@ -4,11 +4,15 @@ Both sides are reduced to templates, in which such words are typed placeholders,
 the hashes of template windows. What stands in the placeholders is then checked: a re-parameterised
 question renames consistently, while a chance match of a common sentence shape does not.
 
+A window that is mostly placeholders, as in a table of numbers or a headline, has the same template
+as countless others. It is hashed by its own words instead, so it never becomes a hot join key.
+
 Everything here is Spark SQL. Documents are scanned once, and only matching windows are shuffled, or
 with a benchmark too large to broadcast those that pass its Bloom filter.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +57,9 @@ class LeakRules:
     ``bound`` types must be consistent: where the item repeats a value, so must the document.
     Numbers are not bound by default, because two parameters may be equal by chance. The matching
     windows must cover ``min_tokens`` tokens of the item, or else ``min_coverage`` of it.
+
+    An item shorter than a window must occur as a whole. One with fewer than ``min_item_tokens``
+    tokens would occur by chance, and is not looked for.
     """
 
     window: int = 8
@@ -60,6 +67,11 @@ class LeakRules:
     bound: tuple[str, ...] = (NAME, UNIT)
     min_tokens: int = 13
     min_coverage: float = 0.8
+    min_item_tokens: int = 5
+
+    def __post_init__(self):
+        if min(self.window, self.min_item_tokens) < 1:
+            raise ValueError("window and min_item_tokens must be at least 1")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -68,10 +80,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     Columns are ``doc_id``, ``item_id``, ``coverage`` (the share of the item's tokens that were
     found) and ``is_rewritten`` (whether some placeholder holds another value). Tokens are numbers
     and runs of letters, so punctuation and spacing do not matter, nor does writing an item all in
-    upper or lower case. A name is a capitalised word, and a unit must follow a number.
+    upper, lower or title case. A name is a capitalised word, and a unit must follow a number.
 
-    Null texts and those shorter than a window match nothing. Null ids are reported as they are,
-    repeated rows of either table are reported once, and other columns are ignored.
+    Null and empty texts match nothing. Null ids are reported as they are, repeated rows of either
+    table are reported once, and other columns are ignored.
     """
     return _leaks(docs, benchmark, rules).drop(*ROW_KEY)
 
@@ -84,14 +96,15 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = docs.select(*documents.row_key(), documents.doc_id(), documents.text())
-    windows = _windows(texts, rules.window, with_names=True).drop("shape", "n_tokens")
-    met = join_few_matches(windows, _item_windows(benchmark, rules.window), ["window_hash"])
+    items = _item_windows(benchmark, rules)
+    widths = sorted(items.agg(F.collect_set(F.size("shape"))).first()[0]) or [rules.window]
+    windows = _windows(texts, F.explode(F.lit(widths)), rules).drop("shape", "n_tokens")
+    met = join_few_matches(windows, items, ["window_hash"])
 
     filled = F.arrays_zip("shape", "original", F.transform("values", _fold).alias("value"))
     slots = F.filter(filled, lambda slot: slot["shape"].startswith("<"))
     is_rewritten = F.exists("slots", lambda slot: slot["original"] != slot["value"])
-    is_telling = (rules.window - F.size("slots") >= rules.min_literals) | ~is_rewritten
-    hits = met.withColumn("slots", computed_once(slots)).where(is_telling)
+    hits = met.withColumn("slots", slots)
 
     # Hits at the same shift belong to one copy of the item, which must be consistent in itself.
     pair = [*ROW_KEY, "doc_id", "item_id", "item_key", "n_tokens"]
@@ -103,36 +116,59 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
         _union("places").alias("places"), F.bool_or(is_rewritten).alias("is_rewritten")
     )
 
-    covered = F.transform("places", lambda place: F.sequence(place, place + rules.window - 1))
+    width = F.least("n_tokens", F.lit(rules.window))
+    covered = F.transform("places", lambda place: F.sequence(place, place + width - 1))
     n_covered = F.size(F.array_distinct(F.flatten(covered)))
     coverage = n_covered / F.col("n_tokens")
     leaks = found.where((n_covered >= rules.min_tokens) | (coverage >= rules.min_coverage))
     return leaks.select(*ROW_KEY, "doc_id", "item_id", coverage.alias("coverage"), "is_rewritten")
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item, also with names left as words, as a copy in one case has them."""
+def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The windows of each item in every form that a copy can give them.
+
+    In upper or lower case a copy has no names. In title case it has little else, so its windows
+    are hashed by their words.
+    """
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), documents.text())
-    windows = _windows(items, window, True).union(_windows(items, window, False))
+    width = F.least(F.size("tokens"), F.lit(rules.window))
+    forms = [
+        _windows(items, width, rules),
+        _windows(items, width, rules, with_names=False),
+        _windows(items, width, replace(rules, min_literals=rules.window + 1)),
+    ]
+    windows = reduce(DataFrame.union, forms)
     originals = windows.withColumn("original", F.transform("values", _fold)).drop("values")
     return cut_lineage(originals.withColumnRenamed("place", "item_place").distinct())
 
 
-def _windows(texts: DataFrame, window: int, with_names: bool) -> DataFrame:
-    """In place of ``text``, each window's ``place``, ``shape``, hash and tokens as written."""
+def _windows(
+    texts: DataFrame, widths: Column, rules: LeakRules, with_names: bool = True
+) -> DataFrame:
+    """In place of ``text``, each window's ``place``, ``shape``, hash and tokens as written.
+
+    ``widths`` gives a text's window width, or generates several, and may refer to its ``tokens``.
+    """
     others = [name for name in texts.columns if name != "text"]
     tokens = computed_once(F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-    split = texts.select(*others, tokens.alias("tokens")).where(F.size("tokens") >= window)
+    n_tokens, place, width = F.size("tokens"), F.col("place"), F.col("width")
+    split = texts.select(*others, tokens.alias("tokens")).where(n_tokens >= rules.min_item_tokens)
     shaped = split.withColumn("template", computed_once(_template(F.col("tokens"), with_names)))
-    places = F.explode(F.sequence(F.lit(0), F.size("tokens") - window))
-    place = F.col("place")
-    return shaped.withColumn("place", places).select(
+    sized = shaped.withColumn("width", widths).where(width <= n_tokens)
+
+    # Reading single elements spares each window the copy that a slice would make.
+    parts = [F.when(width > i, F.get("template", place + i)) for i in range(rules.window)]
+    n_literals = sum(F.when(~part.startswith("<"), 1).otherwise(0) for part in parts)
+    values = F.slice("tokens", place + 1, width)
+    by_words = F.xxhash64(F.split(_fold(F.array_join(values, " ")), " "))
+    window_hash = F.when(n_literals >= rules.min_literals, F.xxhash64(*parts)).otherwise(by_words)
+    return sized.withColumn("place", F.explode(F.sequence(F.lit(0), n_tokens - width))).select(
         *others,
         "place",
-        F.size("tokens").alias("n_tokens"),
-        F.xxhash64(*(F.get("template", place + i) for i in range(window))).alias("window_hash"),
-        F.slice("template", place + 1, window).alias("shape"),
-        F.slice("tokens", place + 1, window).alias("values"),
+        n_tokens.alias("n_tokens"),
+        window_hash.alias("window_hash"),
+        F.slice("template", place + 1, width).alias("shape"),
+        values.alias("values"),
     )
 
 

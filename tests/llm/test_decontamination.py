@@ -35,6 +35,7 @@ def test_copies_and_consistent_rewrites_are_found(request, frame, benchmark, is_
         (6, 1, True): f"{REWRITTEN} {ITEM}",
         (None, 1, True): REWRITTEN,
         (8, None, False): NUMBERS,
+        (9, 1, False): ITEM.title(),
     }
     clean = [
         QUESTION.format("Ann", 5, "km", 7, "Bo", "Eve", 5, "km"),
@@ -48,6 +49,27 @@ def test_copies_and_consistent_rewrites_are_found(request, frame, benchmark, is_
     same_rows(leaks.drop("coverage"), list(leaking))
 
 
+def test_items_shorter_than_a_window_must_occur_as_a_whole(frame):
+    items = [(1, "Which river flows through Vienna today?"), (2, "name the 3 primary colours")]
+    rows = [
+        (1, f"{prose(1, 50)} {items[0][1]} {prose(2, 50)}"),
+        (2, "Which river flows through Prague today"),
+        (3, items[1][1].title()),
+        (4, "please name the seven primary colours"),
+        (5, "Which river flows through Vienna at night?"),
+        (6, "the 3 primary colours"),
+    ]
+    leaks = find_leaks(frame(DOCS, rows), frame("item_id long, text string", [*items, (3, ITEM)]))
+    same_rows(leaks, [(1, 1, 1.0, False), (2, 1, 1.0, True), (3, 2, 1.0, False), (4, 2, 1.0, True)])
+
+
+def test_tables_of_numbers_do_not_meet_each_other(frame):
+    """By their templates alone, these windows would make some ten billion pairs."""
+    tables = [(key, " ".join(map(str, range(500 * key, 500 * key + 500)))) for key in range(400)]
+    leaks = find_leaks(frame(DOCS, tables[:201]), frame("item_id long, text string", tables[200:]))
+    same_rows(leaks, [(200, 200, 1.0, False)])
+
+
 def test_numbers_can_be_bound_too_and_other_rows_stay_as_they_are(frame, benchmark):
     clean = [(1, REWRITTEN), *odd_rows(prose(3, 30))]
     docs = frame(DOCS, [*clean, (1, ITEM), (None, ITEM.replace("3", "4"))])
