@@ -24,8 +24,8 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` against the budget. That reads it once, so it should be a stored one."""
-    size = table.agg(F.sum(_row_bytes(table))).first()[0]
-    return (size or 0) <= broadcast_budget(table.sparkSession)
+    _, size = _measure(table)
+    return size <= broadcast_budget(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def bloom_join(spark: SparkSession, rows: str, how: str, others: str, key: str)
     many words as the budget allows, so it is always broadcast and ``rows`` are never shuffled. With
     the default budget, five million keys let about one in fifty other rows pass as well.
     """
-    word = f"pmod(xxhash64({quoted(key)}), {max(broadcast_budget(spark) // _ROW_OVERHEAD, 1)})"
+    word = f"pmod(xxhash64({quoted(key)}), {_bloom_words(spark)})"
     mask = " | ".join(f"shiftleft(1L, hash({quoted(key)}) >> {skip})" for skip in (0, 6, 12))
     bloom = f"SELECT {word} AS _word, bit_or({mask}) AS _bits FROM ({others}) GROUP BY _word"
     return (
@@ -59,9 +59,14 @@ def join_few_matches(
 
     A table within the budget is broadcast. Of a larger one only a Bloom filter over its last key
     is, and the rows that pass it are shuffled. That key must have the same type on both sides.
+    A table with more rows than the filter has bits would fill it, so that is a plain shuffle join,
+    which reads ``rows`` only once.
     """
-    if fits_broadcast(table):
+    n_entries, size = _measure(table)
+    if size <= broadcast_budget(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
+    if n_entries > 64 * _bloom_words(rows.sparkSession):
+        return rows.join(table.hint("merge"), list(keys), how)
 
     def sifted(way: str) -> DataFrame:
         sql = bloom_join(rows.sparkSession, "TABLE {rows}", way, "TABLE {table}", keys[-1])
@@ -83,8 +88,8 @@ class Lookup:
         self.table = table
         self.key = key
         self.budget = broadcast_budget(table.sparkSession)
-        self.n_entries, size = table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
-        self.fits_budget = (size or 0) <= self.budget
+        self.n_entries, size = _measure(table)
+        self.fits_budget = size <= self.budget
 
     def join(self, rows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
         """``rows`` with the table's other columns, which are null where a key has no entry.
@@ -117,6 +122,16 @@ class Lookup:
         return cut_lineage(entries.where(is_hot).drop("_n"))
 
 
+def _bloom_words(spark: SparkSession) -> int:
+    return max(broadcast_budget(spark) // _ROW_OVERHEAD, 1)
+
+
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """The table's rows, and the bytes that they would take in a broadcast."""
+    n_rows, size = table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
+    return n_rows, size or 0
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """A generous measure of a row's size in memory, for columns of any type."""
     return F.octet_length(F.to_json(F.struct(*df.columns))).cast("bigint") + _ROW_OVERHEAD

@@ -100,6 +100,16 @@ def test_a_table_too_large_to_broadcast_still_spares_most_rows_the_shuffle(
     assert rows(joined) == rows(many.join(few, "id", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_table_that_would_fill_the_bloom_filter_goes_without(spark, like_a_cluster, capsys, how):
+    many = spark.range(5000).selectExpr("nullif(id, 7) AS id", "-id AS other")
+    large = spark.range(0, 6000, 3).selectExpr("id", "1 AS mark")
+    joined = join_few_matches(many, large, ["id"], how)
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows(joined) == rows(many.join(large, "id", how))
+
+
 def test_a_delivery_shuffles_only_the_products_that_it_touches(spark, workspace, sample_dir):
     job = PackagingCounts(workspace, "counts", read_table(spark, sample_dir, "raw_products"))
     writes = job.prepare(read_table(spark, sample_dir, "product_updates"))
