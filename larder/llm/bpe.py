@@ -151,6 +151,11 @@ class Codec:
                 packed += b"".join(map(self._pieces.__getitem__, re.findall(pattern, stretch)))
         return np.frombuffer(packed, np.int32)
 
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The bytes of known ids. For a single sequence this is far cheaper than ``decode``."""
+        spelled = self._spellings.take(ids)
+        return bytes(spelled.buffers()[2] or b"")[: spelled.total_values_length]
+
     def decode(self, lists: pa.ListArray) -> list[str]:
         unknown = len(self._spellings) - 1
         ids = lists.flatten().fill_null(unknown).to_numpy()

@@ -14,7 +14,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,10 +171,8 @@ class ChatFormat:
                 said, learned = sha256(), sha256()
                 n_turns = loss_chars = formatted_chars = 0
                 for _, ids, mask in conversation:
-                    runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-                    lists = [ids, *(ids[start:end] for start, end in runs)]
-                    formatted, *masked = codec().decode(pa.array(lists, pa.list_(pa.int32())))
-                    turns, loss = template.parse(formatted), "".join(map(template.unescape, masked))
+                    formatted, masked = (codec().spell(some).decode() for some in (ids, ids[mask]))
+                    turns, loss = template.parse(formatted), template.unescape(masked)
                     said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
                     learned.update(loss.encode())
                     n_turns += len(turns)
