@@ -10,7 +10,7 @@ from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -18,6 +18,7 @@ from larder.llm import documents
 from larder.llm.batches import utf8, with_computed
 from larder.llm.components import connected_components
 from larder.llm.documents import ROW_KEY
+from larder.operators.lookup import join_few_matches
 from larder.runtime import cut_lineage, working_tables
 
 _SEED = 42
@@ -64,12 +65,22 @@ def drop_near_duplicates(
 
     The smallest id stays, and a row without an id only if the group has no other. Of rows that
     share that id the one with the lowest hash of its text stays, once.
+
+    The keys of the rows that must go are sent to the documents, so that a text without a copy
+    need not be shuffled.
     """
     members = _members(docs, shingle_words, max_distance)
-    firsts = members.where("doc_rank = first.doc_rank AND text_key = first.text_key")
-    kept = documents.keyed(docs).join(firsts, ROW_KEY, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    is_first = F.expr("doc_rank = first.doc_rank AND text_key = first.text_key")
+    counted = members.groupBy(*ROW_KEY, is_first.alias("is_first")).count()
+    surplus = cut_lineage(counted.where("count > 1 OR NOT is_first").drop("count"))
+    rows = documents.keyed(docs)
+    kept = join_few_matches(rows, surplus.select(*ROW_KEY), ROW_KEY, "left_anti")
+
+    # Repeats of a first row have its key, so they all went, and one of them has to come back.
+    repeated = surplus.where("is_first").select(*ROW_KEY)
+    if not repeated.isEmpty():
+        kept = kept.unionByName(join_few_matches(rows, repeated, ROW_KEY).dropDuplicates(ROW_KEY))
+    return kept.select("row.*")
 
 
 def close_pairs(

@@ -7,6 +7,7 @@ from larder.llm.components import connected_components
 from larder.llm.simhash import close_pairs, drop_near_duplicates
 from larder.runtime import cut_lineage
 from tests.llm.corpus import DOCS, prose, same_rows
+from tests.support import shuffled_rows
 
 
 @pytest.mark.parametrize(("max_distance", "max_bucket"), [(2, 4), (3, 1000)])
@@ -28,8 +29,16 @@ def test_a_long_chain_and_a_hub_each_become_one_component(frame):
     assert all(root == roots[node // 1000 * 1000] for node, root in roots.items())
 
 
-def test_exactly_one_row_of_each_group_stays(frame):
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_exactly_one_row_of_each_group_stays(request, frame, is_broadcast):
+    if not is_broadcast:
+        request.getfixturevalue("like_a_cluster")
     text, other, third = prose(1, 4000), prose(2, 80), prose(3, 80)
     kept = [(3, f"{text} again"), (6, other), (None, third), (7, None)]
     copies = [(5, text), (None, text), (6, other), (None, third), (8, " ")]
-    same_rows(drop_near_duplicates(frame(DOCS, copies + kept)), kept)
+    kept += [(key, prose(key, 80)) for key in range(1000, 1400)]
+    copies += [(key, other) for key in range(200, 215)]
+    remaining = drop_near_duplicates(frame(DOCS, copies + kept))
+    same_rows(remaining, kept)
+    # Beyond the budget a copy costs its row, its key and a word of the Bloom filter.
+    assert shuffled_rows(remaining) < (5 if is_broadcast else 4 * len(copies))
