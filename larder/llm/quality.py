@@ -3,12 +3,16 @@
 Words and word pairs are hashed into buckets, and one multinomial over the buckets is counted for
 the trusted documents and one for the whole corpus (Xie et al., 2023). A document's score is the
 mean log-likelihood ratio of its n-grams. It is near zero for ordinary text in any language that the
-trusted sample has, and far below zero for text whose n-grams the trusted documents avoid. That
-includes a text of which the corpus has thousands of copies and the trusted sample none.
+trusted sample has, and far below zero for text whose n-grams the trusted documents avoid.
+
+Thousands of copies would make the n-grams of a good text look avoided too. So longer shingles are
+counted in the same pass. They tell how often the corpus has a text, with or without small changes,
+and its copies are not held against it.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,13 @@ _SYMBOLS = b"#*$%&|<>"
 # ASCII white space and UTF-8 continuation bytes. Every other byte begins a character of a word.
 _NOT_WORD_STARTS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
+# Runs of this many words hardly recur except in copies, and most of them survive small changes.
+_SHINGLE_WORDS = 8
+
+# A changed word breaks more shingles than n-grams, so shingles undercount near copies. This makes
+# up for one changed word in twenty.
+_UNDERCOUNT = 1.5
+
 _OUTPUTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, score double"
@@ -49,10 +60,38 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """The n-grams in each bucket, of the trusted texts and of all."""
+    """The n-grams in each bucket, of the trusted texts and of all, and the shingles of all."""
 
     trusted: np.ndarray
     corpus: np.ndarray
+    shingles: np.ndarray
+
+    def scorer(self, prior: float) -> Callable[[np.ndarray], float]:
+        """A function from the word hashes of a text to its mean log-likelihood ratio."""
+        n_buckets, background = len(self.corpus), np.median(self.shingles)
+        trusted_share = self.trusted.sum() / max(self.corpus.sum(), 1)
+
+        def n_copies(words: np.ndarray) -> float:
+            """How often the text's median shingle occurs elsewhere, unless that is mere noise."""
+            buckets, own = np.unique(_shingles(words, n_buckets), return_counts=True)
+            estimates = np.sort((self.shingles[buckets] - background) / own - 1)
+            median = estimates[len(estimates) // 2] if len(estimates) else 0
+            return _UNDERCOUNT * median if 2 * median > background**0.5 else 0
+
+        def score(words: np.ndarray) -> float:
+            buckets, own = np.unique(_ngrams(words, n_buckets), return_counts=True)
+
+            def log_ratios(left_out: float) -> np.ndarray:
+                expected = trusted_share * np.maximum(self.corpus[buckets] - left_out * own, 0)
+                return np.log((self.trusted[buckets] + prior) / (expected + prior))
+
+            ratios = log_ratios(1)
+            if copies := n_copies(words):
+                # Copies can excuse an n-gram, but never speak for it.
+                ratios = np.maximum(ratios, np.minimum(log_ratios(1 + copies), 0))
+            return float(ratios @ own) / max(2 * len(words) - 1, 1)
+
+        return score
 
 
 def count_ngrams(docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 17) -> NgramCounts:
@@ -61,30 +100,32 @@ def count_ngrams(docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 17)
     ``trusted`` holds the ``doc_id`` of the trusted documents; null, repeated and unknown ids have
     no effect. Without any trusted text all scores are zero, so that the plain rules decide alone.
     """
+    tables = [field.name for field in fields(NgramCounts)]
 
     def count(batches):
-        counts = np.zeros((2, n_buckets), np.int64)
+        counts = np.zeros((len(tables), n_buckets), np.int64)
         for part in slices(batches):
-            for is_trusted, totals in enumerate(counts):
-                texts = utf8(part["text"].filter(part["is_trusted"].to_numpy() == is_trusted))
-                buckets = [_buckets(word_hashes(text.split()), n_buckets) for text in texts]
+            texts = [word_hashes(text.split()) for text in utf8(part["text"])]
+            ngrams = [_ngrams(words, n_buckets) for words in texts]
+            shingles = [_shingles(words, n_buckets) for words in texts]
+            of_trusted = list(compress(ngrams, part["is_trusted"].to_pylist()))
+            for totals, buckets in zip(counts, (of_trusted, ngrams, shingles), strict=True):
                 if buckets:
                     totals += np.bincount(np.concatenate(buckets), minlength=n_buckets)
         used = np.flatnonzero(counts.any(axis=0))
-        columns = {"n_all": counts.sum(axis=0)[used], "n_trusted": counts[1, used]}
-        yield pa.record_batch({"bucket": used, **columns})
+        yield pa.record_batch([used, *counts[:, used]], names=["bucket", *tables])
 
     with working_tables(docs.sparkSession) as store:
         ids = store(trusted.select(documents.doc_id()).distinct())
         rows = docs.select(documents.doc_id(), documents.text())
         marked = join_few_matches(rows, ids.withColumn("is_trusted", F.lit(1)), ["doc_id"], "left")
-        texts = marked.select("text", F.coalesce("is_trusted", F.lit(0)).alias("is_trusted"))
-        partial = texts.mapInArrow(count, "bucket long, n_all long, n_trusted long")
-        totals = partial.groupBy("bucket").sum("n_all", "n_trusted").toArrow()
+        schema = ", ".join(f"{name} long" for name in ["bucket", *tables])
+        partial = marked.select("text", "is_trusted").mapInArrow(count, schema)
+        totals = partial.groupBy("bucket").sum(*tables).toArrow()
 
-    used, n_all, n_trusted = (column.to_numpy() for column in totals.columns)
-    counts = np.zeros((2, n_buckets))
-    counts[:, used] = n_trusted, n_all
+    used, *sums = (column.to_numpy() for column in totals.columns)
+    counts = np.zeros((len(tables), n_buckets))
+    counts[:, used] = sums
     return NgramCounts(*counts)
 
 
@@ -102,19 +143,13 @@ def judge_quality(
     rule is broken, and ``kept`` that none is and ``score`` is high enough.
 
     Each row is judged by its text alone. Null is an empty text, which scores zero. A text's own
-    n-grams are taken out of the corpus counts, where its rare words would testify against it.
+    n-grams and those of its copies are taken out of the corpus counts, where its rare words would
+    testify against it.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((counts.trusted, counts.corpus))
-    trusted_share = counts.trusted.sum() / max(counts.corpus.sum(), 1)
-
-    def score(words: np.ndarray) -> float:
-        trusted, corpus = tables.value
-        buckets, own = np.unique(_buckets(words, len(corpus)), return_counts=True)
-        expected = trusted_share * np.maximum(corpus[buckets] - own, 0)
-        log_ratios = np.log((trusted[buckets] + rules.prior) / (expected + rules.prior))
-        return float(log_ratios @ own) / max(2 * len(words) - 1, 1)
+    tables = docs.sparkSession.sparkContext.broadcast(vars(counts))
 
     def compute(texts):
+        score = NgramCounts(**tables.value).scorer(rules.prior)
         return zip(*(_judge(text, score, rules) for text in utf8(texts)))
 
     return with_computed(docs, compute, ["text"], _OUTPUTS, drop=[] if keep_text else ["text"])
@@ -128,9 +163,16 @@ def drop_low_quality(
     return documents.restore(judged.where("kept"))
 
 
-def _buckets(words: np.ndarray, n_buckets: int) -> np.ndarray:
-    grams = np.concatenate([words, gram_hashes(words, 2)])
-    return (grams % np.uint64(n_buckets)).view(np.int64)
+def _ngrams(words: np.ndarray, n_buckets: int) -> np.ndarray:
+    return _buckets(np.concatenate([words, gram_hashes(words, 2)]), n_buckets)
+
+
+def _shingles(words: np.ndarray, n_buckets: int) -> np.ndarray:
+    return _buckets(gram_hashes(words, _SHINGLE_WORDS), n_buckets)
+
+
+def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (hashes % np.uint64(n_buckets)).view(np.int64)
 
 
 def _judge(text: bytes, score_of: Callable[[np.ndarray], float], rules: QualityRules) -> tuple:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from hashlib import sha256
 from math import inf
 
@@ -22,9 +23,13 @@ Row = tuple[int | None, str | None]
 
 def prose(seed: int, n_words: int, n_types: int = 400) -> str:
     """Invented words, of which a few are frequent and most are rare."""
-    types = ["".join(random.Random(n).choices("abcdefgé", k=2 + n % 6)) for n in range(n_types)]
     odds = [1 / rank for rank in range(1, n_types + 1)]
-    return " ".join(random.Random(seed).choices(types, odds, k=n_words))
+    return " ".join(random.Random(seed).choices(_word_types(n_types), odds, k=n_words))
+
+
+@cache
+def _word_types(n_types: int) -> list[str]:
+    return ["".join(random.Random(n).choices("abcdefgé", k=2 + n % 6)) for n in range(n_types)]
 
 
 def odd_rows(text: str) -> list[Row]:

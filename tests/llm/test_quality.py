@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.quality import count_ngrams, judge_quality
 from larder.llm.queries import read_table, trusted_ids
-from tests.llm.corpus import DOCS, prose
+from tests.llm.corpus import DOCS, prose, same_rows
 from tests.support import sample_data
 
 
@@ -16,6 +16,22 @@ def test_held_out_reviews_agree_with_the_verdicts(spark):
     assert kept[1] > 0.995 and kept[0] < 0.05
 
 
+def test_copies_do_not_change_the_verdict_on_a_text(frame):
+    def edited(text: str, place: int) -> str:
+        words = text.split()
+        words[place % len(words)] = f"typo{place}"
+        return " ".join(words)
+
+    clean = [prose(seed, 150) for seed in range(400)]
+    # Junk made up for the test: words that no trusted text has.
+    junk = [prose(seed, 150).upper() for seed in range(400, 460)]
+    good = [*clean, *[clean[-1]] * 60, *(edited(clean[-2], 7 * place) for place in range(60))]
+    docs = frame(DOCS, enumerate([*good, *junk, *[junk[0]] * 20]))
+    judged = judge_quality(docs, count_ngrams(docs, docs.where("doc_id < 200")))
+    assert judged.where("base_failed").isEmpty()
+    same_rows(judged.where("kept").select("doc_id"), zip(range(len(good))))
+
+
 def test_without_trusted_texts_the_plain_rules_decide(frame, like_a_cluster):
     docs = frame(DOCS, [(1, prose(1, 50)), (2, prose(2, 49)), (3, prose(3, 30) * 3)])
     trusted = frame("doc_id long", zip([None, *range(100, 200)]))
