@@ -5,7 +5,8 @@ the hashes of template windows. What stands in the placeholders is then checked:
 question renames consistently, while a chance match of a common sentence shape does not.
 
 A window that is mostly placeholders, as in a table of numbers or a headline, has the same template
-as countless others. It is hashed by its own words instead, so it never becomes a hot join key.
+as countless others. It is hashed by its own words instead, so it never becomes a hot join key. Nor
+does a stock phrase of many items: it is looked up only for pairs that share something else too.
 
 Everything here is Spark SQL. Documents are scanned once, and only matching windows are shuffled, or
 with a benchmark too large to broadcast those that pass its Bloom filter.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from larder.functions.evaluation import computed_once
 from larder.llm import documents
 from larder.llm.documents import ROW_KEY
-from larder.operators.lookup import join_few_matches
+from larder.operators.lookup import broadcast_if_small, join_few_matches
 from larder.runtime import cut_lineage
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -59,7 +60,8 @@ class LeakRules:
     windows must cover ``min_tokens`` tokens of the item, or else ``min_coverage`` of it.
 
     An item shorter than a window must occur as a whole. One with fewer than ``min_item_tokens``
-    tokens would occur by chance, and is not looked for.
+    tokens would occur by chance, and is not looked for. A window of more than ``stock_items`` items
+    is a stock phrase, which affects the cost but not the result.
     """
 
     window: int = 8
@@ -68,6 +70,7 @@ class LeakRules:
     min_tokens: int = 13
     min_coverage: float = 0.8
     min_item_tokens: int = 5
+    stock_items: int = 8
 
     def __post_init__(self):
         if min(self.window, self.min_item_tokens) < 1:
@@ -99,7 +102,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     items = _item_windows(benchmark, rules)
     widths = sorted(items.agg(F.collect_set(F.size("shape"))).first()[0]) or [rules.window]
     windows = _windows(texts, F.explode(F.lit(widths)), rules).drop("shape", "n_tokens")
-    met = join_few_matches(windows, items, ["window_hash"])
+    met = _equal_windows(windows, items, rules)
 
     filled = F.arrays_zip("shape", "original", F.transform("values", _fold).alias("value"))
     slots = F.filter(filled, lambda slot: slot["shape"].startswith("<"))
@@ -115,13 +118,43 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     found = consistent.groupBy(*pair).agg(
         _union("places").alias("places"), F.bool_or(is_rewritten).alias("is_rewritten")
     )
-
+    coverage = (_n_covered(rules) / F.col("n_tokens")).alias("coverage")
+    leaks = found.where(_covers_enough(rules))
+    return leaks.select(*ROW_KEY, "doc_id", "item_id", coverage, "is_rewritten")
+
+
+def _equal_windows(windows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The join of both sides' windows, without the pairs that share only stock phrases."""
+    stock = _stock_phrases(items, rules)
+    if stock.isEmpty():
+        return join_few_matches(windows, items, ["window_hash"])
+    wanted = cut_lineage(items.select("window_hash").distinct())
+    hits = cut_lineage(join_few_matches(windows, wanted, ["window_hash"]))
+    telling = cut_lineage(items.join(stock, ["item_key", "window_hash"], "left_anti"))
+    met = join_few_matches(hits, telling, ["window_hash"])
+    suspects = cut_lineage(met.select(*ROW_KEY, "item_key").distinct())
+    asked = suspects.join(broadcast_if_small(stock), "item_key")
+    return met.unionByName(asked.join(hits, [*ROW_KEY, "window_hash"]))
+
+
+def _stock_phrases(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The windows that an item shares with many others, unless these alone could make a leak."""
+    sharers = items.groupBy("window_hash").agg(F.count_distinct("item_key").alias("n_items"))
+    common = items.join(sharers.where(F.col("n_items") > rules.stock_items), "window_hash", "semi")
+    places = common.groupBy("item_key", "n_tokens").agg(F.collect_set("item_place").alias("places"))
+    return cut_lineage(common.join(places.where(~_covers_enough(rules)), "item_key", "semi"))
+
+
+def _n_covered(rules: LeakRules) -> Column:
+    """How many of an item's ``n_tokens`` lie within its windows at ``places``."""
     width = F.least("n_tokens", F.lit(rules.window))
     covered = F.transform("places", lambda place: F.sequence(place, place + width - 1))
-    n_covered = F.size(F.array_distinct(F.flatten(covered)))
-    coverage = n_covered / F.col("n_tokens")
-    leaks = found.where((n_covered >= rules.min_tokens) | (coverage >= rules.min_coverage))
-    return leaks.select(*ROW_KEY, "doc_id", "item_id", coverage.alias("coverage"), "is_rewritten")
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _covers_enough(rules: LeakRules) -> Column:
+    n_covered = _n_covered(rules)
+    return (n_covered >= rules.min_tokens) | (n_covered / F.col("n_tokens") >= rules.min_coverage)
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:

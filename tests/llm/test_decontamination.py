@@ -1,25 +1,29 @@
 """The questions here are made up for the tests."""
 
 import re
+from itertools import product
 
 import pytest
 
 from larder.llm.decontamination import NUMBER, LeakRules, drop_leaks, find_leaks
 from tests.llm.corpus import DOCS, odd_rows, prose, same_rows
 
+ITEMS = "item_id long, text string"
+
 QUESTION = (
     "{} walks {} {} to the market and then buys {} ripe melons for {}. If {} carries them all the "
     "way home again, which is {} {} longer, how far has the basket travelled in the end?"
 )
 ITEM = QUESTION.format("Maria", 3, "miles", 12, "Tom", "Maria", 3, "miles")
 NUMBERS = "sum of 11, 12, 13, 14, 15, 16, 17, 18, 19, 20, 21, 22, 23"
+STOCK = "which of the following statements is most likely true about"
 REWRITTEN = QUESTION.format("Ann", "2.5", "hours", "seven", "Bo", "Ann", 1, "hour")
 
 
 @pytest.fixture
 def benchmark(frame):
     items = [(1, ITEM), (1, ITEM), (None, NUMBERS), (3, None), (4, "too short")]
-    return frame("item_id long, text string", items)
+    return frame(ITEMS, items)
 
 
 @pytest.mark.parametrize("is_broadcast", [True, False])
@@ -59,17 +63,36 @@ def test_items_shorter_than_a_window_must_occur_as_a_whole(frame):
         (5, "Which river flows through Vienna at night?"),
         (6, "the 3 primary colours"),
     ]
-    leaks = find_leaks(frame(DOCS, rows), frame("item_id long, text string", [*items, (3, ITEM)]))
+    leaks = find_leaks(frame(DOCS, rows), frame(ITEMS, [*items, (3, ITEM)]))
     same_rows(leaks, [(1, 1, 1.0, False), (2, 1, 1.0, True), (3, 2, 1.0, False), (4, 2, 1.0, True)])
 
 
 def test_tables_of_numbers_do_not_meet_each_other(frame):
     """By their templates alone, these windows would make some ten billion pairs."""
     tables = [(key, " ".join(map(str, range(500 * key, 500 * key + 500)))) for key in range(400)]
-    leaks = find_leaks(frame(DOCS, tables[:201]), frame("item_id long, text string", tables[200:]))
+    leaks = find_leaks(frame(DOCS, tables[:201]), frame(ITEMS, tables[200:]))
     same_rows(leaks, [(200, 200, 1.0, False)])
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(frame):
+    """Joined like any other window, the phrase would make over a billion pairs."""
+    names = ["".join(letters) for letters in product("abcdefghijklmnop", repeat=3)]
+    items = [(key, f"{STOCK} x{name} y{name} z{name} or none") for key, name in enumerate(names)]
+    rows = [(key, f"{STOCK} it? " * 10) for key in range(10_000)]
+    leaks = find_leaks(frame(DOCS, [*rows, (-1, items[7][1])]), frame(ITEMS, items))
+    same_rows(leaks, [(-1, 7, 1.0, False)])
+
+
+@pytest.mark.parametrize("stock_items", [2, 100])
+def test_stock_phrases_still_count_towards_a_leak(frame, like_a_cluster, stock_items):
+    endings, preamble = [prose(key, 10, 5000) for key in range(8)], prose(9, 15, 5000)
+    items = [(key, f"{STOCK if key < 4 else preamble} {end}") for key, end in enumerate(endings)]
+    rows = [(1, STOCK), (2, " ".join(items[1][1].split()[:13])), (3, preamble), (None, items[2][1])]
+    leaks = find_leaks(frame(DOCS, rows), frame(ITEMS, items), LeakRules(stock_items=stock_items))
+    expected = [(2, 1, 0.65), (None, 2, 1.0), *((3, key, 0.6) for key in range(4, 8))]
+    same_rows(leaks.drop("is_rewritten"), expected)
+
+
 def test_numbers_can_be_bound_too_and_other_rows_stay_as_they_are(frame, benchmark):
     clean = [(1, REWRITTEN), *odd_rows(prose(3, 30))]
     docs = frame(DOCS, [*clean, (1, ITEM), (None, ITEM.replace("3", "4"))])
