@@ -13,12 +13,18 @@ from larder.llm.language_model import fit_and_score
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.substring_dedup import remove_repeated_passages
 from larder.llm.suffix_dedup import remove_repeated_bytes
+from larder.sources.parquet import read_spread
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, shared between tasks even if they are stored as one row group."""
+    return read_spread(spark, f"{data_dir}/documents.parquet")
+
+
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that were reviewed as good, and not as toxic."""
     labels = read_table(spark, data_dir, "labels")
@@ -98,7 +104,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def _total_length(spans: str) -> Column:
