@@ -14,7 +14,7 @@ from larder.llm import documents
 from larder.llm.decontamination import drop_leaks
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.quality import drop_low_quality
-from larder.llm.queries import encode_with_digests, read_table, trusted_ids
+from larder.llm.queries import encode_with_digests, read_documents, read_table, trusted_ids
 from larder.llm.simhash import drop_near_duplicates
 from larder.runtime import build_session, cut_lineage, working_tables
 
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *cleaning, (_, last) = STAGES
     with working_tables(spark) as store:
         for _, stage in cleaning:
