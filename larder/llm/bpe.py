@@ -43,7 +43,7 @@ _STRETCH = re.compile(r"(?s).{65536}.*?[!-~](?= )|.+")
 # The planes after the fourth hold no letters, numbers or white space.
 _LAST_CLASSED = 0x3FFFF
 
-# How many pieces and how many pairs a task remembers, and the longest piece worth remembering.
+# How many pieces and how many pairs a codec remembers, and the longest piece worth remembering.
 _REMEMBERED = 1 << 19
 _REMEMBERED_CHARS = 64
 
@@ -96,7 +96,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     codec = shared_codec(docs.sparkSession, vocabulary)
 
     def compute(texts):
-        return [[codec().encode(text.decode(errors="replace")) for text in utf8(texts)]]
+        return [codec().encode_all(texts)]
 
     return with_computed(docs, compute, ["text"], "token_ids array<int>", drop=["text"])
 
@@ -110,21 +110,35 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(encoded, lambda ids: [codec().decode(ids)], ["token_ids"], "text string")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of ``encode_texts`` and then ``decode_tokens``, from one worker per task."""
+    codec = shared_codec(docs.sparkSession, vocabulary)
+
+    def compute(texts):
+        ids = codec().encode_all(texts)
+        return ids, codec().decode(ids)
+
+    return with_computed(docs, compute, ["text"], "token_ids array<int>, text string")
+
+
 def shared_codec(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], "Codec"]:
-    """A function that gives a task its codec. A vocabulary does not grow with the data."""
-    patterns, fields = piece_patterns(), spark.sparkContext.broadcast(vars(vocabulary))
-    made = []
+    """A function that gives a task its codec. A vocabulary does not grow with the data.
+
+    The codec is kept with the worker's copy of the broadcast, so later tasks find it ready.
+    """
+    patterns, shared = piece_patterns(), spark.sparkContext.broadcast((vars(vocabulary), []))
 
     def codec() -> Codec:
+        fields, made = shared.value
         if not made:
-            made.append(Codec(Vocabulary(**fields.value), patterns))
+            made.append(Codec(Vocabulary(**fields), patterns))
         return made[0]
 
     return codec
 
 
 class Codec:
-    """Encodes and decodes within one task."""
+    """Encodes and decodes within one worker."""
 
     def __init__(self, vocabulary: Vocabulary, patterns: tuple[str, str]):
         self._vocabulary = vocabulary
@@ -151,6 +165,10 @@ class Codec:
                 packed += b"".join(map(self._pieces.__getitem__, re.findall(pattern, stretch)))
         return np.frombuffer(packed, np.int32)
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        lists = [self.encode(text.decode(errors="replace")) for text in utf8(texts)]
+        return pa.array(lists, pa.list_(pa.int32()))
+
     def spell(self, ids: np.ndarray) -> bytes:
         """The bytes of known ids. For a single sequence this is far cheaper than ``decode``."""
         spelled = self._spellings.take(ids)

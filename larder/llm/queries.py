@@ -85,9 +85,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_with_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Each row's ``token_ids``, with digests by which the ids and their text can be checked."""
     vocabulary = bpe.load_vocabulary(tokenizer_file)
-    encoded = bpe.encode_texts(docs.select("doc_id", "text"), vocabulary)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode_tokens(encoded, vocabulary).select(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),

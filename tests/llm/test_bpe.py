@@ -6,7 +6,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from larder.llm.bpe import Codec, Vocabulary, decode_tokens, load_vocabulary, piece_patterns
+from larder.llm.bpe import (
+    Codec,
+    Vocabulary,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+    load_vocabulary,
+    piece_patterns,
+)
+from tests.llm.corpus import DOCS, odd_rows, prose, with_clashing_columns
 
 FRAGMENTS = [*" \n\t \x1c\x85'stae0.=-é中😀", "ll", "the", "ing", "<|endoftext|>", "<|end"]
 
@@ -55,6 +64,13 @@ def test_any_ids_can_be_decoded(frame, vocabulary, tokenizer):
     assert [row.text for row in decoded.orderBy("n").collect()] == expected
 
 
+def test_one_pass_equals_encoding_and_then_decoding(frame, vocabulary):
+    docs = with_clashing_columns(frame(DOCS, odd_rows(prose(1, 30)))).coalesce(1)
+    in_two_steps = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    in_one = encode_and_decode(docs, vocabulary)
+    assert (in_one.schema, in_one.collect()) == (in_two_steps.schema, in_two_steps.collect())
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
