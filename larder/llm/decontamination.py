@@ -5,8 +5,9 @@ the hashes of template windows. What stands in the placeholders is then checked:
 question renames consistently, while a chance match of a common sentence shape does not.
 
 A window that is mostly placeholders, as in a table of numbers or a headline, has the same template
-as countless others. It is hashed by its own words instead, so it never becomes a hot join key. Nor
-does a stock phrase of many items: it is looked up only for pairs that share something else too.
+as countless others. It is hashed by its own words, and is also widened to either side until its
+template has enough ordinary words to tell it apart. A stock phrase of many items, of any width,
+does not become a hot join key: it is looked up only for pairs that share something else too.
 
 Everything here is Spark SQL. Documents are scanned once, and only matching windows are shuffled, or
 with a benchmark too large to broadcast those that pass its Bloom filter.
@@ -54,10 +55,12 @@ class LeakRules:
     """When a document holds an item.
 
     Windows have ``window`` tokens. One with fewer than ``min_literals`` ordinary words says too
-    little, and counts only if its placeholders hold the item's own values. Placeholders of the
-    ``bound`` types must be consistent: where the item repeats a value, so must the document.
-    Numbers are not bound by default, because two parameters may be equal by chance. The matching
-    windows must cover ``min_tokens`` tokens of the item, or else ``min_coverage`` of it.
+    little: it counts if its placeholders hold the item's own values, or if it still matches when
+    widened to that many ordinary words. An item with fewer in all must keep its values.
+
+    Placeholders of the ``bound`` types must be consistent: where the item repeats a value, so must
+    the document. Numbers are not bound by default, because two parameters may be equal by chance.
+    The matching windows must cover ``min_tokens`` tokens of the item, or ``min_coverage`` of it.
 
     An item shorter than a window must occur as a whole. One with fewer than ``min_item_tokens``
     tokens would occur by chance, and is not looked for. A window of more than ``stock_items`` items
@@ -101,7 +104,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     texts = docs.select(*documents.row_key(), documents.doc_id(), documents.text())
     items = _item_windows(benchmark, rules)
     widths = sorted(items.agg(F.collect_set(F.size("shape"))).first()[0]) or [rules.window]
-    windows = _windows(texts, F.explode(F.lit(widths)), rules).drop("shape", "n_tokens")
+    plain = F.lit([width for width in widths if width <= rules.window])
+    windows = _windows(texts, plain, F.lit(widths[-1]), rules).drop("shape", "n_tokens")
     met = _equal_windows(windows, items, rules)
 
     filled = F.arrays_zip("shape", "original", F.transform("values", _fold).alias("value"))
@@ -112,13 +116,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     # Hits at the same shift belong to one copy of the item, which must be consistent in itself.
     pair = [*ROW_KEY, "doc_id", "item_id", "item_key", "n_tokens"]
     copies = hits.groupBy(*pair, F.col("place") - F.col("item_place")).agg(
-        F.collect_set("item_place").alias("places"), _union("slots").alias("slots")
+        _item_spans().alias("spans"), _union("slots").alias("slots")
     )
     consistent = copies.where(_is_consistent(F.col("slots"), rules.bound))
     found = consistent.groupBy(*pair).agg(
-        _union("places").alias("places"), F.bool_or(is_rewritten).alias("is_rewritten")
+        _union("spans").alias("spans"), F.bool_or(is_rewritten).alias("is_rewritten")
     )
-    coverage = (_n_covered(rules) / F.col("n_tokens")).alias("coverage")
+    coverage = (_n_covered() / F.col("n_tokens")).alias("coverage")
     leaks = found.where(_covers_enough(rules))
     return leaks.select(*ROW_KEY, "doc_id", "item_id", coverage, "is_rewritten")
 
@@ -141,19 +145,25 @@ def _stock_phrases(items: DataFrame, rules: LeakRules) -> DataFrame:
     """The windows that an item shares with many others, unless these alone could make a leak."""
     sharers = items.groupBy("window_hash").agg(F.count_distinct("item_key").alias("n_items"))
     common = items.join(sharers.where(F.col("n_items") > rules.stock_items), "window_hash", "semi")
-    places = common.groupBy("item_key", "n_tokens").agg(F.collect_set("item_place").alias("places"))
-    return cut_lineage(common.join(places.where(~_covers_enough(rules)), "item_key", "semi"))
+    spans = common.groupBy("item_key", "n_tokens").agg(_item_spans().alias("spans"))
+    return cut_lineage(common.join(spans.where(~_covers_enough(rules)), "item_key", "semi"))
+
+
+def _item_spans() -> Column:
+    """The ``first`` and ``last`` place in the item of each of a group's windows."""
+    first = F.col("item_place")
+    last = first + F.size("shape") - 1
+    return F.collect_set(F.struct(first.alias("first"), last.alias("last")))
 
 
-def _n_covered(rules: LeakRules) -> Column:
-    """How many of an item's ``n_tokens`` lie within its windows at ``places``."""
-    width = F.least("n_tokens", F.lit(rules.window))
-    covered = F.transform("places", lambda place: F.sequence(place, place + width - 1))
+def _n_covered() -> Column:
+    """How many of an item's ``n_tokens`` lie within its ``spans``."""
+    covered = F.transform("spans", lambda span: F.sequence(span["first"], span["last"]))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _covers_enough(rules: LeakRules) -> Column:
-    n_covered = _n_covered(rules)
+    n_covered = _n_covered()
     return (n_covered >= rules.min_tokens) | (n_covered / F.col("n_tokens") >= rules.min_coverage)
 
 
@@ -164,11 +174,12 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     are hashed by their words.
     """
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), documents.text())
-    width = F.least(F.size("tokens"), F.lit(rules.window))
+    n_tokens = F.size("tokens")
+    widths = F.array(F.least(n_tokens, F.lit(rules.window)))
     forms = [
-        _windows(items, width, rules),
-        _windows(items, width, rules, with_names=False),
-        _windows(items, width, replace(rules, min_literals=rules.window + 1)),
+        _windows(items, widths, n_tokens, rules),
+        _windows(items, widths, n_tokens, rules, with_names=False),
+        _windows(items, widths, F.lit(rules.window), replace(rules, min_literals=rules.window + 1)),
     ]
     windows = reduce(DataFrame.union, forms)
     originals = windows.withColumn("original", F.transform("values", _fold)).drop("values")
@@ -176,35 +187,82 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _windows(
-    texts: DataFrame, widths: Column, rules: LeakRules, with_names: bool = True
+    texts: DataFrame, widths: Column, widest: Column, rules: LeakRules, with_names: bool = True
 ) -> DataFrame:
     """In place of ``text``, each window's ``place``, ``shape``, hash and tokens as written.
 
-    ``widths`` gives a text's window width, or generates several, and may refer to its ``tokens``.
+    There is a window of each of the ``widths`` at every place, and there are widened ones of up to
+    ``widest`` tokens. Both may refer to the text's ``tokens``.
     """
     others = [name for name in texts.columns if name != "text"]
     tokens = computed_once(F.regexp_extract_all("text", F.lit(_TOKEN), 0))
     n_tokens, place, width = F.size("tokens"), F.col("place"), F.col("width")
     split = texts.select(*others, tokens.alias("tokens")).where(n_tokens >= rules.min_item_tokens)
     shaped = split.withColumn("template", computed_once(_template(F.col("tokens"), with_names)))
-    sized = shaped.withColumn("width", widths).where(width <= n_tokens)
+    marked = shaped.withColumn("literals", computed_once(_literal_places(F.col("template"))))
+    plain = F.transform(widths, lambda size: _run(size, F.lit(0), n_tokens - size))
+    runs = computed_once(F.concat(plain, _widened(F.col("literals"), widest, rules)))
+    sized = marked.withColumn("runs", runs).select("*", F.inline("runs")).where(width <= n_tokens)
 
     # Reading single elements spares each window the copy that a slice would make.
     parts = [F.when(width > i, F.get("template", place + i)) for i in range(rules.window)]
     n_literals = sum(F.when(~part.startswith("<"), 1).otherwise(0) for part in parts)
     values = F.slice("tokens", place + 1, width)
     by_words = F.xxhash64(F.split(_fold(F.array_join(values, " ")), " "))
-    window_hash = F.when(n_literals >= rules.min_literals, F.xxhash64(*parts)).otherwise(by_words)
-    return sized.withColumn("place", F.explode(F.sequence(F.lit(0), n_tokens - width))).select(
+    shape = F.slice("template", place + 1, width)
+    window_hash = (
+        F.when(width > rules.window, F.xxhash64(shape))
+        .when(n_literals >= rules.min_literals, F.xxhash64(*parts))
+        .otherwise(by_words)
+    )
+    return sized.withColumn("place", F.explode(F.sequence("first_place", "last_place"))).select(
         *others,
         "place",
         n_tokens.alias("n_tokens"),
         window_hash.alias("window_hash"),
-        F.slice("template", place + 1, width).alias("shape"),
+        shape.alias("shape"),
         values.alias("values"),
     )
 
 
+def _run(width: Column, first: Column, last: Column) -> Column:
+    """The windows of one width that begin at the places from ``first`` to ``last``."""
+    return F.struct(width.alias("width"), first.alias("first_place"), last.alias("last_place"))
+
+
+def _literal_places(template: Column) -> Column:
+    """The places of the ordinary words, between the two places just outside the text."""
+    places = F.sequence(F.lit(-1), F.size(template))
+    return F.filter(places, lambda place: ~F.get(template, place).startswith("<").eqNullSafe(True))
+
+
+def _widened(literals: Column, widest: Column, rules: LeakRules) -> Column:
+    """Each window with too few ordinary words, widened to the right and to the left to have enough.
+
+    Together with the plain windows these cover every stretch that has ``min_literals`` ordinary
+    words and is no shorter than a window, without reaching beyond it. So what surrounds a copy does
+    not matter. A text has at most two of them for each token.
+    """
+    n_words = max(rules.min_literals, 1)
+
+    def is_sparse(index: Column) -> Column:
+        return F.get(literals, index + n_words + 1) - F.get(literals, index) > rules.window + 1
+
+    def around(index: Column) -> Column:
+        steps = (0, 1, n_words, n_words + 1)
+        before, first, last, after = (F.get(literals, index + step) for step in steps)
+        starts = F.sequence(before + 1, first)
+        ends = F.array_remove(F.sequence(last, after - 1), last)
+        return F.concat(
+            F.transform(starts, lambda start: _run(last - start + 1, start, start)),
+            F.transform(ends, lambda end: _run(end - first + 1, first, first)),
+        )
+
+    sparse = F.filter(F.sequence(F.lit(0), F.size(literals) - 1), is_sparse)
+    runs = F.flatten(F.transform(sparse, around))
+    return F.filter(runs, lambda run: run["width"].between(rules.window + 1, widest))
+
+
 def _template(tokens: Column, with_names: bool) -> Column:
     """A placeholder or the lower-case word for each token. Whole-text passes keep this fast."""
     text = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))

@@ -67,6 +67,25 @@ def test_items_shorter_than_a_window_must_occur_as_a_whole(frame):
     same_rows(leaks, [(1, 1, 1.0, False), (2, 1, 1.0, True), (3, 2, 1.0, False), (4, 2, 1.0, True)])
 
 
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_rewrites_of_items_that_are_mostly_placeholders_are_found(request, frame, is_broadcast):
+    if not is_broadcast:
+        request.getfixturevalue("like_a_cluster")
+    race = "{} runs {} km in {} minutes and {} runs {} {} in {} minutes. Who is faster?"
+    lists = ["find the median of {0}", "{0} are to be sorted", "add up {0} and halve"]
+    own, other = (" ".join(map(str, range(first, first + 20))) for first in (10, 50))
+    items = [race.format("Tom", 5, 20, "Ann", 8, "km", 30), *(text.format(own) for text in lists)]
+    copies = [race.format("Bo", 7, 25, "Eve", 9, "km", 41), *(text.format(other) for text in lists)]
+    rows = [
+        *enumerate(copies),
+        *enumerate((f"{prose(1, 40)} 1 2 3 {text} 4 5 6 {prose(2, 40)}" for text in copies), 10),
+        (20, race.format("Bo", 7, 25, "Eve", 9, "kg", 41)),
+        (21, copies[0].replace("runs", "swims")),
+    ]
+    leaks = find_leaks(frame(DOCS, rows), frame(ITEMS, enumerate(items)))
+    same_rows(leaks, [(first + key, key, 1.0, True) for first in (0, 10) for key in range(4)])
+
+
 def test_tables_of_numbers_do_not_meet_each_other(frame):
     """By their templates alone, these windows would make some ten billion pairs."""
     tables = [(key, " ".join(map(str, range(500 * key, 500 * key + 500)))) for key in range(400)]
