@@ -5,18 +5,17 @@ the trusted documents and one for the whole corpus (Xie et al., 2023). A documen
 mean log-likelihood ratio of its n-grams. It is near zero for ordinary text in any language that the
 trusted sample has, and far below zero for text whose n-grams the trusted documents avoid.
 
-Thousands of copies would make the n-grams of a good text look avoided too. So longer shingles are
-counted in the same pass. They tell how often the corpus has a text, with or without small changes,
-and its copies are not held against it.
+Thousands of copies would make the n-grams of a good text look avoided too. So each distinct text is
+counted once, however many rows have it, and near copies share the weight of about one text. What
+other documents say about an n-gram is not touched by this, so copies do not excuse junk either.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, fields
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm import documents
@@ -34,9 +33,15 @@ _NOT_WORD_STARTS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 # Runs of this many words hardly recur except in copies, and most of them survive small changes.
 _SHINGLE_WORDS = 8
 
-# A changed word breaks more shingles than n-grams, so shingles undercount near copies. This makes
-# up for one changed word in twenty.
-_UNDERCOUNT = 1.5
+# A text's marks are its least shingles in this many orders (MinHash). Near copies share most marks.
+_N_MARKS = 32
+_ORDERS = word_hashes([bytes([number]) for number in range(_N_MARKS)]) | np.uint64(1)
+
+# Shingles are ordered this many at a time, so that a long text takes little memory.
+_SHINGLES_PER_STEP = 4096
+
+# Weights are multiples of this, so that they add up without rounding errors.
+_WEIGHT_STEP = 2.0**-30
 
 _OUTPUTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -60,35 +65,19 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """The n-grams in each bucket, of the trusted texts and of all, and the shingles of all."""
+    """The n-grams in each bucket, of the trusted texts and of all, with copies counted once."""
 
     trusted: np.ndarray
     corpus: np.ndarray
-    shingles: np.ndarray
 
     def scorer(self, prior: float) -> Callable[[np.ndarray], float]:
         """A function from the word hashes of a text to its mean log-likelihood ratio."""
-        n_buckets, background = len(self.corpus), np.median(self.shingles)
         trusted_share = self.trusted.sum() / max(self.corpus.sum(), 1)
 
-        def n_copies(words: np.ndarray) -> float:
-            """How often the text's median shingle occurs elsewhere, unless that is mere noise."""
-            buckets, own = np.unique(_shingles(words, n_buckets), return_counts=True)
-            estimates = np.sort((self.shingles[buckets] - background) / own - 1)
-            median = estimates[len(estimates) // 2] if len(estimates) else 0
-            return _UNDERCOUNT * median if 2 * median > background**0.5 else 0
-
         def score(words: np.ndarray) -> float:
-            buckets, own = np.unique(_ngrams(words, n_buckets), return_counts=True)
-
-            def log_ratios(left_out: float) -> np.ndarray:
-                expected = trusted_share * np.maximum(self.corpus[buckets] - left_out * own, 0)
-                return np.log((self.trusted[buckets] + prior) / (expected + prior))
-
-            ratios = log_ratios(1)
-            if copies := n_copies(words):
-                # Copies can excuse an n-gram, but never speak for it.
-                ratios = np.maximum(ratios, np.minimum(log_ratios(1 + copies), 0))
+            buckets, own = np.unique(_ngrams(words, len(self.corpus)), return_counts=True)
+            expected = trusted_share * np.maximum(self.corpus[buckets] - own, 0)
+            ratios = np.log((self.trusted[buckets] + prior) / (expected + prior))
             return float(ratios @ own) / max(2 * len(words) - 1, 1)
 
         return score
@@ -99,28 +88,29 @@ def count_ngrams(docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 17)
 
     ``trusted`` holds the ``doc_id`` of the trusted documents; null, repeated and unknown ids have
     no effect. Without any trusted text all scores are zero, so that the plain rules decide alone.
+    A text is trusted if any of the rows that have it is.
     """
     tables = [field.name for field in fields(NgramCounts)]
 
     def count(batches):
-        counts = np.zeros((len(tables), n_buckets), np.int64)
+        counts = np.zeros((len(tables), n_buckets))
         for part in slices(batches):
-            texts = [word_hashes(text.split()) for text in utf8(part["text"])]
-            ngrams = [_ngrams(words, n_buckets) for words in texts]
-            shingles = [_shingles(words, n_buckets) for words in texts]
-            of_trusted = list(compress(ngrams, part["is_trusted"].to_pylist()))
-            for totals, buckets in zip(counts, (of_trusted, ngrams, shingles), strict=True):
-                if buckets:
-                    totals += np.bincount(np.concatenate(buckets), minlength=n_buckets)
+            ngrams = [_ngrams(word_hashes(text.split()), n_buckets) for text in utf8(part["text"])]
+            buckets, sizes = np.concatenate(ngrams), list(map(len, ngrams))
+            for totals, name in zip(counts, tables, strict=True):
+                totals += np.bincount(buckets, np.repeat(part[name].to_numpy(), sizes), n_buckets)
         used = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch([used, *counts[:, used]], names=["bucket", *tables])
 
     with working_tables(docs.sparkSession) as store:
-        ids = store(trusted.select(documents.doc_id()).distinct())
-        rows = docs.select(documents.doc_id(), documents.text())
-        marked = join_few_matches(rows, ids.withColumn("is_trusted", F.lit(1)), ["doc_id"], "left")
-        schema = ", ".join(f"{name} long" for name in ["bucket", *tables])
-        partial = marked.select("text", "is_trusted").mapInArrow(count, schema)
+        weights = _weights(docs, trusted, store)
+        rows = docs.select(documents.text(), _text_hash())
+        weighted = join_few_matches(rows, weights, ["text_hash"], "left").select(
+            "text",
+            F.when(F.col("is_trusted"), F.col("weight")).otherwise(0.0).alias("trusted"),
+            F.coalesce("weight", F.lit(1.0)).alias("corpus"),
+        )
+        partial = weighted.mapInArrow(count, "bucket long, trusted double, corpus double")
         totals = partial.groupBy("bucket").sum(*tables).toArrow()
 
     used, *sums = (column.to_numpy() for column in totals.columns)
@@ -143,8 +133,7 @@ def judge_quality(
     rule is broken, and ``kept`` that none is and ``score`` is high enough.
 
     Each row is judged by its text alone. Null is an empty text, which scores zero. A text's own
-    n-grams and those of its copies are taken out of the corpus counts, where its rare words would
-    testify against it.
+    n-grams are taken out of the corpus counts once, as its rare words would testify against it.
     """
     tables = docs.sparkSession.sparkContext.broadcast(vars(counts))
 
@@ -163,12 +152,56 @@ def drop_low_quality(
     return documents.restore(judged.where("kept"))
 
 
+def _weights(
+    docs: DataFrame, trusted: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """By ``text_hash``, ``is_trusted`` and the ``weight`` of each row of a trusted or copied text.
+
+    The weight is one over the text's rows times its versions. Its versions are the distinct texts
+    that have its median mark, so there is just one unless most of its marks are shared.
+    """
+
+    def mark(texts):
+        return [[_marks(word_hashes(text.split())) for text in utf8(texts)]]
+
+    ids = store(trusted.select(documents.doc_id()).distinct()).withColumn("is_trusted", F.lit(True))
+    rows = docs.select(documents.doc_id(), documents.text(), _text_hash())
+    marked = store(with_computed(rows, mark, ["text"], "marks array<long>", drop=["text"]))
+    texts = store(
+        join_few_matches(marked, ids, ["doc_id"], "left")
+        .groupBy("text_hash", "marks")
+        .agg(F.count("*").alias("n_rows"), F.bool_or("is_trusted").alias("is_trusted"))
+    )
+
+    marks = texts.select("text_hash", F.explode("marks").alias("mark"))
+    shared = store(marks.groupBy("mark").agg(F.count("*").alias("n_texts")).where("n_texts > 1"))
+    median = F.get(F.sort_array(F.collect_list("n_texts"), asc=False), _N_MARKS // 2)
+    met = join_few_matches(marks, shared, ["mark"])
+    versions = met.groupBy("text_hash").agg(median.alias("n_versions"))
+
+    n_copies = F.col("n_rows") * F.coalesce("n_versions", F.lit(1))
+    weight = (F.rint(1 / n_copies / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight")
+    counted = texts.join(versions.hint("merge"), "text_hash", "left")
+    special = counted.where(F.col("is_trusted") | (n_copies > 1))
+    return store(special.select("text_hash", "is_trusted", weight))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(documents.text()).alias("text_hash")
+
+
 def _ngrams(words: np.ndarray, n_buckets: int) -> np.ndarray:
     return _buckets(np.concatenate([words, gram_hashes(words, 2)]), n_buckets)
 
 
-def _shingles(words: np.ndarray, n_buckets: int) -> np.ndarray:
-    return _buckets(gram_hashes(words, _SHINGLE_WORDS), n_buckets)
+def _marks(words: np.ndarray) -> np.ndarray:
+    """The least shingle in each order. A text shorter than a shingle has no marks."""
+    shingles = gram_hashes(words, _SHINGLE_WORDS)
+    least = [
+        np.outer(_ORDERS, shingles[start : start + _SHINGLES_PER_STEP]).min(axis=1)
+        for start in range(0, len(shingles), _SHINGLES_PER_STEP)
+    ]
+    return np.min(least, axis=0).view(np.int64) if least else np.empty(0, np.int64)
 
 
 def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from larder.llm.quality import count_ngrams, judge_quality
@@ -32,6 +33,29 @@ def test_copies_do_not_change_the_verdict_on_a_text(frame):
     same_rows(judged.where("kept").select("doc_id"), zip(range(len(good))))
 
 
+@pytest.mark.parametrize("is_exact", [True, False])
+def test_thousands_of_copies_neither_excuse_junk_nor_condemn_good_text(frame, is_exact):
+    def copy(text: str, number: int) -> str:
+        words = text.split()
+        words[number % len(words)] = f"typo{number}"
+        return text if is_exact else " ".join(words)
+
+    def fit(texts: list[str]):
+        docs = frame(DOCS, enumerate(texts))
+        return docs, count_ngrams(docs, docs.where("doc_id < 200"))
+
+    clean = [prose(seed, 150) for seed in range(400)]
+    # Junk made up for the test: words that no trusted text has.
+    junk = [prose(seed, 150).upper() for seed in range(400, 460)]
+    good = [*clean, *(copy(clean[-1], number) for number in range(3000))]
+    docs, counts = fit([*good, *junk, *(copy(junk[0], number) for number in range(3000))])
+    kept = judge_quality(docs, counts).where("kept")
+    is_good = F.col("doc_id") < len(good)
+    assert tuple(kept.agg(F.count_if(is_good), F.count_if(~is_good)).first()) == (len(good), 0)
+    if is_exact:
+        assert abs(counts.corpus - fit([*clean, *junk])[1].corpus).max() < 0.001
+
+
 def test_without_trusted_texts_the_plain_rules_decide(frame, like_a_cluster):
     docs = frame(DOCS, [(1, prose(1, 50)), (2, prose(2, 49)), (3, prose(3, 30) * 3)])
     trusted = frame("doc_id long", zip([None, *range(100, 200)]))
