@@ -46,7 +46,16 @@ UNITS = (
     "percent degree watt volt joule calorie kcal"
 ).split()
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
+# The scripts that are written without spaces, and the marks that lengthen a Japanese vowel.
+_UNSPACED = (
+    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsYi}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+    r"\p{IsMyanmar}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}\p{IsJavanese}"
+    r"\p{IsBalinese}\x{30FC}\x{FF70}"
+)
+
+# None of them lies below U+0E00, which spares most letters the look-up of their script.
+_WORD = r"[\p{L}\p{M}&&[\x{0}-\x{DFF}[^" + _UNSPACED + "]]]++"
+_TOKEN = _WORD + r"|[0-9]++(?:[.,][0-9]++)*+|\p{L}\p{M}*+"
 _CAPITALISED = r" \p{Lu}\p{Ll}++(?= )"
 
 
@@ -87,6 +96,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     found) and ``is_rewritten`` (whether some placeholder holds another value). Tokens are numbers
     and runs of letters, so punctuation and spacing do not matter, nor does writing an item all in
     upper, lower or title case. A name is a capitalised word, and a unit must follow a number.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each letter is a token.
 
     Null and empty texts match nothing. Null ids are reported as they are, repeated rows of either
     table are reported once, and other columns are ignored.

@@ -86,6 +86,19 @@ def test_rewrites_of_items_that_are_mostly_placeholders_are_found(request, frame
     same_rows(leaks, [(first + key, key, 1.0, True) for first in (0, 10) for key in range(4)])
 
 
+def test_items_in_scripts_without_spaces_are_found_within_running_text(frame):
+    items = ["小明有5个苹果，吃了2个，还剩几个？", "日本で一番高いタワーは何ですか", "แม่น้ำสายใดยาวที่สุดในโลก"]
+    rows = [
+        (0, f"请看例题{items[0]}答案如下"),
+        (1, f"quiz{items[1]}と聞かれた"),
+        (2, f"คำถาม{items[2]}ครับ"),
+        (3, items[0].replace("5", "12")),
+        (4, "小明有很多朋友，他们都喜欢苹果。"),
+    ]
+    leaks = find_leaks(frame(DOCS, rows), frame(ITEMS, enumerate(items)))
+    same_rows(leaks, [*((key, key, 1.0, False) for key in range(3)), (3, 0, 1.0, True)])
+
+
 def test_tables_of_numbers_do_not_meet_each_other(frame):
     """By their templates alone, these windows would make some ten billion pairs."""
     tables = [(key, " ".join(map(str, range(500 * key, 500 * key + 500)))) for key in range(400)]
