@@ -54,9 +54,11 @@ HARMLESS_PATHS = "doc docs example examples fixture fixtures lock mock sample te
 # How many characters on either side of a candidate are its neighbourhood.
 CONTEXT_CHARS = 32
 
-_EQUALS = r"""["']? {0,2}[=:]"""
-_ASSIGNMENT = rf"""[\w-]{{0,40}}?(?i:password|passwd|pwd|secret|token|key){_EQUALS} {{0,2}}["']?"""
-_ASSIGNED = rf"""(?=[\w-]++{_EQUALS}){_ASSIGNMENT}[^\s"',;]{{8,}}+"""
+_PADDING = r"[ \t]*+"
+_EQUALS = rf"""["']?{_PADDING}[=:]{_PADDING}"""
+_ASSIGNMENT = rf"""[\w-]{{0,40}}?(?i:password|passwd|pwd|secret|token|key){_EQUALS}["']?"""
+_VALUE = rf"""(?:{KNOWN_FORMATS["private_key"]}|[^\s"',;]{{8,}}+)"""
+_ASSIGNED = rf"(?=[\w-]++{_EQUALS}){_ASSIGNMENT}{_VALUE}"
 _OPAQUE = r"(?<!/)(?=[\w+/-]{20})(?=[\w+/-]*?[0-9])(?=[\w+/-]*?[A-Za-z])[\w+/-]++"
 _CANDIDATE = rf"(?<![\w+-])(?:{'|'.join(KNOWN_FORMATS.values())}|{_ASSIGNED}|{_OPAQUE})"
 
@@ -130,6 +132,9 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     value = F.substr("match", F.length(name) + 1)
     formats = (F.when(value.rlike(f"^{form}"), kind) for kind, form in KNOWN_FORMATS.items())
     kind = F.coalesce(*formats, F.when(name != "", "assigned").otherwise("opaque"))
+
+    # Wide padding would push the name, which speaks for a credential, out of the neighbourhood.
+    unpadded = F.regexp_replace(name, r"[ \t]+", " ")
     return pieces.distinct().select(
         "doc_id",
         "path",
@@ -137,7 +142,7 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         (end - F.length(value)).alias("start"),
         end.alias("end"),
         value.alias("value"),
-        F.right(F.concat("before", name), F.lit(CONTEXT_CHARS)).alias("before"),
+        F.right(F.concat("before", unpadded), F.lit(CONTEXT_CHARS)).alias("before"),
         "after",
     )
 

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import product
 
 import pytest
 
@@ -43,6 +44,22 @@ def test_candidates_are_found_with_their_kind_and_place(frame):
     same_rows(found, [(key, *place) for key in (1, None) for place in places])
 
 
+def test_assignments_may_be_padded_with_any_spaces_and_tabs(frame):
+    # Credentials made up for the test.
+    values = {"assigned": "p4ss!made-up", "private_key": "-----BEGIN PRIVATE KEY-----\nbWFkZXVw"}
+    paddings = [" ", "   ", "\t", " \t ", " " * 200]
+    cases = [
+        (f"password{padding}{sign}{padding}{value}", kind, value, f"password {sign} ")
+        for padding, sign, (kind, value) in product(paddings, "=:", values.items())
+    ]
+    found = find_candidates(frame(DOCS, enumerate(text for text, *_ in cases)))
+    expected = [
+        (key, kind, text.index(value), len(text), value, before)
+        for key, (text, kind, value, before) in enumerate(cases)
+    ]
+    same_rows(found.select("doc_id", "kind", "start", "end", "value", "before"), expected)
+
+
 def test_the_forest_removes_false_alarms_from_held_out_texts(frame, capsys):
     seen, unseen = (frame(f"{DOCS}, source string", reviewed_texts(seed, 300)) for seed in (1, 2))
     findings = find_candidates(seen, "source").selectExpr("*", "doc_id % 2 = 0 AS is_secret")
