@@ -19,6 +19,21 @@ def test_duplicates_equal_brute_force(spark, text_dir, sample_rows, name):
     same_rows(getattr(queries, name)(spark, text_dir), getattr(corpus, name)(sample_rows))
 
 
+def test_a_shared_passage_goes_by_its_bytes_however_many_words_it_has(spark, frame, tmp_path):
+    short = " ".join(map(str, range(100, 200)))
+    long = " ".join(map(str, range(200, 300))) + "."
+    assert [(len(text), len(words(text))) for text in (short, long)] == [(399, 100), (400, 100)]
+    rows = [(1, f"({short})"), (2, f"[{short}]"), (3, f"({long})"), (4, f"[{long}]")]
+    frame(corpus.DOCS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (1, 401, 0, 0, digest(f"({short})")),
+        (2, 401, 0, 0, digest(f"[{short}]")),
+        (3, 402, 400, 1, digest("()")),
+        (4, 402, 400, 1, digest("[]")),
+    ]
+    same_rows(queries.repeated_bytes(spark, str(tmp_path)), expected)
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(spark, text_dir, sample_rows, tokenizer):
     expected = []
     for key, text in sample_rows:
