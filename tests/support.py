@@ -55,6 +55,15 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
 
 def shuffled_rows(df: DataFrame) -> int:
     """Compute ``df`` and count the rows that its plan wrote to shuffles."""
+    return _plan_total(df, "shuffleRecordsWritten")
+
+
+def shuffled_bytes(df: DataFrame) -> int:
+    """Compute ``df`` and count the bytes that its plan wrote to shuffles."""
+    return _plan_total(df, "shuffleBytesWritten")
+
+
+def _plan_total(df: DataFrame, metric: str) -> int:
     df.collect()
 
     def count(node) -> int:
@@ -62,7 +71,7 @@ def shuffled_rows(df: DataFrame) -> int:
             return count(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return count(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        written, children = node.metrics().get(metric), node.children()
         below = sum(count(children.apply(place)) for place in range(children.size()))
         return below + (written.get().value() if written.isDefined() else 0)
 

@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from larder.plans.loading import load_writes, seed_table
 from larder.runtime import session_settings
 from larder.schemas import BIGINT, INT, TEXT, schema_of
 from larder.sources.keyed_table import MERGE_AFTER, TableLayout
-from tests.support import rows
+from tests.support import rows, shuffled_bytes
 
 PLAIN = TableLayout(schema_of(("id", BIGINT), ("note", TEXT)))
 VERSIONED = TableLayout(schema_of(("id", BIGINT), ("note", TEXT), ("v", INT)), version=("v",))
@@ -41,6 +42,54 @@ def test_the_highest_version_wins_whenever_it_came(workspace, frame):
     assert rows(table.read()) == [(1, "newest", 9)]
 
 
+def test_reads_do_not_shuffle_the_values_of_the_load_after_a_seed(spark, workspace):
+    table = workspace.ensure_table("notes", VERSIONED)
+    seed_table(table, spark.range(1000).selectExpr("id", "'' AS note"))
+    long_note = "array_join(transform(sequence(1, 16), i -> sha2(concat(id, '-', i), 256)), '')"
+    table.upsert(spark.range(500, 1500).selectExpr("id", f"{long_note} AS note", "1 AS v"))
+    for current in (table.read(), spark.table(table.name)):
+        # The loaded notes take a megabyte.
+        assert shuffled_bytes(current) < 100_000
+        assert current.where("length(note) = 1024").count() == 1000
+
+
+def test_any_write_beats_a_seed_but_not_a_newer_write(workspace, frame, like_a_cluster):
+    table = workspace.ensure_table("notes", VERSIONED)
+    expected = {key: (key, "seed" if key % 2 else None, None) for key in range(600)}
+    seed_table(table, frame(VERSIONED.schema, expected.values()))
+    # So many keys that the Bloom filter also passes stored rows which have no write.
+    many = [(key, "many", 1) for key in range(300, 900)]
+    winners = [(1, None, 5), (2, "", None), (3, "twice", 5), (-1, None, None), *many]
+    others = [(3, "twice", 5), (3, "older", 4), (None, "keyless", 9)]
+    load_writes(workspace, frame(VERSIONED.schema, winners + others), table)
+    expected |= {row[0]: row for row in winners}
+    assert rows(workspace.scan_table("notes")) == sorted(expected.values())
+
+    table.upsert(frame(VERSIONED.schema, [(3, "late", 1)]))
+    assert rows(table.read()) == sorted(expected.values())
+    table.merge_writes()
+    table.upsert(frame(VERSIONED.schema, [(3, "late", 2)]))
+    assert rows(table.read()) == sorted(expected.values())
+
+
+@pytest.mark.parametrize(
+    ("seed", "changes", "expected"),
+    [
+        ([], [(1, "new", 1)], [(1, "new", 1)]),
+        ([(1, "seed")], [], [(1, "seed", None)]),
+        ([(1, "seed"), (1, "again")], [(1, "new", 1)], [(1, "new", 1)]),
+        ([(1, "seed"), (2, "seed")], [(1, "gone", 1), (3, "gone", 1)], [(2, "seed", None)]),
+    ],
+)
+def test_a_seed_and_its_load_may_be_empty_repeat_or_remove_keys(
+    workspace, frame, seed, changes, expected
+):
+    table = workspace.ensure_table("notes", VERSIONED)
+    seed_table(table, frame(PLAIN.schema, seed))
+    table.upsert_distinct(frame(VERSIONED.schema, changes), F.col("note") == "gone")
+    assert rows(table.read()) == expected
+
+
 def test_removed_keys_can_come_back(frame, table):
     table.upsert_distinct(frame(PLAIN.schema, [(1, ""), (4, ""), (5, "x")]), F.col("note") == "")
     table.upsert(frame(PLAIN.schema, [(1, "back")]))
