@@ -15,7 +15,7 @@ from larder.learning.features import unusable_rows, usable_rows
 from larder.learning.kmeans import KMeansModel, centre_table, elbow_sweep, fit_kmeans, refit_kmeans
 from larder.operators.columns import select_columns
 from larder.operators.numbering import add_surrogate_id
-from larder.runtime import cached, local_frame
+from larder.runtime import cached, disk_caches, local_frame
 from larder.schemas import FEATURES, MART
 from larder.sources.delimited import write_csv
 from larder.sources.workspace import Workspace
@@ -74,17 +74,18 @@ def cluster_mart(
     or infinite feature are set aside.
     """
     workspace.require_apart(mart, output)
-    rows = workspace.scan_stage(mart, schema)
-    workspace.set_aside(unusable_rows(rows, FEATURES), output)
-    if isinstance(clusters, Centres):
-        labelled = clusters.label(usable_rows(rows, FEATURES))
-    else:
-        labelled = cluster_table(rows, FEATURES, clusters)
-    # The score is truncated later, and the shortest text of a large float is not exact.
-    labelled = labelled.select("id", "prediction", *FEATURES).withColumn(
-        "nutrition_score", F.col("nutrition_score").cast("double")
-    )
-    n_rows = write_csv(labelled, workspace.path(output))
+    with disk_caches() as keep:
+        rows = keep(workspace.scan_stage(mart, schema))
+        workspace.set_aside(unusable_rows(rows, FEATURES), output)
+        if isinstance(clusters, Centres):
+            labelled = clusters.label(usable_rows(rows, FEATURES))
+        else:
+            labelled = cluster_table(rows, FEATURES, clusters)
+        # The score is truncated later, and the shortest text of a large float is not exact.
+        labelled = labelled.select("id", "prediction", *FEATURES).withColumn(
+            "nutrition_score", F.col("nutrition_score").cast("double")
+        )
+        n_rows = write_csv(labelled, workspace.path(output))
     log.info("labelled %d products in %s", n_rows, output)
     return workspace.scan_stage(output, labelled.schema)
 

@@ -5,7 +5,7 @@ any is dropped. Packaging labels are ranked over the surviving rows, after lower
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from larder.operators.encoding import (
     encode_by_frequency,
 )
 from larder.operators.missing import FillRule, drop_incomplete, fill_nulls, learn_fills
+from larder.runtime import disk_caches
 from larder.schemas import (
     CLEAN_NAMES,
     COORDINATES,
@@ -59,15 +60,22 @@ def clean_products(raw: DataFrame, fills: Mapping[str, str]) -> DataFrame:
     return drop_incomplete(parse_products(raw, fills), [*NUMBERS, PACKAGING, *COORDINATES])
 
 
-def coded_products(raw: DataFrame, rule: FillRule = "mode") -> DataFrame:
-    """The mart's rows, still with the packaging text that each label stands for."""
+def coded_products(
+    raw: DataFrame, rule: FillRule = "mode", keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The mart's rows, still with the packaging text that each label stands for.
+
+    The cleaned rows are both counted and labelled. With ``keep`` they are cleaned only once.
+    """
     complete = clean_products(raw, mart_fills(raw, rule))
-    return encode_by_frequency(complete, PACKAGING, "packaging_label")
+    return encode_by_frequency(keep(complete) if keep else complete, PACKAGING, "packaging_label")
 
 
-def make_mart(raw: DataFrame, rule: FillRule = "mode") -> DataFrame:
+def make_mart(
+    raw: DataFrame, rule: FillRule = "mode", keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The id and the seven numeric features of every product that has them all."""
-    return select_columns(coded_products(raw, rule), MART.names)
+    return select_columns(coded_products(raw, rule, keep), MART.names)
 
 
 def packaging_labels(raw: DataFrame, fills: Mapping[str, str]) -> DataFrame:
@@ -78,8 +86,9 @@ def packaging_labels(raw: DataFrame, fills: Mapping[str, str]) -> DataFrame:
 
 def build_mart(workspace: Workspace, table: str, output: str, rule: FillRule = "mode") -> int:
     """Write the mart of a raw table to the CSV folder ``output``; return how many rows survive."""
-    mart = make_mart(workspace.scan_table(table, many_passes=True), rule)
-    n_rows = write_csv(mart, workspace.path(output))
+    with disk_caches() as keep:
+        mart = make_mart(workspace.scan_table(table, many_passes=True), rule, keep)
+        n_rows = write_csv(mart, workspace.path(output))
     log.info("%d products survive cleaning and are written to %s", n_rows, output)
     return n_rows
 

@@ -5,16 +5,20 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.learning.centres import Centres
 from larder.operators.changes import apply_writes
 from larder.plans import catalog, clustering, loading, mart, publishing, scoring
 from larder.queries.dataset import given_centres, read_table
 from larder.schemas import (
     DUMP,
     FEATURES,
+    MART,
     RAW,
+    RAW_TABLE,
     SCORE,
     SCORE_IN_FILES,
     VERSIONED_TABLE,
@@ -23,6 +27,7 @@ from larder.schemas import (
 )
 from larder.sources.delimited import write_csv
 from larder.sources.external import ExternalTable
+from larder.sources.workspace import Workspace
 from tests.awkward_tables import STORED_HEADER
 from tests.support import rows
 
@@ -37,6 +42,28 @@ def writes(spark, awkward_dir):
     return read_table(spark, awkward_dir, "product_updates")
 
 
+@pytest.fixture
+def count_reads(spark, monkeypatch):
+    """Gives a counter of the rows that tasks read through the named scan of any workspace."""
+
+    def watch(method: str):
+        scan, n_read = getattr(Workspace, method), spark.sparkContext.accumulator(0)
+
+        def tally(batches):
+            for batch in batches:
+                n_read.add(batch.num_rows)
+                yield batch
+
+        def counted_scan(*args, **options):
+            df = scan(*args, **options)
+            return df.mapInArrow(tally, df.schema)
+
+        monkeypatch.setattr(Workspace, method, counted_scan)
+        return n_read
+
+    return watch
+
+
 def test_a_refresh_leaves_the_new_mart_stored(workspace, raw, writes):
     updated = apply_writes(raw, writes, "id", WRITE_VERSION)
     mart.store_mart(workspace, raw, "mart")
@@ -145,6 +172,35 @@ def test_unusable_mart_rows_are_set_aside_and_the_others_labelled(spark, workspa
     assert all(math.isinf(max(map(abs, row))) for row in unusable.collect())
 
 
+def test_a_mart_takes_one_pass_for_its_fills_and_one_to_clean(workspace, raw, count_reads):
+    workspace.ensure_table("raw", RAW_TABLE).replace(raw)
+    n_read = count_reads("scan_table")
+    mart.build_mart(workspace, "raw", "mart")
+    assert n_read.value == 2 * raw.count()
+
+
+def test_labelling_parses_the_mart_once(spark, workspace, raw, awkward_dir, count_reads):
+    n_rows = write_csv(mart.make_mart(raw), workspace.path("mart"))
+    n_read = count_reads("scan_stage")
+    clustering.cluster_mart(workspace, "mart", "labelled", given_centres(spark, awkward_dir))
+    assert n_read.value == n_rows
+
+
+def test_cleaning_and_labelling_keep_null_and_repeated_ids(spark, workspace, frame):
+    can = ("Can", 1.0, 2.0, 3.0, 4.0, "5,6")
+    filled, endless = (2, None, 1.0, 2.0, 3.0, 4.0, None), (3, "", math.inf, 2.0, 3.0, 4.0, "5,6")
+    products = [(1, *can), (1, *can), (None, *can), filled, endless, (None,) * 7]
+    workspace.store(frame(RAW, products), "raw")
+    workspace.attach_table("raw", path=workspace.path("raw"))
+    assert mart.build_mart(workspace, "raw", "mart") == 5
+    centres = Centres.of(["fat_g"], [[0.0]])
+    labelled = clustering.cluster_mart(workspace, "mart", "labelled", centres)
+    assert rows(labelled) == [(key, 0, 1, 2, 3, 4, 5, 6, 0) for key in (None, 1, 1, 2)]
+    unusable = spark.read.parquet(workspace.path("quarantine/labelled"))
+    assert rows(unusable) == [(3, math.inf, 2, 3, 4, 5, 6, 1)]
+    assert workspace.scan_stage("mart", MART).storageLevel == StorageLevel.NONE
+
+
 def test_a_text_dump_gives_the_catalogue_of_its_table(spark, workspace, awkward_dir):
     dump = read_table(spark, awkward_dir, "product_dump")
     shuffled = dump.select(*reversed(dump.columns), F.lit("unnamed").alias(""))
