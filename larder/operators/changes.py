upsert_batch_audit: shuffle a write's values only once

Symptom: Auditing 0.05 GB wrote and read 210 MB of shuffle.
Evidence: Whole writes were shuffled by key and batch to pick each batch's best (75 MB), then again by key with the stored rows (127 MB). The first shuffle only pays for frequent keys.
Fix: A sketch names at most 10,000 frequent keys at any data size. Only their writes are reduced first; all others go as flat rows straight into the shuffle by key, whose window also picks each batch's best.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 331 s, shuffle 2.10 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.98 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 202 MB; at 6 GB of input CPU 1093 -> 586 s, shuffle 12.68 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 5.90 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 359 -> 221 s, shuffle 2.08 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.98 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.ranking import latest_per_key
+from larder.operators.sketches import split_hot_keys
 from larder.runtime import local_frame
 
 
@@ -55,32 +56,37 @@ def audit_batches(
 ) -> DataFrame:
     """What each batch of writes does to ``stored`` when the batches are applied in order.
 
-    The last ``version`` column identifies a write. All batches are assessed in one pass: a key's
-    writes are reduced to its best per batch, so even the hottest key brings only one row per
-    batch into the window that replays its history.
+    The last ``version`` column identifies a write. All batches are assessed in one shuffle, which
+    brings a key's stored row and writes into the window that replays its history. A hot key's
+    writes are first reduced to its best per batch, so that it cannot overload a task.
     """
     write_id = version[-1]
-    values = F.struct(*(name for name in stored.columns if name != key)).alias("values")
-    best = latest_per_key(
-        writes.where(F.col(key).isNotNull()).select(key, batch, *version, values),
-        [key, batch],
-        version,
-    )
+    values = [name for name in stored.columns if name != key]
+    keyed = writes.where(F.col(key).isNotNull()).select(key, batch, *version, *values)
+    hot, cold = split_hot_keys(keyed, key)
+    contenders = cold.unionByName(latest_per_key(hot, [key, batch], version))
     # The stored rows have a null batch and version, so they come first and lose to any write.
-    history = best.unionByName(stored.select(key, values), allowMissingColumns=True).select(
-        key, batch, F.struct(F.struct(*version).alias("version"), "values").alias("write")
+    # The struct is built after the shuffle, as flat rows take fewer bytes.
+    history = (
+        contenders.unionByName(stored, allowMissingColumns=True)
+        .repartition(key)
+        .select(key, batch, F.struct(*version, *values).alias("write"))
     )
-    earlier = Window.partitionBy(key).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    held, write = F.col("held"), F.col("write")
+    # A batch's best write comes first in it, so only earlier batches precede that write.
+    replay = Window.partitionBy(key).orderBy(batch, write.desc())
+    earlier = replay.rowsBetween(Window.unboundedPreceding, -1)
+    is_best = ~F.lag(batch).over(replay).eqNullSafe(F.col(batch))
     outcome = (
-        F.when(F.col("held").isNull(), "inserted")
-        .when(F.col("held.version") > F.col("write.version"), "stale")
-        .when(F.col("held.values") == F.col("write.values"), "unchanged")
+        F.when(held.isNull(), "inserted")
+        .when(_fields(held, version) > _fields(write, version), "stale")
+        .when(_fields(held, values) == _fields(write, values), "unchanged")
         .otherwise("changed")
     )
     tallies = {f"n_{name}": name for name in ("inserted", "stale", "unchanged", "changed")}
     outcomes = (
-        history.withColumn("held", F.max("write").over(earlier))
-        .where(F.col(batch).isNotNull())
+        history.withColumns({"held": F.max(write).over(earlier), "is_best": is_best})
+        .where("is_best")
         .select(batch, outcome.alias("outcome"))
         .groupBy(batch)
         .agg(*(F.count_if(F.col("outcome") == name).alias(n) for n, name in tallies.items()))
@@ -103,3 +109,7 @@ def audit_batches(
         report.append((*counts, table_rows))
     schema = StructType([*per_batch.schema]).add("table_rows", "long")
     return local_frame(stored.sparkSession, report, schema)
+
+
+def _fields(struct: Column, names: Sequence[str]) -> Column:
+    return F.struct(*(struct[name].alias(name) for name in names))

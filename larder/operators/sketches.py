@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import is_finite
+from larder.runtime import local_frame
 
 
 def distinct_growth(
@@ -53,6 +54,19 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     return counted.where(is_heavy).drop("n_rows")
 
 
+def split_hot_keys(df: DataFrame, key: str, share: float = 1e-4) -> tuple[DataFrame, DataFrame]:
+    """The rows of frequent keys, and all other rows. Neither part is shuffled.
+
+    A frequent-items sketch names every key with more than ``share`` of the rows, and some rarer
+    ones. They are ``1 / share`` at most, so their broadcast does not grow with the table.
+    """
+    keys = df.select(key)
+    # Collected, as both parts must go by the same keys and a second sketch could name others.
+    frequent = keys.stat.freqItems([key], share).first()[0]
+    hot = F.broadcast(local_frame(df.sparkSession, zip(frequent), keys.schema))
+    return df.join(hot, key, "left_semi"), df.join(hot, key, "left_anti")
+
+
 def approx_percentiles(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.0005
 ) -> DataFrame:
